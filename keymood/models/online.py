@@ -1,0 +1,91 @@
+"""Incremental updates of the linear classifier, one distributed pass per batch of examples.
+
+Every task continues from the shared weights with AdaGrad on its own rows. Spark then averages the
+changes per feature, weighted by how much evidence each task saw for it; see Agarwal et al., "A Reliable
+Effective Terascale Linear Learning System", 2014.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keymood.models.linear import FEATURES, sparse_entries, with_features
+from keymood.models.network import logistic
+from keymood.models.versions import Version
+
+_MAX_NGRAM = 2
+
+# The intercept is learned as a last feature that every example has. A small value keeps its steps calm.
+_INTERCEPT_VALUE = 0.1
+
+# Evidence that every feature starts with, so that a single example cannot move its weight by a full step.
+_PRIOR_EVIDENCE = 0.01
+
+_REPORT = "feature BIGINT, evidence DOUBLE, weighted_change DOUBLE, steps BIGINT, examples BIGINT, loss DOUBLE"
+
+
+@dataclass(frozen=True)
+class OnlineState:
+    """The weights, the summed squared gradients behind each, the steps taken and the last batch's loss."""
+
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES + 1))
+    evidence: np.ndarray = field(default_factory=lambda: np.full(FEATURES + 1, _PRIOR_EVIDENCE))
+    step: int = 0
+    loss: float | None = None
+
+    def as_version(self) -> Version:
+        intercept = self.weights[-1] * _INTERCEPT_VALUE
+        weights = {"max_ngram": _MAX_NGRAM, "intercept": intercept, "coefficients": self.weights[:-1]}
+        return Version(weights, self.step, self.loss)
+
+
+def learn(state: OnlineState, examples: DataFrame, learning_rate: float = 1.0, batch_size: int = 64) -> OnlineState:
+    """The state after one step per `batch_size` rows of `cleaned` and `label`. Loss is measured before each step."""
+    shared = examples.sparkSession.sparkContext.broadcast((state.weights, state.evidence))
+
+    def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_weights, start_evidence = shared.value
+        weights, evidence = start_weights.copy(), start_evidence.copy()
+        steps, seen, loss = 0, 0, 0.0
+        for batch in batches:
+            for start in range(0, batch.num_rows, batch_size):
+                loss += _step(batch.slice(start, batch_size), weights, evidence, learning_rate)
+                steps += 1
+            seen += batch.num_rows
+        # The intercept's row is always reported and carries the task's figures.
+        features = np.append(np.flatnonzero(evidence[:-1] > start_evidence[:-1]), FEATURES)
+        gained, is_intercept = (evidence - start_evidence)[features], features == FEATURES
+        changes = {"feature": features, "evidence": gained, "weighted_change": gained * (weights - start_weights)[features]}
+        figures = {"steps": steps * is_intercept, "examples": seen * is_intercept, "loss": loss * is_intercept}
+        yield pa.record_batch(changes | figures)
+
+    vectors = with_features(examples, _MAX_NGRAM).select(F.unwrap_udt("features").alias("features"), "label")
+    reports = vectors.mapInArrow(train_partition, _REPORT)
+    merged = reports.groupBy("feature").agg(*(F.sum(name).alias(name) for name in reports.columns[1:])).toArrow()
+    shared.unpersist()
+    totals = {name: merged[name].to_numpy() for name in merged.column_names}
+    if not totals["examples"].any():
+        return state
+    weights, evidence = state.weights.copy(), state.evidence.copy()
+    weights[totals["feature"]] += totals["weighted_change"] / np.maximum(totals["evidence"], np.finfo(float).tiny)
+    evidence[totals["feature"]] += totals["evidence"]
+    loss = float(totals["loss"].sum() / totals["examples"].sum())
+    return OnlineState(weights, evidence, state.step + int(totals["steps"].sum()), loss)
+
+
+def _step(minibatch: pa.RecordBatch, weights: np.ndarray, evidence: np.ndarray, learning_rate: float) -> float:
+    """Update `weights` and `evidence` in place, and give the minibatch's summed loss before the update."""
+    labels = minibatch["label"].to_numpy()
+    rows, features, values = sparse_entries(minibatch["features"])
+    rows = np.append(rows, np.arange(len(labels)))
+    features = np.append(features, np.full(len(labels), FEATURES))
+    values = np.append(values, np.full(len(labels), _INTERCEPT_VALUE))
+    logits = np.bincount(rows, weights[features] * values)
+    gradients = (logistic(logits) - labels)[rows] * values
+    np.add.at(evidence, features, gradients**2)
+    np.subtract.at(weights, features, learning_rate * gradients / np.sqrt(evidence[features]))
+    return float(np.sum(np.logaddexp(0, logits) - logits * labels))
