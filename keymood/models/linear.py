@@ -1,17 +1,16 @@
-"""Logistic regression on hashed words and word pairs, fitted to soft labels."""
+"""A linear sentiment classifier over hashed words and word pairs."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymood.functions import text
-from keymood.models.versions import Arrays, Version, load_weights
+from keymood.models.versions import Arrays, load_weights
 from keymood.operators.keyed import evaluate_once
 
 LINEAR_WEIGHTS = "max_ngram BIGINT, intercept DOUBLE, coefficients ARRAY<DOUBLE>"
@@ -19,16 +18,14 @@ LINEAR_WEIGHTS = "max_ngram BIGINT, intercept DOUBLE, coefficients ARRAY<DOUBLE>
 # Hashing fixes the size of the model, whatever the vocabulary.
 FEATURES = 2**18
 
-DEFAULT_PENALTY = 0.1
-
 # Within this range a probability stays strictly between 0 and 1 in double precision.
 MAX_LOGIT = 30.0
 
 
-def with_features(df: DataFrame, max_ngram: int = 2, size: int = FEATURES) -> DataFrame:
+def with_features(df: DataFrame, max_ngram: int = 2) -> DataFrame:
     """Add `features`: which words, and with `max_ngram` 2 which adjacent pairs, `cleaned` holds.
 
-    The vector has unit length, because a label is a mean over opinion words and not their sum.
+    The sparse vector has unit length, because a label is a mean over opinion words and not their sum.
     """
     if max_ngram not in (1, 2):
         raise ValueError(f"max_ngram must be 1 or 2, not {max_ngram}")
@@ -36,51 +33,22 @@ def with_features(df: DataFrame, max_ngram: int = 2, size: int = FEATURES) -> Da
     if max_ngram == 2:
         pairs = F.expr("array_compact(transform(_terms, (word, i) -> word || ' ' || get(_terms, i + 1)))")
         terms = terms.withColumn("_terms", F.concat("_terms", pairs))
-    hashed = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=size, binary=True).transform(terms)
-    return Normalizer(inputCol="_hashed", outputCol="features").transform(hashed).drop("_terms", "_hashed")
+    hashed = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=FEATURES, binary=True).transform(terms)
+    scaled = Normalizer(inputCol="_hashed", outputCol="features").transform(hashed)
+    return scaled.withColumn("features", F.unwrap_udt("features")).drop("_terms", "_hashed")
 
 
 def sparse_entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, feature and value of every entry in a batch of unwrapped sparse vectors."""
+    """The row, feature and value of every entry in a batch of feature vectors."""
     indices, values = vectors.field("indices"), vectors.field("values")
     return pc.list_parent_indices(indices).to_numpy(), indices.flatten().to_numpy(), values.flatten().to_numpy()
 
 
-def fit_logistic(examples: DataFrame, l2: float, max_iterations: int, tolerance: float) -> Version:
-    """Minimise mean cross-entropy of `features` against a soft `label`, plus `l2` / 2 times the squared weights.
-
-    An example with label y enters as a positive with weight y and a negative with weight 1 - y.
-    """
-    outcomes = F.create_map(F.lit(1.0), F.col("label"), F.lit(0.0), 1 - F.col("label"))
-    weighted = examples.select("features", F.explode(outcomes).alias("label", "weight"))
-    model = LogisticRegression(
-        weightCol="weight", regParam=l2, standardization=False, family="binomial", maxIter=max_iterations, tol=tolerance
-    ).fit(weighted)
-    coefficients = model.coefficients.toArray()
-    weights = {"intercept": np.clip(model.intercept, -MAX_LOGIT, MAX_LOGIT), "coefficients": coefficients}
-    loss = model.summary.objectiveHistory[-1] - l2 / 2 * float(coefficients @ coefficients)
-    return Version(weights, model.summary.totalIterations, loss)
-
-
-def fit_classifier(featurized: DataFrame, count: int, max_ngram: int, penalty: float) -> Version:
-    """Fit `count` examples that have been through `with_features`. `penalty` weighs against their summed loss."""
-    if not count:
-        return Version({"max_ngram": max_ngram, "intercept": 0.0, "coefficients": np.zeros(FEATURES)}, 0, None)
-    fitted = fit_logistic(featurized, penalty / count, max_iterations=30, tolerance=1e-4)
-    return Version({**fitted.weights, "max_ngram": max_ngram}, fitted.step, fitted.loss)
-
-
-def train_classifier(examples: DataFrame, max_ngram: int = 2, penalty: float = DEFAULT_PENALTY) -> Version:
-    """Fit a classifier from scratch to rows of `cleaned` and `label`."""
-    return fit_classifier(with_features(examples, max_ngram), examples.count(), max_ngram, penalty)
-
-
 class LinearClassifier:
     """One version of the linear model, ready to score tables and streams."""
 
     def __init__(self, weights: Arrays):
         self._max_ngram, self._intercept = int(weights["max_ngram"]), float(weights["intercept"])
-        self._size = len(weights["coefficients"])
         self._coefficients = SparkSession.active().sparkContext.broadcast(weights["coefficients"])
 
     @classmethod
@@ -98,5 +66,5 @@ class LinearClassifier:
                 sums = np.bincount(rows, coefficients.value[features] * values, len(vectors))
                 yield pa.array(np.clip(sums + intercept, -MAX_LOGIT, MAX_LOGIT))
 
-        featurized = with_features(df, self._max_ngram, self._size)
-        return evaluate_once(featurized.withColumn(out, linear_logit(F.unwrap_udt("features"))).drop("features"), out)
+        featurized = with_features(df, self._max_ngram)
+        return evaluate_once(featurized.withColumn(out, linear_logit("features")).drop("features"), out)

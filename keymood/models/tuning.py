@@ -1,53 +1,69 @@
 """Choosing the linear classifier's features and penalty by cross-validation on soft labels."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymood.functions.measures import NEUTRAL, cross_entropy, logit_cross_entropy
-from keymood.models.linear import LinearClassifier, fit_classifier, train_classifier, with_features
+from keymood.functions.measures import NEUTRAL, cross_entropy
+from keymood.models.linear import with_features
+from keymood.models.linear_training import PASSES, Learner, learn, shard_examples
 from keymood.models.versions import ModelStore
-from keymood.session import cached, materialize
+from keymood.session import cached
 
 NGRAM_CHOICES = (1, 2)
-PENALTY_CHOICES = {"weak": 0.1, "strong": 1.0}
+PENALTY_CHOICES = {"weak": 0.001, "strong": 0.3}
 
 
-def tune_classifier(examples: DataFrame, store: ModelStore, folds: int = 3, parallel_fits: int = 4) -> DataFrame:
+class _Candidate(NamedTuple):
+    max_ngram: int
+    penalty: str
+    loss: float | None
+
+
+def tune_classifier(examples: DataFrame, store: ModelStore, key: str = "id", folds: int = 3) -> DataFrame:
     """Give every candidate's cross-validated loss, then refit the winner on all examples and save it.
 
-    `examples` has `cleaned`, `label` and `created_utc`, whose remainder picks the fold. The baseline
-    answers with the other folds' mean label.
+    `examples` has a unique `key`, `cleaned`, `label` and `created_utc`, whose remainder picks the fold.
+    The baseline answers with the other folds' mean label.
     """
-    fold, label = F.col("fold"), F.col("label")
-    with cached(examples.select("cleaned", "label", F.pmod("created_utc", F.lit(folds)).alias("fold"))) as folded:
-        outside = [folded.where(fold != held).agg(F.count("*"), F.avg(label)).first() for held in range(folds)]
-
-        def validate(trial: tuple[int, str, int]) -> DataFrame:
-            max_ngram, penalty, held = trial
-            count, mean_label = outside[held]
-            training = with_features(folded.where(fold != held), max_ngram)
-            model = LinearClassifier(fit_classifier(training, count, max_ngram, PENALTY_CHOICES[penalty]).weights)
-            return model.with_logit(folded.where(fold == held)).select(
-                F.lit(max_ngram).alias("max_ngram"),
-                F.lit(penalty).alias("penalty"),
-                logit_cross_entropy(F.col("logit"), label).alias("loss"),
-                cross_entropy(F.lit(mean_label if count else NEUTRAL), label).alias("baseline_loss"),
-            )
-
-        with ThreadPoolExecutor(parallel_fits) as pool:
-            scored = list(pool.map(validate, product(NGRAM_CHOICES, PENALTY_CHOICES, range(folds))))
-        # One row without a loss per candidate keeps it listed even when there are no examples.
-        listed = [(*candidate, None, None) for candidate in product(NGRAM_CHOICES, PENALTY_CHOICES)]
-        candidates = examples.sparkSession.createDataFrame(listed, scored[0].schema.toNullable())
-        results = materialize(
-            reduce(DataFrame.unionByName, scored, candidates)
-            .groupBy("max_ngram", "penalty")
-            .agg(F.count("loss").alias("examples"), *(F.avg(name).alias(name) for name in ("loss", "baseline_loss")))
-        )
-        winner = results.orderBy("loss", "max_ngram", "penalty").first()
-        store.save(train_classifier(folded, winner.max_ngram, PENALTY_CHOICES[winner.penalty]), ["final"])
-    return results.withColumn("chosen", (F.col("max_ngram") == winner.max_ngram) & (F.col("penalty") == winner.penalty))
+    fold = F.pmod("created_utc", F.lit(folds)).alias("fold")
+    with cached(shard_examples(examples.select(key, "cleaned", "label", fold), key)) as shards:
+        sizes, baseline_loss = _fold_sizes_and_baseline(shards, folds)
+        candidates = [candidate for n in NGRAM_CHOICES for candidate in _cross_validate(shards, n, sizes)]
+        winner = min(candidates, key=lambda candidate: candidate.loss or 0.0)
+        fresh = Learner(penalty=PENALTY_CHOICES[winner.penalty])
+        [refitted] = learn([fresh], with_features(shards, winner.max_ngram), passes=PASSES)
+    store.save(refitted.as_version(winner.max_ngram), ["final"])
+    return examples.sparkSession.createDataFrame(
+        [(each.max_ngram, each.penalty, sum(sizes), each.loss, baseline_loss, each is winner) for each in candidates],
+        "max_ngram INT, penalty STRING, examples BIGINT, loss DOUBLE, baseline_loss DOUBLE, chosen BOOLEAN",
+    )
+
+
+def _cross_validate(shards: DataFrame, max_ngram: int, sizes: list[int]) -> list[_Candidate]:
+    """All penalties and folds for one choice of features share their passes over the data."""
+    trials = list(product(PENALTY_CHOICES, (fold for fold, size in enumerate(sizes) if size)))
+    if not trials:
+        return [_Candidate(max_ngram, penalty, None) for penalty in PENALTY_CHOICES]
+    held_out = [F.col("fold") == fold for _, fold in trials]
+    with cached(with_features(shards, max_ngram).select("features", "label", "fold")) as featurized:
+        fresh = [Learner(penalty=PENALTY_CHOICES[penalty]) for penalty, _ in trials]
+        trained = learn(fresh, featurized, [~rows for rows in held_out], PASSES)
+        measured = learn(trained, featurized, held_out, learning_rate=0.0)
+    losses = dict.fromkeys(PENALTY_CHOICES, 0.0)
+    for (penalty, fold), learner in zip(trials, measured):
+        losses[penalty] += learner.loss * sizes[fold] / sum(sizes)
+    return [_Candidate(max_ngram, penalty, loss) for penalty, loss in losses.items()]
+
+
+def _fold_sizes_and_baseline(shards: DataFrame, folds: int) -> tuple[list[int], float | None]:
+    """The loss is linear in the label, so the baseline follows from each fold's mean label."""
+    sizes, summed_loss = [], F.lit(0.0)
+    for fold in range(folds):
+        inside = F.col("fold") == fold
+        others, own = (F.coalesce(F.avg(F.when(rows, F.col("label"))), F.lit(NEUTRAL)) for rows in (~inside, inside))
+        sizes.append(F.count_if(inside))
+        summed_loss += sizes[-1] * cross_entropy(others, own)
+    return tuple(shards.agg(F.array(*sizes), F.try_divide(summed_loss, F.count("*"))).first())

@@ -1,13 +1,13 @@
 """A readable lexicon learned from the labels: one logistic-regression weight per word."""
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymood.functions import text
 from keymood.functions.measures import sigmoid
-from keymood.models.linear import fit_logistic
 from keymood.operators.salting import HotKeys
 from keymood.session import materialize, spread
 
@@ -49,8 +49,12 @@ def fit_word_weights(
 
 def _fit_common_words(rows: DataFrame, min_examples: int, l2: float, limit: int) -> DataFrame:
     indexer = CountVectorizer(inputCol="words", outputCol="features", minDF=min_examples, vocabSize=limit).fit(rows)
-    fitted = fit_logistic(indexer.transform(rows), l2, max_iterations=2000, tolerance=1e-9).weights
-    weights = {"word": [*indexer.vocabulary, INTERCEPT], "weight": [*fitted["coefficients"], fitted["intercept"]]}
+    # An example with the soft label y enters as a positive with weight y and a negative with weight 1 - y.
+    outcomes = F.create_map(F.lit(1.0), F.col("label"), F.lit(0.0), 1 - F.col("label"))
+    weighted = indexer.transform(rows).select("features", F.explode(outcomes).alias("label", "weight"))
+    solver = LogisticRegression(weightCol="weight", regParam=l2, standardization=False, maxIter=2000, tol=1e-9)
+    model = solver.fit(weighted)
+    weights = {"word": [*indexer.vocabulary, INTERCEPT], "weight": [*model.coefficients.toArray(), model.intercept]}
     return rows.sparkSession.createDataFrame(pa.table(weights))
 
 

@@ -5,7 +5,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymood.models import linear, scoring
+from keymood.models import linear, linear_training, scoring
 from keymood.models.versions import ModelStore
 from keymood.operators.decoding import decode_processed_messages, decode_published_snapshots
 from keymood.operators.lookups import lookup_keywords
@@ -55,7 +55,7 @@ def retrain_and_recount_keywords(spark: SparkSession, tables_dir: str, output: s
     output = output or new_folder(spark, "retraining")
     processed = write_version(enrich_comments(spark, tables_dir), f"{output}/processed")
     store = ModelStore(spark, f"{output}/model", linear.LINEAR_WEIGHTS)
-    store.save(linear.train_classifier(scoring.labelled_examples(processed)), ["final"])
+    store.save(linear_training.train_classifier(scoring.labelled_examples(processed)), ["final"])
     totals = scoring.recount_keywords(processed, linear.LinearClassifier.load(store.read()))
     return write_version(totals, f"{output}/totals")
 

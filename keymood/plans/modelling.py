@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymood.models import linear, scoring, tuning, word_weights, wordpiece
+from keymood.models import linear, linear_training, scoring, tuning, word_weights, wordpiece
 from keymood.models.effects import adjusted_sentiment
 from keymood.models.network import SentimentNetwork
 from keymood.models.network_training import train_network
@@ -62,7 +62,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, output: str | None =
     """
     store = ModelStore(spark, output or new_folder(spark, "classifier"), linear.LINEAR_WEIGHTS)
     examples = spread(materialize(_current_examples(spark, tables_dir)))
-    store.save(linear.train_classifier(examples.where(~F.col("held_out"))), ["final"])
+    store.save(linear_training.train_classifier(examples.where(~F.col("held_out")), "id"), ["final"])
     return scoring.score_comments(examples, linear.LinearClassifier.load(store.read())).select("id", *_SCORED_EXAMPLE)
 
 

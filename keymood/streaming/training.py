@@ -5,9 +5,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keymood.models.linear import LINEAR_WEIGHTS
-from keymood.models.online import OnlineState, learn
+from keymood.models.linear import LINEAR_WEIGHTS, with_features
+from keymood.models.linear_training import Learner, learn, shard_examples
 from keymood.models.versions import ModelStore, arrays_to_row, row_to_arrays
+from keymood.session import cached
 from keymood.sources.stored import BatchTable
 from keymood.streaming.runner import Run
 
@@ -17,7 +18,7 @@ _PROGRESS = "weights ARRAY<DOUBLE>, evidence ARRAY<DOUBLE>, step BIGINT, loss DO
 
 
 class StreamTrainer:
-    """Learns from rows of `cleaned` and `label`, and keeps its versions in `store`.
+    """Learns from rows of `seq`, `cleaned` and `label`, and keeps its versions in `store`.
 
     A step is one update from 64 rows. When a micro-batch takes the steps past a multiple of `save_every`,
     the model is saved as latest, and as best if its loss is the lowest so far. With `stop_early`, training
@@ -42,7 +43,7 @@ class StreamTrainer:
 
     def start(self, examples: DataFrame, run: Run) -> StreamingQuery:
         self._idle_since = time.monotonic()
-        return run.for_each_batch(examples.select("cleaned", "label"), self._train)
+        return run.for_each_batch(examples.select("seq", "cleaned", "label"), self._train)
 
     def train(self, examples: DataFrame, run: Run, idle_limit: float = 1200) -> None:
         """Train until the stream ends, stays dry for `idle_limit` seconds or stops early; then save as final."""
@@ -56,22 +57,23 @@ class StreamTrainer:
     def save_final(self) -> None:
         self.store.save(self._state.as_version(), ["final"])
 
-    def _is_good_enough(self, state: OnlineState | None = None) -> bool:
+    def _is_good_enough(self, state: Learner | None = None) -> bool:
         loss = (state or self._state).loss
         return self._stop_loss is not None and loss is not None and loss < self._stop_loss
 
-    def _resume(self) -> tuple[int, OnlineState]:
+    def _resume(self) -> tuple[int, Learner]:
         last = self._progress.next_batch() - 1
         if last < 0:
-            return last, OnlineState()
+            return last, Learner()
         saved = row_to_arrays(self._progress.read([last]).toArrow())
-        return last, OnlineState(saved["weights"], saved["evidence"], int(saved["step"]), float(saved["loss"]))
+        return last, Learner(saved["weights"], saved["evidence"], step=int(saved["step"]), loss=float(saved["loss"]))
 
     def _train(self, examples: DataFrame, batch: int) -> None:
         if batch <= self._last_batch or self._is_good_enough():
             return
         self._idle_since = None
-        state = learn(self._state, examples)
+        with cached(examples):
+            [state] = learn([self._state], with_features(shard_examples(examples, "seq")))
         if state.step > self._state.step:
             if self._is_good_enough(state):
                 self.store.save(state.as_version(), ["best", "latest"])
