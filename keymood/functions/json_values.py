@@ -1,10 +1,9 @@
-"""Typed readings of a JSON value held as VARIANT. A value that does not fit gives null."""
+"""Typed readings of a JSON value held as VARIANT, as SQL text. A value that does not fit gives null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from keymood.functions.sql_text import quote
 
-_INTEGER = r"\A(-?[0-9]+)\z"
-_DECIMAL = r"\A(-?[0-9]+)(?:\.[0-9]+)?\z"
+_INTEGER = quote(r"\A(-?[0-9]+)\z")
+_DECIMAL = quote(r"\A(-?[0-9]+)(?:\.[0-9]+)?\z")
 
 # The Spark types that parsed JSON can have. Their first four letters tell them apart.
 _JSON_TYPES = {
@@ -19,29 +18,28 @@ _JSON_TYPES = {
 }
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: str) -> str:
     """One of `string`, `number`, `boolean`, `null`, `array` and `object`."""
     pairs = ", ".join(f"'{spark_type[:4]}', '{name}'" for spark_type, name in _JSON_TYPES.items())
-    return F.expr(f"map({pairs})")[F.substring(F.schema_of_variant(value), 1, 4)]
+    return f"map({pairs})[left(schema_of_variant({value}), 4)]"
 
 
-def as_string(value: Column) -> Column:
-    return F.when(json_type(value) == "string", value.cast("string"))
+def as_string(value: str) -> str:
+    return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
 
-def as_integer(value: Column, quoted_fraction: bool = True) -> Column:
+def as_integer(value: str, quoted_fraction: bool = True) -> str:
     """A number, or a string holding just a number, cut toward zero if that fits 64 bits."""
-    whole_part = F.regexp_extract(value.cast("string"), _DECIMAL if quoted_fraction else _INTEGER, 1)
-    return F.when(json_type(value) == "number", value.try_cast("bigint")).otherwise(whole_part.try_cast("bigint"))
+    whole_part = f"regexp_extract(string({value}), {_DECIMAL if quoted_fraction else _INTEGER}, 1)"
+    return f"IF({json_type(value)} = 'number', try_cast({value} AS BIGINT), try_cast({whole_part} AS BIGINT))"
 
 
-def as_double(value: Column) -> Column:
+def as_double(value: str) -> str:
     """A number, or a string holding just a decimal number."""
-    text = value.cast("string")
-    return F.when((json_type(value) == "number") | text.rlike(_DECIMAL), text.try_cast("double"))
+    is_number = f"{json_type(value)} = 'number' OR string({value}) RLIKE {_DECIMAL}"
+    return f"IF({is_number}, try_cast({value} AS DOUBLE), NULL)"
 
 
-def as_flag(value: Column) -> Column:
+def as_flag(value: str) -> str:
     """True for `true` or 1 and false for `false` or 0, quoted or not."""
-    text = value.cast("string")
-    return F.when(text.isin("true", "1"), True).when(text.isin("false", "0"), False)
+    return f"map('true', true, '1', true, 'false', false, '0', false)[string({value})]"

@@ -1,43 +1,32 @@
-"""Splitting stored keyword lists, and the canonical form under which keywords are served."""
+"""Splitting stored keyword lists, and the canonical form under which keywords are served, as SQL text."""
 
 import re
 import unicodedata
 from functools import cache
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from keymood.functions.sql_text import Lookup, constant_lookup
+from keymood.functions.sql_text import Lookup, constant_lookup, quote
 
 # Unicode has no white space, and nothing that decomposes to ASCII, beyond its first two planes.
 _CODE_POINTS = range(0x20000)
 
 
-def keyword_pieces(column: str) -> Column:
+def keyword_pieces(listed: str) -> str:
     """The non-empty, lower-cased pieces of a comma-separated list, not yet trimmed."""
-    return F.array_remove(F.split(F.lower(column), ","), "")
+    return f"array_remove(split(lower({listed}), ','), '')"
 
 
-def trim_keyword(piece: Column) -> Column:
-    return F.btrim(piece, F.lit(_white_space()))
+def trim_keyword(piece: str) -> str:
+    # Plain spaces are by far the most common, and much cheaper to trim on their own.
+    return f"btrim(ltrim({piece}), {quote(_white_space())})"
 
 
-def distinct_keywords(column: str) -> Column:
+def distinct_keywords(listed: str) -> str:
     """Each keyword of a comma-separated list once, in order of first mention."""
-    return F.array_distinct(F.transform(keyword_pieces(column), trim_keyword))
+    return f"array_distinct(transform({keyword_pieces(listed)}, piece -> {trim_keyword('piece')}))"
 
 
-def canonical_form(column: str) -> Column:
+def canonical_form(text: str) -> str:
     """The lower-cased ASCII letters, digits and underscores that are left after NFKD decomposition."""
-    return F.expr(_canonical(f"`{column}`"))
-
-
-def canonical_forms(column: str) -> Column:
-    """The canonical form of each keyword in an array."""
-    return F.expr(f"transform(`{column}`, spelling -> {_canonical('spelling')})")
-
-
-def _canonical(text: str) -> str:
     # NFKD works character by character and reorders only marks, which are dropped anyway. So a table
     # of single characters gives the same result without leaving the JVM.
     plain = f"lower(regexp_replace({text}, '[^A-Za-z0-9_]', ''))"

@@ -1,4 +1,4 @@
-"""Percentages, probabilities and losses."""
+"""Percentages, probabilities and losses. Arguments are column names or SQL function calls."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,50 +8,44 @@ NEUTRAL = 0.5
 # Below this count, double division cannot mistake a near miss for an exact half of a hundredth.
 _EXACT_IN_DOUBLES = 4 * 10**11
 
-_SMALLEST_PROBABILITY, _LARGEST_PROBABILITY = 0.0000001, 0.9999999
-
 
 def percent(part: str, whole: str) -> Column:
     """100 * part / whole, rounded half to even at two decimals; null when `whole` is 0."""
-    count = F.col(part)
-    in_doubles = F.rint(F.try_divide(count * 10000.0, F.col(whole))) / 100
-    in_decimals = F.bround(F.try_divide(count.cast("decimal(19,0)"), F.col(whole).cast("decimal(19,0)")), 4) * 100
-    rounded = F.when(count.between(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES), in_doubles)
-    # Adding zero turns a negative zero into a plain one.
-    return rounded.otherwise(in_decimals.cast("double")) + 0.0
+    in_doubles = f"bigint(rint(try_divide({part} * 10000D, {whole}))) / 100"
+    in_decimals = f"double(bround(try_divide({part}::DECIMAL(19, 0), {whole}::DECIMAL(19, 0)), 4) * 100)"
+    return F.expr(f"IF(abs(double({part})) < {_EXACT_IN_DOUBLES}, {in_doubles}, {in_decimals})")
 
 
-def is_probability(column: str) -> Column:
+def is_probability(value: str) -> Column:
     """True from 0 to 1, and so never for null or NaN."""
-    return F.col(column).between(0.0, 1.0)
+    return F.expr(f"{value} BETWEEN 0 AND 1")
 
 
-def sigmoid(logit: Column) -> Column:
-    return 1 / (1 + F.exp(-logit))
+def sigmoid(logit: str) -> Column:
+    return F.expr(f"1 / (1 + exp(-{logit}))")
 
 
-def cross_entropy(probability: Column, label: Column) -> Column:
+def cross_entropy(probability: str, label: str) -> Column:
     """The loss of a stated probability against a soft label, kept finite at 0 and 1."""
-    clamped = F.least(F.greatest(probability, F.lit(_SMALLEST_PROBABILITY)), F.lit(_LARGEST_PROBABILITY))
-    return -label * F.log(clamped) - (1 - label) * F.log(1 - clamped)
+    clamped = f"least(greatest({probability}, 0.0000001D), 0.9999999D)"
+    return F.expr(f"-{label} * ln({clamped}) - (1 - {label}) * ln(1 - {clamped})")
 
 
-def logit_cross_entropy(logit: Column, label: Column) -> Column:
+def logit_cross_entropy(logit: str, label: str) -> Column:
     """The same loss from a model's raw output, which needs no clamping."""
-    return F.greatest(logit, F.lit(0.0)) - logit * label + F.log1p(F.exp(-F.abs(logit)))
+    return F.expr(f"greatest({logit}, 0D) - {logit} * {label} + log1p(exp(-abs({logit})))")
 
 
-def wilson_lower_bound(votes: Column, total: Column, z: float) -> Column:
+def wilson_lower_bound(votes: str, total: str, z: float) -> Column:
     """The low end of the Wilson score interval for the share `votes / total`."""
-    n = total.cast("double")
-    share = votes / n
-    margin = z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))
-    return (share + z * z / (2 * n) - margin) / (1 + z * z / n)
+    n, share, z_squared = f"double({total})", f"({votes} / {total})", f"{z * z}D"
+    margin = f"{z}D * sqrt({share} * (1 - {share}) / {n} + {z_squared} / (4 * {n} * {n}))"
+    return F.expr(f"({share} + {z_squared} / (2 * {n}) - {margin}) / (1 + {z_squared} / {n})")
 
 
-def two_share_z_score(positive: Column, total: Column, other_positive: Column, other_total: Column) -> Column:
+def two_share_z_score(positive: str, total: str, other_positive: str, other_total: str) -> Column:
     """The pooled z statistic for the difference between two shares; 0 when they are equal."""
-    difference = positive / total - other_positive / other_total
-    pooled = (positive + other_positive) / (total + other_total)
-    spread = F.sqrt(pooled * (1 - pooled) * (1 / total + 1 / other_total))
-    return F.when(difference == 0, 0.0).otherwise(difference / spread)
+    difference = f"({positive} / {total} - {other_positive} / {other_total})"
+    pooled = f"(({positive} + {other_positive}) / ({total} + {other_total}))"
+    spread = f"sqrt({pooled} * (1 - {pooled}) * (1 / {total} + 1 / {other_total}))"
+    return F.expr(f"IF({difference} = 0, 0D, {difference} / {spread})")

@@ -1,4 +1,4 @@
-"""UTC calendar arithmetic on epoch seconds, independent of the session's time zone."""
+"""UTC calendar arithmetic that ignores the session's time zone. Arguments are column names or SQL function calls."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,20 +7,20 @@ MINUTE, HOUR, DAY = 60, 3600, 86400
 MICROS = 1_000_000
 
 
-def period_start(seconds: Column, length: int) -> Column:
-    """The first second of the period of `length` seconds that holds the given one."""
-    return seconds - F.pmod(seconds, F.lit(length))
+def period_start(seconds: str, length: int) -> Column:
+    """The first epoch second of the period of `length` seconds that holds the given one."""
+    return F.expr(f"{seconds} - pmod({seconds}, {length})")
 
 
-def utc_day(seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(seconds / DAY).cast("int"))
+def utc_day(seconds: str) -> Column:
+    return F.expr(f"date_from_unix_date(int(floor({seconds} / {DAY})))")
 
 
-def utc_text(seconds: Column) -> Column:
+def utc_text(seconds: str) -> Column:
     """The time written like `2024-03-04 17:05:09`."""
-    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("string")
+    return F.expr(f"string(timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00'))")
 
 
-def epoch_seconds(instant: Column) -> Column:
+def epoch_seconds(instant: str) -> Column:
     """A timestamp as epoch seconds with their fraction."""
-    return F.unix_micros(instant) / MICROS
+    return F.expr(f"unix_micros({instant}) / {MICROS}")

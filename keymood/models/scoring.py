@@ -98,7 +98,7 @@ def rank_versions(versions: DataFrame, vocabulary: Vocabulary, examples: DataFra
             F.lit(step).cast("bigint").alias("step"),
             F.lit(recorded_loss).cast("double").alias("recorded_loss"),
             F.count("*").alias("examples"),
-            F.avg(logit_cross_entropy(F.col("logit"), F.col("label"))).alias("loss"),
+            F.avg(logit_cross_entropy("logit", "label")).alias("loss"),
         )
 
     measured = reduce(DataFrame.unionByName, (measure(*version) for version in described))
@@ -107,4 +107,4 @@ def rank_versions(versions: DataFrame, vocabulary: Vocabulary, examples: DataFra
 
 
 def _with_probability(df: DataFrame, model: SentimentModel) -> DataFrame:
-    return model.with_logit(df).withColumn("probability", sigmoid(F.col("logit"))).drop("logit")
+    return model.with_logit(df).withColumn("probability", sigmoid("logit")).drop("logit")

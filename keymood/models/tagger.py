@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymood.functions import nouns, text
-from keymood.functions.sql_text import Lookup
+from keymood.functions.sql_text import Lookup, bind
 from keymood.operators.cleaning import STAGES, clean_text
 from keymood.operators.salting import salted_join
 from keymood.operators.word_lists import INLINE_LIMIT, WordLists, WordTable
@@ -77,9 +77,9 @@ class NounTagger:
         cues = (*_LEARNED_CUES, _OWN_CUE)
 
         def pick(all_cues: str, weight: Lookup) -> str:
-            own = f"slice({all_cues}, i * {len(cues)} + 1, {len(cues)})"
+            own = f"slice(cues, i * {len(cues)} + 1, {len(cues)})"
             odds = f"aggregate({own}, {self.prior}D, (odds, cue) -> odds + coalesce({weight('cue')}, 0))"
-            return f"filter(_words, (word, i) -> {nouns.has_letter('word')} AND {odds} > 0)"
+            return bind("cues", all_cues, f"filter(_words, (word, i) -> {nouns.has_letter('word')} AND {odds} > 0)")
 
         listed = f"flatten(transform(_words, (word, i) -> array({', '.join(cues)})))"
         return self._weights.derive(_with_words(comments, self._lists), out, listed, pick, "weight").drop("_words")

@@ -10,11 +10,13 @@ from keymood.functions.measures import NEUTRAL, cross_entropy
 from keymood.models.linear import with_features
 from keymood.models.linear_training import PASSES, Learner, learn, shard_examples
 from keymood.models.versions import ModelStore
-from keymood.session import cached
+from keymood.session import cached, small_table
 
 NGRAM_CHOICES = (1, 2)
 PENALTY_CHOICES = {"weak": 0.001, "strong": 0.3}
 
+_RESULT = "max_ngram INT, penalty STRING, examples BIGINT, loss DOUBLE, baseline_loss DOUBLE, chosen BOOLEAN"
+
 
 class _Candidate(NamedTuple):
     max_ngram: int
@@ -36,10 +38,9 @@ def tune_classifier(examples: DataFrame, store: ModelStore, key: str = "id", fol
         fresh = Learner(penalty=PENALTY_CHOICES[winner.penalty])
         [refitted] = learn([fresh], with_features(shards, winner.max_ngram), passes=PASSES)
     store.save(refitted.as_version(winner.max_ngram), ["final"])
-    return examples.sparkSession.createDataFrame(
-        [(each.max_ngram, each.penalty, sum(sizes), each.loss, baseline_loss, each is winner) for each in candidates],
-        "max_ngram INT, penalty STRING, examples BIGINT, loss DOUBLE, baseline_loss DOUBLE, chosen BOOLEAN",
-    )
+    shared = {"examples": sum(sizes), "baseline_loss": baseline_loss}
+    rows = [{**candidate._asdict(), **shared, "chosen": candidate is winner} for candidate in candidates]
+    return small_table(examples.sparkSession, rows, _RESULT)
 
 
 def _cross_validate(shards: DataFrame, max_ngram: int, sizes: list[int]) -> list[_Candidate]:
@@ -62,8 +63,7 @@ def _fold_sizes_and_baseline(shards: DataFrame, folds: int) -> tuple[list[int],
     """The loss is linear in the label, so the baseline follows from each fold's mean label."""
     sizes, summed_loss = [], F.lit(0.0)
     for fold in range(folds):
-        inside = F.col("fold") == fold
-        others, own = (F.coalesce(F.avg(F.when(rows, F.col("label"))), F.lit(NEUTRAL)) for rows in (~inside, inside))
-        sizes.append(F.count_if(inside))
+        others, own = (f"coalesce(avg(IF(fold {test} {fold}, label, NULL)), {NEUTRAL}D)" for test in ("!=", "="))
+        sizes.append(F.count_if(F.col("fold") == fold))
         summed_loss += sizes[-1] * cross_entropy(others, own)
     return tuple(shards.agg(F.array(*sizes), F.try_divide(summed_loss, F.count("*"))).first())

@@ -68,7 +68,7 @@ def _descend(holdings: DataFrame, weights: DataFrame, count: int, l2: float) ->
     own_penalty = F.when(F.col("word") == INTERCEPT, 0.0).otherwise(l2)
     while True:
         predicted = common.join(holdings, weights).groupBy("id", "label").agg(
-            sigmoid(F.sum("weight")).alias("p"), F.count("*").alias("length"), F.collect_list("word").alias("words")
+            sigmoid("sum(weight)").alias("p"), F.count("*").alias("length"), F.collect_list("word").alias("words")
         )
         p = F.col("p")
         slopes = predicted.withColumn("word", F.explode("words")).groupBy("word").agg(

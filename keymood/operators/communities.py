@@ -34,7 +34,7 @@ def sentiment_rollup(processed: DataFrame) -> DataFrame:
     current = current_versions(
         processed,
         "subreddit",
-        utc_day(F.col("created_utc")).alias("day"),
+        utc_day("created_utc").alias("day"),
         named_author().alias("author"),
         F.when(is_probability("sentiment"), F.col("sentiment")).alias("label"),
     )

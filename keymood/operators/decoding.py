@@ -1,10 +1,12 @@
 """From JSON text to typed rows: dump lines and the three kinds of topic message."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymood.functions.json_values import as_double, as_flag, as_integer, as_string, json_type
-from keymood.functions.times import epoch_seconds
+from keymood.functions.times import MICROS
 from keymood.operators.keyed import evaluate_once
 from keymood.operators.salting import salted_join
 from keymood.schemas import COMMENT_FIELDS, PROCESSED, SNAPSHOT
@@ -31,12 +33,11 @@ def with_json_fields(df: DataFrame, column: str) -> DataFrame:
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores text after the first value. So the text is parsed as the first element of an
     # array, and it was a single value if the second element is the checksum that we put after it.
-    checksum = F.xxhash64(column)
-    wrapped = F.concat(F.lit("["), F.col(column), F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_single = F.try_variant_get("_parsed", "$[1]", "bigint") == checksum
-    fields = F.when(is_single, F.try_variant_get("_parsed", "$[0]", "map<string, variant>"))
-    parsed = df.withColumn("_parsed", F.try_parse_json(wrapped)).withColumn("fields", fields)
-    return evaluate_once(parsed.drop("_parsed"), "fields")
+    checksum = f"xxhash64({column})"
+    parsed = df.selectExpr("*", f"try_parse_json('[' || {column} || ',' || {checksum} || ']') AS _parsed")
+    is_single = f"try_variant_get(_parsed, '$[1]', 'BIGINT') = {checksum}"
+    fields = f"IF({is_single}, try_variant_get(_parsed, '$[0]', 'MAP<STRING, VARIANT>'), NULL)"
+    return evaluate_once(parsed.selectExpr("* EXCEPT (_parsed)", f"{fields} AS fields"), "fields")
 
 
 def decode_comment_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -45,18 +46,17 @@ def decode_comment_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     `status` is `blank`, `bad_json`, `bad_id`, `bad_time` or `ok`; the comment fields are null unless it is
     `ok`. With `strict`, any other status fails the job.
     """
-    typed = _with_comment_fields(lines, "line")
-    status = (
-        F.when(F.col("line").rlike(r"\A[ \t]*\z"), "blank")
-        .when(F.col("fields").isNull(), "bad_json")
-        .when(F.col("id").isNull(), "bad_id")
-        .when(F.col("created_utc").isNull(), "bad_time")
-        .otherwise(OK)
-    )
-    judged = typed.withColumn("status", status)
+    status = rf"""CASE
+        WHEN line RLIKE r'\A[ \t]*\z' THEN 'blank'
+        WHEN fields IS NULL THEN 'bad_json'
+        WHEN id IS NULL THEN 'bad_id'
+        WHEN created_utc IS NULL THEN 'bad_time'
+        ELSE '{OK}'
+    END"""
+    judged = _with_comment_fields(lines, "line").withColumn("status", F.expr(status))
     if strict:
         judged = _require(judged, is_accepted(), F.concat_ws(": ", F.lit("bad comment line"), "status", "line"))
-    return judged.withColumns({name: F.when(is_accepted(), F.col(name)) for name in COMMENT_FIELDS})
+    return judged.withColumns({name: F.expr(f"IF(status = '{OK}', {name}, NULL)") for name in COMMENT_FIELDS})
 
 
 def decode_raw_messages(messages: DataFrame, *kept: str) -> DataFrame:
@@ -85,24 +85,24 @@ def decode_snapshots(messages: DataFrame, column: str = "payload") -> DataFrame:
     Absent fields get defaults, the time from `received_at`. A field that is present but unusable makes
     the status `bad_<field>`, and a payload that is no JSON object `bad_json`.
     """
-    fields = F.col("fields")
-
-    def or_default(name: str, value: Column, default: Column) -> Column:
-        return F.when(fields[name].isNull(), default).otherwise(value)
-
-    def count(name: str) -> Column:
-        return or_default(name, as_integer(fields[name], quoted_fraction=False), F.lit(0))
-
-    values = {
-        "keyword": or_default("keyword", as_string(fields["keyword"]), F.lit("")),
-        "positive": count("positive"),
-        "total": count("total"),
-        "timestamp": or_default("timestamp", as_double(fields["timestamp"]), epoch_seconds(F.col("received_at"))),
+    whole_count = partial(as_integer, quoted_fraction=False)
+    readers = {
+        "keyword": (as_string, "''"),
+        "positive": (whole_count, "0"),
+        "total": (whole_count, "0"),
+        "timestamp": (as_double, f"unix_micros(received_at) / {MICROS}"),
     }
-    typed = with_json_fields(messages, column).withColumns({**values, "status": F.when(fields.isNull(), "bad_json")})
-    status = F.coalesce("status", *(F.when(F.col(name).isNull(), f"bad_{name}") for name in values), F.lit(OK))
-    judged = evaluate_once(typed.drop("fields"), *values).withColumn("status", status)
-    return judged.withColumnRenamed("timestamp", "snapshot_time")
+    values = [
+        f"IF({_field(name)} IS NULL, {default}, {read(_field(name))}) AS {name}"
+        for name, (read, default) in readers.items()
+    ]
+    typed = with_json_fields(messages, column).selectExpr("* EXCEPT (fields)", "fields IS NULL AS _broken", *values)
+    bad_fields = " ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in readers)
+    return evaluate_once(typed, *readers).selectExpr(
+        "* EXCEPT (_broken, timestamp)",
+        "timestamp AS snapshot_time",
+        f"CASE WHEN _broken THEN 'bad_json' {bad_fields} ELSE '{OK}' END AS status",
+    )
 
 
 def is_accepted() -> Column:
@@ -112,7 +112,7 @@ def is_accepted() -> Column:
 def dump_field_profile(lines: DataFrame) -> DataFrame:
     """Per file, top-level field and JSON type: the lines that have it, and their share of the file's objects."""
     objects = with_json_fields(lines, "line").where(F.col("fields").isNotNull())
-    typed = F.map_entries(F.transform_values("fields", lambda _, value: json_type(value)))
+    typed = F.expr(f"map_entries(transform_values(fields, (name, value) -> {json_type('value')}))")
     # One extra entry without a name counts the object itself, so the lines are parsed only once.
     entries = objects.select("file_name", F.inline(F.array_append(typed, F.lit(None))).alias("field", "json_type"))
     counts = materialize(entries.groupBy("file_name", "field", "json_type").agg(F.count("*").alias("line_count")))
@@ -129,8 +129,12 @@ def _record_fields(schema: str) -> Column:
 
 
 def _with_comment_fields(df: DataFrame, column: str) -> DataFrame:
-    typed = {name: read(F.col("fields")[name]) for name, read in _COMMENT_READERS.items()}
-    return evaluate_once(with_json_fields(df, column).withColumns(typed), *COMMENT_FIELDS)
+    typed = (f"{read(_field(name))} AS {name}" for name, read in _COMMENT_READERS.items())
+    return evaluate_once(with_json_fields(df, column).selectExpr("*", *typed), *COMMENT_FIELDS)
+
+
+def _field(name: str) -> str:
+    return f"fields['{name}']"
 
 
 def _require(df: DataFrame, condition: Column, problem: Column) -> DataFrame:

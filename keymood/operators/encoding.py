@@ -10,23 +10,23 @@ from keymood.schemas import COMMENT_FIELDS, PROCESSED_FIELDS
 
 Clock = Literal["event", "wall"]
 
+_CLOCKS = {"event": "created_utc", "wall": "unix_seconds(current_timestamp())"}
+
 
 def comment_messages(comments: DataFrame) -> DataFrame:
     """Raw comments keyed by their id."""
-    return comments.select("seq", F.col("id").alias("key"), _json(*COMMENT_FIELDS).alias("value"))
+    return comments.selectExpr("seq", "id AS key", f"{_json(*COMMENT_FIELDS)} AS value")
 
 
 def dump_line_value() -> Column:
     """The whole object of a decoded dump line, extra fields included, with `created_utc` as an integer."""
-    whole_seconds = F.col("created_utc").cast("variant")
-    return F.to_json(
-        F.transform_values("fields", lambda name, value: F.when(name == "created_utc", whole_seconds).otherwise(value))
-    )
+    with_whole_seconds = "(name, content) -> IF(name = 'created_utc', created_utc::VARIANT, content)"
+    return F.expr(f"to_json(transform_values(fields, {with_whole_seconds}))")
 
 
 def processed_messages(processed: DataFrame) -> DataFrame:
     """Processed records as upserts, with the id as a JSON key."""
-    return processed.select("seq", _json("id").alias("key"), _json(*PROCESSED_FIELDS).alias("value"))
+    return processed.selectExpr("seq", f"{_json('id')} AS key", f"{_json(*PROCESSED_FIELDS)} AS value")
 
 
 def snapshot_messages(snapshots: DataFrame, clock: Clock) -> DataFrame:
@@ -34,12 +34,11 @@ def snapshot_messages(snapshots: DataFrame, clock: Clock) -> DataFrame:
 
     The key is the canonical keyword, which keeps all its spellings in order within one partition.
     """
-    clocks = {"event": F.col("created_utc"), "wall": F.unix_seconds(F.current_timestamp())}
-    if clock not in clocks:
-        raise ValueError(f"clock must be one of {list(clocks)}, not {clock!r}")
-    value = _json("keyword", "positive", "total", "percent_positive", clocks[clock].alias("timestamp"))
-    return snapshots.select("seq", "pos", canonical_form("keyword").alias("key"), value.alias("value"))
+    if clock not in _CLOCKS:
+        raise ValueError(f"clock must be one of {list(_CLOCKS)}, not {clock!r}")
+    value = _json("keyword", "positive", "total", "percent_positive", f"{_CLOCKS[clock]} AS timestamp")
+    return snapshots.selectExpr("seq", "pos", f"{canonical_form('keyword')} AS key", f"{value} AS value")
 
 
-def _json(*columns: str | Column) -> Column:
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+def _json(*fields: str) -> str:
+    return f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'false'))"

@@ -75,7 +75,7 @@ def enrichment_funnel(comments: DataFrame, lists: WordLists) -> DataFrame:
     enriched = _enrich(comments.withColumns({"dropped_as": dropped_as, "body": F.when(_has_body(), body)}), lists)
     kept_as = F.when(F.col("cleaned") == "", "emptied").when(F.col("nouns") == "", "no_nouns").otherwise("counted")
     outcome = F.coalesce("dropped_as", kept_as)
-    per_id = enriched.groupBy(utc_day(F.col("created_utc")).alias("day"), "id").agg(
+    per_id = enriched.groupBy(utc_day("created_utc").alias("day"), "id").agg(
         F.count("*").alias("messages"),
         *(F.count_if(outcome == name).alias(name) for name in FUNNEL_CLASSES),
         F.count_if((outcome == "counted") & (F.col("sentiment") == NEUTRAL)).alias("neutral"),

@@ -11,7 +11,7 @@ from keymood.operators.salting import HotKeys
 def comments_per_second(comments: DataFrame) -> DataFrame:
     """The number of comments written in each second, with that second spelled out in UTC."""
     counts = comments.groupBy("created_utc").agg(F.count("*").alias("comment_count"))
-    return counts.select("created_utc", utc_text(F.col("created_utc")).alias("utc_time"), "comment_count")
+    return counts.select("created_utc", utc_text("created_utc").alias("utc_time"), "comment_count")
 
 
 def order_by_event_time(comments: DataFrame, out: str, tie_break: str = "seq") -> DataFrame:
@@ -25,7 +25,7 @@ def time_slices(comments: DataFrame, length: int = HOUR) -> DataFrame:
     A busy slice spans several files, whose names sort in replay order.
     """
     numbered = order_by_event_time(comments, "replay_position")
-    sliced = numbered.withColumn("slice_start", period_start(F.col("created_utc"), length))
+    sliced = numbered.withColumn("slice_start", period_start("created_utc", length))
     return sliced.repartitionByRange("replay_position").sortWithinPartitions("slice_start", "replay_position")
 
 
@@ -35,7 +35,7 @@ def late_arrivals(comments: DataFrame, allowed: int = MINUTE) -> DataFrame:
     `is_repeat` marks those whose id had arrived before: edits and redeliveries.
     """
     arrivals = comments.select("seq", "id", "created_utc")
-    clocked = running(arrivals, [], ["seq"], {"newest": (F.max, F.col("created_utc"))}, include_current=False)
+    clocked = running(arrivals, [], ["seq"], {"newest": (F.max, "created_utc")}, include_current=False)
     late = clocked.withColumn("lateness", F.col("newest") - F.col("created_utc")).where(F.col("lateness") > allowed)
     first_arrivals = arrivals.groupBy("id").agg(F.min("seq").alias("first_seq"))
     marked = HotKeys(arrivals, ["id"]).join(late, first_arrivals)

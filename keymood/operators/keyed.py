@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Each key's last row by `order`, whole and with its nulls; optionally with the number of its rows."""
-    row = F.struct(*(name for name in df.columns if name not in keys))
-    latest = df.groupBy(*keys).agg(F.max_by(row, F.struct(*order)).alias("_row"), F.count("*").alias("_rows"))
-    return latest.select(*keys, "_row.*", *([F.col("_rows").alias(count_as)] if count_as else []))
+    row = ", ".join(f"`{name}`" for name in df.columns if name not in keys)
+    counted = [F.count("*").alias(count_as)] if count_as else []
+    latest = df.groupBy(*keys).agg(F.expr(f"max_by(struct({row}), struct({', '.join(order)})) AS _row"), *counted)
+    return latest.select(*("_row.*" if name == "_row" else name for name in latest.columns))
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
@@ -28,5 +29,6 @@ def evaluate_once(df: DataFrame, *names: str) -> DataFrame:
     A filter is pushed below a projection by copying the projection's expressions into it, which
     doubles costly text and JSON work. It cannot be pushed below a generator.
     """
-    others = [name for name in df.columns if name not in names]
-    return df.select(*others, F.inline(F.array(F.struct(*names)))).select(*df.columns)
+    listed = ", ".join(f"`{name}`" for name in names)
+    generated = df.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+    return generated if generated.columns == df.columns else generated.select(*df.columns)

@@ -18,9 +18,9 @@ ANSWER_COLUMNS = ("request_id", "keyword", "status", "positive", "negative", "pe
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its `canonical` keyword, its freshness limit in `minutes`, and `is_valid`."""
-    minutes = F.coalesce("max_age_minutes", F.lit(DEFAULT_MINUTES))
-    is_valid = F.coalesce((F.col("keyword") != "") & minutes.between(1, MAX_MINUTES), F.lit(False))
-    return canonicalize_keywords(requests.distinct()).withColumns({"minutes": minutes, "is_valid": is_valid})
+    minutes = f"coalesce(max_age_minutes, {DEFAULT_MINUTES})"
+    is_valid = f"(keyword != '' AND {minutes} BETWEEN 1 AND {MAX_MINUTES}) IS TRUE"
+    return canonicalize_keywords(requests.distinct()).selectExpr("*", f"{minutes} AS minutes", f"{is_valid} AS is_valid")
 
 
 def lookup_keywords(served: DataFrame, requests: DataFrame, now: Column) -> DataFrame:
@@ -58,7 +58,7 @@ def lookup_as_of(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
     )
     timeline = materialize(arrivals.unionByName(asked, allowMissingColumns=True))
     # A snapshot has no request id, so it sorts before the requests of the same instant.
-    seen = running(timeline, ["canonical"], ["at", "request_id", "arrival"], {"snapshot": (F.max, F.col("snapshot"))})
+    seen = running(timeline, ["canonical"], ["at", "request_id", "arrival"], {"snapshot": (F.max, "snapshot")})
     matched = seen.where(F.col("request_id").isNotNull()).select("*", "snapshot.*")
     return _answer(matched, F.timestamp_micros("at")).select(*ANSWER_COLUMNS)
 
@@ -74,14 +74,14 @@ def lookup_trailing_window(mentions: DataFrame, requests: DataFrame) -> DataFram
     per_second = tally(spelled, "canonical", F.col("created_utc").alias("second"))
     relevant = HotKeys(spelled, ["canonical"]).join(per_second, asked_forms, "left_semi")
 
-    asked_at = epoch_seconds(F.col("requested_at"))
+    asked_at = epoch_seconds("requested_at")
     window_ends = F.array(
         F.struct(F.floor(asked_at).alias("second"), F.lit(1).alias("sign")),
         F.struct((F.ceil(asked_at) - F.col("minutes") * MINUTE - 1).alias("second"), F.lit(-1).alias("sign")),
     )
     probes = valid.select("request_id", "keyword", "canonical", F.inline(window_ends))
     timeline = materialize(relevant.unionByName(probes, allowMissingColumns=True))
-    sums = {name: (F.sum, F.coalesce(name, F.lit(0))) for name in ("positive", "total")}
+    sums = {name: (F.sum, f"coalesce({name}, 0)") for name in ("positive", "total")}
     # Counts have no request id, so they sort before the probes of the same second.
     probed = running(timeline, ["canonical"], ["second", "request_id"], sums).where(F.col("request_id").isNotNull())
     differences = (F.sum(F.col(name) * F.col("sign")).alias(name) for name in sums)
@@ -119,10 +119,10 @@ def _answer(matched: DataFrame, now: Column) -> DataFrame:
     status = (
         F.when(~F.col("is_valid"), "rejected")
         .when(F.col("total").isNull(), "unknown")
-        .when(~is_fresh(now, F.col("minutes")), "stale")
+        .when(~is_fresh(now, "minutes"), "stale")
         .when(F.col("total") == 0, "empty")
         .otherwise("ok")
     )
-    shown = {name: F.when(F.col("status") == "ok", F.col(name)).otherwise(0) for name in ("positive", "total")}
+    shown = {name: F.expr(f"IF(status = 'ok', {name}, 0)") for name in ("positive", "total")}
     answered = sentiment_ratio(matched.withColumn("status", status).withColumns(shown))
     return answered.withColumnRenamed("total", "num_samples_total")

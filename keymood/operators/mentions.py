@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keymood.functions.keywords import canonical_forms, distinct_keywords, keyword_pieces, trim_keyword
+from keymood.functions.keywords import canonical_form, distinct_keywords, keyword_pieces, trim_keyword
 from keymood.functions.measures import NEUTRAL, is_probability, percent
 from keymood.operators.keyed import latest_per_key
 from keymood.operators.running import running
@@ -13,7 +13,7 @@ ANONYMOUS = "[deleted]"
 
 
 def has_text() -> Column:
-    return F.col("cleaned") != ""
+    return F.expr("cleaned != ''")
 
 
 def is_labelled() -> Column:
@@ -42,7 +42,7 @@ def current_versions(processed: DataFrame, *columns: str | Column) -> DataFrame:
 
 def classify_sentiment(df: DataFrame, column: str = "sentiment", inclusive: bool = True) -> DataFrame:
     """Add `is_positive`. The counters take exactly 0.5 as positive; the dashboard does not."""
-    return df.withColumn("is_positive", F.col(column) >= NEUTRAL if inclusive else F.col(column) > NEUTRAL)
+    return df.withColumn("is_positive", F.expr(f"`{column}` {'>=' if inclusive else '>'} {NEUTRAL}"))
 
 
 def explode_keywords(df: DataFrame, column: str = "nouns") -> DataFrame:
@@ -50,8 +50,8 @@ def explode_keywords(df: DataFrame, column: str = "nouns") -> DataFrame:
 
     Empty pieces are dropped before trimming, so a blank piece gives the keyword ''. Repeats stay.
     """
-    pieces = df.select("*", F.posexplode(keyword_pieces(column)).alias("pos", "keyword"))
-    return pieces.withColumn("keyword", trim_keyword(F.col("keyword"))).drop(column)
+    pieces = df.selectExpr(f"* EXCEPT (`{column}`)", f"posexplode({keyword_pieces(f'`{column}`')}) AS (pos, keyword)")
+    return pieces.withColumn("keyword", F.expr(trim_keyword("keyword")))
 
 
 def keyword_mentions(processed: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def current_keyword_sets(processed: DataFrame, *columns: str) -> DataFrame:
     """Each comment once, if its last write has mentions: `id`, `sentiment`, `is_positive` and distinct `keywords`."""
     current = current_versions(processed, "sentiment", F.when(is_labelled(), F.col("nouns")).alias("nouns"), *columns)
     mentioning = classify_sentiment(current.where(F.col("nouns").rlike("[^,]")))
-    return mentioning.withColumn("keywords", distinct_keywords("nouns")).drop("nouns")
+    return mentioning.withColumn("keywords", F.expr(distinct_keywords("nouns"))).drop("nouns")
 
 
 def comment_keywords(processed: DataFrame, *columns: str) -> DataFrame:
@@ -76,13 +76,13 @@ def comment_keywords(processed: DataFrame, *columns: str) -> DataFrame:
 def tally(mentions: DataFrame, *keys: str | Column, **extra: Column) -> DataFrame:
     """`positive` and `total` rows per key, followed by any extra aggregates."""
     named = [aggregate.alias(name) for name, aggregate in extra.items()]
-    return mentions.groupBy(*keys).agg(F.count_if("is_positive").alias("positive"), F.count("*").alias("total"), *named)
+    return mentions.groupBy(*keys).agg(F.expr("count_if(is_positive) AS positive"), F.expr("count(*) AS total"), *named)
 
 
 def add_up(counts: DataFrame, *keys: str, **extra: Column) -> DataFrame:
     """Sum partial `positive` and `total` counts per key, followed by any extra aggregates."""
     named = [aggregate.alias(name) for name, aggregate in extra.items()]
-    return counts.groupBy(*keys).agg(F.sum("positive").alias("positive"), F.sum("total").alias("total"), *named)
+    return counts.groupBy(*keys).agg(F.expr("sum(positive) AS positive"), F.expr("sum(total) AS total"), *named)
 
 
 def with_percent(counts: DataFrame) -> DataFrame:
@@ -104,18 +104,18 @@ def running_keyword_sentiment(mentions: DataFrame, opening: DataFrame | None = N
 
     `opening` holds counts per keyword to continue from.
     """
-    steps = mentions.withColumns({"positive": F.col("is_positive").cast("bigint"), "total": F.lit(1).cast("bigint")})
+    steps = mentions.selectExpr("*", "bigint(is_positive) AS positive", "1L AS total")
     if opening is not None:
         # These rows have no seq, which sorts them before every mention.
         steps = steps.unionByName(opening.select("keyword", "positive", "total"), allowMissingColumns=True)
-    sums = {"positive": (F.sum, F.col("positive")), "total": (F.sum, F.col("total"))}
+    sums = {"positive": (F.sum, "positive"), "total": (F.sum, "total")}
     return with_percent(running(steps, ["keyword"], ["seq", "pos"], sums).where(F.col("seq").isNotNull()))
 
 
 def canonical_keyword_totals(processed: DataFrame) -> DataFrame:
     """Current comments per canonical keyword, each counted once, and how many spellings were merged."""
     sets = current_keyword_sets(processed)
-    forms = sets.withColumn("forms", canonical_forms("keywords"))
+    forms = sets.withColumn("forms", F.expr(f"transform(keywords, keyword -> {canonical_form('keyword')})"))
     spelled = forms.select("*", F.posexplode_outer("forms").alias("pos", "canonical")).where(F.col("canonical") != "")
     # A comment is counted under the first of its spellings of a form.
     is_first = F.array_position("forms", F.col("canonical")) == F.col("pos") + 1

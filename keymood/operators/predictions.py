@@ -12,7 +12,7 @@ from keymood.session import materialize
 
 
 def predicted_hour() -> Column:
-    return period_start(F.unix_seconds("predicted_at"), HOUR).alias("hour_start")
+    return period_start("unix_seconds(predicted_at)", HOUR).alias("hour_start")
 
 
 def recent_predictions(log: DataFrame, count: int = 100) -> DataFrame:
@@ -47,11 +47,10 @@ def labelled_predictions(log: DataFrame, processed: DataFrame) -> DataFrame:
 
 def log_loss(pairs: DataFrame) -> DataFrame:
     """Mean cross-entropy per model and day, beside the floor that a perfect model reaches on soft labels."""
-    label = F.col("label")
-    return pairs.groupBy("model_step", utc_day(F.unix_seconds("predicted_at")).alias("day")).agg(
+    return pairs.groupBy("model_step", utc_day("unix_seconds(predicted_at)").alias("day")).agg(
         F.count("*").alias("pairs"),
-        F.avg(cross_entropy(F.col("predicted"), label)).alias("loss"),
-        F.avg(cross_entropy(label, label)).alias("floor_loss"),
+        F.avg(cross_entropy("predicted", "label")).alias("loss"),
+        F.avg(cross_entropy("label", "label")).alias("floor_loss"),
     )
 
 
@@ -77,7 +76,7 @@ def agreement(pairs: DataFrame) -> DataFrame:
         F.count_if(label > NEUTRAL).alias("positives"),
         F.count_if(label < NEUTRAL).alias("negatives"),
     )
-    ranked = running(materialize(levels), ["model_step"], ["predicted"], {"beaten": (F.sum, F.col("negatives"))})
+    ranked = running(materialize(levels), ["model_step"], ["predicted"], {"beaten": (F.sum, "negatives")})
     says_positive = F.col("predicted") >= NEUTRAL
 
     def cell(verdict: Column, labels: str) -> Column:

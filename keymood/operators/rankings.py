@@ -17,7 +17,7 @@ def best_and_worst(comment_keywords: DataFrame, places: int = 50, z: float = Z_9
         tally(comment_keywords, "keyword")
         .select("keyword", "total", F.explode(sides).alias("side", "votes"))
         .where(F.col("votes") > 0)
-        .withColumn("lower_bound", wilson_lower_bound(F.col("votes"), F.col("total"), z))
+        .withColumn("lower_bound", wilson_lower_bound("votes", "total", z))
     )
     ranked = top_per_group(bounded, ["side"], [F.desc("lower_bound"), "keyword"], places)
     return ranked.select("side", "place", "keyword", "votes", "total", "lower_bound")

@@ -8,14 +8,14 @@ group's earlier slices, and the window then runs per slice.
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from keymood.functions.sql_text import quote
 from keymood.session import shuffle_partitions
 
-# An aggregate that can combine its own results, such as `F.sum` or `F.max`, and the value it is applied to.
-Aggregate = tuple[Callable[[str], Column], Column]
+# An aggregate that can combine its own results, such as `F.sum` or `F.max`, and the SQL of the value it is applied to.
+Aggregate = tuple[Callable[[str], Column], str]
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
@@ -33,32 +33,30 @@ def running(
     Without `keys` the whole table is one group. `order` must tell a group's rows apart. `df` is read
     several times, so pass a scan, or a result that has been materialized or cached.
     """
-    point = F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order)
-    valued = df.withColumns({"_point": point, **{name: value for name, (_, value) in aggregates.items()}})
-    cuts = _cut_points(valued.select("_point"))
-    sliced = valued.withColumn("_slice", _slice_number(cuts, valued))
+    point = f"struct(xxhash64({', '.join(keys) or 0}) AS _group, {', '.join(order)})"
+    values = {"_point": point, "_is_row": "true", **{name: value for name, (_, value) in aggregates.items()}}
+    valued = df.withColumns({name: F.expr(value) for name, value in values.items()})
+    cuts = _cut_points(valued.select("_point.*"))
+    sliced = _with_slice(valued, cuts)
+    combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
 
-    def over(window: Window) -> dict[str, Column]:
-        return {name: combine(name).over(window) for name, (combine, _) in aggregates.items()}
+    def over(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: aggregate.over(frame) for name, aggregate in combined.items()}
 
     # Only a group that is cut has earlier slices, so there are at most two of these rows per cut.
-    cut_groups = ", ".join(f"{group}L" for group in sorted({cut["_group"] for cut in cuts})) or "NULL"
+    cut_groups = ", ".join(sorted({f"{cut['_group']}L" for cut in cuts})) or "NULL"
     carried = (
         sliced.where(f"_point._group IN ({cut_groups})")
         .groupBy(*keys, "_slice")
-        .agg(*(combine(name).alias(name) for name, (combine, _) in aggregates.items()))
-        .withColumns(over(Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)))
-    )
-    within_slice = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy("_is_row", *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+        .agg(F.expr("false AS _is_row"), *(aggregate.alias(name) for name, aggregate in combined.items()))
+        .withColumns(over(Window.partitionBy(*keys).orderBy("_slice"), -1))
     )
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order)
     return (
         sliced.drop("_point")
-        .withColumn("_is_row", F.lit(True))
-        .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-        .withColumns(over(within_slice))
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns(over(within_slice, Window.currentRow if include_current else -1))
         .where("_is_row")
         .drop("_is_row", "_slice")
     )
@@ -66,27 +64,26 @@ def running(
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
     """Number each group's rows from 1 without gaps, as a 64-bit integer."""
-    return running(df, keys, order, {out: (F.sum, F.lit(1).cast("bigint"))})
+    return running(df, keys, order, {out: (F.sum, "1L")})
 
 
-def _cut_points(points: DataFrame) -> list[dict]:
+def _cut_points(points: DataFrame) -> list[Row]:
     """Ascending points that cut the rows into slices of similar size, from a sample of fixed size.
 
     They only balance the work: any points give the same result.
     """
     wanted = shuffle_partitions(points.sparkSession) * _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE
-    sample = points.sample(wanted / max(points.count(), wanted), seed=0)
-    ordered = F.sort_array(F.collect_list("_point"))
-    spaced = F.filter(ordered, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    return json.loads(sample.agg(F.to_json(spaced)).first()[0])
-
-
-def _slice_number(cuts: list[dict], df: DataFrame) -> Column:
-    """How many cuts lie at or before the row's point, by binary search."""
-    constant = F.from_json(F.lit(json.dumps(cuts)), ArrayType(df.schema["_point"].dataType))
-    strides = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(constant, passed + stride - 1) <= F.col("_point"), passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    sample = points.sample(wanted / max(points.count(), wanted), seed=0).collect()
+    sample.sort(key=lambda point: [(value is not None, value) for value in point])
+    return sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+
+
+def _with_slice(df: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before the row's point, by a binary search of one projection per step."""
+    encoded = quote(json.dumps([cut.asDict() for cut in cuts], default=str))
+    listed = f"from_json({encoded}, 'ARRAY<{df.schema['_point'].dataType.simpleString()}>')"
+    searched = df.selectExpr("*", "0 AS _slice")
+    for power in reversed(range(len(cuts).bit_length())):
+        advance = f"IF(get({listed}, _slice + {2**power - 1}) <= _point, {2**power}, 0)"
+        searched = searched.selectExpr("* EXCEPT (_slice)", f"_slice + {advance} AS _slice")
+    return searched

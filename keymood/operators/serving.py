@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymood.functions.keywords import canonical_form
-from keymood.functions.times import MICROS, MINUTE, epoch_seconds
+from keymood.functions.times import MICROS, MINUTE
 from keymood.operators.decoding import decode_snapshots, is_accepted
 from keymood.operators.keyed import latest_per_key
 from keymood.operators.mentions import tally
@@ -24,7 +24,7 @@ def accepted_snapshots(messages: DataFrame, column: str = "payload") -> DataFram
 
 def canonicalize_keywords(df: DataFrame, column: str = "keyword") -> DataFrame:
     """Add `canonical`, the form under which a keyword is stored and looked up."""
-    return df.withColumn("canonical", canonical_form(column))
+    return df.withColumn("canonical", F.expr(canonical_form(f"`{column}`")))
 
 
 def latest_snapshots(snapshots: DataFrame, order: Sequence[str] = ("seq",), count_as: str | None = None) -> DataFrame:
@@ -36,17 +36,17 @@ def served_counts(mentions: DataFrame, now: Column) -> DataFrame:
     """The serving table that publishing all mentions in event-time order would leave, stamped with `now`."""
     counts = tally(mentions, "keyword", last_mention=F.max(F.struct("created_utc", "id", "pos")))
     served = latest_snapshots(counts, ["last_mention", "keyword"])
-    return served.drop("last_mention").withColumn("snapshot_time", epoch_seconds(now))
+    return served.drop("last_mention").withColumn("snapshot_time", F.unix_micros(now) / MICROS)
 
 
-def is_fresh(now: Column, minutes: Column) -> Column:
-    """Whether `snapshot_time` is at most `minutes` before the timestamp `now`."""
-    return F.col("snapshot_time") >= (F.unix_micros(now) - minutes.cast("bigint") * MINUTE * MICROS) / MICROS
+def is_fresh(now: Column, minutes: int | str) -> Column:
+    """Whether `snapshot_time` is at most `minutes`, a number or a column name, before the timestamp `now`."""
+    return F.col("snapshot_time") >= (F.unix_micros(now) - F.expr(f"{minutes} * {MINUTE * MICROS}L")) / MICROS
 
 
 def fresh_snapshots(served: DataFrame, now: Column, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """The rows of a serving table that are still fresh. Their counts remain all-time counts."""
-    return served.where(is_fresh(now, F.lit(minutes)))
+    return served.where(is_fresh(now, minutes))
 
 
 def spelling_collisions(snapshots: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def spelling_collisions(snapshots: DataFrame) -> DataFrame:
 def counter_drops(snapshots: DataFrame) -> DataFrame:
     """The messages whose total is below that of the keyword's previous one, with the likely cause."""
     history = materialize(snapshots.select("seq", "keyword", "total", "snapshot_time"))
-    earlier = {"previous": (F.max, F.struct("seq", "total", "snapshot_time")), "peak_total": (F.max, F.col("total"))}
+    earlier = {"previous": (F.max, "struct(seq, total, snapshot_time)"), "peak_total": (F.max, "total")}
     compared = running(history, ["keyword"], ["seq"], earlier, include_current=False)
     cause = F.when(F.col("snapshot_time") < F.col("previous.snapshot_time"), "late").otherwise("reset")
     return compared.where(F.col("total") < F.col("previous.total")).select(

@@ -58,14 +58,14 @@ def keyword_reach(mentions: DataFrame) -> DataFrame:
 
 def daily_vocabulary(mentions: DataFrame) -> DataFrame:
     """Per day, the number of mentions and a sketch of its distinct keywords."""
-    return mentions.groupBy(utc_day(F.col("created_utc")).alias("day")).agg(
+    return mentions.groupBy(utc_day("created_utc").alias("day")).agg(
         F.count("*").alias("mentions"), _distinct_sketch(F.col("keyword")).alias("sketch")
     )
 
 
 def vocabulary_growth(daily: DataFrame) -> DataFrame:
     """From daily sketches alone, the distinct keywords of each day and of all days so far."""
-    merged = running(daily, [], ["day"], {"so_far": (F.hll_union_agg, F.col("sketch"))})
+    merged = running(daily, [], ["day"], {"so_far": (F.hll_union_agg, "sketch")})
     return merged.select(
         "day",
         "mentions",

@@ -18,7 +18,7 @@ Z_95 = 1.96
 
 def hourly_trend(mentions: DataFrame) -> DataFrame:
     """Each keyword's counts per UTC hour, and over that hour and the 23 before it."""
-    hourly = with_percent(tally(mentions, "keyword", period_start(F.col("created_utc"), HOUR).alias("hour_start")))
+    hourly = with_percent(tally(mentions, "keyword", period_start("created_utc", HOUR).alias("hour_start")))
     last_day = Window.partitionBy("keyword").orderBy("hour_start").rangeBetween(-23 * HOUR, 0)
     trailing = hourly.withColumns({f"{name}_24h": F.sum(name).over(last_day) for name in ("positive", "total")})
     return trailing.withColumn("percent_24h", percent("positive_24h", "total_24h"))
@@ -42,7 +42,7 @@ def sentiment_shifts(comment_keywords: DataFrame, min_comments: int = 5, z: floa
     tested = (
         _with_previous_day(comment_keywords)
         .where((F.col("total") >= min_comments) & (F.col("previous_total") >= min_comments))
-        .withColumn("z_score", two_share_z_score(*map(F.col, counts)))
+        .withColumn("z_score", two_share_z_score(*counts))
     )
     return tested.withColumn(
         "shift", F.when(F.col("z_score") > z, "up").when(F.col("z_score") < -z, "down").otherwise("none")
@@ -66,7 +66,7 @@ def sliding_counts(
 
 def spell_pieces(mentions: DataFrame, gap: int = HOUR) -> DataFrame:
     """Reduce mentions to one piece of a spell per keyword and period of `gap` seconds, which no gap can split."""
-    period = period_start(F.col("created_utc"), gap)
+    period = period_start("created_utc", gap)
     pieces = tally(mentions, "keyword", period, first_utc=F.min("created_utc"), last_utc=F.max("created_utc"))
     return pieces.select("keyword", "first_utc", "last_utc", "positive", "total")
 
@@ -82,7 +82,7 @@ def merge_spells(pieces: DataFrame, gap: int = HOUR) -> DataFrame:
 
 
 def _with_previous_day(comment_keywords: DataFrame) -> DataFrame:
-    daily = tally(comment_keywords, "keyword", utc_day(F.col("created_utc")).alias("day"))
+    daily = tally(comment_keywords, "keyword", utc_day("created_utc").alias("day"))
     day_before = Window.partitionBy("keyword").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     return daily.withColumns(
         {f"previous_{name}": F.coalesce(F.sum(name).over(day_before), F.lit(0)) for name in ("positive", "total")}

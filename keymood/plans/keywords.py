@@ -45,7 +45,7 @@ def merge_keyword_totals(spark: SparkSession, tables_dir: str, output: str | Non
     """Bring stored all-time keyword counts up to date, a few days per run. Days already applied are skipped."""
     totals = DailyKeywordTotals(spark, output or new_folder(spark, "daily_keyword_totals"))
     log = read_table(spark, tables_dir, "processed_comments")
-    for days in consecutive_ranges(log.withColumn("day_start", period_start(F.col("created_utc"), DAY)), "day_start"):
+    for days in consecutive_ranges(log.withColumn("day_start", period_start("created_utc", DAY)), "day_start"):
         totals.merge(days)
     return totals.read()
 

@@ -49,7 +49,7 @@ class DailyKeywordTotals:
 
     def merge(self, processed: DataFrame) -> None:
         """Add the processed comments of one or more whole UTC days, skipping days already applied."""
-        offered = tally(keyword_mentions(processed), utc_day(F.col("created_utc")).alias("day"), "keyword")
+        offered = tally(keyword_mentions(processed), utc_day("created_utc").alias("day"), "keyword")
         # There is one row per calendar day to broadcast.
         unseen = offered.join(F.broadcast(self.applied_days()), "day", "left_anti")
         self._loads.append(unseen, self._loads.next_batch())

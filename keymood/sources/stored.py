@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymood.operators.keyed import latest_per_key
+from keymood.session import small_table
 from keymood.sources.folders import Folder
 
 _PREFIX = "batch="
@@ -50,7 +51,7 @@ class BatchTable:
         """The rows of the given batches, each with its number in the column `batch`."""
         schema = f"{self.schema}, batch BIGINT"
         if not batches:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(self.location(batch) for batch in batches))
 

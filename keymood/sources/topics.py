@@ -104,6 +104,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def _with_defaults(messages: DataFrame) -> DataFrame:
-    defaults = {"pos": F.lit(0), "key": F.lit(None).cast("string"), "received_at": F.current_timestamp()}
-    missing = {name: value for name, value in defaults.items() if name not in messages.columns}
-    return messages.withColumns(missing).select("seq", "pos", "key", "value", "received_at")
+    def given_or(name: str, default: str) -> str:
+        return name if name in messages.columns else f"{default} AS {name}"
+
+    return messages.selectExpr(
+        "seq", given_or("pos", "0"), given_or("key", "string(NULL)"), "value", given_or("received_at", "now()")
+    )

@@ -50,8 +50,8 @@ class PredictionLoss:
         pairs = salted_join(self._predictions.read([batch]), self._labels.read([*earlier, batch]), ["id"]).unionByName(
             salted_join(old_predictions, self._labels.read([batch]), ["id"])
         )
-        delay = epoch_seconds(F.col("predicted_at")) - F.col("created_utc")
-        loss = F.avg(cross_entropy(F.col("predicted"), F.col("label")))
+        delay = epoch_seconds("predicted_at") - F.col("created_utc")
+        loss = F.avg(cross_entropy("predicted", "label"))
         in_time = pairs.where(delay.between(0, self._max_delay)).groupBy("model_step", predicted_hour())
         with cached(in_time.agg(F.count("*").alias("matched"), loss.alias("loss"))) as added:
             stored = self.table.read(before=batch, matching=added.select(*self.table.keys))
