@@ -3,7 +3,7 @@
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keymood.functions.measures import NEUTRAL, logit_cross_entropy, percent, sigmoid
@@ -20,6 +20,7 @@ from keymood.operators.mentions import (
     with_percent,
 )
 from keymood.operators.word_lists import WordLists
+from keymood.sources.tables import read_table
 
 HOLD_OUT_EVERY = 5
 
@@ -29,6 +30,12 @@ class SentimentModel(Protocol):
         """Add the log-odds that the text in `cleaned` is positive."""
 
 
+def read_network(spark: SparkSession, tables_dir: str) -> SentimentNetwork:
+    """The network in `model_checkpoints` and `subword_vocab`: its best version, else the latest, else the final."""
+    weights = load_weights(read_table(spark, tables_dir, "model_checkpoints"))
+    return SentimentNetwork(weights, Vocabulary(read_table(spark, tables_dir, "subword_vocab")))
+
+
 def labelled_examples(processed: DataFrame) -> DataFrame:
     """The rows a model can learn from, with `label`, and `held_out` on those written in every fifth second."""
     examples = training_rows(processed).withColumnRenamed("sentiment", "label")

@@ -2,7 +2,7 @@
 
 No hand-tagged corpus is needed. Every occurrence of a dictionary word is an example of how nouns, or
 other words, are surrounded and spelled. Naive Bayes turns those counts into one weight per cue, and the
-weights then judge the words that the dictionary lacks and can overrule it where the context is clear.
+weights then judge each occurrence of a word that the dictionary lacks.
 """
 
 import math
@@ -11,40 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymood.functions import nouns, text
-from keymood.functions.sql_text import Lookup, bind
+from keymood.functions.sql_text import Lookup
 from keymood.operators.cleaning import STAGES, clean_text
-from keymood.operators.salting import salted_join
+from keymood.operators.keyed import evaluate_once
 from keymood.operators.word_lists import INLINE_LIMIT, WordLists, WordTable
 from keymood.session import materialize
 
 # Stopwords are the best evidence ("the ... is"), so the tagger reads the text before they are removed.
 _CONTEXT_STAGES = [stage for stage in STAGES if stage != "remove_stopwords"]
 
-# SQL for what is seen of `word`, which stands at index `i` of `_words`.
-_LEARNED_CUES = (
-    "concat_ws(' ', 'after', get(_words, i - 1))",
-    "concat_ws(' ', 'before', get(_words, i + 1))",
-    "concat_ws(' ', 'between', coalesce(get(_words, i - 1), ''), get(_words, i + 1))",
+# A word's kind is its tag. Stopwords and marks are each a kind of their own, and other words get one of these.
+_UNLISTED, _NO_LETTERS = "unlisted", "no-letters"
+
+# SQL for what is seen of `word`, which stands at index `i` of `_words` and `_kinds`.
+_CUES = (
+    "concat_ws(' ', 'after', get(_kinds, i - 2), get(_kinds, i - 1))",
+    "concat_ws(' ', 'before', get(_kinds, i + 1), get(_kinds, i + 2))",
+    "concat_ws(' ', 'between', coalesce(get(_kinds, i - 1), ''), get(_kinds, i + 1))",
     "'ending ' || right(word, 2)",
-    "'suffix ' || right(word, 3)",
 )
-_OWN_CUE = "'word ' || word"
-
-# Log-odds given to a word's dictionary tag. A stopword is never a noun.
-_TAG_WEIGHT, _STOPWORD_WEIGHT = 8.0, -1000.0
+_ALL_CUES = f"array({', '.join(_CUES)})"
 
 # A cue's weight is pulled toward zero as if this many typical words had also been seen with it.
-_SMOOTHING = 2.0
-_MIN_WORDS_PER_CUE = 3
+_SMOOTHING = 0.5
 
 
 class NounTagger:
-    """`cues` is a table of `cue` and `weight`; `prior` is the log-odds that a word is a noun."""
+    """Build it with `train`. `cues` is a table of `cue` and `weight`; `prior` is the log-odds of a noun."""
 
-    def __init__(self, cues: DataFrame, prior: float, lists: WordLists):
+    def __init__(self, reader: "_ContextReader", cues: DataFrame, prior: float):
         self.cues, self.prior = cues, prior
+        self._reader = reader
         self._weights = WordTable(cues.withColumnRenamed("cue", "word"), INLINE_LIMIT)
-        self._lists = lists
 
     @classmethod
     def train(cls, comments: DataFrame, lexicon: DataFrame, lists: WordLists) -> "NounTagger":
@@ -52,39 +50,45 @@ class NounTagger:
 
         Cues are counted per distinct word, so that a few very common words do not speak for the rare ones.
         """
-        is_noun = F.col("pos_tag").startswith("NN")
-        tags = lexicon.where(~F.col("is_stopword")).select("word", is_noun.alias("is_noun")).dropna()
-        sightings = f"transform(_words, (word, i) -> named_struct('word', word, 'cues', array({', '.join(_LEARNED_CUES)})))"
-        seen = _with_words(comments, lists).select(F.inline(F.expr(sightings)))
-        distinct = materialize(seen.select("word", F.explode_outer("cues").alias("cue")).distinct())
-
-        noun_count, word_count = tags.agg(F.count_if("is_noun"), F.count("*")).first()
-        share = (noun_count + 1) / (word_count + 2)
-        prior = math.log(share / (1 - share))
-        odds = (F.count_if("is_noun") + _SMOOTHING * share) / (F.count_if(~F.col("is_noun")) + _SMOOTHING * (1 - share))
-        learned = (
-            salted_join(distinct, tags, ["word"])
-            .groupBy("cue")
-            .agg((F.log(odds) - prior).alias("weight"), F.count("*").alias("words"))
-            .where(F.col("words") >= _MIN_WORDS_PER_CUE)
+        reader = _ContextReader(lexicon, lists)
+        tagged = (
+            reader.read(comments)
+            .selectExpr("_kinds", "posexplode(_words) AS (i, word)")
+            .where("startswith(_kinds[i], 'tag:')")
+            .selectExpr("word", "startswith(_kinds[i], 'tag:NN') AS is_noun", f"explode({_ALL_CUES}) AS cue")
         )
-        own_weight = F.when(F.col("is_stopword"), _STOPWORD_WEIGHT).when(is_noun, _TAG_WEIGHT).when(~is_noun, -_TAG_WEIGHT)
-        listed = lexicon.select(F.expr(_OWN_CUE).alias("cue"), own_weight.alias("weight")).dropna()
-        return cls(materialize(learned.drop("words").unionByName(listed)), prior, lists)
+        by_class = F.expr("count_if(is_noun) AS nouns"), F.expr("count_if(NOT is_noun) AS others")
+        counts = materialize(tagged.distinct().groupBy("cue").agg(*by_class))
+        share = counts.agg(F.expr("coalesce((sum(nouns) + 1) / (sum(nouns + others) + 2), 0.5D)")).first()[0]
+        prior = math.log(share / (1 - share))
+        odds = (F.col("nouns") + _SMOOTHING * share) / (F.col("others") + _SMOOTHING * (1 - share))
+        return cls(reader, counts.select("cue", (F.log(odds) - prior).alias("weight")), prior)
 
     def extract_nouns(self, comments: DataFrame, out: str = "nouns") -> DataFrame:
         """Add the array of the nouns in `body`, cleaned, in order and with repeats."""
-        cues = (*_LEARNED_CUES, _OWN_CUE)
 
-        def pick(all_cues: str, weight: Lookup) -> str:
-            own = f"slice(cues, i * {len(cues)} + 1, {len(cues)})"
-            odds = f"aggregate({own}, {self.prior}D, (odds, cue) -> odds + coalesce({weight('cue')}, 0))"
-            return bind("cues", all_cues, f"filter(_words, (word, i) -> {nouns.has_letter('word')} AND {odds} > 0)")
+        def pick(_: str, weight: Lookup) -> str:
+            odds = f"aggregate({_ALL_CUES}, {self.prior}D, (odds, cue) -> odds + coalesce({weight('cue')}, 0))"
+            is_noun = f"IF(_kinds[i] = '{_UNLISTED}', {odds} > 0, startswith(_kinds[i], 'tag:NN'))"
+            return f"filter(_words, (word, i) -> {is_noun})"
+
+        needed = f"flatten(transform(_words, (word, i) -> IF(_kinds[i] = '{_UNLISTED}', {_ALL_CUES}, array())))"
+        return self._weights.derive(self._reader.read(comments), out, needed, pick, "weight").drop("_words", "_kinds")
+
+
+class _ContextReader:
+    """Adds the arrays `_words`, the cleaned tokens of `body` with its stopwords, and `_kinds`."""
 
-        listed = f"flatten(transform(_words, (word, i) -> array({', '.join(cues)})))"
-        return self._weights.derive(_with_words(comments, self._lists), out, listed, pick, "weight").drop("_words")
+    def __init__(self, lexicon: DataFrame, lists: WordLists):
+        kinds = lexicon.selectExpr("word", "IF(is_stopword, 'stop:' || word, 'tag:' || pos_tag) AS kind")
+        self._kinds, self._lists = WordTable(kinds, INLINE_LIMIT), lists
 
+    def read(self, comments: DataFrame) -> DataFrame:
+        def kinds(words: str, listed: Lookup) -> str:
+            other = f"IF(contains('{text.KEPT_MARKS}', word), word, '{_NO_LETTERS}')"
+            unlisted = f"IF({nouns.has_letter('word')}, '{_UNLISTED}', {other})"
+            return f"transform({words}, word -> coalesce({listed('word')}, {unlisted}))"
 
-def _with_words(comments: DataFrame, lists: WordLists) -> DataFrame:
-    context = clean_text(comments, lists, out="_words", stages=_CONTEXT_STAGES)
-    return context.withColumn("_words", F.expr(text.words_and_marks("_words")))
+        cleaned = clean_text(comments, self._lists, out="_words", stages=_CONTEXT_STAGES)
+        split = cleaned.withColumn("_words", F.expr(text.words_and_marks("_words")))
+        return evaluate_once(self._kinds.derive(split, "_kinds", "_words", kinds, "kind"), "_words", "_kinds")

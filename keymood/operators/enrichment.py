@@ -53,9 +53,10 @@ def extract_long_tokens(df: DataFrame, column: str = "cleaned", out: str = "noun
     return df.withColumn(out, F.expr(nouns.long_tokens(text.tokens(f"`{column}`"), min_length)))
 
 
-def join_keywords(df: DataFrame, column: str = "nouns") -> DataFrame:
-    """Turn an array of keywords into the comma-separated string that processed records hold."""
-    return df.withColumn(column, F.array_join(column, KEYWORD_SEPARATOR))
+def join_keywords(df: DataFrame, column: str = "nouns", count_as: str | None = None) -> DataFrame:
+    """Turn an array of keywords into the comma-separated string that processed records hold, optionally counted."""
+    counted = {count_as: F.array_size(column)} if count_as else {}
+    return df.withColumns({column: F.array_join(column, KEYWORD_SEPARATOR), **counted})
 
 
 def enrich_comments(

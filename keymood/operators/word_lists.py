@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keymood.functions import nouns, text
 from keymood.functions.sql_text import Lookup, constant_lookup
 from keymood.operators.salting import salted_join
+from keymood.session import materialize
 
 INLINE_LIMIT = 50_000
 
@@ -59,7 +60,7 @@ class WordTable:
 
     def _join_entries(self, tokenized: DataFrame) -> DataFrame:
         """Give each row a map with the entries of its own tokens. Equal texts are looked up once."""
-        keyed = tokenized.withColumn("_text", F.sha2(F.to_json("_tokens"), 256))
+        keyed = materialize(tokenized.withColumn("_text", F.sha2(F.to_json("_tokens"), 256)))
         spellings = F.expr(f"transform(_tokens, token -> {self._spelling('token')})")
         wanted = keyed.select("_text", F.explode(spellings).alias("word")).distinct()
         entry = F.struct("word", F.struct(*self._values))

@@ -10,10 +10,8 @@ from keymood.models.versions import ModelStore
 from keymood.operators.decoding import decode_processed_messages, decode_published_snapshots
 from keymood.operators.lookups import lookup_keywords
 from keymood.operators.serving import served_counts
-from keymood.plans.counters import replay_processed_log
 from keymood.plans.enrichment import enrich_comments
-from keymood.plans.ingest import publish_dumps, restore_dumps
-from keymood.plans.modelling import saved_network
+from keymood.plans.inputs import publish_dumps, replay_processed_log, restore_dumps
 from keymood.session import new_folder, spread
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table, read_word_lists
@@ -27,7 +25,7 @@ from keymood.streaming.runner import Run
 def stream_score_and_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Score the processed stream with the saved network, publishing a keyword's counts after every mention."""
     output = output or new_folder(spark, "scoring_stream")
-    snapshots, network = FileTopic(spark, f"{output}/snapshots"), saved_network(spark, tables_dir)
+    snapshots, network = FileTopic(spark, f"{output}/snapshots"), scoring.read_network(spark, tables_dir)
     job = KeywordChangelog(snapshots, output, "wall", lambda batch: scoring.model_mentions(spread(batch), network))
     replay_processed_log(spark, tables_dir, output, job.start)
     return decode_published_snapshots(snapshots.read()).drop("snapshot_time")
@@ -39,7 +37,7 @@ def dump_to_keyword_lookups(spark: SparkSession, tables_dir: str, output: str |
     A rerun on the same `output` skips what has been published and gives the same answers.
     """
     output = output or new_folder(spark, "application")
-    network = saved_network(spark, tables_dir)
+    network = scoring.read_network(spark, tables_dir)
     raw, processed = publish_dumps(spark, tables_dir, output), FileTopic(spark, f"{output}/processed")
     run_enrichment(raw, processed, read_word_lists(spark, tables_dir), Run(f"{output}/checkpoints/enrich"))
 

@@ -1,17 +1,13 @@
 """Jobs that replay the processed log through the streaming keyword counters and give their final state."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from keymood.operators.decoding import decode_processed_messages, decode_published_snapshots
-from keymood.operators.encoding import Clock, processed_messages
+from keymood.operators.decoding import decode_published_snapshots
+from keymood.operators.encoding import Clock
+from keymood.plans.inputs import replay_processed_log
 from keymood.session import new_folder
-from keymood.sources.tables import read_table
 from keymood.sources.topics import FileTopic
 from keymood.streaming import counters
-from keymood.streaming.runner import Run, replay
 
 
 def stream_keyword_totals(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -44,16 +40,6 @@ def stream_keyword_changelog(
     return decode_published_snapshots(snapshots.read())
 
 
-def replay_processed_log(
-    spark: SparkSession, tables_dir: str, output: str, start: Callable[[DataFrame, Run], StreamingQuery]
-) -> None:
-    """Publish the processed log to a topic under `output`, part by part, and run a streaming job after each."""
-    topic, run = FileTopic(spark, f"{output}/processed"), Run(f"{output}/checkpoint")
-    stream = decode_processed_messages(topic.follow())
-    log = read_table(spark, tables_dir, "processed_comments")
-    replay(log, processed_messages, topic, lambda: start(stream, run).awaitTermination())
-
-
 def _final_table(job_class: type, spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
     job = job_class(spark, output)
     replay_processed_log(spark, tables_dir, output, job.start)

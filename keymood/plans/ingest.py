@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from keymood.operators import decoding, event_time
 from keymood.operators.salting import salted_join
+from keymood.plans.inputs import publish_dumps, restore_dumps
 from keymood.schemas import COMMENT_FIELDS
 from keymood.session import materialize, new_folder, spread
-from keymood.sources.dumps import read_dump_lines, write_dump_lines
+from keymood.sources.dumps import read_dump_lines
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table
-from keymood.sources.topics import FileTopic
-from keymood.streaming.ingest import DumpLoader, DumpPublisher
+from keymood.streaming.ingest import DumpLoader
 from keymood.streaming.runner import REPLAY_BATCHES, Run
 
 
@@ -66,17 +66,3 @@ def backfill_time_slices(spark: SparkSession, tables_dir: str, output: str | Non
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the messages that reached the raw log over a minute late, to judge how long streams must wait."""
     return event_time.late_arrivals(read_table(spark, tables_dir, "raw_comments"))
-
-
-def restore_dumps(spark: SparkSession, tables_dir: str, output: str) -> str:
-    """Unpack the archived dump lines into NDJSON files under `output`, and give their folder."""
-    write_dump_lines(read_table(spark, tables_dir, "comment_lines"), f"{output}/dumps")
-    return f"{output}/dumps"
-
-
-def publish_dumps(spark: SparkSession, tables_dir: str, output: str) -> FileTopic:
-    """The raw topic under `output`, after the archived dumps have been published to it."""
-    raw = FileTopic(spark, f"{output}/raw")
-    dumps = restore_dumps(spark, tables_dir, output)
-    DumpPublisher(raw, output).start(dumps, Run(f"{output}/checkpoints/ingest")).awaitTermination()
-    return raw

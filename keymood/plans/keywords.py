@@ -1,11 +1,11 @@
 """Jobs that count keyword mentions in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keymood.functions.times import DAY, period_start
 from keymood.operators import mentions
 from keymood.plans.enrichment import enrich_comments
+from keymood.plans.inputs import read_mentions
 from keymood.session import new_folder
 from keymood.sources.incremental import DailyKeywordTotals
 from keymood.sources.stored import write_version
@@ -48,8 +48,3 @@ def merge_keyword_totals(spark: SparkSession, tables_dir: str, output: str | Non
     for days in consecutive_ranges(log.withColumn("day_start", period_start("created_utc", DAY)), "day_start"):
         totals.merge(days)
     return totals.read()
-
-
-def read_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every mention in the processed log, with its comment's columns."""
-    return mentions.keyword_mentions(read_table(spark, tables_dir, "processed_comments"))

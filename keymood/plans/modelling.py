@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from keymood.models import linear, linear_training, scoring, tuning, word_weights, wordpiece
 from keymood.models.effects import adjusted_sentiment
-from keymood.models.network import SentimentNetwork
 from keymood.models.network_training import train_network
+from keymood.models.scoring import read_network
 from keymood.models.tagger import NounTagger
 from keymood.models.versions import ModelStore, load_weights
+from keymood.operators.enrichment import join_keywords
 from keymood.operators.mentions import comment_keywords, current_versions, scorable_rows
-from keymood.plans.counters import replay_processed_log
-from keymood.plans.text import listed_and_counted
+from keymood.plans.inputs import read_bodies, replay_processed_log
 from keymood.schemas import NETWORK_WEIGHTS
 from keymood.session import materialize, new_folder, spread
 from keymood.sources.stored import write_version
@@ -29,20 +29,20 @@ def encode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every processed comment that has text with the saved network."""
-    scored = scoring.score_comments(_processed(spark, tables_dir), saved_network(spark, tables_dir))
+    scored = scoring.score_comments(_processed(spark, tables_dir), read_network(spark, tables_dir))
     return scored.select("seq", "probability")
 
 
 def predict_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every raw body as free text, giving sentiment, confidence and a Positive or Negative verdict."""
     texts = spread(read_table(spark, tables_dir, "raw_comments"))
-    predicted = scoring.predict_texts(texts, read_word_lists(spark, tables_dir), saved_network(spark, tables_dir))
+    predicted = scoring.predict_texts(texts, read_word_lists(spark, tables_dir), read_network(spark, tables_dir))
     return predicted.select("seq", "sentiment", "confidence", "verdict")
 
 
 def model_vs_label_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recount all keywords with the saved network and show where it disagrees with the stored labels."""
-    return scoring.model_vs_labels(_processed(spark, tables_dir), saved_network(spark, tables_dir))
+    return scoring.model_vs_labels(_processed(spark, tables_dir), read_network(spark, tables_dir))
 
 
 def select_model(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -102,10 +102,10 @@ def train_sequence_model(spark: SparkSession, tables_dir: str, output: str | Non
 
 def extract_nouns_in_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a noun tagger on the raw comments and the tag dictionary, and take each body's nouns with it."""
-    comments = spread(read_table(spark, tables_dir, "raw_comments").select("seq", "body"))
+    comments = read_bodies(spark, tables_dir)
     lexicon = read_table(spark, tables_dir, "word_lexicon")
     tagger = NounTagger.train(comments, lexicon, read_word_lists(spark, tables_dir))
-    return listed_and_counted(tagger.extract_nouns(comments), "nouns", "noun_count")
+    return join_keywords(tagger.extract_nouns(comments).select("seq", "nouns"), count_as="noun_count")
 
 
 def fit_word_weights(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -119,11 +119,6 @@ def subreddit_adjusted_keyword_sentiment(spark: SparkSession, tables_dir: str) -
     return adjusted_sentiment(comment_keywords(read_table(spark, tables_dir, "processed_comments"), "subreddit"))
 
 
-def saved_network(spark: SparkSession, tables_dir: str) -> SentimentNetwork:
-    """The best saved version of the network, else the latest, else the final one."""
-    return SentimentNetwork.load(*(read_table(spark, tables_dir, name) for name in ("model_checkpoints", "subword_vocab")))
-
-
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "processed_comments"))
 

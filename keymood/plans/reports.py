@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keymood.operators import communities, rankings, trends
 from keymood.operators.associations import KeywordBaskets
 from keymood.operators.mentions import comment_keywords, current_keyword_sets
-from keymood.plans.keywords import read_mentions
+from keymood.plans.inputs import read_mentions
 from keymood.sources.tables import read_table
 
 

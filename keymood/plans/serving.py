@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from keymood.operators import decoding, lookups, serving
 from keymood.operators.mentions import with_percent
-from keymood.plans.keywords import read_mentions
+from keymood.plans.inputs import read_mentions, read_snapshots
 from keymood.session import new_folder, spread
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table
 from keymood.sources.topics import FileTopic
-from keymood.streaming.runner import Run, replay
+from keymood.streaming.runner import Run, replay, wait_for
 from keymood.streaming.serving import ServingTable, SnapshotHistory
 
 _SNAPSHOT_COLUMNS = ("seq", "keyword", "positive", "total", "snapshot_time")
@@ -18,7 +18,7 @@ _SNAPSHOT_COLUMNS = ("seq", "keyword", "positive", "total", "snapshot_time")
 
 def decode_snapshots(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Decode the snapshot log and give the usable messages. The stored table keeps the others with their reason."""
-    decoded = decoding.decode_snapshots(_messages(spark, tables_dir))
+    decoded = decoding.decode_snapshots(spread(read_table(spark, tables_dir, "snapshot_messages")))
     bad_payload = F.when(~decoding.is_accepted(), F.col("payload")).alias("payload")
     judged = decoded.select(*_SNAPSHOT_COLUMNS, "status", bad_payload)
     stored = write_version(judged, output or new_folder(spark, "decoded_snapshots"))
@@ -76,34 +76,21 @@ def snapshot_counter_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latest_snapshots(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Replay the snapshot log through the stream that maintains the serving table, and give that table."""
     output = output or new_folder(spark, "serving_stream")
-    topic, job = FileTopic(spark, f"{output}/snapshots"), ServingTable(spark, output)
-
-    def catch_up() -> None:
-        for query in job.start(topic, Run(f"{output}/checkpoints")):
-            query.awaitTermination()
-
-    replay(read_table(spark, tables_dir, "snapshot_messages"), _as_messages, topic, catch_up)
+    topic, run = FileTopic(spark, f"{output}/snapshots"), Run(f"{output}/checkpoints")
+    job, log = ServingTable(spark, output), read_table(spark, tables_dir, "snapshot_messages")
+    replay(log, _as_messages, topic, lambda: wait_for(*job.start(topic, run)))
     return job.table.read()
 
 
 def serve_keyword_lookups(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Follow the snapshot log as a stream, and store each lookup's answer as of the moment it was asked."""
     output = output or new_folder(spark, "lookup_service")
-    topic, job, run = FileTopic(spark, f"{output}/snapshots"), SnapshotHistory(spark, output), Run(f"{output}/checkpoint")
-    log = read_table(spark, tables_dir, "snapshot_messages")
+    topic, run = FileTopic(spark, f"{output}/snapshots"), Run(f"{output}/checkpoint")
+    job, log = SnapshotHistory(spark, output), read_table(spark, tables_dir, "snapshot_messages")
     replay(log, _as_messages, topic, lambda: job.start(topic, run).awaitTermination())
     return write_version(job.answer(_requests(spark, tables_dir)), f"{output}/answers")
 
 
-def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The usable messages of the snapshot log, decoded."""
-    return serving.accepted_snapshots(_messages(spark, tables_dir))
-
-
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "snapshot_messages"))
-
-
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lookup_requests")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keymood.operators import sketches
-from keymood.plans.keywords import read_mentions
+from keymood.plans.inputs import read_mentions
 from keymood.session import new_folder
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table

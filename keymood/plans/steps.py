@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymood.operators import decoding, encoding, enrichment, event_time, mentions, predictions
-from keymood.plans.counters import replay_processed_log
-from keymood.plans.ingest import decode_comment_lines, publish_dumps, restore_dumps
-from keymood.plans.keywords import read_mentions
-from keymood.plans.serving import read_snapshots
-from keymood.plans.text import apply_stages
+from keymood.plans.ingest import decode_comment_lines
+from keymood.plans.inputs import (
+    publish_dumps,
+    read_mentions,
+    read_snapshots,
+    replay_processed_log,
+    restore_dumps,
+    rewritten_bodies,
+)
 from keymood.schemas import TABLES
 from keymood.session import new_folder
 from keymood.sources import dumps
@@ -78,32 +82,32 @@ def drop_deleted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lowercase_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case every body by full Unicode rules."""
-    return apply_stages(spark, tables_dir, "rewritten", "lowercase_text")
+    return rewritten_bodies(spark, tables_dir, "rewritten", "lowercase_text")
 
 
 def strip_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete the lower-case links in every body."""
-    return apply_stages(spark, tables_dir, "rewritten", "strip_urls")
+    return rewritten_bodies(spark, tables_dir, "rewritten", "strip_urls")
 
 
 def strip_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete the markup tags in every body."""
-    return apply_stages(spark, tables_dir, "rewritten", "strip_tags")
+    return rewritten_bodies(spark, tables_dir, "rewritten", "strip_tags")
 
 
 def expand_shortcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spell out the shortcodes in every body."""
-    return apply_stages(spark, tables_dir, "rewritten", "expand_shortcodes")
+    return rewritten_bodies(spark, tables_dir, "rewritten", "expand_shortcodes")
 
 
 def strip_punctuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blank out the ASCII punctuation in every body, except `! ? / #`."""
-    return apply_stages(spark, tables_dir, "rewritten", "strip_punctuation")
+    return rewritten_bodies(spark, tables_dir, "rewritten", "strip_punctuation")
 
 
 def collapse_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reduce the white space in every body to single inner spaces."""
-    return apply_stages(spark, tables_dir, "rewritten", "collapse_whitespace")
+    return rewritten_bodies(spark, tables_dir, "rewritten", "collapse_whitespace")
 
 
 def join_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:

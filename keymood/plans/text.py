@@ -5,39 +5,40 @@ from pyspark.sql import functions as F
 
 from keymood.functions import text
 from keymood.operators import cleaning, enrichment
+from keymood.plans.inputs import read_bodies, rewritten_bodies
 from keymood.session import spread
 from keymood.sources.tables import read_table, read_word_lists
 
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalise every body for labelling, keyword extraction and the models."""
-    return apply_stages(spark, tables_dir, "cleaned", *cleaning.STAGES)
+    return rewritten_bodies(spark, tables_dir, "cleaned", *cleaning.STAGES)
 
 
 def unescape_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the HTML entities in every body, once."""
-    return apply_stages(spark, tables_dir, "unescaped", "unescape_html")
+    return rewritten_bodies(spark, tables_dir, "unescaped", "unescape_html")
 
 
 def expand_contractions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case every body and spell out contractions and slang, so that negations become words."""
-    return apply_stages(spark, tables_dir, "expanded", "lowercase_text", "expand_contractions")
+    return rewritten_bodies(spark, tables_dir, "expanded", "lowercase_text", "expand_contractions")
 
 
 def strip_urls_and_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case every body and delete its links, then its markup tags."""
-    return apply_stages(spark, tables_dir, "stripped", "lowercase_text", "strip_urls", "strip_tags")
+    return rewritten_bodies(spark, tables_dir, "stripped", "lowercase_text", "strip_urls", "strip_tags")
 
 
 def emoji_to_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the emoji and shortcodes in every body into words."""
-    return apply_stages(spark, tables_dir, "worded", "emoji_to_words", "expand_shortcodes")
+    return rewritten_bodies(spark, tables_dir, "worded", "emoji_to_words", "expand_shortcodes")
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case every body and drop its stopwords, but not the negations; `dropped` counts them."""
     stages = ["lowercase_text", "remove_stopwords"]
-    kept = cleaning.clean_text(_bodies(spark, tables_dir), read_word_lists(spark, tables_dir), out="kept", stages=stages)
+    kept = cleaning.clean_text(read_bodies(spark, tables_dir), read_word_lists(spark, tables_dir), out="kept", stages=stages)
     dropped = F.array_size(F.expr(text.tokens("body"))) - F.array_size(F.expr(text.words("kept")))
     return kept.select("seq", "kept", dropped.alias("dropped"))
 
@@ -45,7 +46,7 @@ def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give every body its weak sentiment label, by the basic rules and by the full ones."""
     lists = read_word_lists(spark, tables_dir)
-    cleaned = cleaning.clean_text(_bodies(spark, tables_dir), lists)
+    cleaned = cleaning.clean_text(read_bodies(spark, tables_dir), lists)
     basic = enrichment.label_sentiment(cleaned, lists, out="basic_sentiment", rules="basic")
     return enrichment.label_sentiment(basic, lists).select("seq", "basic_sentiment", "sentiment")
 
@@ -53,14 +54,14 @@ def label_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_nouns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take every body's nouns, by the tag dictionary and word endings, as its keywords."""
     lists = read_word_lists(spark, tables_dir)
-    nouns = enrichment.extract_nouns(cleaning.clean_text(_bodies(spark, tables_dir), lists), lists)
-    return listed_and_counted(nouns, "nouns", "noun_count")
+    nouns = enrichment.extract_nouns(cleaning.clean_text(read_bodies(spark, tables_dir), lists), lists)
+    return enrichment.join_keywords(nouns.select("seq", "nouns"), count_as="noun_count")
 
 
 def extract_long_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take every token of three or more characters in the stored cleaned text as a keyword."""
     tokens = enrichment.extract_long_tokens(read_table(spark, tables_dir, "processed_comments"), out="keywords")
-    return listed_and_counted(tokens, "keywords", "keyword_count")
+    return enrichment.join_keywords(tokens.select("seq", "keywords"), "keywords", count_as="keyword_count")
 
 
 def sql_text_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,18 +74,3 @@ def sql_text_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
         FROM (SELECT seq, clean_text(body) AS cleaned FROM comments)
         """
     )
-
-
-def apply_stages(spark: SparkSession, tables_dir: str, out: str, *stages: str) -> DataFrame:
-    """`seq` and, as `out`, the body after the given cleaning stages."""
-    lists = read_word_lists(spark, tables_dir) if cleaning.needs_word_lists(stages) else None
-    return cleaning.clean_text(_bodies(spark, tables_dir), lists, out=out, stages=stages).select("seq", out)
-
-
-def listed_and_counted(df: DataFrame, keywords: str, count: str) -> DataFrame:
-    """`seq`, an array of keywords joined into one string, and its length."""
-    return enrichment.join_keywords(df.select("seq", keywords, F.array_size(keywords).alias(count)), keywords)
-
-
-def _bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "raw_comments").select("seq", "body"))

@@ -1,5 +1,6 @@
 """The whole application as standing streams: dump files in, answered lookups out."""
 
+import time
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from keymood.sources.topics import FileTopic
 from keymood.streaming.counters import KeywordChangelog
 from keymood.streaming.enrich import start_enrichment
 from keymood.streaming.ingest import DumpPublisher
-from keymood.streaming.runner import Run
+from keymood.streaming.runner import Run, wait_for
 from keymood.streaming.serving import ServingTable
 from keymood.streaming.training import StreamTrainer
 
@@ -22,8 +23,8 @@ class LivePipeline:
     """Runs ingest, enrichment, training, scoring and serving side by side, linked by topics under `output`.
 
     Use it as a context manager. Snapshots are stamped, and freshness is judged, by the wall clock. Scoring
-    uses `model` if one is given. Otherwise it begins at the first `catch_up`, and scores each micro-batch
-    with the best version that the trainer has saved by then.
+    uses `model` if one is given. Otherwise it begins at the first `catch_up` after the trainer has seen
+    examples, and scores each micro-batch with the best version saved by then.
     """
 
     def __init__(
@@ -61,12 +62,19 @@ class LivePipeline:
     def catch_up(self) -> None:
         """Wait until every dump that is there now has reached the serving table. Raises if a stream has failed."""
         _drain(self._feeding)
-        if not self._counting:
+        if not self._counting and self.trainer.steps:
             if self.trainer.store.is_empty():
                 self.trainer.save_final()
             self._start_counting()
         _drain(self._counting)
 
+    def run_forever(self) -> None:
+        """Keep going until a stream fails."""
+        while not self._counting:
+            self.catch_up()
+            time.sleep(1)
+        wait_for(*self._feeding, *self._counting)
+
     def answer(self, requests: DataFrame) -> DataFrame:
         return self.serving.answer(requests)
 

@@ -63,6 +63,16 @@ class Run:
         return self.for_each_batch(aggregated, write, "update")
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def run_with_retries(start: Callable[[], StreamingQuery], retries: int = 3, delay: float = 30) -> None:
     """Run a query to its end. After a failure, wait `delay` seconds and resume it, up to `retries` times."""
     for retries_left in range(retries, -1, -1):

@@ -1,13 +1,38 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from keymood.schemas import TABLES
+from keymood.session import small_table
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table that is processed by tasks; Spark would evaluate a plain local one while planning."""
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema).coalesce(2)
+
+
+def processed_log(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """A processed log in which each row states only what matters; `seq` defaults to its position."""
+    defaults = {"created_utc": 0, "cleaned": "text", "sentiment": 1.0}
+    filled = [{"seq": n, "id": f"c{row.get('seq', n)}", **defaults, **row} for n, row in enumerate(rows)]
+    return small_table(spark, filled, TABLES["processed_comments"])
+
+
+def plan_of(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
 
 
 def run_sql(statement: str, tables_dir: str) -> pa.Table:
@@ -17,9 +42,9 @@ def run_sql(statement: str, tables_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    columns = (result.toArrow() if isinstance(result, DataFrame) else result).columns
+    return list(zip(*(column.to_pylist() for column in columns)))
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
@@ -50,3 +75,19 @@ def _same(left: object, right: object, tolerance: float) -> bool:
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6f}" for value in row if isinstance(value, float)]
+
+
+@contextlib.contextmanager
+def failing_once(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make one call of a method fail as if the job had been stopped, before or after it does its work."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def flaky(*args: object, **kwargs: object) -> object:
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise OSError("stopped for the test")
+
+    with mock.patch.object(owner, method, flaky):
+        yield
