@@ -17,9 +17,11 @@ _FIRST_PLAIN_CODE = 160
 
 def unescape_html(text: str) -> str:
     """Decode named, decimal and hexadecimal references in one pass; other ampersands stay."""
-    return replace_matches(
-        text, _REFERENCE, lambda hit: f"IF(startswith({hit}, '&#'), {_numeric(hit)}, {_named(hit)})"
-    )
+
+    def decoded(reference: str) -> str:
+        return f"IF(startswith({reference}, '&#'), {_numeric(reference)}, {_named(reference)})"
+
+    return replace_matches(text, _REFERENCE, decoded, only_if=f"contains({text}, '&')")
 
 
 def _named(reference: str) -> str:

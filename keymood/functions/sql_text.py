@@ -38,11 +38,14 @@ def constant_lookup(entries: Mapping[str, object], value_type: str) -> Lookup:
     return lambda word: f"{maps}[int(crc32({word}) % {len(buckets)})][{word}]"
 
 
-def replace_matches(text: str, pattern: str, replacement: Callable[[str], str]) -> str:
-    """Like `regexp_replace`, but each match is replaced by an expression of that match."""
+def replace_matches(text: str, pattern: str, replacement: Callable[[str], str], only_if: str) -> str:
+    """Like `regexp_replace`, but each match is replaced by an expression of that match.
+
+    `only_if` is a cheap condition that every text with a match meets; it spares the others the search.
+    """
     gap_and_match = quote(rf"(?s)(.*?)({pattern}|\z)")
     rewritten = f"""zip_with(
         regexp_extract_all({text}, {gap_and_match}, 1),
         regexp_extract_all({text}, {gap_and_match}, 2),
         (gap, hit) -> IF(hit = '', gap, gap || {replacement("hit")}))"""
-    return f"IF({text} RLIKE {quote(pattern)}, array_join({rewritten}, ''), {text})"
+    return f"IF({only_if} AND {text} RLIKE {quote(pattern)}, array_join({rewritten}, ''), {text})"

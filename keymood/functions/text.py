@@ -24,7 +24,8 @@ def lowercase(text: str) -> str:
 
 def strip_urls(text: str) -> str:
     """Delete each `http` or `www` with the rest of its token, even in the middle of a word."""
-    return f"regexp_replace({text}, {quote(_URL)}, '')"
+    may_match = f"contains({text}, 'http') OR contains({text}, 'www')"
+    return f"IF({may_match}, regexp_replace({text}, {quote(_URL)}, ''), {text})"
 
 
 def strip_tags(text: str) -> str:
@@ -39,12 +40,13 @@ def name_emoji(text: str, names: Mapping[str, str]) -> str:
         return text
     pattern = f"(?={_possible_starts(forms)})(?:{'|'.join(map(_literally, forms))})"
     name_of = constant_lookup(names, "STRING")
-    return replace_matches(text, pattern, lambda emoji: f"' ' || {name_of(emoji)} || ' '")
+    may_match = "true" if any(map(str.isascii, forms)) else f"length({text}) < octet_length({text})"
+    return replace_matches(text, pattern, lambda emoji: f"' ' || {name_of(emoji)} || ' '", may_match)
 
 
 def expand_shortcodes(text: str) -> str:
     """Turn `:thumbs_up:` into `thumbs up`."""
-    return replace_matches(text, _SHORTCODE, lambda code: f"translate({code}, '_:', ' ')")
+    return replace_matches(text, _SHORTCODE, lambda code: f"translate({code}, '_:', ' ')", f"contains({text}, ':')")
 
 
 def strip_punctuation(text: str) -> str:

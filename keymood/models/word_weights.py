@@ -1,22 +1,32 @@
-"""A readable lexicon learned from the labels: one logistic-regression weight per word."""
+"""A readable lexicon learned from the labels: one logistic-regression weight per word.
 
+MLlib's solver scales every feature to unit variance, which makes rare words so stiff under this penalty
+that its passes grow with the data (about 100 at 28,000 comments and 300 at 570,000). Scaling by the true
+curvature instead takes about 25 passes at either size, so the passes are run here.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymood.functions import text
 from keymood.functions.measures import sigmoid
+from keymood.models.linear import sparse_entries
+from keymood.models.network import logistic
 from keymood.operators.salting import HotKeys
-from keymood.session import materialize, spread
+from keymood.session import materialize
 
 INTERCEPT = ""
 
-# MLlib holds a dense weight vector in every task, so it gets at most this many words.
-MAX_DENSE_WORDS = 2**18
+# Every task holds one dense weight vector, so it covers at most this many words.
+MAX_DENSE_WORDS = 2**19
 
 _WEIGHT_TOLERANCE = 0.0002
+_REMEMBERED_STEPS = 30
 
 
 def fit_word_weights(
@@ -26,36 +36,84 @@ def fit_word_weights(
 
     Gives each `word` of `cleaned` that at least `min_examples` rows hold, their number, and `odds_factor`,
     by which the word multiplies the odds of being positive. The intercept is the word ''. `examples`
-    needs a unique `id`. MLlib fits the most common words; any beyond `max_dense_words` are brought in by
-    further iterations that keep all weights in a table.
+    needs a unique `id`. Words beyond the `max_dense_words` most common ones are brought in by further
+    iterations that keep all weights in a table.
     """
-    words = F.array_distinct(F.expr(text.words("cleaned")))
-    rows = spread(materialize(examples.select("id", "label", words.alias("words"))))
-    holdings = rows.select("id", "label", F.explode(F.array_append("words", INTERCEPT)).alias("word"))
+    words = F.array_append(F.array_distinct(F.expr(text.words("cleaned"))), INTERCEPT)
+    rows = materialize(examples.select("id", "label", words.alias("words")))
+    holdings = rows.select("id", "label", F.explode("words").alias("word"))
     counts = holdings.groupBy("word").agg(F.count("*").alias("examples"))
     vocabulary = materialize(counts.where((F.col("examples") >= min_examples) | (F.col("word") == INTERCEPT)))
-    word_count = vocabulary.count() - 1
+    word_count, l2 = vocabulary.count() - 1, 2 * penalty
 
     if word_count > 0:
-        fitted = _fit_common_words(rows, min_examples, 2 * penalty, max_dense_words)
+        fitted = _fit_common_words(rows, min(word_count, max_dense_words) + 1, l2)
     else:
-        odds = F.try_divide(F.avg("label"), 1 - F.avg("label"))
-        fitted = rows.agg(F.lit(INTERCEPT).alias("word"), F.log(odds).alias("weight"))
+        fitted = rows.selectExpr(f"'{INTERCEPT}' AS word", "ln(try_divide(avg(label), 1 - avg(label))) AS weight")
     weights = vocabulary.join(fitted, "word", "left").fillna({"weight": 0.0})
     if word_count > max_dense_words:
-        weights = _descend(holdings, materialize(weights), rows.count(), 2 * penalty)
+        weights = _descend(holdings, materialize(weights), rows.count(), l2)
     return weights.select("word", "examples", F.exp("weight").alias("odds_factor"))
 
 
-def _fit_common_words(rows: DataFrame, min_examples: int, l2: float, limit: int) -> DataFrame:
-    indexer = CountVectorizer(inputCol="words", outputCol="features", minDF=min_examples, vocabSize=limit).fit(rows)
-    # An example with the soft label y enters as a positive with weight y and a negative with weight 1 - y.
-    outcomes = F.create_map(F.lit(1.0), F.col("label"), F.lit(0.0), 1 - F.col("label"))
-    weighted = indexer.transform(rows).select("features", F.explode(outcomes).alias("label", "weight"))
-    solver = LogisticRegression(weightCol="weight", regParam=l2, standardization=False, maxIter=2000, tol=1e-9)
-    model = solver.fit(weighted)
-    weights = {"word": [*indexer.vocabulary, INTERCEPT], "weight": [*model.coefficients.toArray(), model.intercept]}
-    return rows.sparkSession.createDataFrame(pa.table(weights))
+def _fit_common_words(rows: DataFrame, size: int, l2: float) -> DataFrame:
+    """`word` and `weight` for the `size` most common words, of which the intercept is one."""
+    indexer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=size).fit(rows)
+    vectors = materialize(indexer.transform(rows).select(F.unwrap_udt("features").alias("features"), "label"))
+    words, count = indexer.vocabulary, rows.count()
+    ridge = np.array([0.0 if word == INTERCEPT else l2 for word in words])
+
+    def derivatives(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slope, curvature = _summed_derivatives(vectors, weights) / count
+        return slope + ridge * weights, curvature + l2
+
+    # The penalty alone keeps every weight within |gradient| / l2 of the optimum, and the data much closer.
+    weights = _quasi_newton(derivatives, np.zeros(len(words)), gradient_limit=10 * _WEIGHT_TOLERANCE * l2)
+    return rows.sparkSession.createDataFrame(pa.table({"word": words, "weight": weights}))
+
+
+def _summed_derivatives(vectors: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """One pass over the examples: the first and second derivative of their summed loss by each weight."""
+    shared, size = vectors.sparkSession.sparkContext.broadcast(weights), len(weights)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, curvature = np.zeros((2, size))
+        for batch in batches:
+            rows, features, _ = sparse_entries(batch["features"])
+            p = logistic(np.bincount(rows, shared.value[features], batch.num_rows))
+            np.add.at(slope, features, (p - batch["label"].to_numpy())[rows])
+            np.add.at(curvature, features, (p * (1 - p))[rows])
+        seen = np.flatnonzero(np.logical_or(slope, curvature))
+        yield pa.record_batch({"feature": seen, "slope": slope[seen], "curvature": curvature[seen]})
+
+    partial_sums = vectors.mapInArrow(sum_partition, "feature BIGINT, slope DOUBLE, curvature DOUBLE")
+    features, *sums = partial_sums.groupBy("feature").sum("slope", "curvature").toArrow().columns
+    derivatives = np.zeros((2, size))
+    derivatives[:, features.to_numpy()] = [column.to_numpy() for column in sums]
+    return derivatives
+
+
+def _quasi_newton(derivatives: Callable, weights: np.ndarray, gradient_limit: float) -> np.ndarray:
+    """L-BFGS on a convex function, starting each step from the diagonal of its curvature."""
+    gradient, curvature = derivatives(weights)
+    history, scale = [], 0.25
+    while np.linalg.norm(gradient) > gradient_limit:
+        step, shares = -gradient, []
+        for moved, turned in reversed(history):
+            shares.append(moved @ step / (moved @ turned))
+            step = step - shares[-1] * turned
+        step = scale * step / curvature
+        for (moved, turned), share in zip(history, reversed(shares)):
+            step = step + (share - turned @ step / (moved @ turned)) * moved
+        next_gradient, curvature = derivatives(weights + step)
+        # A step that ends nearly as steeply uphill as it began downhill has overshot.
+        while next_gradient @ step > -0.9 * gradient @ step:
+            step = step * (gradient @ step) / ((gradient - next_gradient) @ step)
+            next_gradient, curvature = derivatives(weights + step)
+        turned = next_gradient - gradient
+        history = [*history[1 - _REMEMBERED_STEPS :], (step, turned)]
+        weights, gradient, scale = weights + step, next_gradient, step @ turned / (turned @ (turned / curvature))
+    return weights
 
 
 def _descend(holdings: DataFrame, weights: DataFrame, count: int, l2: float) -> DataFrame:
@@ -65,23 +123,22 @@ def _descend(holdings: DataFrame, weights: DataFrame, count: int, l2: float) ->
     rare word the penalty makes up nearly all the curvature, and the first step is already close to exact.
     """
     common = HotKeys(holdings, ["word"])
-    own_penalty = F.when(F.col("word") == INTERCEPT, 0.0).otherwise(l2)
+    ridge = f"IF(word = '{INTERCEPT}', 0, {l2}D)"
+    gradient = f"(slope / {count} + {ridge} * weight)"
     while True:
-        predicted = common.join(holdings, weights).groupBy("id", "label").agg(
-            sigmoid("sum(weight)").alias("p"), F.count("*").alias("length"), F.collect_list("word").alias("words")
-        )
-        p = F.col("p")
-        slopes = predicted.withColumn("word", F.explode("words")).groupBy("word").agg(
-            (F.sum(p - F.col("label")) / count).alias("slope"),
-            (F.sum(p * (1 - p)) / count).alias("curvature"),
-            (F.sum("length") / (4 * count)).alias("bound"),
+        sums = (
+            common.join(holdings, weights)
+            .groupBy("id", "label")
+            .agg(sigmoid("sum(weight)").alias("p"), F.collect_list("word").alias("words"))
+            .selectExpr("explode(words) AS word", "p - label AS slope", "p * (1 - p) AS curvature", "size(words) AS size")
+            .groupBy("word")
+            .agg(*(F.sum(name).alias(name) for name in ("slope", "curvature", "size")))
         )
-        gradient = F.col("slope") + own_penalty * F.col("weight")
-        stepped = weights.join(slopes, "word").select(
+        stepped = weights.join(sums, "word").selectExpr(
             "word",
             "examples",
-            (F.col("weight") - gradient / (F.col("bound") + own_penalty)).alias("weight"),
-            (F.abs(gradient) > _WEIGHT_TOLERANCE * (F.col("curvature") + own_penalty)).alias("unsettled"),
+            f"abs({gradient}) > {_WEIGHT_TOLERANCE} * (curvature / {count} + {ridge}) AS unsettled",
+            f"weight - {gradient} / (size / {4 * count} + {ridge}) AS weight",
         )
         weights = materialize(stepped)
         if weights.where("unsettled").isEmpty():

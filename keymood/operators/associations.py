@@ -79,7 +79,8 @@ class KeywordBaskets:
         keyword are listed and no chain of overlaps is broken.
         """
         proposed = add_up(self._proposals(anchors), "keyword", "uses", "longest", "partner", "partner_uses")
-        in_longest = self._members.toDF("longest", "partner", "more_positive", "more_total")
+        # Spark sizes the members by their compressed baskets, and would broadcast far more than it thinks.
+        in_longest = self._members.toDF("longest", "partner", "more_positive", "more_total").hint("merge")
         together = F.col("total") + F.coalesce("more_total", F.lit(0))
         return (
             proposed.join(in_longest, ["longest", "partner"], "left")

@@ -11,7 +11,7 @@ from keymood.operators.keyed import evaluate_once, top_per_group
 from keymood.operators.mentions import add_up, current_versions, named_author, tally, with_percent
 from keymood.operators.salting import HotKeys
 from keymood.operators.serving import canonicalize_keywords
-from keymood.session import materialize
+from keymood.session import materialize, spread
 
 _ROLLUP_LEVELS = {"day": ["subreddit", "day"], "subreddit": ["subreddit"], "all": []}
 
@@ -55,37 +55,50 @@ def sentiment_rollup(processed: DataFrame) -> DataFrame:
     return reduce(lambda finer, coarser: finer.unionByName(coarser, allowMissingColumns=True), levels)
 
 
-def compared_pairs(requests: DataFrame) -> DataFrame:
-    """Each pair of canonical keywords that people put side by side, and in how many comparisons."""
-    terms = canonicalize_keywords(requests.dropna(subset="comparison_id")).select("comparison_id", "canonical")
-    terms = materialize(evaluate_once(terms, "canonical").where(F.col("canonical") != "").distinct())
-    sides = (terms.withColumnRenamed("canonical", name) for name in ("keyword_a", "keyword_b"))
-    return (
-        HotKeys(terms, ["comparison_id"], _ROWS_PER_FAN_OUT)
-        .join(*sides)
-        .where(F.col("keyword_a") < F.col("keyword_b"))
-        .groupBy("keyword_a", "keyword_b")
-        .agg(F.count("*").alias("comparisons"))
-    )
-
+def community_preferences(requests: DataFrame, mentions: DataFrame, min_mentions: int = 5) -> DataFrame:
+    """For each pair of keywords that people compare, count the communities that like one or the other better.
 
-def community_preferences(pairs: DataFrame, mentions: DataFrame, min_mentions: int = 5) -> DataFrame:
-    """For each pair, count the communities that discuss both keywords and which of the two they like better."""
-    pair = ["keyword_a", "keyword_b"]
-    pairs = materialize(pairs)
+    Only communities with at least `min_mentions` of both count. They are sought among those of the
+    keyword that has fewer, so comparing with a keyword that is discussed everywhere costs nothing extra.
+    """
     per_spelling = canonicalize_keywords(tally(mentions.dropna(subset="subreddit"), "subreddit", "keyword"))
     cells = materialize(add_up(per_spelling, "canonical", "subreddit").where(F.col("total") >= min_mentions))
+    pairs = spread(materialize(_compared_pairs(requests, cells)))
 
     def side(name: str) -> DataFrame:
-        counts = F.struct(*(F.col(count).cast("decimal(19,0)").alias(count) for count in ("positive", "total")))
-        return cells.select(F.col("canonical").alias(f"keyword_{name}"), "subreddit", counts.alias(name))
+        counts = (f"{count}::DECIMAL(18, 0) AS {name}_{count}" for count in ("positive", "total"))
+        return cells.selectExpr(f"canonical AS {name}", "subreddit", *counts)
 
-    with_a = HotKeys(pairs, ["keyword_a"], _ROWS_PER_FAN_OUT).join(pairs, side("a"), "left")
-    with_both = with_a.join(side("b"), ["keyword_b", "subreddit"], "left")
-    lead = F.col("a.positive") * F.col("b.total") - F.col("b.positive") * F.col("a.total")
-    return with_both.groupBy(*pair, "comparisons").agg(
+    in_narrow = HotKeys(pairs, ["narrow"], _ROWS_PER_FAN_OUT).join(pairs, side("narrow"), "left")
+    # A pair without any community has no key to be joined on, so it gets one that spreads it out.
+    probed = in_narrow.withColumn("subreddit", F.coalesce("subreddit", "narrow"))
+    narrow_lead = "sign(narrow_positive * wide_total - wide_positive * narrow_total)"
+    leads = probed.join(side("wide"), ["wide", "subreddit"], "left").selectExpr(
+        "least(narrow, wide) AS keyword_a",
+        "greatest(narrow, wide) AS keyword_b",
+        "comparisons",
+        f"IF(narrow < wide, 1, -1) * {narrow_lead} AS a_lead",
+    )
+    lead = F.col("a_lead")
+    return leads.groupBy("keyword_a", "keyword_b", "comparisons").agg(
         F.count(lead).alias("shared"),
         F.count_if(lead > 0).alias("a_wins"),
         F.count_if(lead < 0).alias("b_wins"),
         F.count_if(lead == 0).alias("draws"),
     )
+
+
+def _compared_pairs(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each pair of canonical keywords that was put side by side, and how often. `narrow` has fewer cells than `wide`."""
+    spelled = canonicalize_keywords(requests.dropna(subset="comparison_id")).select("comparison_id", "canonical")
+    asked = evaluate_once(spelled, "canonical").where(F.col("canonical") != "")
+    sized = HotKeys(asked, ["canonical"]).join(asked.distinct(), cells.groupBy("canonical").count(), "left")
+    terms = materialize(sized.select("comparison_id", F.struct("count", "canonical").alias("term")))
+    sides = spread(terms).toDF("comparison_id", "one"), terms.toDF("comparison_id", "other")
+    return (
+        HotKeys(terms, ["comparison_id"], _ROWS_PER_FAN_OUT)
+        .join(*sides)
+        .where("one < other")
+        .groupBy(F.col("one.canonical").alias("narrow"), F.col("other.canonical").alias("wide"))
+        .agg(F.count("*").alias("comparisons"))
+    )

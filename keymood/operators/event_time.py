@@ -15,7 +15,7 @@ def comments_per_second(comments: DataFrame) -> DataFrame:
 
 
 def order_by_event_time(comments: DataFrame, out: str, tie_break: str = "seq") -> DataFrame:
-    """Number all comments from 1 by `created_utc`, then `id`, then `tie_break`."""
+    """Sort all comments, and number them from 1, by `created_utc`, then `id`, then `tie_break`."""
     return number_rows(comments, [], ["created_utc", "id", tie_break], out)
 
 
@@ -26,7 +26,7 @@ def time_slices(comments: DataFrame, length: int = HOUR) -> DataFrame:
     """
     numbered = order_by_event_time(comments, "replay_position")
     sliced = numbered.withColumn("slice_start", period_start("created_utc", length))
-    return sliced.repartitionByRange("replay_position").sortWithinPartitions("slice_start", "replay_position")
+    return sliced.sortWithinPartitions("slice_start", "replay_position")
 
 
 def late_arrivals(comments: DataFrame, allowed: int = MINUTE) -> DataFrame:

@@ -68,19 +68,17 @@ def lookup_trailing_window(mentions: DataFrame, requests: DataFrame) -> DataFram
 
     The answer is the keyword's running count at the end of the window less that just before its start.
     """
-    valid = materialize(validate_requests(requests).where("is_valid"))
-    asked_forms = valid.where(F.col("canonical") != "").select("canonical").distinct()
-    spelled = evaluate_once(canonicalize_keywords(mentions), "canonical")
+    spelled = evaluate_once(canonicalize_keywords(mentions), "canonical").where(F.col("canonical") != "")
     per_second = tally(spelled, "canonical", F.col("created_utc").alias("second"))
-    relevant = HotKeys(spelled, ["canonical"]).join(per_second, asked_forms, "left_semi")
 
     asked_at = epoch_seconds("requested_at")
     window_ends = F.array(
         F.struct(F.floor(asked_at).alias("second"), F.lit(1).alias("sign")),
         F.struct((F.ceil(asked_at) - F.col("minutes") * MINUTE - 1).alias("second"), F.lit(-1).alias("sign")),
     )
+    valid = validate_requests(requests).where("is_valid")
     probes = valid.select("request_id", "keyword", "canonical", F.inline(window_ends))
-    timeline = materialize(relevant.unionByName(probes, allowMissingColumns=True))
+    timeline = materialize(per_second.unionByName(probes, allowMissingColumns=True))
     sums = {name: (F.sum, f"coalesce({name}, 0)") for name in ("positive", "total")}
     # Counts have no request id, so they sort before the probes of the same second.
     probed = running(timeline, ["canonical"], ["second", "request_id"], sums).where(F.col("request_id").isNotNull())

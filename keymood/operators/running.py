@@ -2,7 +2,7 @@
 
 A plain window sends each group to one task. Here the rows are cut into slices of similar size along
 (group, order), so a large group spans many slices. Each slice gets one extra row that sums up the
-group's earlier slices, and the window then runs per slice.
+group's earlier slices, and the window then runs with one task per slice.
 """
 
 import json
@@ -17,8 +17,9 @@ from keymood.session import shuffle_partitions
 # An aggregate that can combine its own results, such as `F.sum` or `F.max`, and the SQL of the value it is applied to.
 Aggregate = tuple[Callable[[str], Column], str]
 
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 20
+_MIN_ROWS_PER_SLICE, _MAX_ROWS_PER_SLICE = 10_000, 5_000_000
+_MIN_SLICES, _MAX_SLICES = 2, 20_000
+_SAMPLES_PER_SLICE, _MAX_SAMPLES = 200, 400_000
 
 
 def running(
@@ -30,8 +31,9 @@ def running(
 ) -> DataFrame:
     """Add one column per aggregate, taken over the group's rows up to each row in ascending `order`.
 
-    Without `keys` the whole table is one group. `order` must tell a group's rows apart. `df` is read
-    several times, so pass a scan, or a result that has been materialized or cached.
+    `order` must tell a group's rows apart. Without `keys` the whole table is one group, and the result
+    is sorted across its partitions. `df` is read several times, so pass a scan, or a result that has been
+    materialized or cached.
     """
     point = f"struct(xxhash64({', '.join(keys) or 0}) AS _group, {', '.join(order)})"
     values = {"_point": point, "_is_row": "true", **{name: value for name, (_, value) in aggregates.items()}}
@@ -56,6 +58,7 @@ def running(
     return (
         sliced.drop("_point")
         .unionByName(carried, allowMissingColumns=True)
+        .repartitionById(len(cuts) + 1, "_slice")
         .withColumns(over(within_slice, Window.currentRow if include_current else -1))
         .where("_is_row")
         .drop("_is_row", "_slice")
@@ -68,22 +71,25 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: s
 
 
 def _cut_points(points: DataFrame) -> list[Row]:
-    """Ascending points that cut the rows into slices of similar size, from a sample of fixed size.
+    """Ascending points that cut the rows into slices of similar size, from a sample of bounded size.
 
     They only balance the work: any points give the same result.
     """
-    wanted = shuffle_partitions(points.sparkSession) * _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE
-    sample = points.sample(wanted / max(points.count(), wanted), seed=0).collect()
+    rows = points.count()
+    slices = max(min(shuffle_partitions(points.sparkSession), rows // _MIN_ROWS_PER_SLICE), rows // _MAX_ROWS_PER_SLICE)
+    slices = min(max(slices, _MIN_SLICES), _MAX_SLICES)
+    wanted = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
+    sample = points.sample(wanted / max(rows, wanted), seed=0).collect()
     sample.sort(key=lambda point: [(value is not None, value) for value in point])
-    return sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    return [sample[len(sample) * cut // slices] for cut in range(1, slices)] if sample else []
 
 
 def _with_slice(df: DataFrame, cuts: list[Row]) -> DataFrame:
-    """Add `_slice`, the number of cuts at or before the row's point, by a binary search of one projection per step."""
-    encoded = quote(json.dumps([cut.asDict() for cut in cuts], default=str))
-    listed = f"from_json({encoded}, 'ARRAY<{df.schema['_point'].dataType.simpleString()}>')"
+    """Add `_slice`, the number of cuts at or before the row's point. Each projection is one level of a binary search."""
+    point_type = df.schema["_point"].dataType.simpleString()
     searched = df.selectExpr("*", "0 AS _slice")
-    for power in reversed(range(len(cuts).bit_length())):
-        advance = f"IF(get({listed}, _slice + {2**power - 1}) <= _point, {2**power}, 0)"
-        searched = searched.selectExpr("* EXCEPT (_slice)", f"_slice + {advance} AS _slice")
+    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        level = json.dumps([cut.asDict() for cut in cuts[stride - 1 :: 2 * stride]], default=str)
+        pivot = f"get(from_json({quote(level)}, 'ARRAY<{point_type}>'), int(_slice DIV {2 * stride}))"
+        searched = searched.selectExpr("* EXCEPT (_slice)", f"_slice + IF({pivot} <= _point, {stride}, 0) AS _slice")
     return searched

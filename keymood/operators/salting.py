@@ -12,6 +12,9 @@ from keymood.session import shuffle_partitions
 _PARTS_PER_PARTITION = 4
 _SAMPLES_PER_PART = 20
 
+# Any key beyond this many holds less than a two-thousandth of the rows, and is joined in the ordinary way.
+_MAX_HOT_KEYS = 2000
+
 
 class HotKeys:
     """The keys that hold too many rows of a table for one task, found in a sample of it.
@@ -26,8 +29,9 @@ class HotKeys:
         most_parts = shuffle_partitions(rows.sparkSession) * _PARTS_PER_PARTITION
         fraction = min(1.0, _SAMPLES_PER_PART / rows_per_part)
         counts = rows.sample(fraction, seed=0).groupBy(F.expr(self._key_hash)).count()
-        largest = dict(counts.orderBy(F.desc("count")).take(most_parts))
-        part_size = max(rows_per_part * fraction, sum(largest.values()) / most_parts)
+        smallest_part = rows_per_part * fraction
+        largest = dict(counts.where(f"count > {smallest_part}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+        part_size = max(smallest_part, sum(largest.values()) / most_parts)
         self.parts = {key: math.ceil(count / part_size) for key, count in largest.items() if count > part_size}
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
@@ -37,7 +41,9 @@ class HotKeys:
         if not self.parts:
             return rows.join(other, self._keys, how)
         parts = F.expr(f"coalesce({constant_lookup(self.parts, 'INT')(self._key_hash)}, 1)")
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
+        # The salt comes from the row's content, so that a task that is run again deals its rows the same way.
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), parts))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 

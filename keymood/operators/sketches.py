@@ -1,12 +1,12 @@
 """Keyword figures from mergeable summaries whose size does not grow with the data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keymood.functions.sql_text import quote
 from keymood.functions.times import utc_day
 from keymood.operators.keyed import evaluate_once
 from keymood.operators.mentions import named_author, tally
-from keymood.operators.running import running
 from keymood.operators.serving import canonicalize_keywords
 from keymood.session import materialize
 
@@ -24,8 +24,8 @@ def heavy_keywords(mentions: DataFrame, min_share: float = 0.005) -> DataFrame:
     those, and all other keywords together, so the reported figures are in fact exact.
     """
     candidates = mentions.freqItems(["keyword"], support=0.8 * min_share).first()[0]
-    candidate = F.when(F.col("keyword").isin(candidates), F.col("keyword"))
-    counts = materialize(tally(mentions, candidate.alias("keyword")))
+    listed = ", ".join(map(quote, candidates)) or "NULL"
+    counts = materialize(tally(mentions, F.expr(f"IF(keyword IN ({listed}), keyword, NULL)").alias("keyword")))
     return (
         counts.withColumn("all_mentions", counts.agg(F.sum("total")).scalar())
         .where(F.col("keyword").isNotNull() & (F.col("total") >= min_share * F.col("all_mentions")))
@@ -65,12 +65,13 @@ def daily_vocabulary(mentions: DataFrame) -> DataFrame:
 
 def vocabulary_growth(daily: DataFrame) -> DataFrame:
     """From daily sketches alone, the distinct keywords of each day and of all days so far."""
-    merged = running(daily, [], ["day"], {"so_far": (F.hll_union_agg, "sketch")})
-    return merged.select(
+    # The window sees one row of a few kilobytes per calendar day.
+    so_far = F.hll_union_agg("sketch").over(Window.orderBy("day"))
+    return daily.select(
         "day",
         "mentions",
         F.hll_sketch_estimate("sketch").alias("keywords_estimate"),
-        F.hll_sketch_estimate("so_far").alias("cumulative_estimate"),
+        F.hll_sketch_estimate(so_far).alias("cumulative_estimate"),
     )
 
 

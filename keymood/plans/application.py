@@ -1,25 +1,19 @@
 """Jobs that run several stages of the application end to end."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from keymood.batch import answer_from_dumps
 from keymood.models import linear, linear_training, scoring
 from keymood.models.versions import ModelStore
-from keymood.operators.decoding import decode_processed_messages, decode_published_snapshots
-from keymood.operators.lookups import lookup_keywords
-from keymood.operators.serving import served_counts
+from keymood.operators.decoding import decode_published_snapshots
 from keymood.plans.enrichment import enrich_comments
-from keymood.plans.inputs import publish_dumps, replay_processed_log, restore_dumps
+from keymood.plans.inputs import replay_processed_log, restore_dumps
 from keymood.session import new_folder, spread
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table, read_word_lists
 from keymood.sources.topics import FileTopic
 from keymood.streaming.counters import KeywordChangelog
-from keymood.streaming.enrich import run_enrichment
 from keymood.streaming.live import LivePipeline
-from keymood.streaming.runner import Run
 
 
 def stream_score_and_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -32,20 +26,11 @@ def stream_score_and_count(spark: SparkSession, tables_dir: str, output: str | N
 
 
 def dump_to_keyword_lookups(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Run everything once: dump files, raw and processed topics, model scores, served counts and answers.
-
-    A rerun on the same `output` skips what has been published and gives the same answers.
-    """
+    """Run everything once: dump files, raw and processed topics, model scores, served counts and answers."""
     output = output or new_folder(spark, "application")
-    network = scoring.read_network(spark, tables_dir)
-    raw, processed = publish_dumps(spark, tables_dir, output), FileTopic(spark, f"{output}/processed")
-    run_enrichment(raw, processed, read_word_lists(spark, tables_dir), Run(f"{output}/checkpoints/enrich"))
-
-    now = F.timestamp_seconds(F.lit(int(time.time())))
-    mentions = scoring.model_mentions(decode_processed_messages(processed.read()), network)
-    served = write_version(served_counts(mentions, now), f"{output}/served")
-    answers = lookup_keywords(served, read_table(spark, tables_dir, "lookup_requests"), now)
-    return write_version(answers, f"{output}/answers")
+    lists, network = read_word_lists(spark, tables_dir), scoring.read_network(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "lookup_requests")
+    return answer_from_dumps(restore_dumps(spark, tables_dir, output), lists, network, requests, output)
 
 
 def retrain_and_recount_keywords(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

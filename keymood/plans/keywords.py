@@ -2,21 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keymood.batch import count_keyword_sentiment
 from keymood.functions.times import DAY, period_start
 from keymood.operators import mentions
-from keymood.plans.enrichment import enrich_comments
-from keymood.plans.inputs import read_mentions
+from keymood.plans.inputs import read_bodies, read_mentions
 from keymood.session import new_folder
 from keymood.sources.incremental import DailyKeywordTotals
-from keymood.sources.stored import write_version
-from keymood.sources.tables import read_table
+from keymood.sources.tables import read_table, read_word_lists
 from keymood.streaming.runner import consecutive_ranges
 
 
 def keyword_sentiment(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """From raw comments to a stored table of the share of each keyword's mentions that is positive."""
-    totals = mentions.keyword_sentiment(mentions.keyword_mentions(enrich_comments(spark, tables_dir)))
-    return write_version(totals, output or new_folder(spark, "keyword_sentiment"))
+    comments, lists = read_bodies(spark, tables_dir), read_word_lists(spark, tables_dir)
+    return count_keyword_sentiment(comments, lists, output or new_folder(spark, "keyword_sentiment"))
 
 
 def keyword_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keymood.models import linear, linear_training, scoring, tuning, word_weights, wordpiece
 from keymood.models.effects import adjusted_sentiment
-from keymood.models.network_training import train_network
+from keymood.models.network_training import Training, train_network
 from keymood.models.scoring import read_network
 from keymood.models.tagger import NounTagger
 from keymood.models.versions import ModelStore, load_weights
@@ -91,13 +91,15 @@ def train_on_stream(spark: SparkSession, tables_dir: str, output: str | None = N
 def train_sequence_model(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Train the sentiment network across the cluster, and rank its saved versions on held-out comments.
 
-    The versions are stored in the layout of `model_checkpoints`, so every scoring job can use them.
+    `output` must be new. It receives `model_checkpoints` and `subword_vocab` in the layout that scoring reads.
     """
-    store = ModelStore(spark, output or new_folder(spark, "network"), NETWORK_WEIGHTS)
-    vocabulary = _vocabulary(spark, tables_dir)
+    output = output or new_folder(spark, "network")
+    read_table(spark, tables_dir, "subword_vocab").write.parquet(f"{output}/subword_vocab.parquet")
+    store, vocabulary = ModelStore(spark, f"{output}/versions", NETWORK_WEIGHTS), _vocabulary(spark, output)
     examples = scoring.labelled_examples(_processed(spark, tables_dir))
-    train_network(examples.where(~F.col("held_out")), vocabulary, store)
-    return scoring.rank_versions(store.read(), vocabulary, examples.where("held_out"))
+    train_network(examples.where(~F.col("held_out")), vocabulary, store, Training())
+    store.read().write.parquet(f"{output}/model_checkpoints.parquet")
+    return scoring.rank_versions(read_table(spark, output, "model_checkpoints"), vocabulary, examples.where("held_out"))
 
 
 def extract_nouns_in_context(spark: SparkSession, tables_dir: str) -> DataFrame:

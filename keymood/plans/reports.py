@@ -57,8 +57,8 @@ def subreddit_sentiment_rollup(spark: SparkSession, tables_dir: str) -> DataFram
 
 def compare_keywords_by_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each pair of keywords that people compare, count the communities that prefer one or the other."""
-    pairs = communities.compared_pairs(read_table(spark, tables_dir, "lookup_requests"))
-    return communities.community_preferences(pairs, read_mentions(spark, tables_dir))
+    requests = read_table(spark, tables_dir, "lookup_requests")
+    return communities.community_preferences(requests, read_mentions(spark, tables_dir))
 
 
 def related_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:

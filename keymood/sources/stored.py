@@ -33,9 +33,6 @@ class BatchTable:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def has(self, batch: int) -> bool:
-        return Folder(self.spark, self.location(batch)).exists()
-
     def location(self, batch: int | str) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
 
@@ -93,17 +90,35 @@ class KeyedTable:
         With `matching`, only the rows that agree with one of its rows on all its columns, which must
         be key columns. The stored rows are narrowed before they are merged.
         """
-        base = self._compacted.batches(before)[-1:]
-        newer = [batch for batch in self._changes.batches(before) if not base or batch > base[0]]
-        rows = self._changes.read_numbered(newer)
+        base, changes = self._live_batches(before)
         if base:
-            rows = rows.unionByName(self._compacted.read_numbered(base).withColumn("deleted", F.lit(False)))
-        columns = [name for name in rows.columns if name not in ("deleted", "batch")]
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(base) + len(newer) > 1:
-            rows = latest_per_key(rows, self.keys, ["batch"])
-        return rows.where(~F.col("deleted")).select(*columns)
+            oldest = self._compacted.read(base)
+        else:
+            oldest, changes = _present(self._changes.read(changes[:1])), changes[1:]
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        rows = narrowed(oldest)
+        if changes:
+            newer = narrowed(self._changes.read_numbered(changes))
+            newest = latest_per_key(newer, self.keys, ["batch"]) if len(changes) > 1 else newer
+            # While the changes are small, this scans the full copy without shuffling it.
+            rows = rows.join(newer, self.keys, "left_anti").unionByName(_present(newest).drop("batch"))
+        return rows.select(*oldest.columns)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replayed batch needs any more, for a retention job to remove."""
+        base, _ = self._live_batches(before=self.next_batch() - 1)
+        if not base:
+            return []
+        old_copies = map(self._compacted.location, self._compacted.batches(before=base[0]))
+        return [*old_copies, *map(self._changes.location, self._changes.batches(before=base[0] + 1))]
+
+    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The newest full copy, if there is one, and the change sets after it."""
+        base = self._compacted.batches(before)[-1:]
+        return base, [batch for batch in self._changes.batches(before) if not base or batch > base[0]]
 
 
 def write_version(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -122,6 +137,10 @@ def current_version(spark: SparkSession, path: str) -> str:
     return f"{path}/{_PREFIX}{versions[-1]}"
 
 
+def _present(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT deleted").drop("deleted")
+
+
 def _numbers(spark: SparkSession, path: str) -> list[int]:
     names = Folder(spark, path).names()
     return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))

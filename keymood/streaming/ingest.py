@@ -47,7 +47,7 @@ class DumpPublisher:
                 F.col("id").alias("key"),
                 F.col("line").alias("value"),
             )
-            self._sink.publish(messages.orderBy("seq"), load)
+            self._sink.publish(messages, load)
             self.quarantine.append(_rejected(judged), load)
             self.rates.append(comments_per_second(accepted), load)
 

@@ -168,6 +168,6 @@ def test_distributed_training_learns_word_order(spark, vocabulary, folder):
 def test_trained_versions_have_the_checkpoint_layout(spark, odd_tables, folder):
     ranking = modelling.train_sequence_model(spark, odd_tables, folder).collect()
     assert {row.slot for row in ranking} == {"best", "latest", "final"} and all(0 < row.loss < 1 for row in ranking)
-    trained, given = ModelStore(spark, folder, NETWORK_WEIGHTS).read(), read_table(spark, odd_tables, "model_checkpoints")
+    trained, given = (read_table(spark, tables, "model_checkpoints") for tables in (folder, odd_tables))
     assert trained.dtypes == given.dtypes
     assert [w.shape for w in load_weights(trained).values()] == [w.shape for w in load_weights(given).values()]

@@ -35,6 +35,7 @@ def test_upserts_and_deletes_survive_compaction(spark, folder):
     assert_rows(stored.read(before=2), [("a", None)])
     assert_rows(stored.read(), [("a", None), ("b", 3)])
     assert_rows(stored.read(matching=table(spark, "key STRING", [("b",), ("b",), ("c",)])), [("b", 3)])
+    assert stored.superseded() == [f"{folder}/changes/batch=0", f"{folder}/changes/batch=1"]
 
 
 def test_a_failed_write_leaves_the_previous_version_current(spark, folder):
