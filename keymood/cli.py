@@ -49,7 +49,7 @@ _ARGUMENTS = {
     "--retries": {"type": int, "default": 3, "help": "restarts after a failure (default %(default)s)"},
     "--retry-delay": {"type": float, "default": 30, "help": "seconds before a restart (default %(default)s)"},
     "--stop-early": {"action": "store_true", "help": "stop once a batch's loss is below 0.55"},
-    "--idle-limit": {"type": float, "default": 1200, "help": "seconds without data that end training (default %(default)s)"},
+    "--idle-limit": {"type": float, "default": 1200, "help": "dry seconds that end training (default %(default)s)"},
     "--minutes": {"type": int, "default": DEFAULT_MINUTES, "help": "freshness limit, 1 to 1440 (default %(default)s)"},
 }
 
@@ -136,8 +136,8 @@ def _serve(options: Namespace) -> None:
 
 def _live(options: Namespace) -> None:
     """Run all stages as standing streams; the serving table is kept in <output>/serving."""
-    interval = options.interval or "5 seconds"
-    with LivePipeline(_spark(), options.dumps, _word_lists(options), options.output, interval, _model(options)) as pipeline:
+    lists, model, interval = _word_lists(options), _model(options), options.interval or "5 seconds"
+    with LivePipeline(_spark(), options.dumps, lists, options.output, interval, model) as pipeline:
         pipeline.run_forever()
 
 

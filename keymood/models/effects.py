@@ -1,12 +1,12 @@
 """Separating a keyword's own sentiment from the mood of the communities that discuss it.
 
-The model is sentiment = mean + keyword effect + community effect, with a ridge penalty on all effects.
-Given the community effects, the keyword effects have a closed form. Putting that in leaves a linear
-system over communities, which is solved by preconditioned conjugate gradients. All vectors are tables;
-only sums reach the program.
+The model is sentiment = mean + keyword effect + community mood, with a ridge penalty on effects and
+moods. Given the moods, the keyword effects have a closed form. Putting that in leaves a linear system
+over communities, which is solved by preconditioned conjugate gradients. Every vector is a table; only
+sums reach the program.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymood.operators.salting import HotKeys
@@ -18,36 +18,34 @@ def adjusted_sentiment(comment_keywords: DataFrame, penalty: float = 5.0, tolera
 
     The adjusted figure is within `tolerance` of the exact optimum.
     """
-    cells = materialize(
-        comment_keywords.dropna(subset="subreddit")
-        .groupBy("keyword", "subreddit")
-        .agg(F.count("*").alias("n"), F.sum("sentiment").alias("summed"))
-    )
-    mean = cells.agg(F.sum("summed") / F.sum("n")).first()[0] or 0.0
-    system = _System(cells.withColumn("excess", F.col("summed") - F.col("n") * mean), penalty)
-    moods = system.solve(tolerance)
-    keyword_effect = system.shrunk(F.col("excess") - F.col("n") * F.col("mood"))
-    return system.with_communities(moods).groupBy("keyword").agg(
-        F.sum("n").alias("total"),
-        (F.sum("summed") / F.sum("n")).alias("mean_sentiment"),
-        (keyword_effect + mean).alias("adjusted_sentiment"),
+    observations = comment_keywords.dropna(subset="subreddit")
+    cells = materialize(_per(observations, ["keyword", "subreddit"], n="count(*)", summed="sum(sentiment)"))
+    mean = cells.selectExpr("sum(summed) / sum(n)").first()[0] or 0.0
+    system = _MoodSystem(cells.selectExpr("*", f"summed - n * {mean}D AS excess"), penalty)
+    return _per(
+        system.cells_with(system.solve(tolerance)),
+        ["keyword"],
+        total="sum(n)",
+        mean_sentiment="sum(summed) / sum(n)",
+        adjusted_sentiment=f"{mean}D + sum(excess - n * mood) / {system.weight}",
     )
 
 
-class _System:
-    """The equations for the community effects, held as one cell per keyword and community."""
+class _MoodSystem:
+    """The equations for the moods, held as one cell per keyword and community.
+
+    A cell has `n` observations, whose sentiments exceed the overall mean by `excess` in total.
+    """
 
     def __init__(self, cells: DataFrame, penalty: float):
         self._cells = cells
-        self._penalty = penalty
+        self._penalty = f"{penalty}D"
+        # The penalty acts like that many extra observations without any effect.
+        self.weight = f"(sum(n) + {self._penalty})"
         self._hot_keywords, self._hot_communities = HotKeys(cells, ["keyword"]), HotKeys(cells, ["subreddit"])
 
-    def shrunk(self, amount: Column) -> Column:
-        """The ridge estimate of an effect from a group's cells."""
-        return F.sum(amount) / (F.sum("n") + self._penalty)
-
-    def with_communities(self, values: DataFrame) -> DataFrame:
-        return self._hot_communities.join(self._cells, values)
+    def cells_with(self, per_community: DataFrame) -> DataFrame:
+        return self._hot_communities.join(self._cells, per_community)
 
     def solve(self, tolerance: float) -> DataFrame:
         """`subreddit` and `mood`.
@@ -55,36 +53,40 @@ class _System:
         The matrix has no positive entry off its diagonal, so no mood is further from its solution than the
         largest ratio of a residual to its row sum.
         """
-        residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
-        state, last_size = materialize(self._start()), float("inf")
+        state, previous_size = materialize(self._first_state()), float("inf")
         while True:
-            size, error = state.agg(F.sum(residual**2 / diagonal), F.max(F.abs(residual) / F.col("row_sum"))).first()
-            if not error or error <= tolerance:
+            size, error = state.selectExpr("sum(pow(residual, 2) / diagonal)", "max(abs(residual) / row_sum)").first()
+            if error is None or error <= tolerance:
                 return state.select("subreddit", "mood")
-            turned = state.withColumn("direction", residual / diagonal + size / last_size * direction)
-            state = materialize(turned.join(self._times(turned.select("subreddit", "direction")), "subreddit"))
-            pushed = (F.col("weight") + self._penalty) * direction - F.col("explained")
-            stride = size / state.agg(F.sum(direction * pushed)).first()[0]
-            moved = {"mood": F.col("mood") + stride * direction, "residual": residual - stride * pushed}
-            state, last_size = state.withColumns(moved).drop("weight", "explained"), size
-
-    def _start(self) -> DataFrame:
-        n, damping = F.col("n"), F.col("damping")
-        keywords = self._cells.groupBy("keyword").agg(
-            self.shrunk(F.col("excess")).alias("effect"), (F.sum(n) + self._penalty).alias("damping")
-        )
-        return self._hot_keywords.join(self._cells, keywords).groupBy("subreddit").agg(
-            F.lit(0.0).alias("mood"),
-            F.lit(0.0).alias("direction"),
-            F.sum(F.col("excess") - n * F.col("effect")).alias("residual"),
-            (F.sum(n - n / damping * n) + self._penalty).alias("diagonal"),
-            ((F.sum(n / damping) + 1) * self._penalty).alias("row_sum"),
-        )
+            direction = F.expr(f"residual / diagonal + {size / previous_size}D * direction")
+            state = materialize(self._with_product(state.withColumn("direction", direction)))
+            stride = size / state.selectExpr("sum(direction * product)").first()[0]
+            state = state.withColumns(
+                {"mood": F.expr(f"mood + {stride}D * direction"), "residual": F.expr(f"residual - {stride}D * product")}
+            )
+            previous_size = size
 
-    def _times(self, directions: DataFrame) -> DataFrame:
-        """Per community, its observations and how much of a shift along `directions` the keywords would absorb."""
-        n = F.col("n")
-        absorbed = self.with_communities(directions).groupBy("keyword").agg(self.shrunk(n * F.col("direction")).alias("shift"))
-        return self._hot_keywords.join(self._cells, absorbed).groupBy("subreddit").agg(
-            F.sum(n).alias("weight"), F.sum(n * F.col("shift")).alias("explained")
+    def _first_state(self) -> DataFrame:
+        keywords = _per(self._cells, ["keyword"], effect=f"sum(excess) / {self.weight}", keyword_weight=self.weight)
+        return _per(
+            self._hot_keywords.join(self._cells, keywords),
+            ["subreddit"],
+            mood="0D",
+            direction="0D",
+            residual="sum(excess - n * effect)",
+            weight=self.weight,
+            diagonal=f"{self.weight} - sum(n / keyword_weight * n)",
+            row_sum=f"{self._penalty} * (1 + sum(n / keyword_weight))",
         )
+
+    def _with_product(self, state: DataFrame) -> DataFrame:
+        """Set `product`, the matrix times `direction`: the weight of that shift, less what the keywords absorb."""
+        shifted = self.cells_with(state.select("subreddit", "direction"))
+        keywords = _per(shifted, ["keyword"], effect=f"sum(n * direction) / {self.weight}")
+        absorbed = _per(self._hot_keywords.join(self._cells, keywords), ["subreddit"], absorbed="sum(n * effect)")
+        product = F.expr("weight * direction - absorbed")
+        return state.join(absorbed, "subreddit").withColumn("product", product).drop("absorbed")
+
+
+def _per(df: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
+    return df.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))

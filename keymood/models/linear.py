@@ -56,6 +56,10 @@ class LinearClassifier:
         """The best saved version, else the latest, else the final one."""
         return cls(load_weights(versions))
 
+    def release(self) -> None:
+        """Free the executors' copies of the weights. The model cannot score afterwards."""
+        self._coefficients.destroy()
+
     def with_logit(self, df: DataFrame, out: str = "logit") -> DataFrame:
         coefficients, intercept = self._coefficients, self._intercept
 

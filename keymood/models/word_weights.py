@@ -88,6 +88,7 @@ def _summed_derivatives(vectors: DataFrame, weights: np.ndarray) -> np.ndarray:
 
     partial_sums = vectors.mapInArrow(sum_partition, "feature BIGINT, slope DOUBLE, curvature DOUBLE")
     features, *sums = partial_sums.groupBy("feature").sum("slope", "curvature").toArrow().columns
+    shared.destroy()
     derivatives = np.zeros((2, size))
     derivatives[:, features.to_numpy()] = [column.to_numpy() for column in sums]
     return derivatives
@@ -130,9 +131,9 @@ def _descend(holdings: DataFrame, weights: DataFrame, count: int, l2: float) ->
             common.join(holdings, weights)
             .groupBy("id", "label")
             .agg(sigmoid("sum(weight)").alias("p"), F.collect_list("word").alias("words"))
-            .selectExpr("explode(words) AS word", "p - label AS slope", "p * (1 - p) AS curvature", "size(words) AS size")
+            .selectExpr("explode(words) AS word", "p", "label", "size(words) AS size")
             .groupBy("word")
-            .agg(*(F.sum(name).alias(name) for name in ("slope", "curvature", "size")))
+            .agg(*map(F.expr, ("sum(p - label) AS slope", "sum(p * (1 - p)) AS curvature", "sum(size) AS size")))
         )
         stepped = weights.join(sums, "word").selectExpr(
             "word",

@@ -89,7 +89,7 @@ def community_preferences(requests: DataFrame, mentions: DataFrame, min_mentions
 
 
 def _compared_pairs(requests: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each pair of canonical keywords that was put side by side, and how often. `narrow` has fewer cells than `wide`."""
+    """Each pair of canonical keywords that was compared, and how often. `narrow` has fewer cells than `wide`."""
     spelled = canonicalize_keywords(requests.dropna(subset="comparison_id")).select("comparison_id", "canonical")
     asked = evaluate_once(spelled, "canonical").where(F.col("canonical") != "")
     sized = HotKeys(asked, ["canonical"]).join(asked.distinct(), cells.groupBy("canonical").count(), "left")

@@ -20,7 +20,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its `canonical` keyword, its freshness limit in `minutes`, and `is_valid`."""
     minutes = f"coalesce(max_age_minutes, {DEFAULT_MINUTES})"
     is_valid = f"(keyword != '' AND {minutes} BETWEEN 1 AND {MAX_MINUTES}) IS TRUE"
-    return canonicalize_keywords(requests.distinct()).selectExpr("*", f"{minutes} AS minutes", f"{is_valid} AS is_valid")
+    checked = requests.distinct().selectExpr("*", f"{minutes} AS minutes", f"{is_valid} AS is_valid")
+    return canonicalize_keywords(checked)
 
 
 def lookup_keywords(served: DataFrame, requests: DataFrame, now: Column) -> DataFrame:

@@ -28,8 +28,8 @@ def recent_predictions(log: DataFrame, count: int = 100) -> DataFrame:
 
 def prediction_dashboard(log: DataFrame, count: int = 100) -> DataFrame:
     """The latest predictions, each with the headline figures of all those shown."""
-    shown = Window.partitionBy()
-    return recent_predictions(log, count).withColumns({name: figure.over(shown) for name, figure in _headlines().items()})
+    figures = {name: figure.over(Window.partitionBy()) for name, figure in _headlines().items()}
+    return recent_predictions(log, count).withColumns(figures)
 
 
 def prediction_summary(log: DataFrame) -> DataFrame:

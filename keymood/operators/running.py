@@ -85,7 +85,7 @@ def _cut_points(points: DataFrame) -> list[Row]:
 
 
 def _with_slice(df: DataFrame, cuts: list[Row]) -> DataFrame:
-    """Add `_slice`, the number of cuts at or before the row's point. Each projection is one level of a binary search."""
+    """Add `_slice`, the number of cuts at or before the row's point, by binary search: one projection per level."""
     point_type = df.schema["_point"].dataType.simpleString()
     searched = df.selectExpr("*", "0 AS _slice")
     for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):

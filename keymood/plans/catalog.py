@@ -20,7 +20,20 @@ from keymood.plans import (
     text,
 )
 
-_MODULES = (ingest, text, enrichment, keywords, counters, serving, reports, sketches, modelling, predictions, application, steps)
+_MODULES = (
+    ingest,
+    text,
+    enrichment,
+    keywords,
+    counters,
+    serving,
+    reports,
+    sketches,
+    modelling,
+    predictions,
+    application,
+    steps,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -4,6 +4,7 @@ import string
 import unicodedata
 
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
+IS_LABELLED = "cleaned <> '' AND sentiment BETWEEN 0 AND 1"
 QUOTED_INTEGER = "-?[0-9]+"
 QUOTED_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 
@@ -50,9 +51,7 @@ def keywords_of(processed: str) -> str:
 
 
 def mentions_of(processed: str) -> str:
-    return keywords_of(
-        f"(SELECT *, sentiment >= 0.5 AS is_positive FROM {processed} WHERE cleaned <> '' AND sentiment BETWEEN 0 AND 1)"
-    )
+    return keywords_of(f"(SELECT *, sentiment >= 0.5 AS is_positive FROM {processed} WHERE {IS_LABELLED})")
 
 
 COUNTS = "count(*) FILTER (is_positive) AS positive, count(*) AS total"

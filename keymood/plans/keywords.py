@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keymood.batch import count_keyword_sentiment
-from keymood.functions.times import DAY, period_start
+from keymood.functions.times import DAY
 from keymood.operators import mentions
 from keymood.plans.inputs import read_bodies, read_mentions
 from keymood.session import new_folder
@@ -44,6 +44,6 @@ def merge_keyword_totals(spark: SparkSession, tables_dir: str, output: str | Non
     """Bring stored all-time keyword counts up to date, a few days per run. Days already applied are skipped."""
     totals = DailyKeywordTotals(spark, output or new_folder(spark, "daily_keyword_totals"))
     log = read_table(spark, tables_dir, "processed_comments")
-    for days in consecutive_ranges(log.withColumn("day_start", period_start("created_utc", DAY)), "day_start"):
+    for days in consecutive_ranges(log, "created_utc", unit=DAY):
         totals.merge(days)
     return totals.read()

@@ -50,7 +50,8 @@ def select_model(spark: SparkSession, tables_dir: str, output: str | None = None
     output = output or new_folder(spark, "model_selection")
     versions = read_table(spark, tables_dir, "model_checkpoints")
     examples = scoring.labelled_examples(_processed(spark, tables_dir))
-    ranking = write_version(scoring.rank_versions(versions, _vocabulary(spark, tables_dir), examples), f"{output}/ranking")
+    measured = scoring.rank_versions(versions, _vocabulary(spark, tables_dir), examples)
+    ranking = write_version(measured, f"{output}/ranking")
     write_version(ranking.where(F.col("place") == 1), f"{output}/winner")
     return ranking
 

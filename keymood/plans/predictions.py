@@ -61,4 +61,5 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return predictions.labelled_predictions(_log(spark, tables_dir), read_table(spark, tables_dir, "processed_comments"))
+    processed = read_table(spark, tables_dir, "processed_comments")
+    return predictions.labelled_predictions(_log(spark, tables_dir), processed)

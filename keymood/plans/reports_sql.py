@@ -13,7 +13,9 @@ from keymood.plans.common_sql import (
 )
 
 HOURLY_TREND = f"""
-WITH hourly AS (SELECT keyword, {period_start("created_utc", 3600)} AS hour_start, {COUNTS} FROM {MENTIONS} GROUP BY ALL)
+WITH hourly AS (
+    SELECT keyword, {period_start("created_utc", 3600)} AS hour_start, {COUNTS} FROM {MENTIONS} GROUP BY ALL
+)
 SELECT *, {percent("positive_24h", "total_24h")} AS percent_24h FROM (
     SELECT *, {PERCENT_POSITIVE},
            (sum(positive) OVER last_day)::BIGINT AS positive_24h, (sum(total) OVER last_day)::BIGINT AS total_24h
@@ -64,7 +66,9 @@ WEIGHTED_SENTIMENT = f"""
 WITH voiced AS (SELECT *, greatest(coalesce(score, 1), 1) AS weight FROM {COMMENT_KEYWORDS}),
 by_author AS (
     SELECT keyword, count(*) AS authors, avg(own_share) AS author_share
-    FROM (SELECT keyword, author, avg(is_positive::INT) AS own_share FROM voiced WHERE author <> '[deleted]' GROUP BY ALL)
+    FROM (
+        SELECT keyword, author, avg(is_positive::INT) AS own_share FROM voiced WHERE author <> '[deleted]' GROUP BY ALL
+    )
     GROUP BY keyword
 )
 SELECT keyword, count(*) AS total, avg(is_positive::INT) AS plain_share,

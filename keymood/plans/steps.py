@@ -24,7 +24,8 @@ from keymood.streaming.enrich import read_processed_table
 
 def read_ndjson(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Read the typed comments straight from the dump files, skipping bad lines."""
-    return dumps.read_ndjson(spark, restore_dumps(spark, tables_dir, output or new_folder(spark, "dumps")), strict=False)
+    folder = restore_dumps(spark, tables_dir, output or new_folder(spark, "dumps"))
+    return dumps.read_ndjson(spark, folder, strict=False)
 
 
 def cast_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of the single steps in DuckDB SQL."""
 
 from keymood.plans import text_sql
-from keymood.plans.common_sql import CURRENT_COMMENTS, PERCENT_POSITIVE, keywords_of
+from keymood.plans.common_sql import CURRENT_COMMENTS, IS_LABELLED, PERCENT_POSITIVE, keywords_of
 from keymood.plans.counters_sql import KEYWORD_CHANGELOG
 from keymood.plans.ingest_sql import DECODED_LINES, TIME_SLICES
 from keymood.plans.serving_sql import DECODED_SNAPSHOTS
@@ -18,7 +18,7 @@ PROCESSED_TABLE = f"SELECT * FROM {CURRENT_COMMENTS}"
 FINAL_SNAPSHOTS = f"SELECT * FROM ({KEYWORD_CHANGELOG}) QUALIFY total = max(total) OVER (PARTITION BY keyword)"
 
 UNDELETED_COMMENTS = "SELECT * FROM raw_comments WHERE body NOT IN ('[deleted]', '[removed]')"
-TRAINING_ROWS = "SELECT seq, cleaned, sentiment FROM processed_comments WHERE cleaned <> '' AND sentiment BETWEEN 0 AND 1"
+TRAINING_ROWS = f"SELECT seq, cleaned, sentiment FROM processed_comments WHERE {IS_LABELLED}"
 SCORABLE_ROWS = "SELECT seq, cleaned, nouns FROM processed_comments WHERE cleaned <> ''"
 
 _REWRITTEN = "SELECT seq, content AS rewritten FROM"

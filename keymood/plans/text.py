@@ -37,8 +37,8 @@ def emoji_to_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case every body and drop its stopwords, but not the negations; `dropped` counts them."""
-    stages = ["lowercase_text", "remove_stopwords"]
-    kept = cleaning.clean_text(read_bodies(spark, tables_dir), read_word_lists(spark, tables_dir), out="kept", stages=stages)
+    lists, stages = read_word_lists(spark, tables_dir), ["lowercase_text", "remove_stopwords"]
+    kept = cleaning.clean_text(read_bodies(spark, tables_dir), lists, out="kept", stages=stages)
     dropped = F.array_size(F.expr(text.tokens("body"))) - F.array_size(F.expr(text.words("kept")))
     return kept.select("seq", "kept", dropped.alias("dropped"))
 

@@ -21,7 +21,7 @@ class ProcessedTable:
     def merge(self, processed: DataFrame) -> None:
         """Upsert each id's last write in a processed log. Only those rows are written, all at once or not at all."""
         number = self._table.next_batch()
-        changes = current_versions(processed, *PROCESSED_FIELDS[1:]).withColumn("merge_number", F.lit(number).cast("long"))
+        changes = current_versions(processed, *PROCESSED_FIELDS[1:]).selectExpr("*", f"{number}L AS merge_number")
         known = self._table.read().select("id", F.lit(True).alias("replaced"))
         self._table.upsert(changes.join(known, "id", "left"), number)
 

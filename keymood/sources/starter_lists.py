@@ -66,7 +66,9 @@ def _lexicon_rows() -> list[dict]:
 
 def _rewrite_rows() -> list[dict]:
     contractions = {
-        word + ending: f"{word} {meaning}" for (ending, meaning), words in _CONTRACTED_ENDINGS.items() for word in words.split()
+        word + ending: f"{word} {meaning}"
+        for (ending, meaning), words in _CONTRACTED_ENDINGS.items()
+        for word in words.split()
     } | _IRREGULAR_CONTRACTIONS
     contractions |= {form.replace("'", ""): full for form, full in contractions.items() if form.endswith("n't")}
     names = {chr(code): unicodedata.name(chr(code), "") for block in _EMOJI_BLOCKS for code in block}

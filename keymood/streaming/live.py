@@ -1,6 +1,7 @@
 """The whole application as standing streams: dump files in, answered lookups out."""
 
 import time
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +44,17 @@ class LivePipeline:
         )
         self.trainer = StreamTrainer(spark, f"{output}/model")
         self.serving = ServingTable(spark, f"{output}/serving")
+        self._trained: LinearClassifier | None = None
         self._feeding: list[StreamingQuery] = []
         self._counting: list[StreamingQuery] = []
 
     def __enter__(self) -> Self:
-        publisher = DumpPublisher(self._raw, f"{self._output}/ingest")
-        self._feeding.append(publisher.start(self._dumps, self._run.part("ingest")))
-        self._feeding.append(start_enrichment(self._raw, self._processed, self._lists, self._run.part("enrich")))
-        self._feeding.append(self.trainer.start(labelled_examples(self._processed_stream()), self._run.part("train")))
-        if self._model is not None or not self.trainer.store.is_empty():
-            self._start_counting()
+        with ExitStack() as unless_started:
+            unless_started.push(self)
+            self._start_feeding()
+            if self._model is not None or not self.trainer.store.is_empty():
+                self._start_counting()
+            unless_started.pop_all()
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -82,7 +84,18 @@ class LivePipeline:
         return decode_processed_messages(self._processed.follow())
 
     def _mentions(self, processed: DataFrame) -> DataFrame:
-        return model_mentions(processed, self._model or LinearClassifier.load(self.trainer.store.read()))
+        if self._model is not None:
+            return model_mentions(processed, self._model)
+        if self._trained is not None:
+            self._trained.release()
+        self._trained = LinearClassifier.load(self.trainer.store.read())
+        return model_mentions(processed, self._trained)
+
+    def _start_feeding(self) -> None:
+        publisher = DumpPublisher(self._raw, f"{self._output}/ingest")
+        self._feeding.append(publisher.start(self._dumps, self._run.part("ingest")))
+        self._feeding.append(start_enrichment(self._raw, self._processed, self._lists, self._run.part("enrich")))
+        self._feeding.append(self.trainer.start(labelled_examples(self._processed_stream()), self._run.part("train")))
 
     def _start_counting(self) -> None:
         changelog = KeywordChangelog(self._snapshots, f"{self._output}/scoring", "wall", self._mentions)

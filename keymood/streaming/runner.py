@@ -86,13 +86,14 @@ def run_with_retries(start: Callable[[], StreamingQuery], retries: int = 3, dela
             time.sleep(delay)
 
 
-def consecutive_ranges(table: DataFrame, column: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:
+def consecutive_ranges(table: DataFrame, column: str, count: int = REPLAY_BATCHES, unit: int = 1) -> list[DataFrame]:
     """All of `table` as `count` parts of similar size in ascending order of an integer column.
 
-    The parts are plain range filters, so nothing is shuffled and each scan skips the other parts' row groups.
+    The parts meet at multiples of `unit`. They are plain range filters, so nothing is shuffled and each
+    scan skips the other parts' row groups.
     """
     quantiles = table.approxQuantile(column, [i / count for i in range(1, count)], 0.01) or [0] * (count - 1)
-    is_past = [F.lit(True), *(F.col(column) > int(cut) for cut in quantiles), F.lit(False)]
+    is_past = [F.lit(True), *(F.col(column) >= int(cut) // unit * unit for cut in quantiles), F.lit(False)]
     return [table.where(past_start & ~past_end) for past_start, past_end in pairwise(is_past)]
 
 

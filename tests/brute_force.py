@@ -77,7 +77,8 @@ class TextRules:
 
 
 def canonical(keyword: str) -> str:
-    return "".join(c for c in unicodedata.normalize("NFKD", keyword) if c.isascii() and (c.isalnum() or c == "_")).lower()
+    decomposed = unicodedata.normalize("NFKD", keyword)
+    return "".join(c for c in decomposed if c.isascii() and (c.isalnum() or c == "_")).lower()
 
 
 def keywords(nouns: str | None) -> list[str]:
@@ -146,7 +147,7 @@ class Network:
         self.weights = {name: np.array(values) for name, values in saved.items() if isinstance(values, list)}
 
     def encode(self, text: str) -> tuple[list[int], int]:
-        visible = regex.sub(r"(?![\t\n\r])[\p{Cc}\p{Cf}\p{Co}�]", "", text)
+        visible = regex.sub(r"(?![\t\n\r])[\p{Cc}\p{Cf}\p{Co}\ufffd]", "", text)
         plain = regex.sub(r"\p{Mn}", "", unicodedata.normalize("NFD", visible)).lower()
         words = regex.sub(r"[\p{P}!-/:-@\[-`{-~㐀-䶿一-鿿]", r" \g<0> ", plain).split()
         pieces = [piece for word in words for piece in self._cut(word)]
@@ -171,7 +172,8 @@ class Network:
         return pieces
 
     def _last_state(self, direction: str, ids: list[int]) -> np.ndarray:
-        w_in, b_in, w_state, b_state = (self.weights[f"{direction}_{n}"] for n in ("w_in", "b_in", "w_state", "b_state"))
+        names = ("w_in", "b_in", "w_state", "b_state")
+        w_in, b_in, w_state, b_state = (self.weights[f"{direction}_{name}"] for name in names)
         state = np.zeros(128)
         for piece in ids:
             a = (w_in @ self.weights["embedding"][piece] + b_in).reshape(3, -1)

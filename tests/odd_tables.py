@@ -13,12 +13,13 @@ START = 1_709_942_400
 TEXT_FRAGMENTS = [
     *["good", "bad", "not", "never", "no", "really", "barely", "the", "tea", "Tea", "PIZZA", "quickly", "42", "soso"],
     *["isn't", "ISN’T", "'isn't'", "isn''t", "shouldn’t've", "dont", "xdont", "don't's", "o’clock", "cuz", "$$$"],
-    *["&amp;", "&amp;gt;", "&gt", "&notit;", "&copy2024", "&#150;", "&#0;", "&#x1F44D", "&#11;", "&#xFFFE;", "&#xD800;"],
-    *["&#99999999999;", "&#;", "&", "&nosuch;", "&NotEqualTilde;", "&lt;b&gt;", "&#65279;", "&#x00000000041;"],
+    *["&amp;", "&amp;gt;", "&gt", "&notit;", "&copy2024", "&#150;", "&#0;", "&#x1F44D", "&#11;", "&#xFFFE;"],
+    *["&#xD800;", "&#99999999999;", "&#;", "&", "&nosuch;", "&NotEqualTilde;", "&lt;b&gt;"],
+    *["&#65279;", "&#x00000000041;"],
     *["http", "https://a.example/x", "awwww", "awww", "<b>", "</b>", "<a\nb>", "<a\rb>", "<", ">", "${env:HOME}"],
-    *["👍", "👍🏽", "👍🏿", "❤️‍🔥", "❤️", "#️⃣", "1️⃣", "👌", "🦩", ":thumbs_up:", ":a:b:", "::", ":)", "<3", "\\n"],
+    *["👍", "👍🏽", "👍🏿", "❤️\u200d🔥", "❤️", "#️⃣", "1️⃣", "👌", "🦩", ":thumbs_up:", ":a:b:", "::", ":)", "<3", "\\n"],
     *["!", "?", "/", "#", ",", ".", "_", "…", "café", "Straße", "İstanbul", "ΟΔΟΣ ", "茶", "ﬁsh", "ｔｅａ"],
-    *[" ", "  ", "\t", "\n", "\r\n", "\x1f", "\x85", "\xa0", " ", "　", "​"],
+    *[" ", "  ", "\t", "\n", "\r\n", "\x1f", "\x85", "\xa0", "\u2028", "\u3000", "\u200b"],
 ]
 
 SPELLINGS = ["tea", "tea", "tea", "Tea", "téa", "ｔｅａ", "café", "cafe", "CAFE!", "r/tea", "ﬁsh", "fish", "茶", "雲", " "]
@@ -27,7 +28,10 @@ _NUMBERS = ["7", "-3", "0", "2.9", "-2.9", "1e3", '"12"', '"-4"', '"3.0"', '" 5"
 _NON_NUMBERS = ['"many"', "null", "true", "[1]", '{"n": 1}', "9223372036854775808", '"9223372036854775808"']
 JSON_VALUES = [*_NUMBERS, *_NON_NUMBERS, "4000000000000000"]
 
-BROKEN_JSON = ["", " \t", "null", "[]", "7", '"text"', "{", "{'id': 'a'}", '{"id": "a", "created_utc": 1} x', "{}]", "{},{}"]
+_TRAILING_TEXT = ['{"id": "a", "created_utc": 1} x', "{}]", "{},{}"]
+BROKEN_JSON = ["", " \t", "null", "[]", "7", '"text"', "{", "{'id': 'a'}", *_TRAILING_TEXT]
+
+_DELETIONS_AND_NEAR_MISSES = [None, "", "[deleted]", "[removed]", " [deleted]", "[Deleted]"]
 
 
 def odd_texts(count: int, seed: int = 0) -> list[str]:
@@ -74,7 +78,7 @@ def write_odd_tables(source: str, target: Path) -> None:
         ],
         "raw_comments": [
             {**_comment(pick, n), "body": body}
-            for n, body in enumerate([None, "", "[deleted]", "[removed]", " [deleted]", "[Deleted]"] * 3 + odd_texts(150))
+            for n, body in enumerate(_DELETIONS_AND_NEAR_MISSES * 3 + odd_texts(150))
         ],
         "processed_comments": [_processed(pick, n) for n in range(300)],
         "snapshot_messages": [
@@ -130,7 +134,8 @@ def _comment(pick: random.Random, n: int) -> dict:
 
 
 def _processed(pick: random.Random, n: int) -> dict:
-    nouns = "".join(pick.choice(SPELLINGS) + pick.choice([", ", ",", ",,", "\t,\xa0"]) for _ in range(pick.randrange(6)))
+    commas = [", ", ",", ",,", "\t,\xa0"]
+    nouns = "".join(pick.choice(SPELLINGS) + pick.choice(commas) for _ in range(pick.randrange(6)))
     return {
         **_comment(pick, n),
         "cleaned": pick.choice([None, "", " ", *["tea not good!", "nice  tea/café", "ab\xa0👍👍👍 [CLS]"] * 3]),

@@ -34,7 +34,8 @@ def test_strict_mode_fails_even_when_only_counting(spark):
 
 def test_message_value_keeps_the_whole_object(spark):
     record = {"id": "a", "created_utc": "17.9", "score": "3", "flair": None, "awards": [{"id": "é", "n": 1.5}]}
-    value = decoding.decode_comment_lines(lines(spark, [json.dumps(record)])).select(encoding.dump_line_value()).first()[0]
+    decoded = decoding.decode_comment_lines(lines(spark, [json.dumps(record)]))
+    value = decoded.select(encoding.dump_line_value()).first()[0]
     assert json.loads(value) == {**record, "created_utc": 17}
 
 

@@ -102,7 +102,9 @@ def test_a_resumed_trainer_ignores_a_replayed_batch(spark, folder):
     assert_rows(resumed.store.read().select("slot", "step"), [("best", 5), ("latest", 5), ("final", 5)])
 
 
-@pytest.mark.parametrize(("stop_early", "idle_limit", "slots"), [(True, 600, {"best", "latest", "final"}), (False, 3, {"final"})])
+@pytest.mark.parametrize(
+    ("stop_early", "idle_limit", "slots"), [(True, 600, {"best", "latest", "final"}), (False, 3, {"final"})]
+)
 def test_a_standing_trainer_ends_early_or_when_the_stream_runs_dry(spark, folder, stop_early, idle_limit, slots):
     log, trainer = BatchTable(spark, f"{folder}/log", EXAMPLES), StreamTrainer(spark, folder, stop_early=stop_early)
     log.append(easy_examples(spark, 960), 0)
@@ -162,10 +164,12 @@ def test_context_tags_unlisted_words_better_than_their_endings(spark, medium_tab
     truth = {row.word: row.pos_tag.startswith("NN") for row in lexicon.where(is_hidden).collect()}
     lists = WordLists(lexicon.where(~is_hidden), read_table(spark, medium_tables, "text_rewrites"))
     by_ending = enrichment.extract_nouns(cleaning.clean_text(comments.dropna(subset="body"), lists), lists)
-    tagged = NounTagger.train(comments, lexicon.where(~is_hidden), lists).extract_nouns(by_ending, "in_context").collect()
+    tagger = NounTagger.train(comments, lexicon.where(~is_hidden), lists)
+    tagged = tagger.extract_nouns(by_ending, "in_context").collect()
+    occurrences = [(word, row) for row in tagged for word in row.cleaned.split() if word in truth]
 
     def accuracy(column):
-        return np.mean([(word in row[column]) == truth[word] for row in tagged for word in row.cleaned.split() if word in truth])
+        return np.mean([(word in row[column]) == truth[word] for word, row in occurrences])
 
     assert accuracy("in_context") > max(0.9, accuracy("nouns") + 0.05)
 

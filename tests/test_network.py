@@ -38,7 +38,7 @@ def vocabulary(spark, odd_tables):
 
 
 def test_encoding_of_odd_texts(spark, odd_tables, vocabulary):
-    texts = [*odd_texts(500), "tea " * 200, "a" * 100, "a" * 101, "[CLS] [SEP] [PAD] [UNK] ##s", "te\x00�a"]
+    texts = [*odd_texts(500), "tea " * 200, "a" * 100, "a" * 101, "[CLS] [SEP] [PAD] [UNK] ##s", "te\x00\ufffd\ue000a"]
     encode = brute_force.Network(odd_tables).encode
     encoded = encode_tokens(table(spark, "cleaned STRING", ((text,) for text in texts)), vocabulary)
     assert_rows(encoded, [(text, *encode(text)) for text in texts])
@@ -56,7 +56,8 @@ def test_score_comments(spark, odd_tables, scorable, probability):
 
 def test_predict_texts(spark, odd_tables, probability):
     clean = brute_force.TextRules(odd_tables).clean
-    scores = {row["seq"]: probability(clean(row["body"])) for row in read_rows(odd_tables, "raw_comments") if row["body"]}
+    comments = read_rows(odd_tables, "raw_comments")
+    scores = {row["seq"]: probability(clean(row["body"])) for row in comments if row["body"]}
     expected = [(seq, p, max(p, 1 - p), "Positive" if p > 0.5 else "Negative") for seq, p in scores.items()]
     assert_rows(modelling.predict_texts(spark, odd_tables), expected)
 
@@ -115,10 +116,10 @@ def test_live_streams_serve_the_same_mentions_with_their_own_model(spark, odd_ta
 
 def test_select_model_ranks_by_measured_loss(spark, odd_tables, scorable, folder):
     examples = list(filter(brute_force.is_example, scorable))
-    measured = []
+    labels, measured = [row["sentiment"] for row in examples], []
     for saved in read_rows(odd_tables, "model_checkpoints"):
         score = cache(brute_force.Network(odd_tables, saved["slot"]).probability)
-        loss = brute_force.cross_entropy([score(row["cleaned"]) for row in examples], [r["sentiment"] for r in examples])
+        loss = brute_force.cross_entropy([score(row["cleaned"]) for row in examples], labels)
         measured.append((saved["slot"], saved["step"], saved["loss"], len(examples), loss))
     expected = [(*row, place) for place, row in enumerate(sorted(measured, key=lambda row: row[-1]), 1)]
     assert_rows(modelling.select_model(spark, odd_tables, folder), expected)
@@ -144,7 +145,8 @@ def test_loading_falls_back_from_best_to_latest_to_final(spark):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=shape) for name, shape in Training(embedding_width=3, units=4).shapes(6).items()}
+    shapes = Training(embedding_width=3, units=4).shapes(6)
+    weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
     batch = random.integers(0, 6, (5, 7)), random.random(5), random.integers(0, 2, (5, 4)) * 2.0
     loss, gradients = loss_and_gradients(weights, *batch)
     for name, values in weights.items():
@@ -159,7 +161,9 @@ def test_distributed_training_learns_word_order(spark, vocabulary, folder):
     rows = [(seq, *(("good not bad", 0.9), ("bad not good", 0.1))[seq % 2]) for seq in range(800)]
     examples = table(spark, "seq BIGINT, cleaned STRING, label DOUBLE", rows)
     store = ModelStore(spark, folder, NETWORK_WEIGHTS)
-    settings = Training(embedding_width=8, units=8, dropout=0.0, learning_rate=0.02, batch_size=8, local_steps=25, epochs=4)
+    settings = Training(
+        embedding_width=8, units=8, dropout=0.0, learning_rate=0.02, batch_size=8, local_steps=25, epochs=4
+    )
     train_network(examples, vocabulary, store, settings)
     scored = scoring.score_comments(examples, SentimentNetwork(load_weights(store.read()), vocabulary))
     assert scored.agg(F.max(F.abs(F.col("probability") - F.col("label")))).first()[0] < 0.15

@@ -43,7 +43,8 @@ def largest_task(df):
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("include_current", [True, False])
 def test_running_equals_a_plain_window(skewed, keys, include_current):
-    frame = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    last_row = Window.currentRow if include_current else -1
+    frame = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, last_row)
     plain = skewed.withColumns({"sum": F.sum("amount").over(frame), "last": F.max("seq").over(frame)})
     sliced = running(skewed, keys, ["seq"], {"sum": (F.sum, "amount"), "last": (F.max, "seq")}, include_current)
     assert_rows(sliced, rows_of(plain))
@@ -84,7 +85,8 @@ def baskets_of(spark, comments):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_partners_and_topics_equal_counting_every_pair(spark, seed):
     pick = random.Random(seed)
-    sets = [sorted({f"k{int(pick.paretovariate(0.25))}" for _ in range(pick.choice([1, 3, 6, 150]))}) for _ in range(60)]
+    lengths = (pick.choice([1, 3, 6, 150]) for _ in range(60))
+    sets = [sorted({f"k{int(pick.paretovariate(0.25))}" for _ in range(length)}) for length in lengths]
     comments = [(keywords, pick.random() < 0.5) for keywords in sets for _ in range(pick.choice([1, 1, 2, 5]))]
     uses = Counter(keyword for keywords, _ in comments for keyword in keywords)
     together = Counter(pair for keywords, _ in comments for pair in permutations(keywords, 2))
@@ -102,7 +104,8 @@ def test_partners_and_topics_equal_counting_every_pair(spark, seed):
     ranked = {keyword: sorted(found, key=lambda p: (-p[3], -p[1], p[0]))[:3] for keyword, found in partners.items()}
     expected = [(keyword, place, *each) for keyword, best in ranked.items() for place, each in enumerate(best, 1)]
     assert_rows(baskets.related(places=3), expected)
-    assert_rows(baskets.topics().select("keyword", "topic"), [(keyword, min(group)) for keyword, group in topic.items()])
+    named = [(keyword, min(group)) for keyword, group in topic.items()]
+    assert_rows(baskets.topics().select("keyword", "topic"), named)
 
 
 def test_copies_of_a_huge_comment_do_not_cost_its_pairs(spark):

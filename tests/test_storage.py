@@ -77,10 +77,10 @@ def test_daily_loads_count_once_in_any_order_and_after_a_stop(spark, folder):
 
 
 def test_plain_ndjson_files_are_read_strictly_by_default(spark, tmp_path):
-    line = json.dumps({"id": "a", "created_utc": "5", "body": "café "}, ensure_ascii=False)
+    line = json.dumps({"id": "a", "created_utc": "5", "body": "café\u2028"}, ensure_ascii=False)
     (tmp_path / "day 1+2.ndjson").write_bytes(f"{line}\r\n\n{line}".encode())
     assert {row.file_name for row in dumps.read_dump_lines(spark, str(tmp_path)).collect()} == {"day 1+2.ndjson"}
-    assert_rows(dumps.read_ndjson(spark, str(tmp_path), strict=False).select("body"), [("café ",)] * 2)
+    assert_rows(dumps.read_ndjson(spark, str(tmp_path), strict=False).select("body"), [("café\u2028",)] * 2)
     with pytest.raises(PySparkException, match="blank"):
         dumps.read_ndjson(spark, str(tmp_path)).collect()
 
@@ -88,9 +88,11 @@ def test_plain_ndjson_files_are_read_strictly_by_default(spark, tmp_path):
 def test_kafka_records_carry_the_order_in_headers(spark):
     arrival = datetime(2024, 3, 9, tzinfo=UTC)
     records = topics.to_kafka_records(table(spark, "seq BIGINT, pos INT, key STRING, value STRING", [(7, 2, "k", "é")]))
-    broker_columns = ["binary(key) key", "binary(value) value", "3L offset", "1 partition", f"TIMESTAMP '{arrival}' timestamp"]
-    delivered = records.selectExpr(*broker_columns, "explode(array(headers, NULL)) headers")
-    assert_rows(topics.from_kafka_records(delivered), [(7, 2, "k", "é", arrival), (3 * 2**16 + 1, 0, "k", "é", arrival)])
+    added_by_broker = ["3L offset", "1 partition", f"TIMESTAMP '{arrival}' timestamp"]
+    with_and_without_headers = "explode(array(headers, NULL)) headers"
+    delivered = records.selectExpr("binary(key) key", "binary(value) value", *added_by_broker, with_and_without_headers)
+    expected = [(7, 2, "k", "é", arrival), (3 * 2**16 + 1, 0, "k", "é", arrival)]
+    assert_rows(topics.from_kafka_records(delivered), expected)
 
 
 def test_topics_are_opened_by_location(spark, folder):
@@ -104,7 +106,8 @@ def test_topics_are_opened_by_location(spark, folder):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert session.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

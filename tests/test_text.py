@@ -32,11 +32,13 @@ CLEANING_CASES = {
     "nice:big_grin:work": "nicebig grinwork",
     "👌👍🏿": "OK hand thumbs 🏿",
     "the! r/food #tag why?": "the! r/food #tag why?",
-    "tea \ttea": "tea tea",
+    "tea\u00a0\ttea": "tea tea",
     "The of, and.": "",
     None: None,
 }
 
+GENERATED_TEXT = st.lists(st.sampled_from(TEXT_FRAGMENTS) | st.characters(max_codepoint=0x24F)).map("".join)
+
 
 def bodies(spark, texts):
     return table(spark, "body STRING", ((text,) for text in texts))
@@ -61,7 +63,7 @@ def test_enrichment_equals_brute_force_on_odd_texts(spark, lists, rules):
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(TEXT_FRAGMENTS) | st.characters(max_codepoint=0x24F)).map("".join), min_size=50))
+@given(st.lists(GENERATED_TEXT, min_size=50))
 def test_cleaning_equals_brute_force_on_generated_texts(spark, lists, rules, texts):
     assert_rows(clean_text(bodies(spark, texts), lists), [(text, rules.clean(text)) for text in texts])
 
@@ -72,7 +74,8 @@ def test_very_long_texts_are_processed_whole(spark, lists, rules):
 
 
 def test_every_entity_decodes_as_in_html5(spark):
-    codes = [*range(300), *range(0xD7FF, 0xE001, 0x400), *range(0xFDCF, 0xFDF1), 0xFEFF, 0x1FFFE, 0x10FFFD, 0x110000, 10**30]
+    codes = [*range(300), *range(0xD7FF, 0xE001, 0x400), *range(0xFDCF, 0xFDF1)]
+    codes += [0xFEFF, 0x1FFFE, 0x10FFFD, 0x110000, 10**30]
     texts = [f"a&{name}z;" for name in html5] + [f"&#{n};&#x{n:x}g&#X0{n:X};" for n in codes]
     decoded = clean_text(bodies(spark, texts), stages=["unescape_html"])
     assert_rows(decoded, [(text, html.unescape(text)) for text in texts])
@@ -113,7 +116,8 @@ def test_long_tokens_can_stand_in_for_nouns(spark, lists):
 
 
 def test_word_lists_beyond_the_inline_limit_are_joined(spark, odd_tables, rules):
-    joined = WordLists(*(read_table(spark, odd_tables, name) for name in ("word_lexicon", "text_rewrites")), inline_limit=5)
+    lexicon, rewrites = (read_table(spark, odd_tables, name) for name in ("word_lexicon", "text_rewrites"))
+    joined = WordLists(lexicon, rewrites, inline_limit=5)
     texts = odd_texts(200, seed=6) * 2
     enriched = enrichment.enrich_comments(bodies(spark, texts), joined)
     assert "Join" in plan_of(enriched)
