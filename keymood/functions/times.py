@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 MINUTE, HOUR, DAY = 60, 3600, 86400
 MICROS = 1_000_000
 
+# The epoch seconds of the years 1 to 9999. A dump may hold any 64-bit number as a time.
+_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
+
 
 def period_start(seconds: str, length: int) -> Column:
     """The first epoch second of the period of `length` seconds that holds the given one."""
@@ -17,8 +20,14 @@ def utc_day(seconds: str) -> Column:
 
 
 def utc_text(seconds: str) -> Column:
-    """The time written like `2024-03-04 17:05:09`."""
-    return F.expr(f"string(timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00'))")
+    """The time written like `2024-03-04 17:05:09`; null beyond the calendar."""
+    written = f"string(timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
+    return F.expr(f"IF({seconds} {_CALENDAR}, {written}, NULL)")
+
+
+def as_timestamp(seconds: str) -> Column:
+    """The instant of an epoch second; null beyond the calendar."""
+    return F.expr(f"IF({seconds} {_CALENDAR}, timestamp_seconds({seconds}), NULL)")
 
 
 def epoch_seconds(instant: str) -> Column:

@@ -5,11 +5,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymood.functions import text
+from keymood.functions.sql_text import bind
 from keymood.models.versions import Arrays, load_weights
 from keymood.operators.keyed import evaluate_once
 
@@ -23,25 +23,26 @@ MAX_LOGIT = 30.0
 
 
 def with_features(df: DataFrame, max_ngram: int = 2) -> DataFrame:
-    """Add `features`: which words, and with `max_ngram` 2 which adjacent pairs, `cleaned` holds.
-
-    The sparse vector has unit length, because a label is a mean over opinion words and not their sum.
-    """
+    """Add `features`: the distinct hashes of the words of `cleaned` and, with `max_ngram` 2, of adjacent pairs."""
     if max_ngram not in (1, 2):
         raise ValueError(f"max_ngram must be 1 or 2, not {max_ngram}")
-    terms = df.withColumn("_terms", F.expr(text.words_and_marks("coalesce(cleaned, '')")))
-    if max_ngram == 2:
-        pairs = F.expr("array_compact(transform(_terms, (word, i) -> word || ' ' || get(_terms, i + 1)))")
-        terms = terms.withColumn("_terms", F.concat("_terms", pairs))
-    hashed = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=FEATURES, binary=True).transform(terms)
-    scaled = Normalizer(inputCol="_hashed", outputCol="features").transform(hashed)
-    return scaled.withColumn("features", F.unwrap_udt("features")).drop("_terms", "_hashed")
-
-
-def sparse_entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, feature and value of every entry in a batch of feature vectors."""
-    indices, values = vectors.field("indices"), vectors.field("values")
-    return pc.list_parent_indices(indices).to_numpy(), indices.flatten().to_numpy(), values.flatten().to_numpy()
+    hashes = [
+        f"transform(words, word -> pmod(hash(word), {FEATURES}))",
+        f"transform(slice(words, 2, size(words)), (word, i) -> pmod(hash(words[i], word), {FEATURES}))",
+    ]
+    distinct = f"array_distinct({' || '.join(hashes[:max_ngram])})"
+    features = F.expr(bind("words", text.words_and_marks("coalesce(cleaned, '')"), distinct))
+    # Spark cannot plan a Python function once these nested lambdas are folded into its argument.
+    return evaluate_once(df.withColumn("features", features), "features")
+
+
+def sparse_entries(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, feature and value of every entry in a batch of feature lists.
+
+    The values give each row unit length, because a label is a mean over opinion words and not their sum.
+    """
+    rows = pc.list_parent_indices(features).to_numpy()
+    return rows, features.flatten().to_numpy(), 1 / np.sqrt(np.bincount(rows)[rows])
 
 
 class LinearClassifier:

@@ -59,7 +59,8 @@ def fit_word_weights(
 def _fit_common_words(rows: DataFrame, size: int, l2: float) -> DataFrame:
     """`word` and `weight` for the `size` most common words, of which the intercept is one."""
     indexer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=size).fit(rows)
-    vectors = materialize(indexer.transform(rows).select(F.unwrap_udt("features").alias("features"), "label"))
+    indices = F.unwrap_udt("features")["indices"].alias("features")
+    vectors = materialize(indexer.transform(rows).select(indices, "label"))
     words, count = indexer.vocabulary, rows.count()
     ridge = np.array([0.0 if word == INTERCEPT else l2 for word in words])
 

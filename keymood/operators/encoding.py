@@ -32,7 +32,7 @@ def processed_messages(processed: DataFrame) -> DataFrame:
 def snapshot_messages(snapshots: DataFrame, clock: Clock) -> DataFrame:
     """Running keyword counts, stamped with the comment's own time or with the time of publishing.
 
-    The key is the canonical keyword, which keeps all its spellings in order within one partition.
+    The key is the canonical keyword, so that Kafka sends all its spellings to one partition.
     """
     if clock not in _CLOCKS:
         raise ValueError(f"clock must be one of {list(_CLOCKS)}, not {clock!r}")

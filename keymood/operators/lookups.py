@@ -1,5 +1,7 @@
 """Answers to tables of keyword lookups."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,25 +44,25 @@ def compare_keywords(served: DataFrame, requests: DataFrame, now: Column) -> Dat
     return numbered.select("comparison_id", F.col("term_no").cast("int"), *shown)
 
 
-def lookup_as_of(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
+def lookup_as_of(snapshots: DataFrame, requests: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Answer every request as the service stood at its own `requested_at`.
 
-    Snapshots and requests are merged into one timeline per keyword, along which the newest snapshot is
-    carried forward. So a popular keyword costs the sum of its snapshots and requests, not their product.
+    Snapshots and requests are merged into one timeline per keyword, along which the last snapshot by `order`
+    is carried forward. So a popular keyword costs the sum of its snapshots and requests, not their product.
     """
     arrivals = canonicalize_keywords(snapshots).select(
         "canonical",
         F.unix_micros("received_at").alias("at"),
-        F.col("seq").alias("arrival"),
-        F.struct("seq", "positive", "total", "snapshot_time").alias("snapshot"),
+        *order,
+        F.struct(*order, "positive", "total", "snapshot_time").alias("snapshot"),
     )
     asked = validate_requests(requests).select(
         "canonical", F.unix_micros("requested_at").alias("at"), "request_id", "keyword", "minutes", "is_valid"
     )
     timeline = materialize(arrivals.unionByName(asked, allowMissingColumns=True))
     # A snapshot has no request id, so it sorts before the requests of the same instant.
-    seen = running(timeline, ["canonical"], ["at", "request_id", "arrival"], {"snapshot": (F.max, "snapshot")})
-    matched = seen.where(F.col("request_id").isNotNull()).select("*", "snapshot.*")
+    seen = running(timeline, ["canonical"], ["at", "request_id", *order], {"snapshot": (F.max, "snapshot")})
+    matched = seen.where(F.col("request_id").isNotNull()).drop(*order).select("*", "snapshot.*")
     return _answer(matched, F.timestamp_micros("at")).select(*ANSWER_COLUMNS)
 
 

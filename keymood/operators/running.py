@@ -17,8 +17,7 @@ from keymood.session import shuffle_partitions
 # An aggregate that can combine its own results, such as `F.sum` or `F.max`, and the SQL of the value it is applied to.
 Aggregate = tuple[Callable[[str], Column], str]
 
-_MIN_ROWS_PER_SLICE, _MAX_ROWS_PER_SLICE = 10_000, 5_000_000
-_MIN_SLICES, _MAX_SLICES = 2, 20_000
+_MAX_ROWS_PER_SLICE, _MAX_SLICES = 5_000_000, 20_000
 _SAMPLES_PER_SLICE, _MAX_SAMPLES = 200, 400_000
 
 
@@ -75,9 +74,9 @@ def _cut_points(points: DataFrame) -> list[Row]:
 
     They only balance the work: any points give the same result.
     """
-    rows = points.count()
-    slices = max(min(shuffle_partitions(points.sparkSession), rows // _MIN_ROWS_PER_SLICE), rows // _MAX_ROWS_PER_SLICE)
-    slices = min(max(slices, _MIN_SLICES), _MAX_SLICES)
+    spark, rows = points.sparkSession, points.count()
+    to_keep_busy = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    slices = min(max(to_keep_busy, rows // _MAX_ROWS_PER_SLICE), _MAX_SLICES)
     wanted = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
     sample = points.sample(wanted / max(rows, wanted), seed=0).collect()
     sample.sort(key=lambda point: [(value is not None, value) for value in point])

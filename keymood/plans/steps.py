@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keymood.functions.times import as_timestamp
 from keymood.operators import decoding, encoding, enrichment, event_time, mentions, predictions
 from keymood.plans.ingest import decode_comment_lines
 from keymood.plans.inputs import (
@@ -31,7 +32,7 @@ def read_ndjson(spark: SparkSession, tables_dir: str, output: str | None = None)
 def cast_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each usable dump line's event time as whole epoch seconds and as a timestamp."""
     usable = decode_comment_lines(spark, tables_dir).where(decoding.is_accepted())
-    return usable.select("line_id", "created_utc", F.timestamp_seconds("created_utc").alias("created_at"))
+    return usable.select("line_id", "created_utc", as_timestamp("created_utc").alias("created_at"))
 
 
 def publish_comments(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

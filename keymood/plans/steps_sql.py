@@ -8,7 +8,9 @@ from keymood.plans.serving_sql import DECODED_SNAPSHOTS
 from keymood.plans.text_sql import BODIES
 
 EVENT_TIMES = f"""
-SELECT line_id, created_utc, to_timestamp(created_utc) AS created_at FROM ({DECODED_LINES}) WHERE status = 'ok'
+SELECT line_id, created_utc,
+       to_timestamp(if(created_utc BETWEEN -62135596800 AND 253402300799, created_utc, NULL)) AS created_at
+FROM ({DECODED_LINES}) WHERE status = 'ok'
 """
 EVENT_POSITIONS = f"SELECT seq, id, created_utc, replay_position AS event_position FROM ({TIME_SLICES})"
 

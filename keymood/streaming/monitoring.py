@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from keymood.functions.measures import cross_entropy, is_probability
 from keymood.functions.times import HOUR, epoch_seconds
 from keymood.operators.predictions import predicted_hour
-from keymood.operators.salting import salted_join
+from keymood.operators.salting import HotKeys, salted_join
 from keymood.session import cached
 from keymood.sources.stored import BatchTable, KeyedTable
 from keymood.streaming.runner import Run
 
 _PREDICTION = "prediction_id BIGINT, id STRING, model_step BIGINT, predicted DOUBLE, predicted_at TIMESTAMP"
 _PREDICTION_FIELDS = ("prediction_id", "id", "model_step", "predicted", "predicted_at")
+_LABEL = "label DOUBLE, created_utc BIGINT"
 
 
 class PredictionLoss:
@@ -26,8 +27,8 @@ class PredictionLoss:
     def __init__(self, spark: SparkSession, output: str, max_delay: int = HOUR):
         schema = "model_step BIGINT, hour_start BIGINT, matched BIGINT, loss DOUBLE"
         self.table = KeyedTable(spark, f"{output}/hourly_loss", schema, ["model_step", "hour_start"])
-        self._predictions = BatchTable(spark, f"{output}/seen_predictions", _PREDICTION)
-        self._labels = BatchTable(spark, f"{output}/first_labels", "id STRING, label DOUBLE, created_utc BIGINT")
+        self._predictions = BatchTable(spark, f"{output}/seen_predictions", f"{_PREDICTION}, {_LABEL}")
+        self._labels = BatchTable(spark, f"{output}/first_labels", f"id STRING, {_LABEL}")
         self._max_delay = max_delay
 
     def start(self, predictions: DataFrame, processed: DataFrame, run: Run) -> StreamingQuery:
@@ -37,19 +38,26 @@ class PredictionLoss:
         return run.for_each_batch(predicted.unionByName(labelled, allowMissingColumns=True), self._update)
 
     def _update(self, events: DataFrame, batch: int) -> None:
+        """Count each pair in the batch that brings its later half."""
         earlier = self._labels.batches(before=batch)
-        old_predictions, old_labels = self._predictions.read(earlier), self._labels.read(earlier)
         with cached(events):
-            predictions = events.dropna(subset="prediction_id").select(*_PREDICTION_FIELDS).distinct()
-            firsts = (F.min_by(name, "seq").alias(name) for name in ("label", "created_utc"))
-            labels = events.dropna(subset="seq").groupBy("id").agg(*firsts)
-            self._predictions.append(_unseen(predictions, old_predictions, "prediction_id"), batch)
-            self._labels.append(_unseen(labels, old_labels, "id"), batch)
+            self._remember(events, earlier, batch)
+        waiting = self._predictions.read(earlier).where("label IS NULL").select(*_PREDICTION_FIELDS)
+        relieved = salted_join(waiting, self._labels.read([batch]), ["id"])
+        self._count(self._predictions.read([batch]).unionByName(relieved), batch)
 
-        # A pair is counted in the batch that brings its later half.
-        pairs = salted_join(self._predictions.read([batch]), self._labels.read([*earlier, batch]), ["id"]).unionByName(
-            salted_join(old_predictions, self._labels.read([batch]), ["id"])
-        )
+    def _remember(self, events: DataFrame, earlier: list[int], batch: int) -> None:
+        """Store the first labels of new comments, and the new predictions with their label if it is known by now."""
+        firsts = (F.min_by(name, "seq").alias(name) for name in ("label", "created_utc"))
+        labels = events.dropna(subset="seq").groupBy("id").agg(*firsts)
+        self._labels.append(_unseen(labels, self._labels.read(earlier), "id"), batch)
+
+        arrived = events.dropna(subset="prediction_id").select(*_PREDICTION_FIELDS)
+        new = _unseen(arrived.distinct(), self._predictions.read(earlier), "prediction_id")
+        known = self._labels.read([*earlier, batch]).join(arrived.select("id").distinct(), "id", "left_semi")
+        self._predictions.append(HotKeys(arrived, ["id"]).join(new, known, "left"), batch)
+
+    def _count(self, pairs: DataFrame, batch: int) -> None:
         delay = epoch_seconds("predicted_at") - F.col("created_utc")
         loss = F.avg(cross_entropy("predicted", "label"))
         in_time = pairs.where(delay.between(0, self._max_delay)).groupBy("model_step", predicted_hour())

@@ -12,6 +12,7 @@ from keymood.sources.stored import BatchTable, KeyedTable
 from keymood.sources.topics import Topic
 from keymood.streaming.runner import Run
 
+_ORDER = ("seq", "pos")
 _SNAPSHOT = "keyword STRING, positive BIGINT, total BIGINT, snapshot_time DOUBLE"
 _SNAPSHOT_FIELDS = ("keyword", "positive", "total", "snapshot_time")
 _SKIPPED = "seq BIGINT, reason STRING, payload STRING"
@@ -28,8 +29,8 @@ class ServingTable:
     def start(self, snapshots: Topic, run: Run) -> list[StreamingQuery]:
         """Start one query per table, since a stateful query has a single output."""
         decoded = decode_snapshots(snapshots.follow(), "value")
-        accepted = decoded.where(is_accepted()).select("seq", "pos", *_SNAPSHOT_FIELDS)
-        latest = latest_snapshots(accepted, ["seq", "pos"], count_as="updates").drop("pos")
+        accepted = decoded.where(is_accepted()).select(*_ORDER, *_SNAPSHOT_FIELDS)
+        latest = latest_snapshots(accepted, _ORDER, count_as="updates").drop("pos")
         return [
             run.part("served").upsert_into(latest, self.table),
             run.part("skipped").for_each_batch(_skipped(decoded), self.skipped.append),
@@ -44,7 +45,8 @@ class SnapshotHistory:
     """Keeps every accepted snapshot with its arrival time, so that lookups can be answered as of any moment."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.history = BatchTable(spark, f"{output}/history", f"seq BIGINT, received_at TIMESTAMP, {_SNAPSHOT}")
+        schema = f"seq BIGINT, pos INT, received_at TIMESTAMP, {_SNAPSHOT}"
+        self.history = BatchTable(spark, f"{output}/history", schema)
         self.skipped = BatchTable(spark, f"{output}/skipped", _SKIPPED)
 
     def start(self, snapshots: Topic, run: Run) -> StreamingQuery:
@@ -52,11 +54,11 @@ class SnapshotHistory:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Answer each request from the snapshots that had arrived when it was made."""
-        return lookup_as_of(self.history.read(), requests)
+        return lookup_as_of(self.history.read(), requests, _ORDER)
 
     def _record(self, decoded: DataFrame, batch: int) -> None:
         with cached(decoded):
-            self.history.append(decoded.where(is_accepted()).select("seq", "received_at", *_SNAPSHOT_FIELDS), batch)
+            self.history.append(decoded.where(is_accepted()).select(*_ORDER, "received_at", *_SNAPSHOT_FIELDS), batch)
             self.skipped.append(_skipped(decoded), batch)
 
 

@@ -53,7 +53,7 @@ def odd_lines() -> list[str]:
         f'{{"id": 1, {valid}, "score": 1, "score": 2, "Score": 3, "author": 5, "subreddit": ["x"]}}',
         f'{{{valid}, "id": null}}',
         '{"id": "", "created_utc": -1.5}',
-        *(f'{{"id": "t", "created_utc": {value}}}' for value in _NUMBERS + _NON_NUMBERS),
+        *(f'{{"id": "t", "created_utc": {value}}}' for value in JSON_VALUES),
         *(f'{{{valid}, "score": {value}}}' for value in JSON_VALUES),
         *(f'{{{valid}, "controversiality": {value}}}' for value in flags),
     ]

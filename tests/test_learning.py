@@ -52,6 +52,17 @@ def test_the_classifier_beats_the_baseline_and_is_saved(spark, medium_tables, fo
     assert min(saved) > 0
 
 
+def test_training_jobs_take_odd_rows_and_score_equal_texts_equally(spark, odd_tables):
+    examples = {row["seq"]: row for row in brute_force.read_rows(odd_tables, "processed_comments")}
+    examples = {seq: row for seq, row in examples.items() if brute_force.is_example(row)}
+    current = {row["id"]: row for row in current_examples(odd_tables)}
+    for job, expected in ((modelling.train_on_stream, examples), (modelling.train_classifier, current)):
+        scored = rows_of(job(spark, odd_tables))
+        assert sorted(key for key, *_ in scored) == sorted(expected)
+        answers = {(expected[key]["cleaned"], probability) for key, *_, probability in scored}
+        assert len(answers) == len(dict(answers)) and all(0 < probability < 1 for _, probability in answers)
+
+
 def test_training_does_not_depend_on_how_the_input_is_split(spark):
     examples = easy_examples(spark, 2500)
     first, second = train_classifier(examples), train_classifier(examples.repartition(7))
