@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keymood.models.linear import LINEAR_WEIGHTS, LinearClassifier
 from keymood.models.scoring import SentimentModel, labelled_examples, model_mentions, predict_texts, read_network
-from keymood.models.versions import ModelStore
+from keymood.models.versions import ModelStore, NoModelError
 from keymood.operators.decoding import decode_processed_messages
 from keymood.operators.serving import DEFAULT_MINUTES
 from keymood.operators.word_lists import WordLists
@@ -56,7 +56,10 @@ _ARGUMENTS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
-    options.action(options)
+    try:
+        options.action(options)
+    except NoModelError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> ArgumentParser:

@@ -1,4 +1,4 @@
-"""Decoding of HTML5 character references, as SQL text."""
+"""Decoding of HTML5 entities, as SQL text."""
 
 import html
 from functools import cache
@@ -6,7 +6,7 @@ from html.entities import html5
 
 from keymood.functions.sql_text import Lookup, bind, constant_lookup, quote, replace_matches
 
-_REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);?"
+_ENTITY = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);?"
 
 # The names that need no semicolon, longest first so that the longest one wins.
 _LEGACY_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
@@ -16,24 +16,24 @@ _FIRST_PLAIN_CODE = 160
 
 
 def unescape_html(text: str) -> str:
-    """Decode named, decimal and hexadecimal references in one pass; other ampersands stay."""
+    """Decode named, decimal and hexadecimal entities in one pass; other ampersands stay."""
 
-    def decoded(reference: str) -> str:
-        return f"IF(startswith({reference}, '&#'), {_numeric(reference)}, {_named(reference)})"
+    def decoded(entity: str) -> str:
+        return f"IF(startswith({entity}, '&#'), {_numeric(entity)}, {_named(entity)})"
 
-    return replace_matches(text, _REFERENCE, decoded, only_if=f"contains({text}, '&')")
+    return replace_matches(text, _ENTITY, decoded, only_if=f"contains({text}, '&')")
 
 
-def _named(reference: str) -> str:
-    legacy_name = f"regexp_extract({reference}, '^&(?:{'|'.join(_LEGACY_NAMES)})', 0)"
-    with_tail = f"{_characters(closed=False)('name')} || substr({reference}, length(name) + 1)"
-    return f"coalesce({_characters(closed=True)(reference)}, {bind('name', legacy_name, with_tail)}, {reference})"
+def _named(entity: str) -> str:
+    legacy_name = f"regexp_extract({entity}, '^&(?:{'|'.join(_LEGACY_NAMES)})', 0)"
+    with_tail = f"{_characters(closed=False)('name')} || substr({entity}, length(name) + 1)"
+    return f"coalesce({_characters(closed=True)(entity)}, {bind('name', legacy_name, with_tail)}, {entity})"
 
 
-def _numeric(reference: str) -> str:
+def _numeric(entity: str) -> str:
     # Eight digits already lie beyond Unicode in either base, so further digits change nothing.
-    digits = f"regexp_extract({reference}, '^&#[xX]?0*([0-9a-fA-F]{{1,8}})', 1)"
-    code = f"bigint(conv({digits}, IF({reference} RLIKE '^&#[xX]', 16, 10), 10))"
+    digits = f"regexp_extract({entity}, '^&#[xX]?0*([0-9a-fA-F]{{1,8}})', 1)"
+    code = f"bigint(conv({digits}, IF({entity} RLIKE '^&#[xX]', 16, 10), 10))"
     low_codes = constant_lookup({str(n): html.unescape(f"&#{n};") for n in range(_FIRST_PLAIN_CODE)}, "STRING")
     replacement_character = quote("\N{REPLACEMENT CHARACTER}")
     character = f"""CASE
@@ -47,5 +47,5 @@ def _numeric(reference: str) -> str:
 
 @cache
 def _characters(closed: bool) -> Lookup:
-    """The named references that end in a semicolon, or those that do not."""
+    """The named entities that end in a semicolon, or those that do not."""
     return constant_lookup({f"&{name}": text for name, text in html5.items() if name.endswith(";") == closed}, "STRING")

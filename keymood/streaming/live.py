@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keymood.models.linear import LinearClassifier
 from keymood.models.scoring import SentimentModel, labelled_examples, model_mentions
+from keymood.models.versions import load_weights
 from keymood.operators.decoding import decode_processed_messages
 from keymood.operators.word_lists import WordLists
 from keymood.sources.topics import FileTopic
@@ -24,8 +25,8 @@ class LivePipeline:
     """Runs ingest, enrichment, training, scoring and serving side by side, linked by topics under `output`.
 
     Use it as a context manager. Snapshots are stamped, and freshness is judged, by the wall clock. Scoring
-    uses `model` if one is given. Otherwise it begins at the first `catch_up` after the trainer has seen
-    examples, and scores each micro-batch with the best version saved by then.
+    uses `model` if one is given. Otherwise `catch_up` or `run_forever` starts it once the trainer has
+    saved a version, and each micro-batch is scored with the latest one.
     """
 
     def __init__(
@@ -42,7 +43,7 @@ class LivePipeline:
         self._raw, self._processed, self._snapshots = (
             FileTopic(spark, f"{output}/topics/{name}") for name in ("raw", "processed", "snapshots")
         )
-        self.trainer = StreamTrainer(spark, f"{output}/model")
+        self.trainer = StreamTrainer(spark, f"{output}/model", save_every=1)
         self.serving = ServingTable(spark, f"{output}/serving")
         self._trained: LinearClassifier | None = None
         self._feeding: list[StreamingQuery] = []
@@ -52,8 +53,7 @@ class LivePipeline:
         with ExitStack() as unless_started:
             unless_started.push(self)
             self._start_feeding()
-            if self._model is not None or not self.trainer.store.is_empty():
-                self._start_counting()
+            self._start_counting_when_ready()
             unless_started.pop_all()
         return self
 
@@ -64,17 +64,14 @@ class LivePipeline:
     def catch_up(self) -> None:
         """Wait until every dump that is there now has reached the serving table. Raises if a stream has failed."""
         _drain(self._feeding)
-        if not self._counting and self.trainer.steps:
-            if self.trainer.store.is_empty():
-                self.trainer.save_final()
-            self._start_counting()
+        self._start_counting_when_ready()
         _drain(self._counting)
 
     def run_forever(self) -> None:
         """Keep going until a stream fails."""
-        while not self._counting:
-            self.catch_up()
+        while not self._counting and all(query.isActive for query in self._feeding):
             time.sleep(1)
+            self._start_counting_when_ready()
         wait_for(*self._feeding, *self._counting)
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -88,7 +85,7 @@ class LivePipeline:
             return model_mentions(processed, self._model)
         if self._trained is not None:
             self._trained.release()
-        self._trained = LinearClassifier.load(self.trainer.store.read())
+        self._trained = LinearClassifier(load_weights(self.trainer.store.read(), ["latest"]))
         return model_mentions(processed, self._trained)
 
     def _start_feeding(self) -> None:
@@ -97,7 +94,9 @@ class LivePipeline:
         self._feeding.append(start_enrichment(self._raw, self._processed, self._lists, self._run.part("enrich")))
         self._feeding.append(self.trainer.start(labelled_examples(self._processed_stream()), self._run.part("train")))
 
-    def _start_counting(self) -> None:
+    def _start_counting_when_ready(self) -> None:
+        if self._counting or (self._model is None and self.trainer.store.is_empty()):
+            return
         changelog = KeywordChangelog(self._snapshots, f"{self._output}/scoring", "wall", self._mentions)
         self._counting.append(changelog.start(self._processed_stream(), self._run.part("score")))
         self._counting.extend(self.serving.start(self._snapshots, self._run.part("serve")))

@@ -20,8 +20,10 @@ logger = logging.getLogger(__name__)
 
 REPLAY_BATCHES = 3
 
-# State grows with the vocabulary, so it is kept off the heap and only its changes are uploaded.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # Lets a small micro-batch be cached, and then written, as a few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # State grows with the vocabulary, so it is kept off the heap and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -113,7 +115,7 @@ def replay(
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the user left open, just while a query starts and copies them."""
-    defaults = dict(_STATE_SETTINGS)
+    defaults = dict(_STREAM_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -41,10 +41,6 @@ class StreamTrainer:
         self._last_batch, self._state = self._resume()
         self._idle_since: float | None = None
 
-    @property
-    def steps(self) -> int:
-        return self._state.step
-
     def start(self, examples: DataFrame, run: Run) -> StreamingQuery:
         self._idle_since = time.monotonic()
         return run.for_each_batch(examples.select("seq", "cleaned", "label"), self._train)
