@@ -46,7 +46,7 @@ def read_topic(spark: SparkSession, tables_dir: str, output: str | None = None)
     """Subscribe to the processed topic from its earliest message while it fills, archiving what arrives."""
     output = output or new_folder(spark, "topic_archive")
     archive = BatchTable(spark, f"{output}/archive", TABLES["processed_comments"])
-    replay_processed_log(spark, tables_dir, output, lambda stream, run: run.for_each_batch(stream, archive.append))
+    replay_processed_log(spark, tables_dir, output, lambda rows, run: run.for_each_batch(rows, archive.append, archive))
     return archive.read()
 
 

@@ -22,6 +22,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, batch: int) -> None:
         """Append the messages of one numbered batch."""
 
+    def batches(self) -> list[int]:
+        """The batch numbers that the topic remembers, and will not publish again."""
+
     def read(self) -> DataFrame:
         """All messages so far."""
 
@@ -39,6 +42,9 @@ class FileTopic:
     def publish(self, messages: DataFrame, batch: int) -> None:
         self._log.append(_with_defaults(messages), batch)
 
+    def batches(self) -> list[int]:
+        return self._log.batches()
+
     def read(self) -> DataFrame:
         return self._log.read()
 
@@ -61,6 +67,9 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, batch: int) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.writer_options).save()
 
+    def batches(self) -> list[int]:
+        return []
+
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.format("kafka").options(**self.reader_options).load())
 

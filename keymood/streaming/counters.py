@@ -81,7 +81,7 @@ class KeywordChangelog:
         self._to_mentions = to_mentions
 
     def start(self, processed: DataFrame, run: Run) -> StreamingQuery:
-        return run.for_each_batch(processed, self._count)
+        return run.for_each_batch(processed, self._count, self._sink)
 
     def _count(self, processed: DataFrame, batch: int) -> None:
         columns = ["seq", "pos", "keyword", "is_positive", "created_utc"]
@@ -103,7 +103,8 @@ class RevisedKeywordTotals:
 
     def start(self, processed: DataFrame, run: Run) -> StreamingQuery:
         nouns = F.when(is_labelled(), F.col("nouns")).alias("nouns")
-        return run.for_each_batch(classify_sentiment(processed).select("id", "seq", "is_positive", nouns), self._revise)
+        versions = classify_sentiment(processed).select("id", "seq", "is_positive", nouns)
+        return run.for_each_batch(versions, self._revise, self.table)
 
     def _revise(self, versions: DataFrame, batch: int) -> None:
         with (
@@ -128,7 +129,7 @@ class KeywordSpells:
 
     def start(self, processed: DataFrame, run: Run) -> StreamingQuery:
         mentions = keyword_mentions(processed).select("keyword", "created_utc", "is_positive")
-        return run.for_each_batch(mentions, self._extend)
+        return run.for_each_batch(mentions, self._extend, self.table)
 
     def _extend(self, mentions: DataFrame, batch: int) -> None:
         with (

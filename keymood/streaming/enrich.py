@@ -19,7 +19,7 @@ def start_enrichment(source: Topic, sink: Topic, lists: WordLists, run: Run) ->
     def enrich(messages: DataFrame, batch: int) -> None:
         sink.publish(processed_messages(enrich_comments(decode_raw_messages(spread(messages)), lists)), batch)
 
-    return run.for_each_batch(source.follow(), enrich)
+    return run.for_each_batch(source.follow(), enrich, sink)
 
 
 def run_enrichment(source: Topic, sink: Topic, lists: WordLists, run: Run, retries: int = 3, delay: float = 30) -> None:

@@ -35,7 +35,7 @@ class DumpPublisher:
         self.rates = BatchTable(sink.spark, f"{output}/comments_per_second", _RATES)
 
     def start(self, dumps: str, run: Run) -> StreamingQuery:
-        return run.for_each_batch(follow_dump_lines(self._sink.spark, dumps), self._publish)
+        return run.for_each_batch(follow_dump_lines(self._sink.spark, dumps), self._publish, self._sink)
 
     def _publish(self, lines: DataFrame, load: int) -> None:
         decoded = decode_comment_lines(lines.withColumn("line_no", F.monotonically_increasing_id()))
@@ -62,7 +62,7 @@ class DumpLoader:
         self._entries = BatchTable(spark, f"{output}/ledger", _LEDGER)
 
     def start(self, dumps: str, run: Run, files_per_batch: int | None = None) -> StreamingQuery:
-        return run.for_each_batch(follow_dump_lines(self._spark, dumps, files_per_batch), self._load)
+        return run.for_each_batch(follow_dump_lines(self._spark, dumps, files_per_batch), self._load, self.comments)
 
     def ledger(self) -> DataFrame:
         """Per dump: its lines, how many were accepted and rejected, and the span of time they cover."""

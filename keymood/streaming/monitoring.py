@@ -35,7 +35,8 @@ class PredictionLoss:
         usable = is_probability("sentiment")
         predicted = predictions.where(usable).withColumnRenamed("sentiment", "predicted").select(*_PREDICTION_FIELDS)
         labelled = processed.where(usable).select("id", "seq", "created_utc", F.col("sentiment").alias("label"))
-        return run.for_each_batch(predicted.unionByName(labelled, allowMissingColumns=True), self._update)
+        events = predicted.unionByName(labelled, allowMissingColumns=True)
+        return run.for_each_batch(events, self._update, self._labels)
 
     def _update(self, events: DataFrame, batch: int) -> None:
         """Count each pair in the batch that brings its later half."""

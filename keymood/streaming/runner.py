@@ -1,6 +1,7 @@
 """Starting, retrying and feeding streaming queries."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keymood.session import is_local
-from keymood.sources.stored import KeyedTable
+from keymood.sources.folders import Folder
+from keymood.sources.stored import BatchTable, KeyedTable
 from keymood.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
 
 REPLAY_BATCHES = 3
 
+_STARTING = threading.Lock()
+
 _STREAM_SETTINGS = {
     # Lets a small micro-batch be cached, and then written, as a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -46,11 +50,19 @@ class Run:
         return Run(f"{self.checkpoint}/{name}", self.interval)
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        target: Topic | BatchTable | KeyedTable | None = None,
+        output_mode: str = "append",
     ) -> StreamingQuery:
+        """Start a query that calls `handle` with each micro-batch and its number. `target` is what that writes to."""
+        if target is not None and target.batches() and not Folder(stream.sparkSession, self.checkpoint).names():
+            # Numbering would start again at 0, and the target would skip the new batches as replays.
+            raise ValueError(f"the checkpoint {self.checkpoint} is new, but its output was written by an earlier run")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-        with _stream_defaults(stream.sparkSession):
+        with _STARTING, _stream_defaults(stream.sparkSession):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def upsert_into(self, aggregated: DataFrame, table: KeyedTable) -> StreamingQuery:
@@ -62,7 +74,7 @@ class Run:
                 changes.write.format("noop").mode("append").save()
             table.upsert(changes, batch)
 
-        return self.for_each_batch(aggregated, write, "update")
+        return self.for_each_batch(aggregated, write, table, "update")
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -33,7 +33,7 @@ class ServingTable:
         latest = latest_snapshots(accepted, _ORDER, count_as="updates").drop("pos")
         return [
             run.part("served").upsert_into(latest, self.table),
-            run.part("skipped").for_each_batch(_skipped(decoded), self.skipped.append),
+            run.part("skipped").for_each_batch(_skipped(decoded), self.skipped.append, self.skipped),
         ]
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ class SnapshotHistory:
         self.skipped = BatchTable(spark, f"{output}/skipped", _SKIPPED)
 
     def start(self, snapshots: Topic, run: Run) -> StreamingQuery:
-        return run.for_each_batch(decode_snapshots(snapshots.follow(), "value"), self._record)
+        return run.for_each_batch(decode_snapshots(snapshots.follow(), "value"), self._record, self.history)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Answer each request from the snapshots that had arrived when it was made."""

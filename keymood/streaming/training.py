@@ -43,7 +43,7 @@ class StreamTrainer:
 
     def start(self, examples: DataFrame, run: Run) -> StreamingQuery:
         self._idle_since = time.monotonic()
-        return run.for_each_batch(examples.select("seq", "cleaned", "label"), self._train)
+        return run.for_each_batch(examples.select("seq", "cleaned", "label"), self._train, self._progress)
 
     def train(self, examples: DataFrame, run: Run, idle_limit: float = 1200) -> None:
         """Train until the stream ends, stays dry for `idle_limit` seconds or stops early; then save as final."""

@@ -55,8 +55,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tole
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, tables_dir: str) -> None:
-    found, wanted = actual.toArrow(), run_sql(statement, tables_dir)
+def assert_matches_sql(found: pa.Table, statement: str, tables_dir: str) -> None:
+    wanted = run_sql(statement, tables_dir)
     assert _columns(found) == _columns(wanted)
     assert_rows(found, rows_of(wanted))
 

@@ -1,9 +1,20 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.stated_jobs import STATED_JOBS
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_tables):
+    """The selected jobs' future results. On tables this small a job mostly waits, so several run at once."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(lambda job=job: job(spark, odd_tables).toArrow()) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
-def test_job_gives_the_rows_and_types_of_its_sql(spark, odd_tables, job):
-    assert_matches_sql(job(spark, odd_tables), STATED_JOBS[job], odd_tables)
+def test_job_gives_the_rows_and_types_of_its_sql(results, odd_tables, job):
+    assert_matches_sql(results[job].result(), STATED_JOBS[job], odd_tables)

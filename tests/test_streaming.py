@@ -66,6 +66,13 @@ def test_totals_keep_their_state_through_a_replayed_batch(spark, log, run, folde
     assert_rows(feed(counters.KeywordTotals(spark, folder), log, run, batches), [("tea", 2, 3, 66.67, 2, 9)])
 
 
+def test_a_new_checkpoint_cannot_take_over_an_old_output(spark, log, run, folder):
+    job = counters.KeywordTotals(spark, folder)
+    feed(job, log, run, [[{"nouns": "tea"}]])
+    with pytest.raises(ValueError, match="earlier run"):
+        job.start(log.follow(), Run(f"{folder}/another_checkpoint"))
+
+
 def test_late_rows_revise_their_windows(spark, log, run, folder):
     batches = [[{"nouns": "tea", "created_utc": second}] for second in (3600, 10**6, 3599)]
     windows = feed(counters.SlidingSentiment(spark, folder), log, run, batches).where("window_start < 10000")
