@@ -6,7 +6,7 @@ from html.entities import html5
 
 from keymood.functions.sql_text import Lookup, bind, constant_lookup, quote, replace_matches
 
-_ENTITY = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);?"
+_ENTITY = r"&(?:#[0-9]+|#[xX]\p{XDigit}+|\p{Alpha}\p{Alnum}*);?"
 
 # The names that need no semicolon, longest first so that the longest one wins.
 _LEGACY_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)

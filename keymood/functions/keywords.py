@@ -9,6 +9,9 @@ from keymood.functions.sql_text import Lookup, constant_lookup, quote
 # Unicode has no white space, and nothing that decomposes to ASCII, beyond its first two planes.
 _CODE_POINTS = range(0x20000)
 
+# The same as [^A-Za-z0-9_], which Java 17 matches many times more slowly.
+_NON_WORD = quote(r"\W")
+
 
 def keyword_pieces(listed: str) -> str:
     """The non-empty, lower-cased pieces of a comma-separated list, not yet trimmed."""
@@ -29,7 +32,7 @@ def canonical_form(text: str) -> str:
     """The lower-cased ASCII letters, digits and underscores that are left after NFKD decomposition."""
     # NFKD works character by character and reorders only marks, which are dropped anyway. So a table
     # of single characters gives the same result without leaving the JVM.
-    plain = f"lower(regexp_replace({text}, '[^A-Za-z0-9_]', ''))"
+    plain = f"lower(regexp_replace({text}, {_NON_WORD}, ''))"
     folded = f"array_join(transform(split({text}, ''), letter -> {_ascii_remainders()('letter')}), '')"
     return f"IF(length({text}) = octet_length({text}), {plain}, {folded})"
 

@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 from keymood.functions.sql_text import Lookup, constant_lookup, quote, replace_matches
 
 # Unicode white space, as the inside of a character class.
-WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
+WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
 # The punctuation that carries tone or names a community or tag, and so survives cleaning.
 KEPT_MARKS = "!?/#"
