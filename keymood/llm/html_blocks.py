@@ -31,13 +31,17 @@ _SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
 
 @dataclass(eq=False, repr=False)
 class TagPath:
-    """A path of block-level tags from the root. Elements with the same tag, names and parent path share one."""
+    """A path of block-level tags from the root.
+
+    Elements with the same tag, names and parent path share one. Divisions and cells without names are told apart by
+    their position instead, because on a page without classes they are all that separates the columns.
+    """
 
     tag: str
     names: str
     parent: TagPath | None
     elements: int = 0
-    children: dict[tuple[str, str], TagPath] = field(default_factory=dict)
+    children: dict[tuple[str, str | int], TagPath] = field(default_factory=dict)
 
 
 @dataclass
@@ -122,8 +126,9 @@ class _BlockReader(HTMLParser):
             self.handle_endtag(inner)
         parent = self._open[-1].path
         names = _SERIAL_NUMBER.sub("", " ".join(values[name] for name in ("id", "class", "role") if name in values))
-        if (tag, names) not in parent.children:
-            self.paths.append(parent.children.setdefault((tag, names), TagPath(tag, names, parent)))
-        path = parent.children[tag, names]
+        step = tag, len(parent.children) if tag in ("div", "td") and not names else names
+        if step not in parent.children:
+            self.paths.append(parent.children.setdefault(step, TagPath(tag, names, parent)))
+        path = parent.children[step]
         path.elements += 1
         return path

@@ -4,8 +4,9 @@ See Wu et al., "Web News Extraction via Path Ratios", 2013. The paragraphs of an
 that path carries long, punctuated text. For each page:
 
 1. Text length and punctuation are added up per path, and weighed by their ratio to the path's number of blocks.
-2. Both are smoothed over the tree of paths, so that the headings and lists beside good paragraphs share their value.
-3. The two are fused into one score, their geometric mean.
+2. Both are smoothed over the tree of paths: pooled per container, with a share passed on to the containers around it.
+3. The two are fused into one score, their geometric mean. A path inherits the best score of the containers around
+   it, so that the headings and lists beside good paragraphs share their value.
 4. Paths that reach a share of the page's best score are content, unless most of their text is links.
 
 Paths that the markup itself declares to be navigation, adverts, comments and the like carry no value.
@@ -86,11 +87,11 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     lengths = {path: weights[path] * total.length / math.sqrt(total.blocks) for path, total in prose.items()}
     marks = {path: weights[path] * (total.marks + 1) / math.sqrt(total.blocks) for path, total in prose.items()}
     lengths, marks = _smoothed(lengths, scopes), _smoothed(marks, scopes)
-    scores = {path: math.sqrt(lengths[path] * marks[path]) for path in prose}
+    scores = _inherited({path: math.sqrt(lengths[path] * marks[path]) for path in paths}, scopes)
 
-    least = threshold * max(scores.values())
-    content = {path for path, score in scores.items() if score >= least}
-    if headline and (headline.path in prose or lengths[headline.path] * marks[headline.path] >= least**2):
+    least = threshold * max(map(scores.get, prose))
+    content = {path for path in prose if scores[path] >= least}
+    if headline and (headline.path in prose or scores[headline.path] >= least):
         content.add(headline.path)
     return "\n".join(block.text for block in blocks if block.path in content)
 
@@ -134,12 +135,15 @@ def _frame_paths(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
 
 def _scopes(paths: list[TagPath]) -> dict[TagPath, TagPath]:
     """The container whose running text each path is part of: its article, or else the nearest layout element."""
+    leaves = Counter()
+    for path in paths:
+        leaves[path.parent, path.tag, path.names] += 0 if path.children else path.elements
     containers, scopes = {paths[0]: paths[0]}, {paths[0]: paths[0]}
     for path in paths[1:]:
         outer = containers[path.parent]
         is_container = outer.tag != "article" and (path.tag not in PROSE_TAGS or path.tag == "td")
         containers[path] = path if is_container else outer
-        serves_as_paragraph = path.elements > 1 and not path.children
+        serves_as_paragraph = not path.children and leaves[path.parent, path.tag, path.names] > 1
         scopes[path] = outer if serves_as_paragraph else containers[path]
     return scopes
 
@@ -162,16 +166,20 @@ def _weights(paths: list[TagPath], headline: Block | None) -> dict[TagPath, floa
 
 
 def _smoothed(values: dict[TagPath, float], scopes: dict[TagPath, TagPath]) -> dict[TagPath, float]:
-    """Pool the values in their containers, pass a share outward, and let each path inherit the best pool around it."""
+    """Pool the values in their containers, and pass a share of each pool outward."""
     pools = Counter()
     for path, value in values.items():
         pools[scopes[path]] += value
     for path in reversed(scopes):
         pools[path.parent] += _OUTWARD * pools[path]
-    inherited = {None: 0.0}
-    for path in scopes:
-        inherited[path] = max(pools[path], inherited[path.parent])
-    for path, value in values.items():
-        if path.tag == "div":
-            inherited[path] = min(inherited[path], max(pools[path], value + _INWARD * inherited[path]))
+    return pools
+
+
+def _inherited(scores: dict[TagPath, float], scopes: dict[TagPath, TagPath]) -> dict[TagPath, float]:
+    """Give each path the best score on its way from the root. Bare text in a division of its own gets only a share."""
+    best, inherited = {None: 0.0}, {}
+    for path, score in scores.items():
+        best[path] = max(score, best[path.parent])
+        stands_apart = path.tag == "div" and scopes[path] is path
+        inherited[path] = max(score, _INWARD * best[path]) if stands_apart else best[path]
     return inherited
