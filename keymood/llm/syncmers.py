@@ -26,7 +26,7 @@ def with_anchors(docs: DataFrame, col: str = "text", out: str = "anchors", k: in
     def is_least(edge: str) -> str:
         return " AND ".join(f"{edge} <= inner[i + {step}]" for step in range(1, last)) or "true"
 
-    inner = f"transform(sequence(0, n - {s}), i -> hash({code_point_range('encoded', 'i', s)}))"
+    inner = f"transform(sequence(0, n - {s}), i -> xxhash64({code_point_range('encoded', 'i', s)}))"
     is_closed = f"IF(inner[i] <= inner[i + {last}], {is_least('inner[i]')}, {is_least(f'inner[i + {last}]')})"
     starts = f"IF(n < {k}, array(), {bind('inner', inner, f'filter(sequence(0, n - {k}), i -> {is_closed})')})"
     anchors = f"""IF(size(starts) = 0 AND n > 0,
