@@ -1,4 +1,4 @@
-"""Document fingerprints made of closed syncmers, with built-in SQL functions only and without a shuffle.
+"""Document fingerprints made of closed syncmers, with built-in SQL functions only.
 
 See Edgar, "Syncmers are more sensitive than minimizers for selecting conserved k-mers", 2021. A run of k characters
 is an anchor if, of its inner runs of s characters, the one with the least hash is the first or the last. That depends
@@ -6,34 +6,62 @@ on nothing outside the run, so a passage has the same anchors wherever it stands
 anchor, so texts that share 2k - s - 1 characters share one. About 2 in k - s + 1 runs are anchors.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymood.functions.sql_text import bind
 from keymood.llm.text_sql import code_point_range, code_points
 
+_RUNS_PER_CHUNK = 32
+_WHOLE_TEXT = -1
+
 
-def with_anchors(docs: DataFrame, col: str = "text", out: str = "anchors", k: int = 20, s: int = 5) -> DataFrame:
-    """Add `out`, the fingerprint of the whole text: its anchors in order, each with `position` from 0 and `hash`.
+def document_anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = 20, s: int = 5) -> DataFrame:
+    """`keys` and `anchors`, the fingerprint of the whole `text`: its anchors in order, with `position` from 0 and `hash`.
 
     An edge that ties for the least hash counts. A text too short to have an anchor is its own single anchor, and a
-    null or empty text has none.
+    null or empty text has none. Rows with equal keys, null ones too, give one row that has each of their anchors once.
     """
     if not 0 < s < k:
         raise ValueError("the inner length s must be positive and less than k")
+    found = F.sort_array(F.collect_list(F.when(F.col("position") >= 0, F.struct("position", "hash")))).alias("found")
+    whole = F.expr(f"min(IF(position = {_WHOLE_TEXT}, hash, NULL)) AS whole")
+    gathered = _anchor_rows(docs, keys, k, s).groupBy(*keys).agg(found, whole, F.expr("count_if(position < 0) AS rows"))
+    anchors = """CASE
+        WHEN size(found) = 0 AND whole IS NOT NULL THEN array(named_struct('position', 0, 'hash', whole))
+        WHEN rows > 1 THEN filter(found, (anchor, i) -> NOT anchor <=> get(found, i - 1))
+        ELSE found
+    END"""
+    return gathered.select(*keys, F.expr(anchors).alias("anchors"))
+
+
+def _anchor_rows(docs: DataFrame, keys: Sequence[str], k: int, s: int) -> DataFrame:
+    """A row for every anchor, and one more for each text that stands in if it has none.
+
+    Spark interprets lambdas but compiles filters. So a text is cut into overlapping chunks, each of which hashes its
+    inner runs once, and the choice of anchors is a filter over the chunks' positions.
+    """
     last = k - s
+    step = max(_RUNS_PER_CHUNK, last)
+    starts = f"sequence(0, greatest(0, int(length(encoded) DIV 4) - {k}), {step})"
+    chunks = f"transform({starts}, start -> {code_point_range('encoded', 'start', step + k - 1)})"
+    cut = F.posexplode_outer(F.expr(bind("encoded", code_points("coalesce(text, '')"), chunks)))
+    inner = ", ".join(f"xxhash64({code_point_range('chunk', str(start), s)})" for start in range(step + last))
 
     def is_least(edge: str) -> str:
-        return " AND ".join(f"{edge} <= inner[i + {step}]" for step in range(1, last)) or "true"
+        return " AND ".join(f"{edge} <= inner[i + {between}]" for between in range(1, last)) or "true"
 
-    inner = f"transform(sequence(0, n - {s}), i -> xxhash64({code_point_range('encoded', 'i', s)}))"
     is_closed = f"IF(inner[i] <= inner[i + {last}], {is_least('inner[i]')}, {is_least(f'inner[i + {last}]')})"
-    starts = f"IF(n < {k}, array(), {bind('inner', inner, f'filter(sequence(0, n - {k}), i -> {is_closed})')})"
-    anchors = f"""IF(size(starts) = 0 AND n > 0,
-        array(named_struct('position', 0, 'hash', xxhash64(encoded))),
-        transform(starts, i -> named_struct('position', i, 'hash', xxhash64({code_point_range("encoded", "i", k)}))))"""
-    sized = bind("n", "int(length(encoded) DIV 4)", bind("starts", starts, anchors))
-    return docs.withColumn(out, F.expr(bind("encoded", code_points(f"coalesce(`{col}`, '')"), sized)))
+    hashed = f"IF(i >= 0, xxhash64({code_point_range('chunk', 'i', k)}), IF(length(chunk) > 0, xxhash64(chunk), NULL))"
+    return (
+        docs.select(*keys, cut.alias("chunk_no", "chunk"))
+        .withColumn("inner", F.expr(f"array({inner})"))
+        .withColumn("i", F.expr(f"explode(sequence({_WHOLE_TEXT}, {step - 1}))"))
+        .where(f"IF(i = {_WHOLE_TEXT}, chunk_no = 0, 4 * (i + {k}) <= length(chunk) AND {is_closed})")
+        .selectExpr(*keys, f"chunk_no * {step} + i AS position", f"{hashed} AS hash")
+    )
 
 
 def fingerprint_text(hashes: Column) -> Column:
