@@ -11,12 +11,13 @@ _CALENDAR = "BETWEEN -62135596800 AND 253402300799"
 
 
 def period_start(seconds: str, length: int) -> Column:
-    """The first epoch second of the period of `length` seconds that holds the given one."""
-    return F.expr(f"{seconds} - pmod({seconds}, {length})")
+    """The first epoch second of the period of `length` seconds that holds the given one, if 64 bits can hold it."""
+    return F.expr(f"try_subtract({seconds}, pmod({seconds}, {length}))")
 
 
 def utc_day(seconds: str) -> Column:
-    return F.expr(f"date_from_unix_date(int(floor({seconds} / {DAY})))")
+    """The date of an epoch second; null beyond the calendar."""
+    return F.expr(f"IF({seconds} {_CALENDAR}, date_from_unix_date(int(floor({seconds} / {DAY}))), NULL)")
 
 
 def utc_text(seconds: str) -> Column:

@@ -41,6 +41,7 @@ TABLES = {
         "prediction_id BIGINT, id STRING, model_step BIGINT, sentiment DOUBLE, confidence DOUBLE, "
         "predicted_at TIMESTAMP"
     ),
+    "tagged_texts": "text_id BIGINT, held_out BOOLEAN, tokens ARRAY<STRUCT<word: STRING, tag: STRING>>",
     "word_lexicon": (
         "word STRING, polarity_milli INT, intensity_pct INT, pos_tag STRING, is_stopword BOOLEAN, "
         "is_negation BOOLEAN"

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,14 @@ from pyspark.sql.types import StructType
 from keymood.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+REPEATED_JSON_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+_scratch_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
+
+def prepare_for_json(spark: SparkSession) -> None:
+    """Let the last of a JSON object's repeated names count. The decoders need this, and Spark sets it per session."""
+    spark.conf.set(REPEATED_JSON_NAMES_SETTING, "true")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -29,7 +38,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which is removed when it ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -37,7 +46,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keymood-"))
+    temporary = f"file://{tempfile.mkdtemp(prefix='keymood-')}"
+    Folder(spark, temporary).delete_on_exit()
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -50,13 +61,28 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` to the shared folder and read it back.
 
     This cuts the lineage in a way that survives the loss of any executor, and gives the optimizer
-    the true size of the result. The folder is removed when the application ends.
+    the true size of the result. The folder is removed by `release`, or else when the application ends.
     """
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
     df.write.partitionBy(*partition_by).parquet(path)
-    Folder(spark, path).delete_on_exit()
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _scratch_folders[stored] = Folder(spark, path)
+    _scratch_folders[stored].delete_on_exit()
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files behind a result of `materialize` that nothing will read again. Other tables are left alone."""
+    if folder := _scratch_folders.pop(stored, None):
+        folder.delete()
+
+
+def supersede(stored: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration, and release the previous one."""
+    successor = materialize(successor)
+    release(stored)
+    return successor
 
 
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

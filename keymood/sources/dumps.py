@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keymood.operators.decoding import decode_comment_lines, is_accepted
 from keymood.schemas import COMMENT_FIELDS
-from keymood.sources.folders import Folder
+from keymood.sources.folders import FILES_OF_ANY_AGE, Folder
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -18,9 +18,9 @@ def read_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_dump_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines of every file that is or gets put in `folder`."""
+    """A stream of the lines of every file that is or gets put in `folder`, however old it is."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _named(spark.readStream.options(**_TEXT_OPTIONS, **limit).text(folder))
+    return _named(spark.readStream.options(**_TEXT_OPTIONS, **FILES_OF_ANY_AGE, **limit).text(folder))
 
 
 def read_ndjson(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:

@@ -1,10 +1,14 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips every file that was modified a week before the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -32,5 +36,29 @@ class Folder:
         if self.exists() or not self._files.rename(pending, self._path):
             raise OSError(f"cannot create {self._path.toString()}; is another job writing there?")
 
+    @contextmanager
+    def set_aside(self) -> Iterator[str]:
+        """Make way for a rewrite of a folder that is still being filled; the first draft lasts until the block ends."""
+        draft = self._path.suffix("-draft")
+        if not self._files.rename(self._path, draft):
+            raise OSError(f"cannot rename {self._path.toString()}")
+        yield draft.toString()
+        self._files.delete(draft, True)
+
+    def last_modified(self) -> int:
+        """When the newest entry was modified, in epoch milliseconds; 0 if there is none."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return max((entry.getModificationTime() for entry in entries), default=0)
+
+    def date_in_order(self, names: Sequence[str], first_time: int) -> None:
+        """Give the named entries modification times that rise by a millisecond each."""
+        for time, name in enumerate(names, first_time):
+            self._files.setTimes(self._hadoop_path(self._path, name), time, -1)
+
+    def delete(self) -> None:
+        """Remove the folder. This is only for folders that the running job has made itself."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
     def delete_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)

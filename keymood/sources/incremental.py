@@ -35,12 +35,13 @@ class ProcessedTable:
 class DailyKeywordTotals:
     """All-time keyword counts, fed with daily loads that each count once.
 
-    A run first records the counts of the days it has not seen, and then adds every record that the
-    totals lack. So a run that stopped between the two steps is completed by the next one.
+    A run records the counts of the days it has not seen, adds them to the totals, and lists those days in a
+    ledger. A run that stopped between these steps is completed by the next one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._loads = BatchTable(spark, f"{path}/loads", "day DATE, keyword STRING, positive BIGINT, total BIGINT")
+        self._ledger = BatchTable(spark, f"{path}/ledger", "day DATE")
         schema = (
             "keyword STRING, positive BIGINT, total BIGINT, percent_positive DOUBLE, "
             "first_day DATE, last_day DATE, active_days BIGINT"
@@ -49,19 +50,27 @@ class DailyKeywordTotals:
 
     def merge(self, processed: DataFrame) -> None:
         """Add the processed comments of one or more whole UTC days, skipping days already applied."""
-        offered = tally(keyword_mentions(processed), utc_day("created_utc").alias("day"), "keyword")
-        # There is one row per calendar day to broadcast.
-        unseen = offered.join(F.broadcast(self.applied_days()), "day", "left_anti")
-        self._loads.append(unseen, self._loads.next_batch())
-        for run in range(self._totals.next_batch(), self._loads.next_batch()):
-            self._add(self._loads.read([run]), run)
+        self._complete_runs()
+        # There is one row per calendar day to broadcast. Times beyond the calendar share the null day.
+        applied = F.broadcast(self.applied_days().toDF("applied"))
+        dated = processed.withColumn("day", utc_day("created_utc"))
+        unseen = dated.join(applied, F.col("day").eqNullSafe(F.col("applied")), "left_anti")
+        self._loads.append(tally(keyword_mentions(unseen), "day", "keyword"), self._loads.next_batch())
+        self._complete_runs()
 
     def applied_days(self) -> DataFrame:
-        return self._loads.read().select("day").distinct()
+        """The newest version of the ledger: one row per day whose load is in the totals."""
+        return self._ledger.read(self._ledger.batches()[-1:])
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
+    def _complete_runs(self) -> None:
+        for run in range(self._ledger.next_batch(), self._loads.next_batch()):
+            loads = self._loads.read([run])
+            self._add(loads, run)
+            self._ledger.append(self.applied_days().union(loads.select("day")).distinct(), run)
+
     def _add(self, loads: DataFrame, run: int) -> None:
         day = F.col("day")
         added = loads.withColumns({"first_day": day, "last_day": day, "active_days": F.lit(1)}).drop("day")

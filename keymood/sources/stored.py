@@ -3,20 +3,26 @@
 A write goes to a hidden folder and is then renamed to `batch=<number>`, so readers see all of it or
 none, and a number that is already there is not written again. Like Spark's own streaming
 checkpoints, this needs a file system with atomic rename and one writer per table. Nothing is
-overwritten or deleted.
+overwritten, and a table object removes only superseded folders that it has written itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keymood.functions.sql_text import quote
 from keymood.operators.keyed import latest_per_key
 from keymood.session import small_table
-from keymood.sources.folders import Folder
+from keymood.sources.folders import FILES_OF_ANY_AGE, Folder
 
 _PREFIX = "batch="
 
+# Parquet skips whole pages by their least and greatest key, so looking up a key costs one page in each folder.
+_ROWS_PER_PAGE = 1000
+# More keys than this are handed to the scan as their range instead of one by one.
+_MAX_LISTED_KEYS = 1000
+
 
 class BatchTable:
     """An append-only table made of numbered batches."""
@@ -25,6 +31,7 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._written: set[int] = set()
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -38,7 +45,20 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Store `rows` as the given batch, unless that batch is already stored."""
-        Folder(self.spark, self.location(batch)).create_once(rows.write.partitionBy(*partition_by).parquet)
+        self.write_once(rows.write.partitionBy(*partition_by).parquet, batch)
+
+    def write_once(self, write: Callable[[str], None], batch: int) -> None:
+        """Let `write` fill the folder of the given batch, unless that batch is already stored."""
+        folder = Folder(self.spark, self.location(batch))
+        if not folder.exists():
+            folder.create_once(write)
+            self._written.add(batch)
+
+    def retire(self, batches: Iterable[int]) -> None:
+        """Remove those of the given batches that this object has written. What earlier runs left stays."""
+        for batch in self._written.intersection(batches):
+            Folder(self.spark, self.location(batch)).delete()
+            self._written.remove(batch)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -52,25 +72,30 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(self.location(batch) for batch in batches))
 
-    def follow(self) -> DataFrame:
-        """A stream of the table from its first row. Every micro-batch holds whole batches."""
-        return self.spark.readStream.schema(self.schema).parquet(self.location("*"))
+    def follow(self, options: Mapping[str, object] | None = None) -> DataFrame:
+        """A stream of the table from its first row. Unless `options` limit it, a micro-batch holds whole batches."""
+        reader = self.spark.readStream.schema(self.schema).options(**{**FILES_OF_ANY_AGE, **(options or {})})
+        return reader.parquet(self.location("*"))
 
 
 class KeyedTable:
-    """A table with upserts and deletes by key.
+    """A table with upserts and deletes by key, for which a batch pays by its own size and not by the table's.
 
-    A batch stores only the rows it changes. After every `compact_every` batches the whole table is
-    stored once, so a reader merges one full copy with a bounded number of change sets.
+    A batch stores only the rows it changes, sorted by key, so that a reader can skip all pages but those of the
+    keys it asks for. Every `compact_every` batches are merged into one folder, every `compact_every` of those
+    again, and so on. So both the number of folders and how often a row is rewritten grow only logarithmically.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 8):
+        if compact_every < 2:
+            raise ValueError("a compaction merges at least two batches")
         self.keys = list(keys)
         self._compact_every = compact_every
         self._changes = BatchTable(spark, f"{path}/changes", f"{schema}, deleted BOOLEAN")
-        self._compacted = BatchTable(spark, f"{path}/compacted", schema)
+        self._merged = BatchTable(spark, f"{path}/merged", self._changes.schema)
 
     def batches(self) -> list[int]:
+        """The numbers of the stored change sets. The latest ones are always among them."""
         return self._changes.batches()
 
     def next_batch(self) -> int:
@@ -80,45 +105,86 @@ class KeyedTable:
         """Apply `changes`, one row per key, once. Rows with a true column `deleted` remove their key."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        self._changes.append(changes, batch)
-        if (batch + 1) % self._compact_every == 0:
-            self._compacted.append(self.read(before=batch + 1), batch)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        self._store(self._changes, changes, batch)
+        if (first := self._first_merged(batch)) < batch:
+            versions = self._versions([part for part in self._parts(batch + 1) if part[1] >= first])
+            newest = latest_per_key(versions.repartitionByRange(*self.keys), self.keys, ["batch"]).drop("batch")
+            self._store(self._merged, newest if first else newest.where("NOT deleted"), batch)
+            for table, batches in self._superseded().items():
+                table.retire(batches)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The table as it stood before the given batch, or as it stands now.
 
-        With `matching`, only the rows that agree with one of its rows on all its columns, which must
-        be key columns. The stored rows are narrowed before they are merged.
+        With `matching`, only the rows that agree with one of its rows on all its columns, which must be the first
+        key columns. With `where`, only the rows that meet it; once a key meets it, so must its later versions and its
+        deletion. Both narrow the scan, before the versions are merged.
         """
-        base, changes = self._live_batches(before)
-        if base:
-            oldest = self._compacted.read(base)
-        else:
-            oldest, changes = _present(self._changes.read(changes[:1])), changes[1:]
+        parts = self._parts(before)
+        conditions = F.lit(True) if where is None else where
+        if parts and matching is not None:
+            conditions &= self._key_filter(matching)
 
         def narrowed(rows: DataFrame) -> DataFrame:
+            rows = rows.where(conditions)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
+        oldest = self._versions(parts[:1])
         rows = narrowed(oldest)
-        if changes:
-            newer = narrowed(self._changes.read_numbered(changes))
-            newest = latest_per_key(newer, self.keys, ["batch"]) if len(changes) > 1 else newer
-            # While the changes are small, this scans the full copy without shuffling it.
-            rows = rows.join(newer, self.keys, "left_anti").unionByName(_present(newest).drop("batch"))
-        return rows.select(*oldest.columns)
+        if parts[1:]:
+            newer = narrowed(self._versions(parts[1:]))
+            newest = latest_per_key(newer, self.keys, ["batch"]) if parts[2:] else newer
+            # While the changes are small, this scans the oldest and largest folder without shuffling it.
+            rows = rows.join(newer, self.keys, "left_anti").unionByName(newest)
+        return rows.where("NOT deleted").select(*oldest.columns[:-2])
 
     def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a replayed batch needs any more, for a retention job to remove."""
-        base, _ = self._live_batches(before=self.next_batch() - 1)
-        if not base:
-            return []
-        old_copies = map(self._compacted.location, self._compacted.batches(before=base[0]))
-        return [*old_copies, *map(self._changes.location, self._changes.batches(before=base[0] + 1))]
-
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest full copy, if there is one, and the change sets after it."""
-        base = self._compacted.batches(before)[-1:]
-        return base, [batch for batch in self._changes.batches(before) if not base or batch > base[0]]
+        """The folders that earlier runs left and that nothing needs any more, for a retention job to remove."""
+        return [table.location(batch) for table, batches in self._superseded().items() for batch in batches]
+
+    def _superseded(self) -> dict[BatchTable, list[int]]:
+        """What is not even needed by a reader that began `compact_every` batches ago."""
+        horizon = self.next_batch() - self._compact_every
+        needed = self._parts(horizon)
+        return {
+            table: [batch for batch in table.batches(horizon) if (table, batch) not in needed]
+            for table in (self._merged, self._changes)
+        }
+
+    def _first_merged(self, batch: int) -> int:
+        """The first of the batches that are merged once the given one is stored."""
+        span = 1
+        while (batch + 1) % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        return batch + 1 - span
+
+    def _parts(self, before: int | None) -> list[tuple[BatchTable, int]]:
+        """The fewest folders that hold all batches before the given one, oldest first."""
+        changes, merged, parts = self._changes.batches(before), self._merged.batches(before), []
+        for batch in sorted({*changes, *merged}):
+            if batch in merged:
+                parts = [part for part in parts if part[1] < self._first_merged(batch)]
+            parts.append((self._merged if batch in merged else self._changes, batch))
+        return parts
+
+    def _versions(self, parts: list[tuple[BatchTable, int]]) -> DataFrame:
+        """The rows of some folders, with `deleted` and `batch` as their last columns."""
+        rows = self._changes.read_numbered([batch for table, batch in parts if table is self._changes])
+        merged = [batch for table, batch in parts if table is self._merged]
+        return rows.unionByName(self._merged.read_numbered(merged)) if merged else rows
+
+    def _store(self, table: BatchTable, rows: DataFrame, batch: int) -> None:
+        writer = rows.sortWithinPartitions(*self.keys).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        table.write_once(writer.parquet, batch)
+
+    def _key_filter(self, matching: DataFrame) -> Column:
+        """A condition that the scan can use, and that the first key of all matching rows meets."""
+        key = self.keys[0]
+        listed = [row[0] for row in matching.select(key).dropna().distinct().take(_MAX_LISTED_KEYS + 1)]
+        if len(listed) > _MAX_LISTED_KEYS:
+            return F.col(key).between(*matching.agg(F.min(key), F.max(key)).first())
+        kind = matching.schema[key].dataType.simpleString()
+        return F.expr(f"`{key}` IN ({', '.join(f'{quote(str(value))}::{kind}' for value in listed) or 'NULL'})")
 
 
 def write_version(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -137,10 +203,6 @@ def current_version(spark: SparkSession, path: str) -> str:
     return f"{path}/{_PREFIX}{versions[-1]}"
 
 
-def _present(changes: DataFrame) -> DataFrame:
-    return changes.where("NOT deleted").drop("deleted")
-
-
 def _numbers(spark: SparkSession, path: str) -> list[int]:
     names = Folder(spark, path).names()
     return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))

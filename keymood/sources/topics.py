@@ -4,27 +4,59 @@ Both kinds take and give rows of `schemas.MESSAGE`. A publisher must supply `seq
 `key` and `received_at` are optional.
 """
 
+import re
+import time
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymood.schemas import MESSAGE
+from keymood.sources.folders import Folder
 from keymood.sources.stored import BatchTable
 
 KAFKA_SCHEME = "kafka://"
 
 
+@dataclass(frozen=True)
+class TopicSettings:
+    """How a job reads and writes a topic.
+
+    `max_per_trigger` bounds the messages of a micro-batch. A folder topic hands out whole files, at least one, so
+    there the bound holds if the publisher's `messages_per_file` is at most the reader's. `reading` and `writing` go to
+    Spark's reader and writer, for instance `kafka.linger.ms` or `compression`.
+    """
+
+    max_per_trigger: int | None = None
+    messages_per_file: int = 250_000
+    reading: Mapping[str, str] = field(default_factory=dict)
+    writing: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if self.messages_per_file < 1 or self.max_per_trigger is not None and self.max_per_trigger < 1:
+            raise ValueError("a file and a micro-batch must hold at least one message")
+
+    @property
+    def file_limit(self) -> int:
+        """`messages_per_file`, but no more than a micro-batch may hold."""
+        return min(self.messages_per_file, self.max_per_trigger or self.messages_per_file)
+
+
 class Topic(Protocol):
     spark: SparkSession
 
-    def publish(self, messages: DataFrame, batch: int) -> None:
-        """Append the messages of one numbered batch."""
+    def publish(self, messages: DataFrame, batch: int, in_order: bool = True) -> None:
+        """Append the messages of one numbered batch. Without `in_order`, its readers accept its parts in any order."""
 
     def batches(self) -> list[int]:
         """The batch numbers that the topic remembers, and will not publish again."""
 
+    def size(self) -> int:
+        """The number of messages so far."""
+
     def read(self) -> DataFrame:
         """All messages so far."""
 
@@ -33,43 +65,87 @@ class Topic(Protocol):
 
 
 class FileTopic:
-    """A topic in a folder. A batch that is published again is ignored, so delivery is exactly once."""
+    """A topic in a folder. A batch that is published again is ignored, so delivery is exactly once.
+
+    Spark's file stream takes files by their modification time. So each file holds a range of messages, and their
+    times rise with those ranges: wherever a micro-batch ends, it ends between two consecutive messages.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, settings: TopicSettings = TopicSettings()):
         self.spark = spark
         self._log = BatchTable(spark, path, MESSAGE)
+        self._settings = settings
+        self._counted: set[int] = set()
+        self._size = 0
+
+    def publish(self, messages: DataFrame, batch: int, in_order: bool = True) -> None:
+        def write(path: str) -> None:
+            folder = Folder(self.spark, path)
+            rows = _with_defaults(messages)
+            self._write_files(rows.sortWithinPartitions("seq", "pos") if in_order else rows, path)
+            names = self._put_in_order(path) if in_order else _data_files(folder)
+            latest = Folder(self.spark, self._log.location(self._log.next_batch() - 1)).last_modified()
+            folder.date_in_order(names, max(latest + 1, time.time_ns() // 10**6))
 
-    def publish(self, messages: DataFrame, batch: int) -> None:
-        self._log.append(_with_defaults(messages), batch)
+        self._log.write_once(write, batch)
 
     def batches(self) -> list[int]:
         return self._log.batches()
 
+    def size(self) -> int:
+        if new := set(self.batches()) - self._counted:
+            self._size += self._log.read(sorted(new)).count()
+            self._counted |= new
+        return self._size
+
     def read(self) -> DataFrame:
         return self._log.read()
 
     def follow(self) -> DataFrame:
-        return self._log.follow()
+        limit = self._settings.max_per_trigger
+        bound = {"maxFilesPerTrigger": limit // self._settings.file_limit} if limit else {}
+        return self._log.follow({**bound, **self._settings.reading})
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**{"maxRecordsPerFile": self._settings.file_limit, **self._settings.writing}).parquet(path)
+
+    def _put_in_order(self, path: str) -> list[str]:
+        """The names of newly written files, in message order. They are sorted anew only if their ranges overlap."""
+        folder = Folder(self.spark, path)
+        if len(names := _data_files(folder)) < 2:
+            return names
+        reader, place = self.spark.read.schema(MESSAGE), F.struct("seq", "pos")
+        by_file = reader.parquet(f"{path}/*").groupBy("_metadata.file_name")
+        files = by_file.agg(F.min(place).alias("start"), F.max(place).alias("end")).collect()
+        files.sort(key=lambda file: (file.start, file.end))
+        if all(earlier.end <= later.start for earlier, later in pairwise(files)):
+            return [file.file_name for file in files]
+        with folder.set_aside() as unordered:
+            self._write_files(reader.parquet(f"{unordered}/*").orderBy("seq", "pos"), path)
+        return _data_files(folder)
 
 
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. Delivery is at least once.
-
-    `options` go to the connector, for instance `maxOffsetsPerTrigger` or `kafka.security.protocol`.
-    """
+    """A Kafka topic; needs Spark's Kafka connector. Delivery is at least once."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, servers: str, name: str, settings: TopicSettings = TopicSettings()):
         self.spark = spark
-        shared = {"kafka.bootstrap.servers": servers, **(options or {})}
-        self.reader_options = {"subscribe": name, "startingOffsets": "earliest", "includeHeaders": "true", **shared}
-        self.writer_options = {"topic": name, "kafka.compression.type": "lz4", "kafka.acks": "all", **shared}
-
-    def publish(self, messages: DataFrame, batch: int) -> None:
+        shared = {"kafka.bootstrap.servers": servers}
+        bound = {"maxOffsetsPerTrigger": str(settings.max_per_trigger)} if settings.max_per_trigger else {}
+        reading = {"subscribe": name, "startingOffsets": "earliest", "includeHeaders": "true", **bound}
+        writing = {"topic": name, "kafka.compression.type": "lz4", "kafka.acks": "all"}
+        self.reader_options = {**shared, **reading, **settings.reading}
+        self.writer_options = {**shared, **writing, **settings.writing}
+
+    def publish(self, messages: DataFrame, batch: int, in_order: bool = True) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.writer_options).save()
 
     def batches(self) -> list[int]:
         return []
 
+    def size(self) -> int:
+        return self.read().count()
+
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.format("kafka").options(**self.reader_options).load())
 
@@ -77,14 +153,14 @@ class KafkaTopic:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**self.reader_options).load())
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
+def open_topic(spark: SparkSession, location: str, settings: TopicSettings = TopicSettings()) -> Topic:
     """The topic at `kafka://<servers>/<name>`, or else in the folder `location`."""
     if not location.startswith(KAFKA_SCHEME):
-        return FileTopic(spark, location)
+        return FileTopic(spark, location, settings)
     servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}<servers>/<topic>, got {location!r}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, settings)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -112,6 +188,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _data_files(folder: Folder) -> list[str]:
+    """Spark's part files in the order of their tasks, and of each task's files."""
+    numbered = (re.match(r"part-(\d+)-.*c(\d+)\.", name) for name in folder.names())
+    return [match.string for match in sorted(filter(None, numbered), key=lambda match: tuple(map(int, match.groups())))]
+
+
 def _with_defaults(messages: DataFrame) -> DataFrame:
     def given_or(name: str, default: str) -> str:
         return name if name in messages.columns else f"{default} AS {name}"
