@@ -4,6 +4,8 @@ Counts are exact and whole comments count, yet a comment's keywords are not simp
 
 - Comments with the same keywords become one weighted basket.
 - Keywords found in a single comment cannot meet anything twice and are left out.
+- Keywords found in exactly the same comments are twins, and have the same counts with every partner. Ties go by
+  name, so only the first few twins are paired. Near copies of a long comment thus shrink to a few keywords each.
 - A pair is looked for only from its rarer keyword, so the most popular keywords cost the least.
 - Two keywords that meet in two baskets also meet outside the rarer one's longest basket (the prefix
   filter of set-similarity joins). So that basket proposes no partners; it is only probed for those
@@ -33,9 +35,17 @@ class KeywordBaskets:
         sized = baskets.withColumn("length", F.size("keywords")).withColumn("keyword", F.explode("keywords"))
         self._members = sized.select("basket", "keyword", "positive", "total")
         self._popular = HotKeys(self._members, ["keyword"])
+        # Two 64-bit checksums of a keyword's baskets stand for the set of them.
+        checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"sum{seed}") for seed in range(2))
         self._keywords = materialize(
-            sized.groupBy("keyword").agg(F.sum("total").alias("uses"), F.max_by("basket", "length").alias("longest"))
+            sized.groupBy("keyword").agg(
+                F.sum("total").alias("uses"),
+                F.sum("positive").alias("liked"),
+                F.max_by("basket", "length").alias("longest"),
+                F.struct(*checksums).alias("twins"),
+            )
         )
+        self._repeated = self._keywords.where(F.col("uses") >= MIN_TOGETHER)
 
     def related(self, places: int = 10) -> DataFrame:
         """Each keyword's closest partners by overlap: comments with both, divided by comments with either."""
@@ -43,11 +53,18 @@ class KeywordBaskets:
             F.struct("keyword", "partner"),
             F.struct(F.col("partner").alias("keyword"), F.col("keyword").alias("partner")),
         )
-        directed = self._meetings(places).select(
+        paired = self._first_twins(places + 1)
+        directed = self._meetings(paired, places).select(
             F.inline(both_ways), "together", "positive", (F.col("together") / F.col("either")).alias("overlap")
         )
         ranked = top_per_group(directed, ["keyword"], [F.desc("overlap"), F.desc("together"), "partner"], places)
-        return ranked.select("keyword", "place", "partner", "together", "positive", "overlap")
+        # A keyword that was not paired has enough earlier twins to fill all its places.
+        later_twins = self._repeated.join(paired, "keyword", "left_anti")
+        earliest = paired.where(F.col("place") <= places).selectExpr("twins", "place", "keyword AS partner")
+        filled = HotKeys(self._repeated, ["twins"]).join(later_twins, earliest)
+        return ranked.select("keyword", "place", "partner", "together", "positive", "overlap").union(
+            filled.select("keyword", "place", "partner", "uses", "liked", F.lit(1.0))
+        )
 
     def topics(self, one_in: int = 10) -> DataFrame:
         """Group keywords that are chained by an overlap of at least one comment in `one_in`.
@@ -56,7 +73,11 @@ class KeywordBaskets:
         """
         # The first test follows from the second, and Spark can apply it before counting.
         is_link = (F.col("partner_uses") <= one_in * F.col("uses")) & (F.col("either") <= one_in * F.col("together"))
-        roots = connected_components(self._meetings(1).where(is_link), "keyword", "partner")
+        paired = self._first_twins(1)
+        to_first_twin = salted_join(self._repeated, paired.selectExpr("twins", "keyword AS partner"), ["twins"])
+        ends = ("keyword", "partner")
+        links = self._meetings(paired, 1).where(is_link).select(*ends).union(to_first_twin.select(*ends))
+        roots = connected_components(links, *ends)
         assigned = materialize(
             self._keywords.join(roots, F.col("keyword") == F.col("node"), "left").select(
                 "keyword", F.coalesce("root", "keyword").alias("topic")
@@ -70,15 +91,19 @@ class KeywordBaskets:
         described = salted_join(assigned, figures, ["topic"])
         return described.select("keyword", "topic", "topic_size", "topic_comments", "topic_positive")
 
-    def _meetings(self, anchors: int) -> DataFrame:
-        """Pairs that share at least two comments, each once, with exact counts.
+    def _first_twins(self, count: int) -> DataFrame:
+        """The first `count` of each set of twins by name, numbered in `place`, if they are used often enough."""
+        return materialize(top_per_group(self._repeated, ["twins"], ["keyword"], count))
+
+    def _meetings(self, keywords: DataFrame, anchors: int) -> DataFrame:
+        """Pairs of `keywords` that share at least two comments, each once, with exact counts.
 
         Of the pairs that meet only in the copies of one basket, just those with one of its `anchors`
         rarest keywords are sure to be listed. Those keywords overlap more with either member of a
         missing pair than the members do with each other, so the best `anchors` partners of every
         keyword are listed and no chain of overlaps is broken.
         """
-        proposed = add_up(self._proposals(anchors), "keyword", "uses", "longest", "partner", "partner_uses")
+        proposed = add_up(self._proposals(keywords, anchors), "keyword", "uses", "longest", "partner", "partner_uses")
         # Spark sizes the members by their compressed baskets, and would broadcast far more than it thinks.
         in_longest = self._members.toDF("longest", "partner", "more_positive", "more_total").hint("merge")
         together = F.col("total") + F.coalesce("more_total", F.lit(0))
@@ -94,11 +119,11 @@ class KeywordBaskets:
             .where(F.col("together") >= MIN_TOGETHER)
         )
 
-    def _proposals(self, anchors: int) -> DataFrame:
+    def _proposals(self, keywords: DataFrame, anchors: int) -> DataFrame:
         """The more common partners that each keyword finds in its baskets, counted unless in its longest one."""
         rarest_first = F.sort_array(F.collect_list(F.struct("uses", "keyword", "longest")))
         baskets = (
-            self._popular.join(self._members, self._keywords.where(F.col("uses") >= MIN_TOGETHER))
+            self._popular.join(self._members, keywords)
             .groupBy("basket", "positive", "total")
             .agg(rarest_first.alias("items"))
         )

@@ -9,7 +9,7 @@ from keymood.functions.measures import NEUTRAL, is_probability, percent
 from keymood.functions.times import utc_day
 from keymood.operators.keyed import evaluate_once, top_per_group
 from keymood.operators.mentions import add_up, current_versions, named_author, tally, with_percent
-from keymood.operators.salting import HotKeys
+from keymood.operators.salting import HotKeys, salted_join
 from keymood.operators.serving import canonicalize_keywords
 from keymood.session import materialize, spread
 
@@ -73,7 +73,7 @@ def community_preferences(requests: DataFrame, mentions: DataFrame, min_mentions
     # A pair without any community has no key to be joined on, so it gets one that spreads it out.
     probed = in_narrow.withColumn("subreddit", F.coalesce("subreddit", "narrow"))
     narrow_lead = "sign(narrow_positive * wide_total - wide_positive * narrow_total)"
-    leads = probed.join(side("wide"), ["wide", "subreddit"], "left").selectExpr(
+    leads = salted_join(probed, side("wide"), ["wide", "subreddit"], "left").selectExpr(
         "least(narrow, wide) AS keyword_a",
         "greatest(narrow, wide) AS keyword_b",
         "comparisons",

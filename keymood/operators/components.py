@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymood.operators.salting import HotKeys
-from keymood.session import materialize
+from keymood.session import materialize, supersede
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = materialize(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low"))
     while not _is_forest_of_stars(edges):
         hot_lows, hot_highs = HotKeys(edges, ["low"]), HotKeys(edges, ["high"])
-        edges = materialize(_small_star(_large_star(edges, hot_lows), hot_highs))
+        edges = supersede(edges, _small_star(_large_star(edges, hot_lows), hot_highs))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

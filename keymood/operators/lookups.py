@@ -9,7 +9,7 @@ from keymood.functions.times import MINUTE, epoch_seconds
 from keymood.operators.keyed import evaluate_once
 from keymood.operators.mentions import sentiment_ratio, tally, with_percent
 from keymood.operators.running import number_rows, running
-from keymood.operators.salting import HotKeys
+from keymood.operators.salting import HotKeys, salted_join
 from keymood.operators.serving import DEFAULT_MINUTES, canonicalize_keywords, is_fresh
 from keymood.session import materialize
 
@@ -50,7 +50,8 @@ def lookup_as_of(snapshots: DataFrame, requests: DataFrame, order: Sequence[str]
     Snapshots and requests are merged into one timeline per keyword, along which the last snapshot by `order`
     is carried forward. So a popular keyword costs the sum of its snapshots and requests, not their product.
     """
-    arrivals = canonicalize_keywords(snapshots).select(
+    wanted = salted_join(canonicalize_keywords(snapshots), _asked_forms(requests), ["canonical"], "left_semi")
+    arrivals = wanted.select(
         "canonical",
         F.unix_micros("received_at").alias("at"),
         *order,
@@ -72,7 +73,9 @@ def lookup_trailing_window(mentions: DataFrame, requests: DataFrame) -> DataFram
     The answer is the keyword's running count at the end of the window less that just before its start.
     """
     spelled = evaluate_once(canonicalize_keywords(mentions), "canonical").where(F.col("canonical") != "")
-    per_second = tally(spelled, "canonical", F.col("created_utc").alias("second"))
+    # The join stays after the count, where even the most popular keyword has only one row per second.
+    counted = evaluate_once(tally(spelled, "canonical", F.col("created_utc").alias("second")), "canonical")
+    per_second = counted.join(_asked_forms(requests), "canonical", "left_semi")
 
     asked_at = epoch_seconds("requested_at")
     window_ends = F.array(
@@ -110,6 +113,10 @@ def hit_rates(answers: DataFrame) -> DataFrame:
     )
 
 
+def _asked_forms(requests: DataFrame) -> DataFrame:
+    return canonicalize_keywords(requests.select("keyword")).select("canonical").distinct()
+
+
 def _match(validated: DataFrame, served: DataFrame, requests: DataFrame) -> DataFrame:
     """Attach each request's served snapshot. Popular keywords are found in the plain `requests`, which is cheaper."""
     counts = served.select("canonical", "positive", "total", "snapshot_time")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from keymood.functions.keywords import canonical_form, distinct_keywords, keyword_pieces, trim_keyword
 from keymood.functions.measures import NEUTRAL, is_probability, percent
+from keymood.functions.sql_text import bind
 from keymood.operators.keyed import latest_per_key
-from keymood.operators.running import running
+from keymood.operators.running import running_sums
 
 # The author of a comment whose account is gone.
 ANONYMOUS = "[deleted]"
@@ -99,28 +100,32 @@ def keyword_sentiment(mentions: DataFrame) -> DataFrame:
     return with_percent(tally(mentions, "keyword"))
 
 
-def running_keyword_sentiment(mentions: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+def running_keyword_sentiment(
+    mentions: DataFrame, opening: DataFrame | None = None, log: DataFrame | None = None
+) -> DataFrame:
     """Add the keyword's `positive`, `total` and `percent_positive` after each mention in (seq, pos) order.
 
-    `opening` holds counts per keyword to continue from.
+    `opening` holds counts per keyword to continue from. If `log`, the table that the mentions come from, is
+    given, the work is divided by its `seq` column alone, and the mentions are computed only once.
     """
-    steps = mentions.selectExpr("*", "bigint(is_positive) AS positive", "1L AS total")
+    rows, values = mentions, {"positive": "bigint(is_positive)", "total": "1L"}
     if opening is not None:
         # These rows have no seq, which sorts them before every mention.
-        steps = steps.unionByName(opening.select("keyword", "positive", "total"), allowMissingColumns=True)
-    sums = {"positive": (F.sum, "positive"), "total": (F.sum, "total")}
-    return with_percent(running(steps, ["keyword"], ["seq", "pos"], sums).where(F.col("seq").isNotNull()))
+        rows = mentions.unionByName(opening.select("keyword", *values), allowMissingColumns=True)
+        values = {name: f"coalesce({name}, {step})" for name, step in values.items()}
+    counted = running_sums(rows, "keyword", ["seq", "pos"], values, mentions if log is None else log)
+    return with_percent(counted if opening is None else counted.dropna(subset="seq"))
 
 
 def canonical_keyword_totals(processed: DataFrame) -> DataFrame:
     """Current comments per canonical keyword, each counted once, and how many spellings were merged."""
-    sets = current_keyword_sets(processed)
-    forms = sets.withColumn("forms", F.expr(f"transform(keywords, keyword -> {canonical_form('keyword')})"))
-    spelled = forms.select("*", F.posexplode_outer("forms").alias("pos", "canonical")).where(F.col("canonical") != "")
+    forms = f"sort_array(transform(keywords, keyword -> struct({canonical_form('keyword')} AS canonical, keyword)))"
     # A comment is counted under the first of its spellings of a form.
-    is_first = F.array_position("forms", F.col("canonical")) == F.col("pos") + 1
-    per_spelling = spelled.groupBy("canonical", F.get("keywords", "pos")).agg(
-        F.count_if(is_first & F.col("is_positive")).alias("positive"), F.count_if(is_first).alias("total")
+    marked = "struct(form.canonical, form.keyword, NOT form.canonical <=> get(forms, i - 1).canonical AS is_first)"
+    spellings = f"inline_outer({bind('forms', forms, f'transform(forms, (form, i) -> {marked})')})"
+    spelled = current_keyword_sets(processed).selectExpr("is_positive", spellings).where("canonical != ''")
+    per_spelling = spelled.groupBy("canonical", "keyword").agg(
+        F.expr("count_if(is_first AND is_positive) AS positive"), F.expr("count_if(is_first) AS total")
     )
     totals = with_percent(add_up(per_spelling, "canonical", spellings=F.count("*")))
     return totals.select("canonical", "positive", "total", "percent_positive", "spellings")

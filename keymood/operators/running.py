@@ -64,6 +64,30 @@ def running(
     )
 
 
+def running_sums(
+    df: DataFrame, key: str, order: Sequence[str], values: Mapping[str, str], positions: DataFrame
+) -> DataFrame:
+    """Like `running` with sums, for rows that are costly to compute: they are read and shuffled only once.
+
+    The slices are ranges of the first `order` column that all groups share. They are measured on `positions`, any
+    cheap table in which that column is distributed alike. `key` must not be null.
+    """
+    point = f"struct({order[0]}) AS _point"
+    cuts = _cut_points(positions.select(order[0]))
+    dealt = _with_slice(df.selectExpr("*", point), cuts).drop("_point").repartition(key, "_slice")
+
+    # Ordering the slices by their first row makes both sides need the same columns, and so share the shuffle.
+    sums = (F.sum(F.expr(value)).alias(name) for name, value in values.items())
+    slices = dealt.groupBy(key, "_slice").agg(F.min(F.struct(*order)).alias("_first"), *sums)
+    earlier = Window.partitionBy(key).orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values))
+    opened = dealt.join(slices.select(key, "_slice", carried.alias("_carried")).hint("merge"), [key, "_slice"])
+
+    so_far = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.col("_carried")[name] + F.sum(F.expr(value)).over(so_far) for name, value in values.items()}
+    return opened.withColumns(totals).select(*dict.fromkeys([*df.columns, *values]))
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
     """Number each group's rows from 1 without gaps, as a 64-bit integer."""
     return running(df, keys, order, {out: (F.sum, "1L")})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keymood.functions.measures import percent, two_share_z_score
-from keymood.functions.times import HOUR, MINUTE, period_start, utc_day
+from keymood.functions.times import HOUR, MINUTE, as_timestamp, period_start, utc_day
 from keymood.operators.keyed import top_per_group
 from keymood.operators.mentions import add_up, tally, with_percent
 from keymood.session import materialize
@@ -56,12 +56,15 @@ def sliding_counts(
 
     A stream keeps every window open for late rows, unless `max_lateness` lets it close old ones.
     """
-    timed = mentions.withColumn("written_at", F.timestamp_seconds("created_utc"))
+    if not 0 < slide <= length:
+        raise ValueError("windows must start at least once per their length")
+    age = F.explode(F.expr(f"sequence(pmod(created_utc, {slide}), {length - 1}L, {slide}L)"))
+    started = mentions.withColumn("age", age).withColumn("window_start", F.try_subtract("created_utc", "age"))
+    windowed, keys = started.dropna(subset="window_start"), ["keyword", "window_start"]
     if max_lateness is not None:
-        timed = timed.withWatermark("written_at", f"{max_lateness} seconds")
-    counts = tally(timed, "keyword", F.window("written_at", f"{length} seconds", f"{slide} seconds"))
-    window_start = F.unix_seconds("window.start").alias("window_start")
-    return with_percent(counts.select("keyword", window_start, "positive", "total"))
+        timed = windowed.withColumn("opened_at", as_timestamp("window_start"))
+        windowed, keys = timed.withWatermark("opened_at", f"{length + max_lateness} seconds"), [*keys, "opened_at"]
+    return with_percent(tally(windowed, *keys).drop("opened_at"))
 
 
 def spell_pieces(mentions: DataFrame, gap: int = HOUR) -> DataFrame:
@@ -74,15 +77,16 @@ def spell_pieces(mentions: DataFrame, gap: int = HOUR) -> DataFrame:
 def merge_spells(pieces: DataFrame, gap: int = HOUR) -> DataFrame:
     """Join a keyword's spells, or pieces of them, that overlap or lie at most `gap` seconds apart."""
     in_order = Window.partitionBy("keyword").orderBy("first_utc")
-    reach = F.max("last_utc").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    opens_spell = reach.isNull() | (F.col("first_utc") - reach > gap)
+    reach = F.max("last_utc").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_spell = F.coalesce(F.try_subtract("first_utc", reach) > gap, F.lit(True))
     marked = pieces.withColumn("opened", F.when(opens_spell, F.col("first_utc")))
     assigned = marked.withColumn("first_utc", F.max("opened").over(in_order))
     return add_up(assigned, "keyword", "first_utc", last_utc=F.max("last_utc")).select(*pieces.columns)
 
 
 def _with_previous_day(comment_keywords: DataFrame) -> DataFrame:
-    daily = tally(comment_keywords, "keyword", utc_day("created_utc").alias("day"))
+    """Counts per keyword and day beside those of the day before. A time beyond the calendar is on no day."""
+    daily = tally(comment_keywords, "keyword", utc_day("created_utc").alias("day")).dropna(subset="day")
     day_before = Window.partitionBy("keyword").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     return daily.withColumns(
         {f"previous_{name}": F.coalesce(F.sum(name).over(day_before), F.lit(0)) for name in ("positive", "total")}

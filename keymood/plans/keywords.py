@@ -36,7 +36,8 @@ def canonical_keyword_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild every keyword's history: its cumulative counts after each mention."""
-    history = mentions.running_keyword_sentiment(keyword_mentions(spark, tables_dir))
+    log = read_table(spark, tables_dir, "processed_comments")
+    history = mentions.running_keyword_sentiment(keyword_mentions(spark, tables_dir), log=log)
     return history.select("seq", "pos", "keyword", "positive", "total", "percent_positive")
 
 
