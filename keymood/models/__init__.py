@@ -1,7 +1,7 @@
 """Models that are trained and applied across the cluster.
 
-This is the only part of the library that runs Python on the executors. Its code travels inside the
-tasks, so the executors need numpy, pyarrow and tokenizers but not this package.
+They run Python on the executors. Their code travels inside the tasks, so the executors
+need numpy, pyarrow and tokenizers but not this package.
 """
 
 import sys

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymood.operators.salting import HotKeys
-from keymood.session import materialize
+from keymood.session import materialize, supersede
 
 
 def adjusted_sentiment(comment_keywords: DataFrame, penalty: float = 5.0, tolerance: float = 1e-5) -> DataFrame:
@@ -53,13 +53,14 @@ class _MoodSystem:
         The matrix has no positive entry off its diagonal, so no mood is further from its solution than the
         largest ratio of a residual to its row sum.
         """
-        state, previous_size = materialize(self._first_state()), float("inf")
+        stored = materialize(self._first_state())
+        state, previous_size = stored, float("inf")
         while True:
             size, error = state.selectExpr("sum(pow(residual, 2) / diagonal)", "max(abs(residual) / row_sum)").first()
             if error is None or error <= tolerance:
                 return state.select("subreddit", "mood")
             direction = F.expr(f"residual / diagonal + {size / previous_size}D * direction")
-            state = materialize(self._with_product(state.withColumn("direction", direction)))
+            state = stored = supersede(stored, self._with_product(state.withColumn("direction", direction)))
             stride = size / state.selectExpr("sum(direction * product)").first()[0]
             state = state.withColumns(
                 {"mood": F.expr(f"mood + {stride}D * direction"), "residual": F.expr(f"residual - {stride}D * product")}

@@ -1,9 +1,8 @@
 """Applying a sentiment model to comments, and measuring it against their labels."""
 
-from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keymood.functions.measures import NEUTRAL, logit_cross_entropy, percent, sigmoid
@@ -98,17 +97,18 @@ def rank_versions(versions: DataFrame, vocabulary: Vocabulary, examples: DataFra
     if not described:
         raise NoModelError("there is no saved model version to rank")
 
-    def measure(slot: str, step: int, recorded_loss: float | None) -> DataFrame:
-        scored = SentimentNetwork(load_weights(versions, [slot]), vocabulary).with_logit(examples)
-        return scored.select(
+    def measure(number: int, slot: str, step: int, recorded_loss: float | None) -> Column:
+        return F.struct(
             F.lit(slot).alias("slot"),
             F.lit(step).cast("bigint").alias("step"),
             F.lit(recorded_loss).cast("double").alias("recorded_loss"),
             F.count("*").alias("examples"),
-            F.avg(logit_cross_entropy("logit", "label")).alias("loss"),
+            F.avg(logit_cross_entropy(f"logits[{number}]", "label")).alias("loss"),
         )
 
-    measured = reduce(DataFrame.unionByName, (measure(*version) for version in described))
+    networks = [SentimentNetwork(load_weights(versions, [version.slot]), vocabulary) for version in described]
+    figures = F.array(*(measure(number, *version) for number, version in enumerate(described))).alias("figures")
+    measured = SentimentNetwork.with_logits(examples, networks, "logits").agg(figures).select(F.inline("figures"))
     by_step = F.when(F.col("loss").isNull(), -F.col("step")).otherwise(F.col("step"))
     return measured.withColumn("place", F.row_number().over(Window.orderBy("loss", by_step, "slot")))
 

@@ -1,94 +1,94 @@
-"""A noun tagger that reads each word in its context, trained from the tag dictionary and plain text.
+"""A noun tagger that judges every word in its context, trained on texts that annotators have tagged.
 
-No hand-tagged corpus is needed. Every occurrence of a dictionary word is an example of how nouns, or
-other words, are surrounded and spelled. Naive Bayes turns those counts into one weight per cue, and the
-weights then judge each occurrence of a word that the dictionary lacks.
+It is a logistic regression over hashed cues: the word, its spelling, its usual class in the dictionary, and the same
+for its neighbours. The dictionary is one cue among the others, so `book` can be a noun in one place and not in the next.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymood.functions import nouns, text
-from keymood.functions.sql_text import Lookup
-from keymood.operators.cleaning import STAGES, clean_text
+from keymood.functions.sql_text import Lookup, bind
+from keymood.models.linear import FEATURES
+from keymood.models.linear_training import Learner, learn, shard_examples
+from keymood.models.versions import Arrays, Version, load_weights
 from keymood.operators.keyed import evaluate_once
-from keymood.operators.word_lists import INLINE_LIMIT, WordLists, WordTable
-from keymood.session import materialize
-
-# Stopwords are the best evidence ("the ... is"), so the tagger reads the text before they are removed.
-_CONTEXT_STAGES = [stage for stage in STAGES if stage != "remove_stopwords"]
+from keymood.operators.word_lists import WordLists
+from keymood.session import cached
 
-# A word's kind is its tag. Stopwords and marks are each a kind of their own, and other words get one of these.
-_UNLISTED, _NO_LETTERS = "unlisted", "no-letters"
+_PASSES = 3
 
-# SQL for what is seen of `word`, which stands at index `i` of `_words` and `_kinds`.
+# What is seen together of `word`, which stands at index `i` of `words` and `kinds`.
 _CUES = (
-    "concat_ws(' ', 'after', get(_kinds, i - 2), get(_kinds, i - 1))",
-    "concat_ws(' ', 'before', get(_kinds, i + 1), get(_kinds, i + 2))",
-    "concat_ws(' ', 'between', coalesce(get(_kinds, i - 1), ''), get(_kinds, i + 1))",
-    "'ending ' || right(word, 2)",
+    ("word",),
+    ("kinds[i]",),
+    ("right(word, 1)",),
+    ("right(word, 3)",),
+    ("right(word, 4)",),
+    ("get(words, i - 1)",),
+    ("get(words, i + 1)",),
+    ("get(kinds, i - 1)",),
+    ("get(kinds, i + 1)",),
+    ("get(kinds, i - 1)", "kinds[i]"),
+    ("kinds[i]", "get(kinds, i + 1)"),
+    ("get(kinds, i - 1)", "word"),
+    ("word", "get(kinds, i + 1)"),
+    ("get(kinds, i - 2)", "get(kinds, i - 1)"),
+    ("get(kinds, i - 1)", "get(kinds, i + 1)"),
+    ("get(kinds, i + 1)", "get(kinds, i + 2)"),
 )
-_ALL_CUES = f"array({', '.join(_CUES)})"
 
-# A cue's weight is pulled toward zero as if this many typical words had also been seen with it.
-_SMOOTHING = 0.5
+
+def train_tagger(tagged_texts: DataFrame, lists: WordLists) -> Version:
+    """Learn from rows of a unique `text_id` and `tokens`, each a `word` and its `tag`. Untagged words are only context."""
+    cued = _with_cues(shard_examples(tagged_texts.select("text_id", "tokens"), "text_id"), "tokens.word", lists)
+    examples = cued.selectExpr("inline(zip_with(tokens, _cues, (token, features) -> struct(token.tag, features)))")
+    labelled = examples.dropna(subset="tag").selectExpr("features", "double(startswith(tag, 'NN')) AS label")
+    with cached(labelled) as shards:
+        return learn([Learner()], shards, passes=_PASSES)[0].as_version()
 
 
 class NounTagger:
-    """Build it with `train`. `cues` is a table of `cue` and `weight`; `prior` is the log-odds of a noun."""
+    """A trained tagger, ready for tables and streams. `lists` should be those that it was trained with."""
 
-    def __init__(self, reader: "_ContextReader", cues: DataFrame, prior: float):
-        self.cues, self.prior = cues, prior
-        self._reader = reader
-        self._weights = WordTable(cues.withColumnRenamed("cue", "word"), INLINE_LIMIT)
+    def __init__(self, weights: Arrays, lists: WordLists):
+        self._intercept, self._lists = float(weights["intercept"]), lists
+        self._coefficients = SparkSession.active().sparkContext.broadcast(weights["coefficients"])
 
     @classmethod
-    def train(cls, comments: DataFrame, lexicon: DataFrame, lists: WordLists) -> "NounTagger":
-        """Learn from the `body` of `comments` and the tags of `lexicon`.
-
-        Cues are counted per distinct word, so that a few very common words do not speak for the rare ones.
-        """
-        reader = _ContextReader(lexicon, lists)
-        tagged = (
-            reader.read(comments)
-            .selectExpr("_kinds", "posexplode(_words) AS (i, word)")
-            .where("startswith(_kinds[i], 'tag:')")
-            .selectExpr("word", "startswith(_kinds[i], 'tag:NN') AS is_noun", f"explode({_ALL_CUES}) AS cue")
-        )
-        by_class = F.expr("count_if(is_noun) AS nouns"), F.expr("count_if(NOT is_noun) AS others")
-        counts = materialize(tagged.distinct().groupBy("cue").agg(*by_class))
-        share = counts.agg(F.expr("coalesce((sum(nouns) + 1) / (sum(nouns + others) + 2), 0.5D)")).first()[0]
-        prior = math.log(share / (1 - share))
-        odds = (F.col("nouns") + _SMOOTHING * share) / (F.col("others") + _SMOOTHING * (1 - share))
-        return cls(reader, counts.select("cue", (F.log(odds) - prior).alias("weight")), prior)
-
-    def extract_nouns(self, comments: DataFrame, out: str = "nouns") -> DataFrame:
-        """Add the array of the nouns in `body`, cleaned, in order and with repeats."""
-
-        def pick(_: str, weight: Lookup) -> str:
-            odds = f"aggregate({_ALL_CUES}, {self.prior}D, (odds, cue) -> odds + coalesce({weight('cue')}, 0))"
-            is_noun = f"IF(_kinds[i] = '{_UNLISTED}', {odds} > 0, startswith(_kinds[i], 'tag:NN'))"
-            return f"filter(_words, (word, i) -> {is_noun})"
-
-        needed = f"flatten(transform(_words, (word, i) -> IF(_kinds[i] = '{_UNLISTED}', {_ALL_CUES}, array())))"
-        return self._weights.derive(self._reader.read(comments), out, needed, pick, "weight").drop("_words", "_kinds")
-
-
-class _ContextReader:
-    """Adds the arrays `_words`, the cleaned tokens of `body` with its stopwords, and `_kinds`."""
-
-    def __init__(self, lexicon: DataFrame, lists: WordLists):
-        kinds = lexicon.selectExpr("word", "IF(is_stopword, 'stop:' || word, 'tag:' || pos_tag) AS kind")
-        self._kinds, self._lists = WordTable(kinds, INLINE_LIMIT), lists
-
-    def read(self, comments: DataFrame) -> DataFrame:
-        def kinds(words: str, listed: Lookup) -> str:
-            other = f"IF(contains('{text.KEPT_MARKS}', word), word, '{_NO_LETTERS}')"
-            unlisted = f"IF({nouns.has_letter('word')}, '{_UNLISTED}', {other})"
-            return f"transform({words}, word -> coalesce({listed('word')}, {unlisted}))"
-
-        cleaned = clean_text(comments, self._lists, out="_words", stages=_CONTEXT_STAGES)
-        split = cleaned.withColumn("_words", F.expr(text.words_and_marks("_words")))
-        return evaluate_once(self._kinds.derive(split, "_kinds", "_words", kinds, "kind"), "_words", "_kinds")
+    def load(cls, versions: DataFrame, lists: WordLists) -> "NounTagger":
+        """The tagger that a `ModelStore` with linear weights holds."""
+        return cls(load_weights(versions), lists)
+
+    def tag(self, df: DataFrame, words: str, out: str) -> DataFrame:
+        """Add the array `out`, which says for each element of the SQL array `words` whether it is a noun there."""
+        coefficients, intercept = self._coefficients, self._intercept
+
+        @F.arrow_udf("ARRAY<BOOLEAN>")
+        def are_nouns(cues: pa.Array) -> pa.Array:
+            weights = coefficients.value[cues.flatten().flatten().to_numpy()].reshape(-1, len(_CUES))
+            ends = np.cumsum(pc.list_value_length(cues).fill_null(0).to_numpy())
+            return pa.ListArray.from_arrays(np.append(0, ends), weights.sum(axis=1) / len(_CUES) ** 0.5 + intercept > 0)
+
+        return _with_cues(df, words, self._lists).withColumn(out, are_nouns("_cues")).drop("_cues")
+
+    def extract_nouns(self, df: DataFrame, column: str = "cleaned", out: str = "nouns") -> DataFrame:
+        """Add the array of the nouns in a cleaned text, in order and with repeats. It is null for a null text."""
+        tagged = self.tag(df.withColumn("_words", F.expr(text.words_and_marks(f"`{column}`"))), "_words", "_are_nouns")
+        return tagged.withColumn(out, F.expr("filter(_words, (word, i) -> _are_nouns[i])")).drop("_words", "_are_nouns")
+
+
+def _with_cues(df: DataFrame, words: str, lists: WordLists) -> DataFrame:
+    """Add `_cues`: for each word, the hashes of its cues. A word's kind is its usual class, or else its ending."""
+
+    def cues(tokens: str, usual_class: Lookup) -> str:
+        unlisted = f"IF({nouns.has_letter('word')}, '-' || right(word, 2), translate(left(word, 1), '123456789', '000000000'))"
+        kinds = f"transform(words, word -> coalesce({usual_class('word')}, {unlisted}))"
+        seen = (", ".join(f"coalesce({part}, '')" for part in cue) for cue in _CUES)
+        hashes = ", ".join(f"pmod(hash({number}, {parts}), {FEATURES})" for number, parts in enumerate(seen))
+        return bind("words", tokens, bind("kinds", kinds, f"transform(words, (word, i) -> array({hashes}))"))
+
+    return evaluate_once(lists.word_classes.derive(df, "_cues", words, cues, "pos_tag"), "_cues")

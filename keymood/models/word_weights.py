@@ -14,45 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymood.functions import text
-from keymood.functions.measures import sigmoid
 from keymood.models.linear import sparse_entries
 from keymood.models.network import logistic
-from keymood.operators.salting import HotKeys
 from keymood.session import materialize
 
 INTERCEPT = ""
 
-# Every task holds one dense weight vector, so it covers at most this many words.
-MAX_DENSE_WORDS = 2**19
-
 _WEIGHT_TOLERANCE = 0.0002
 _REMEMBERED_STEPS = 30
 
 
 def fit_word_weights(
-    examples: DataFrame, min_examples: int = 5, penalty: float = 0.0005, max_dense_words: int = MAX_DENSE_WORDS
+    examples: DataFrame, min_examples: int = 5, penalty: float = 0.0005, max_words: int = 10_000_000
 ) -> DataFrame:
     """Minimise mean cross-entropy against `label` plus `penalty` times the squared word weights.
 
     Gives each `word` of `cleaned` that at least `min_examples` rows hold, their number, and `odds_factor`,
-    by which the word multiplies the odds of being positive. The intercept is the word ''. `examples`
-    needs a unique `id`. Words beyond the `max_dense_words` most common ones are brought in by further
-    iterations that keep all weights in a table.
+    by which the word multiplies the odds of being positive. The intercept is the word ''. All weights are
+    solved together. Every task holds a vector of them, so more than `max_words` words are refused.
     """
     words = F.array_append(F.array_distinct(F.expr(text.words("cleaned"))), INTERCEPT)
-    rows = materialize(examples.select("id", "label", words.alias("words")))
-    holdings = rows.select("id", "label", F.explode("words").alias("word"))
-    counts = holdings.groupBy("word").agg(F.count("*").alias("examples"))
+    rows = materialize(examples.select("label", words.alias("words")))
+    counts = rows.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("examples"))
     vocabulary = materialize(counts.where((F.col("examples") >= min_examples) | (F.col("word") == INTERCEPT)))
     word_count, l2 = vocabulary.count() - 1, 2 * penalty
+    if word_count > max_words:
+        raise ValueError(f"{word_count} words are more than {max_words}; raise max_words or min_examples")
 
     if word_count > 0:
-        fitted = _fit_common_words(rows, min(word_count, max_dense_words) + 1, l2)
+        fitted = _fit_common_words(rows, word_count + 1, l2)
     else:
         fitted = rows.selectExpr(f"'{INTERCEPT}' AS word", "ln(try_divide(avg(label), 1 - avg(label))) AS weight")
     weights = vocabulary.join(fitted, "word", "left").fillna({"weight": 0.0})
-    if word_count > max_dense_words:
-        weights = _descend(holdings, materialize(weights), rows.count(), l2)
     return weights.select("word", "examples", F.exp("weight").alias("odds_factor"))
 
 
@@ -116,32 +109,3 @@ def _quasi_newton(derivatives: Callable, weights: np.ndarray, gradient_limit: fl
         history = [*history[1 - _REMEMBERED_STEPS :], (step, turned)]
         weights, gradient, scale = weights + step, next_gradient, step @ turned / (turned @ (turned / curvature))
     return weights
-
-
-def _descend(holdings: DataFrame, weights: DataFrame, count: int, l2: float) -> DataFrame:
-    """Improve all weights at once until each is within the tolerance of its own best value.
-
-    A step divides the gradient by an upper bound on the curvature, so it always lowers the loss. For a
-    rare word the penalty makes up nearly all the curvature, and the first step is already close to exact.
-    """
-    common = HotKeys(holdings, ["word"])
-    ridge = f"IF(word = '{INTERCEPT}', 0, {l2}D)"
-    gradient = f"(slope / {count} + {ridge} * weight)"
-    while True:
-        sums = (
-            common.join(holdings, weights)
-            .groupBy("id", "label")
-            .agg(sigmoid("sum(weight)").alias("p"), F.collect_list("word").alias("words"))
-            .selectExpr("explode(words) AS word", "p", "label", "size(words) AS size")
-            .groupBy("word")
-            .agg(*map(F.expr, ("sum(p - label) AS slope", "sum(p * (1 - p)) AS curvature", "sum(size) AS size")))
-        )
-        stepped = weights.join(sums, "word").selectExpr(
-            "word",
-            "examples",
-            f"abs({gradient}) > {_WEIGHT_TOLERANCE} * (curvature / {count} + {ridge}) AS unsettled",
-            f"weight - {gradient} / (size / {4 * count} + {ridge}) AS weight",
-        )
-        weights = materialize(stepped)
-        if weights.where("unsettled").isEmpty():
-            return weights

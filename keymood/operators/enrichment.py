@@ -1,5 +1,6 @@
 """From raw comments to processed ones: cleaned text, a weak sentiment label and keywords."""
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ DELETED, REMOVED = "[deleted]", "[removed]"
 
 KEYWORD_SEPARATOR = ", "
 
+# How keywords are found: by a named rule, or by a function that adds the array `nouns`, such as a trained tagger's.
+Keywords = Literal["nouns", "long_tokens"] | Callable[[DataFrame], DataFrame]
+
 FUNNEL_CLASSES = ("null_body", "deleted", "removed", "emptied", "no_nouns", "counted")
 
 
@@ -63,7 +67,7 @@ def enrich_comments(
     comments: DataFrame,
     lists: WordLists,
     rules: Literal["basic", "full"] = "full",
-    keywords: Literal["nouns", "long_tokens"] = "nouns",
+    keywords: Keywords = "nouns",
 ) -> DataFrame:
     """Drop deleted comments and replace `body` with `cleaned`, `sentiment` and `nouns`."""
     return _enrich(drop_deleted(comments), lists, rules, keywords).drop("body")
@@ -110,9 +114,9 @@ def _has_body() -> Column:
     return ~F.col("body").isin(DELETED, REMOVED)
 
 
-def _enrich(comments: DataFrame, lists: WordLists, rules: str = "full", keywords: str = "nouns") -> DataFrame:
-    if keywords not in ("nouns", "long_tokens"):
-        raise ValueError(f"keywords must be 'nouns' or 'long_tokens', not {keywords!r}")
+def _enrich(comments: DataFrame, lists: WordLists, rules: str = "full", keywords: Keywords = "nouns") -> DataFrame:
+    extract = {"nouns": lambda df: extract_nouns(df, lists), "long_tokens": extract_long_tokens}.get(keywords, keywords)
+    if not callable(extract):
+        raise ValueError(f"keywords must be 'nouns', 'long_tokens' or a function, not {keywords!r}")
     labelled = label_sentiment(clean_text(comments, lists), lists, rules=rules)
-    listed = extract_nouns(labelled, lists) if keywords == "nouns" else extract_long_tokens(labelled)
-    return evaluate_once(join_keywords(listed), "sentiment", "nouns")
+    return evaluate_once(join_keywords(extract(labelled)), "sentiment", "nouns")

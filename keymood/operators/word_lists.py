@@ -8,38 +8,32 @@ from pyspark.sql import functions as F
 
 from keymood.functions import nouns, text
 from keymood.functions.sql_text import Lookup, constant_lookup
-from keymood.operators.salting import salted_join
-from keymood.session import materialize
 
-INLINE_LIMIT = 50_000
+MAX_ENTRIES = 2_000_000
 
 
 class WordTable:
     """A table with a unique column `word`, whose other columns are looked up for the tokens of a text.
 
-    Up to `inline_limit` rows travel inside the plan, so the lookup needs no shuffle and works on
-    streams. A longer table is joined instead.
+    The entries travel inside the plan, so a lookup needs no shuffle and works alike on tables, on streams and in
+    SQL functions. Every task holds them, so a table of more than `max_entries` rows is refused.
     """
 
-    def __init__(self, entries: DataFrame, inline_limit: int, spelling: Callable[[str], str] = str):
-        self._values = [name for name in entries.columns if name != "word"]
-        self._entries = entries.dropna(how="all", subset=self._values)
-        self._inline_limit = inline_limit
+    def __init__(self, entries: DataFrame, max_entries: int, spelling: Callable[[str], str] = str):
+        self._entries = entries.dropna(how="all", subset=entries.drop("word").columns)
+        self._max_entries = max_entries
         self._spelling = spelling
 
     @cached_property
-    def _first_rows(self) -> list:
-        return self._entries.take(self._inline_limit + 1)
-
-    @property
-    def fits_inline(self) -> bool:
-        return len(self._first_rows) <= self._inline_limit
+    def _columns(self) -> dict[str, list]:
+        rows = self._entries.limit(self._max_entries + 1).toArrow()
+        if len(rows) > self._max_entries:
+            raise ValueError(f"a word list has over {self._max_entries} entries; raise max_entries if tasks can hold it")
+        return rows.to_pydict()
 
     def as_dict(self, column: str) -> dict:
         """The non-null values of one column by word."""
-        if not self.fits_inline:
-            raise ValueError(f"this use of `{column}` needs a word list of at most {self._inline_limit} entries")
-        return {row["word"]: row[column] for row in self._first_rows if row[column] is not None}
+        return {word: value for word, value in zip(self._columns["word"], self._columns[column]) if value is not None}
 
     def inline(self, column: str) -> Lookup:
         find = constant_lookup(self.as_dict(column), self._entries.schema[column].dataType.simpleString())
@@ -47,26 +41,8 @@ class WordTable:
 
     def derive(self, df: DataFrame, out: str, tokens: str, rule: Callable[..., str], *columns: str) -> DataFrame:
         """Add the column `out`, computed by `rule` from the array `tokens` and one lookup per named column."""
-        tokenized = df.withColumn("_tokens", F.expr(tokens))
-        if self.fits_inline:
-            lookups = [self.inline(column) for column in columns]
-        else:
-            tokenized = self._join_entries(tokenized)
-            lookups = [self._joined(column) for column in columns]
-        return tokenized.withColumn(out, F.expr(rule("_tokens", *lookups))).drop("_tokens", "_entries")
-
-    def _joined(self, column: str) -> Lookup:
-        return lambda word: f"_entries[{self._spelling(word)}].{column}"
-
-    def _join_entries(self, tokenized: DataFrame) -> DataFrame:
-        """Give each row a map with the entries of its own tokens. Equal texts are looked up once."""
-        keyed = materialize(tokenized.withColumn("_text", F.sha2(F.to_json("_tokens"), 256)))
-        spellings = F.expr(f"transform(_tokens, token -> {self._spelling('token')})")
-        wanted = keyed.select("_text", F.explode(spellings).alias("word")).distinct()
-        entry = F.struct("word", F.struct(*self._values))
-        found = salted_join(wanted, self._entries, ["word"]).groupBy("_text")
-        entries = found.agg(F.map_from_entries(F.collect_list(entry)).alias("_entries"))
-        return salted_join(keyed, entries, ["_text"], "left").drop("_text")
+        derived = F.expr(rule("_tokens", *map(self.inline, columns)))
+        return df.withColumn("_tokens", F.expr(tokens)).withColumn(out, derived).drop("_tokens")
 
 
 class WordLists:
@@ -75,7 +51,7 @@ class WordLists:
     `lexicon` and `rewrites` have the schemas of the tables `word_lexicon` and `text_rewrites`.
     """
 
-    def __init__(self, lexicon: DataFrame, rewrites: DataFrame, inline_limit: int = INLINE_LIMIT):
+    def __init__(self, lexicon: DataFrame, rewrites: DataFrame, max_entries: int = MAX_ENTRIES):
         tagged_noun = F.col("pos_tag").startswith("NN")
         self.lexicon = WordTable(
             lexicon.select(
@@ -86,12 +62,12 @@ class WordLists:
                 # A tag that only confirms the guess from the word's ending need not be carried around.
                 F.when(tagged_noun != F.expr(nouns.looks_like_noun("word")), tagged_noun).alias("is_noun"),
             ),
-            inline_limit,
+            max_entries,
         )
+        self.word_classes = WordTable(lexicon.select("word", "pos_tag"), max_entries)
 
         def of_kind(kind: str) -> DataFrame:
             return rewrites.where(F.col("kind") == kind).select(F.col("form").alias("word"), "replacement")
 
-        self.contractions = WordTable(of_kind("contraction"), inline_limit, text.plain_apostrophes)
-        # Unicode defines only a few thousand emoji, so their list is always inlined.
-        self.emoji = WordTable(of_kind("emoji"), INLINE_LIMIT)
+        self.contractions = WordTable(of_kind("contraction"), max_entries, text.plain_apostrophes)
+        self.emoji = WordTable(of_kind("emoji"), max_entries)

@@ -7,8 +7,9 @@ from keymood.models import linear, linear_training, scoring, tuning, word_weight
 from keymood.models.effects import adjusted_sentiment
 from keymood.models.network_training import Training, train_network
 from keymood.models.scoring import read_network
-from keymood.models.tagger import NounTagger
+from keymood.models.tagger import NounTagger, train_tagger
 from keymood.models.versions import ModelStore, load_weights
+from keymood.operators.cleaning import clean_text
 from keymood.operators.enrichment import join_keywords
 from keymood.operators.mentions import comment_keywords, current_versions, scorable_rows
 from keymood.plans.inputs import read_bodies, replay_processed_log
@@ -103,12 +104,13 @@ def train_sequence_model(spark: SparkSession, tables_dir: str, output: str | Non
     return scoring.rank_versions(read_table(spark, output, "model_checkpoints"), vocabulary, examples.where("held_out"))
 
 
-def extract_nouns_in_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train a noun tagger on the raw comments and the tag dictionary, and take each body's nouns with it."""
-    comments = read_bodies(spark, tables_dir)
-    lexicon = read_table(spark, tables_dir, "word_lexicon")
-    tagger = NounTagger.train(comments, lexicon, read_word_lists(spark, tables_dir))
-    return join_keywords(tagger.extract_nouns(comments).select("seq", "nouns"), count_as="noun_count")
+def extract_nouns_in_context(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Train and save a noun tagger on the tagged texts that are not held out, and take each body's nouns with it."""
+    store = ModelStore(spark, output or new_folder(spark, "tagger"), linear.LINEAR_WEIGHTS)
+    lists = read_word_lists(spark, tables_dir)
+    store.save(train_tagger(read_table(spark, tables_dir, "tagged_texts").where("NOT held_out"), lists), ["final"])
+    listed = NounTagger.load(store.read(), lists).extract_nouns(clean_text(read_bodies(spark, tables_dir), lists))
+    return join_keywords(listed.select("seq", "nouns"), count_as="noun_count")
 
 
 def fit_word_weights(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
