@@ -1,7 +1,7 @@
 """The command line: run a ready-made job, run one stage of the pipeline as a stream, or ask a question."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keymood.models.linear import LINEAR_WEIGHTS, LinearClassifier
 from keymood.models.scoring import SentimentModel, labelled_examples, model_mentions, predict_texts, read_network
+from keymood.models.tagger import NounTagger
 from keymood.models.versions import ModelStore, NoModelError
 from keymood.operators.decoding import decode_processed_messages
 from keymood.operators.serving import DEFAULT_MINUTES
 from keymood.operators.word_lists import WordLists
 from keymood.plans.catalog import JOBS
 from keymood.schemas import TABLES
-from keymood.session import small_table
+from keymood.session import prepare_for_json, small_table
 from keymood.sources.starter_lists import starter_word_lists
 from keymood.sources.tables import read_word_lists
-from keymood.sources.topics import open_topic
+from keymood.sources.topics import Topic, TopicSettings, open_topic
 from keymood.streaming.counters import KeywordChangelog
 from keymood.streaming.enrich import run_enrichment
 from keymood.streaming.ingest import DumpPublisher
@@ -28,6 +29,17 @@ from keymood.streaming.serving import ServingTable
 from keymood.streaming.training import StreamTrainer
 
 _TOPIC = "topic: a folder, or kafka://<servers>/<name>"
+_TOPIC_ARGUMENTS = "--max-per-trigger --messages-per-file --read-option --write-option"
+
+
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+_OPTIONS = {"type": _option, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
 _ARGUMENTS = {
     "job": {"choices": JOBS, "metavar": "JOB", "help": "a name from `keymood jobs`"},
@@ -42,6 +54,15 @@ _ARGUMENTS = {
     "--snapshots": {"required": True, "help": f"snapshot {_TOPIC}"},
     "--output": {"required": True, "help": "folder for this stage's checkpoint and tables; reuse it to resume"},
     "--interval": {"help": "keep running and look for data this often, e.g. '10 seconds'"},
+    "--max-per-trigger": {"type": int, "help": "most messages in one micro-batch; by default all that wait"},
+    "--messages-per-file": {
+        "type": int,
+        "default": TopicSettings.messages_per_file,
+        "help": "most messages in one file of a folder topic; give all stages the same (default %(default)s)",
+    },
+    "--read-option": {**_OPTIONS, "help": "option for reading topics, e.g. kafka.fetch.min.bytes=1024; repeatable"},
+    "--write-option": {**_OPTIONS, "help": "option for writing topics, e.g. kafka.linger.ms=100; repeatable"},
+    "--tagger": {"help": "find nouns in context, with what `run extract_nouns_in_context --store` saved here"},
     "--word-lists": {"help": "folder with word_lexicon and text_rewrites; by default small built-in lists"},
     "--network": {"help": "folder with model_checkpoints and subword_vocab"},
     "--classifier": {"help": "output folder of `keymood train`"},
@@ -77,13 +98,13 @@ def _parser() -> ArgumentParser:
                 model.add_argument(name, **_ARGUMENTS[name])
 
     add(_jobs, "")
-    add(_run, "job --tables --store --save")
-    add(_ingest, "--dumps --raw --output --interval")
-    add(_enrich, "--raw --processed --output --word-lists --interval --retries --retry-delay")
-    add(_train, "--processed --output --interval --stop-early --idle-limit")
-    add(_score, "--processed --snapshots --output --interval", needs_model=True)
-    add(_serve, "--snapshots --output --interval")
-    add(_live, "--dumps --output --word-lists --interval", needs_model=False)
+    add(_run, f"job --tables --store --save {_TOPIC_ARGUMENTS}")
+    add(_ingest, f"--dumps --raw --output --interval {_TOPIC_ARGUMENTS}")
+    add(_enrich, f"--raw --processed --output --word-lists --tagger --interval --retries --retry-delay {_TOPIC_ARGUMENTS}")
+    add(_train, f"--processed --output --interval --stop-early --idle-limit {_TOPIC_ARGUMENTS}")
+    add(_score, f"--processed --snapshots --output --interval {_TOPIC_ARGUMENTS}", needs_model=True)
+    add(_serve, f"--snapshots --output --interval {_TOPIC_ARGUMENTS}")
+    add(_live, f"--dumps --output --word-lists --interval {_TOPIC_ARGUMENTS}", needs_model=False)
     add(_lookup, "keywords --serving --minutes")
     add(_predict, "texts --word-lists", needs_model=True)
     return parser
@@ -98,9 +119,13 @@ def _jobs(_: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run a ready-made job on a folder of tables."""
     job = JOBS[options.job]
-    if options.store and "output" not in inspect.signature(job).parameters:
+    accepted = inspect.signature(job).parameters
+    if options.store and "output" not in accepted:
         raise SystemExit(f"{options.job} stores nothing; use --save to keep its result")
-    result = job(_spark(), options.tables, **({"output": options.store} if options.store else {}))
+    if _topic_settings(options) != TopicSettings() and "settings" not in accepted:
+        raise SystemExit(f"{options.job} takes no topic settings")
+    offered = {"output": options.store, "settings": _topic_settings(options)}
+    result = job(_spark(), options.tables, **{name: value for name, value in offered.items() if name in accepted})
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -109,13 +134,16 @@ def _run(options: Namespace) -> None:
 
 def _ingest(options: Namespace) -> None:
     """Publish new dump files to the raw topic in event-time order."""
-    wait_for(DumpPublisher(open_topic(_spark(), options.raw), options.output).start(options.dumps, _progress(options)))
+    wait_for(DumpPublisher(_topic(options.raw, options), options.output).start(options.dumps, _progress(options)))
 
 
 def _enrich(options: Namespace) -> None:
     """Clean, label and extract keywords from the raw topic into the processed topic."""
-    raw, processed = open_topic(_spark(), options.raw), open_topic(_spark(), options.processed)
-    run_enrichment(raw, processed, _word_lists(options), _progress(options), options.retries, options.retry_delay)
+    raw, processed = _topic(options.raw, options), _topic(options.processed, options)
+    lists, keywords = _word_lists(options), "nouns"
+    if options.tagger:
+        keywords = NounTagger.load(ModelStore(_spark(), options.tagger, LINEAR_WEIGHTS).read(), lists).extract_nouns
+    run_enrichment(raw, processed, lists, _progress(options), options.retries, options.retry_delay, keywords)
 
 
 def _train(options: Namespace) -> None:
@@ -127,21 +155,21 @@ def _train(options: Namespace) -> None:
 def _score(options: Namespace) -> None:
     """Score the processed topic and publish each keyword's running counts to the snapshot topic."""
     to_mentions = partial(model_mentions, model=_model(options))
-    changelog = KeywordChangelog(open_topic(_spark(), options.snapshots), options.output, "wall", to_mentions)
+    changelog = KeywordChangelog(_topic(options.snapshots, options), options.output, "wall", to_mentions)
     wait_for(changelog.start(_processed_stream(options), _progress(options)))
 
 
 def _serve(options: Namespace) -> None:
     """Keep the table of each keyword's latest snapshot."""
-    snapshots = open_topic(_spark(), options.snapshots)
+    snapshots = _topic(options.snapshots, options)
     wait_for(*ServingTable(_spark(), options.output).start(snapshots, _progress(options)))
 
 
 def _live(options: Namespace) -> None:
     """Run all stages as standing streams; the serving table is kept in <output>/serving."""
     lists, model, interval = _word_lists(options), _model(options), options.interval or "5 seconds"
-    with LivePipeline(_spark(), options.dumps, lists, options.output, interval, model) as pipeline:
-        pipeline.run_forever()
+    with LivePipeline(_spark(), options.dumps, lists, options.output, interval, model, _topic_settings(options)) as live:
+        live.run_forever()
 
 
 def _lookup(options: Namespace) -> None:
@@ -161,7 +189,18 @@ def _predict(options: Namespace) -> None:
 
 
 def _spark() -> SparkSession:
-    return SparkSession.builder.appName("keymood").getOrCreate()
+    spark = SparkSession.builder.appName("keymood").getOrCreate()
+    prepare_for_json(spark)
+    return spark
+
+
+def _topic_settings(options: Namespace) -> TopicSettings:
+    reading, writing = dict(options.read_option), dict(options.write_option)
+    return TopicSettings(options.max_per_trigger, options.messages_per_file, reading, writing)
+
+
+def _topic(location: str, options: Namespace) -> Topic:
+    return open_topic(_spark(), location, _topic_settings(options))
 
 
 def _progress(options: Namespace) -> Run:
@@ -169,7 +208,7 @@ def _progress(options: Namespace) -> Run:
 
 
 def _processed_stream(options: Namespace) -> DataFrame:
-    return decode_processed_messages(open_topic(_spark(), options.processed).follow())
+    return decode_processed_messages(_topic(options.processed, options).follow())
 
 
 def _word_lists(options: Namespace) -> WordLists:

@@ -10,7 +10,7 @@ from keymood.functions.times import MICROS
 from keymood.operators.keyed import evaluate_once
 from keymood.operators.salting import salted_join
 from keymood.schemas import COMMENT_FIELDS, PROCESSED, SNAPSHOT
-from keymood.session import materialize
+from keymood.session import REPEATED_JSON_NAMES_SETTING, materialize
 
 OK = "ok"
 
@@ -28,9 +28,10 @@ _COMMENT_READERS = {
 def with_json_fields(df: DataFrame, column: str) -> DataFrame:
     """Add `fields`, the top-level fields of `column`; null unless it is exactly one strict JSON object.
 
-    Of a name given twice the last counts, which Spark offers only as a session setting.
+    Of a name given twice the last counts, for which the session must have been through `prepare_for_json`.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if df.sparkSession.conf.get(REPEATED_JSON_NAMES_SETTING).lower() != "true":
+        raise ValueError(f"decoding JSON needs {REPEATED_JSON_NAMES_SETTING}; call keymood.session.prepare_for_json")
     # The parser ignores text after the first value. So the text is parsed as the first element of an
     # array, and it was a single value if the second element is the checksum that we put after it.
     checksum = f"xxhash64({column})"

@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of input tables.
 
 Every job is a function `(spark, tables_dir) -> DataFrame`. Jobs that store something also take
-`output`, which defaults to a new folder under `spark.checkpoint.dir`. Beside each module lies a
-`*_sql` module that states the same results in DuckDB SQL; the tests compare the two.
+`output`, which defaults to a new folder under `spark.checkpoint.dir`. Jobs that decode loose JSON begin with
+`session.prepare_for_json`. Beside each module lies a `*_sql` module that states the same results in DuckDB SQL; the
+tests compare the two.
 """

@@ -8,7 +8,7 @@ from keymood.models.versions import ModelStore
 from keymood.operators.decoding import decode_published_snapshots
 from keymood.plans.enrichment import enrich_comments
 from keymood.plans.inputs import replay_processed_log, restore_dumps
-from keymood.session import new_folder, spread
+from keymood.session import new_folder, prepare_for_json, spread
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table, read_word_lists
 from keymood.sources.topics import FileTopic
@@ -27,6 +27,7 @@ def stream_score_and_count(spark: SparkSession, tables_dir: str, output: str | N
 
 def dump_to_keyword_lookups(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Run everything once: dump files, raw and processed topics, model scores, served counts and answers."""
+    prepare_for_json(spark)
     output = output or new_folder(spark, "application")
     lists, network = read_word_lists(spark, tables_dir), scoring.read_network(spark, tables_dir)
     requests = read_table(spark, tables_dir, "lookup_requests")
@@ -45,6 +46,7 @@ def retrain_and_recount_keywords(spark: SparkSession, tables_dir: str, output: s
 
 def live_end_to_end_streams(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Run all stages as standing streams until they have caught up, then answer the lookups by the wall clock."""
+    prepare_for_json(spark)
     output = output or new_folder(spark, "live")
     dumps, lists = restore_dumps(spark, tables_dir, output), read_word_lists(spark, tables_dir)
     with LivePipeline(spark, dumps, lists, output, interval="100 milliseconds") as pipeline:

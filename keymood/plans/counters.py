@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keymood.operators.decoding import decode_published_snapshots
 from keymood.operators.encoding import Clock
-from keymood.plans.inputs import replay_processed_log
+from keymood.plans.inputs import processed_backlog, replay_processed_log
 from keymood.session import new_folder
-from keymood.sources.topics import FileTopic
+from keymood.sources.topics import FileTopic, TopicSettings
 from keymood.streaming import counters
+from keymood.streaming.runner import Run
 
 
 def stream_keyword_totals(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -40,6 +41,19 @@ def stream_keyword_changelog(
     return decode_published_snapshots(snapshots.read())
 
 
+def drain_topic_backlog(
+    spark: SparkSession, tables_dir: str, output: str | None = None, settings: TopicSettings = TopicSettings()
+) -> DataFrame:
+    """Count a topic's whole backlog in ordered batches of bounded size, and say for each message how far that got.
+
+    `settings` holds the batch limit, by default a fifth of the backlog, and the options for the topic.
+    """
+    output = output or new_folder(spark, "backlog")
+    job = counters.BacklogCounter(processed_backlog(spark, tables_dir, output, settings), output)
+    job.start(Run(f"{output}/checkpoint")).awaitTermination()
+    return job.receipts.read()
+
+
 def _final_table(job_class: type, spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
     job = job_class(spark, output)
     replay_processed_log(spark, tables_dir, output, job.start)

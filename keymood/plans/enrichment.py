@@ -6,7 +6,7 @@ from keymood.operators import enrichment
 from keymood.operators.encoding import comment_messages
 from keymood.operators.keyed import latest_per_key
 from keymood.schemas import PROCESSED_FIELDS
-from keymood.session import new_folder, spread
+from keymood.session import new_folder, prepare_for_json, spread
 from keymood.sources.incremental import ProcessedTable
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table, read_word_lists
@@ -29,6 +29,7 @@ def enrichment_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_enrich(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Replay the raw log through the enrichment stream, and give each comment's last processed record."""
+    prepare_for_json(spark)
     output = output or new_folder(spark, "enrichment")
     raw, processed = FileTopic(spark, f"{output}/raw"), FileTopic(spark, f"{output}/processed")
     lists, run = read_word_lists(spark, tables_dir), Run(f"{output}/checkpoint")

@@ -9,7 +9,7 @@ from keymood.operators import decoding, event_time
 from keymood.operators.salting import salted_join
 from keymood.plans.inputs import publish_dumps, restore_dumps
 from keymood.schemas import COMMENT_FIELDS
-from keymood.session import materialize, new_folder, spread
+from keymood.session import materialize, new_folder, prepare_for_json, spread
 from keymood.sources.dumps import read_dump_lines
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table
@@ -19,12 +19,14 @@ from keymood.streaming.runner import REPLAY_BATCHES, Run
 
 def decode_comment_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Type every dump line, or say why it is rejected; `strict` fails on the first bad line instead."""
+    prepare_for_json(spark)
     lines = spread(read_table(spark, tables_dir, "comment_lines"))
     return decoding.decode_comment_lines(lines, strict).select("line_id", "status", *COMMENT_FIELDS)
 
 
 def dump_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the fields and JSON types in each dump file, to spot schema drift before loading."""
+    prepare_for_json(spark)
     return decoding.dump_field_profile(spread(read_table(spark, tables_dir, "comment_lines")))
 
 
@@ -43,6 +45,7 @@ def ingest_comment_dump(spark: SparkSession, tables_dir: str, output: str | None
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Load the dumps from a watched folder into a comment table, and give the ledger per file."""
+    prepare_for_json(spark)
     output = output or new_folder(spark, "dump_loader")
     dumps = restore_dumps(spark, tables_dir, output)
     files_per_batch = math.ceil(len(read_dump_lines(spark, dumps).inputFiles()) / REPLAY_BATCHES)

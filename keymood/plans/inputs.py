@@ -1,6 +1,8 @@
 """Views of the input tables that several jobs start from."""
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +12,15 @@ from keymood.operators.decoding import decode_processed_messages
 from keymood.operators.encoding import processed_messages
 from keymood.operators.mentions import keyword_mentions
 from keymood.operators.serving import accepted_snapshots
-from keymood.session import spread
+from keymood.session import prepare_for_json, spread
 from keymood.sources.dumps import write_dump_lines
 from keymood.sources.tables import read_table, read_word_lists
-from keymood.sources.topics import FileTopic
+from keymood.sources.topics import FileTopic, TopicSettings
 from keymood.streaming.ingest import DumpPublisher
 from keymood.streaming.runner import Run, replay
 
+_BACKLOG_BATCHES, _FILES_PER_BATCH, _LEAST_BATCH_LIMIT = 5, 16, 32
+
 
 def read_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """`seq` and `body` of every raw comment."""
@@ -36,6 +40,7 @@ def read_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usable messages of the snapshot log, decoded."""
+    prepare_for_json(spark)
     return accepted_snapshots(spread(read_table(spark, tables_dir, "snapshot_messages")))
 
 
@@ -47,12 +52,25 @@ def restore_dumps(spark: SparkSession, tables_dir: str, output: str) -> str:
 
 def publish_dumps(spark: SparkSession, tables_dir: str, output: str) -> FileTopic:
     """The raw topic under `output`, after the archived dumps have been published to it."""
+    prepare_for_json(spark)
     raw = FileTopic(spark, f"{output}/raw")
     dumps = restore_dumps(spark, tables_dir, output)
     DumpPublisher(raw, output).start(dumps, Run(f"{output}/checkpoints/ingest")).awaitTermination()
     return raw
 
 
+def processed_backlog(
+    spark: SparkSession, tables_dir: str, output: str, settings: TopicSettings = TopicSettings()
+) -> FileTopic:
+    """A topic under `output` in which the whole processed log waits. By default it is read a fifth at a time."""
+    log = read_table(spark, tables_dir, "processed_comments")
+    limit = settings.max_per_trigger or max(_LEAST_BATCH_LIMIT, math.ceil(log.count() / _BACKLOG_BATCHES))
+    per_file = min(settings.messages_per_file, max(1, limit // _FILES_PER_BATCH))
+    topic = FileTopic(spark, f"{output}/processed", replace(settings, max_per_trigger=limit, messages_per_file=per_file))
+    topic.publish(processed_messages(log), 0)
+    return topic
+
+
 def replay_processed_log(
     spark: SparkSession, tables_dir: str, output: str, start: Callable[[DataFrame, Run], StreamingQuery]
 ) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keymood.operators import decoding, lookups, serving
 from keymood.operators.mentions import with_percent
 from keymood.plans.inputs import read_mentions, read_snapshots
-from keymood.session import new_folder, spread
+from keymood.session import new_folder, prepare_for_json, spread
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table
 from keymood.sources.topics import FileTopic
@@ -18,6 +18,7 @@ _SNAPSHOT_COLUMNS = ("seq", "keyword", "positive", "total", "snapshot_time")
 
 def decode_snapshots(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Decode the snapshot log and give the usable messages. The stored table keeps the others with their reason."""
+    prepare_for_json(spark)
     decoded = decoding.decode_snapshots(spread(read_table(spark, tables_dir, "snapshot_messages")))
     bad_payload = F.when(~decoding.is_accepted(), F.col("payload")).alias("payload")
     judged = decoded.select(*_SNAPSHOT_COLUMNS, "status", bad_payload)
@@ -75,6 +76,7 @@ def snapshot_counter_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_latest_snapshots(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Replay the snapshot log through the stream that maintains the serving table, and give that table."""
+    prepare_for_json(spark)
     output = output or new_folder(spark, "serving_stream")
     topic, run = FileTopic(spark, f"{output}/snapshots"), Run(f"{output}/checkpoints")
     job, log = ServingTable(spark, output), read_table(spark, tables_dir, "snapshot_messages")
@@ -84,6 +86,7 @@ def stream_latest_snapshots(spark: SparkSession, tables_dir: str, output: str |
 
 def serve_keyword_lookups(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Follow the snapshot log as a stream, and store each lookup's answer as of the moment it was asked."""
+    prepare_for_json(spark)
     output = output or new_folder(spark, "lookup_service")
     topic, run = FileTopic(spark, f"{output}/snapshots"), Run(f"{output}/checkpoint")
     job, log = SnapshotHistory(spark, output), read_table(spark, tables_dir, "snapshot_messages")

@@ -7,24 +7,26 @@ from keymood.functions.times import as_timestamp
 from keymood.operators import decoding, encoding, enrichment, event_time, mentions, predictions
 from keymood.plans.ingest import decode_comment_lines
 from keymood.plans.inputs import (
+    processed_backlog,
     publish_dumps,
     read_mentions,
     read_snapshots,
-    replay_processed_log,
     restore_dumps,
     rewritten_bodies,
 )
 from keymood.schemas import TABLES
-from keymood.session import new_folder
+from keymood.session import new_folder, prepare_for_json
 from keymood.sources import dumps
 from keymood.sources.stored import BatchTable
 from keymood.sources.tables import read_table, read_word_lists
 from keymood.sources.topics import FileTopic
 from keymood.streaming.enrich import read_processed_table
+from keymood.streaming.runner import Run
 
 
 def read_ndjson(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Read the typed comments straight from the dump files, skipping bad lines."""
+    prepare_for_json(spark)
     folder = restore_dumps(spark, tables_dir, output or new_folder(spark, "dumps"))
     return dumps.read_ndjson(spark, folder, strict=False)
 
@@ -37,16 +39,18 @@ def cast_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_comments(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Publish the raw log as JSON messages keyed by id, and give each message's key and decoded value."""
+    prepare_for_json(spark)
     topic = FileTopic(spark, output or new_folder(spark, "raw_topic"))
     topic.publish(encoding.comment_messages(_raw(spark, tables_dir)), 0)
     return decoding.decode_raw_messages(topic.read(), "key").withColumnRenamed("key", "message_key")
 
 
 def read_topic(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Subscribe to the processed topic from its earliest message while it fills, archiving what arrives."""
+    """Subscribe to the processed topic from its earliest message, and archive it in batches of bounded size."""
     output = output or new_folder(spark, "topic_archive")
     archive = BatchTable(spark, f"{output}/archive", TABLES["processed_comments"])
-    replay_processed_log(spark, tables_dir, output, lambda rows, run: run.for_each_batch(rows, archive.append, archive))
+    rows = decoding.decode_processed_messages(processed_backlog(spark, tables_dir, output).follow())
+    Run(f"{output}/checkpoint").for_each_batch(rows, archive.append, archive).awaitTermination()
     return archive.read()
 
 

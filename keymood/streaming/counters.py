@@ -3,7 +3,7 @@
 Every job has the same shape: build it on an output folder, `start` it on the decoded stream, and read
 its `table`. Plain sums live in Spark's state store. The others need a keyword's rows in order or have
 to take counts back, which per-key state would do in one task per keyword; they run as batch operators
-on each micro-batch instead, against their table as it stood before that batch.
+on each micro-batch instead, against the rows of their table that the batch touches.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keymood.functions.keywords import keyword_pieces
 from keymood.functions.times import HOUR
+from keymood.operators.decoding import decode_processed_messages
 from keymood.operators.encoding import Clock, snapshot_messages
 from keymood.operators.keyed import latest_per_key
 from keymood.operators.mentions import (
@@ -26,8 +28,8 @@ from keymood.operators.mentions import (
     with_percent,
 )
 from keymood.operators.trends import merge_spells, sliding_counts, spell_pieces
-from keymood.session import cached
-from keymood.sources.stored import KeyedTable
+from keymood.session import cached, small_table
+from keymood.sources.stored import BatchTable, KeyedTable
 from keymood.sources.topics import Topic
 from keymood.streaming.runner import Run
 
@@ -89,7 +91,9 @@ class KeywordChangelog:
             cached(self._to_mentions(processed).select(*columns)) as mentions,
             cached(self.table.read(before=batch, matching=mentions.select("keyword").distinct())) as opening,
         ):
-            self._sink.publish(snapshot_messages(running_keyword_sentiment(mentions, opening), self._clock), batch)
+            snapshots = snapshot_messages(running_keyword_sentiment(mentions, opening), self._clock)
+            # Readers of snapshots keep the one with the highest position, whenever it comes.
+            self._sink.publish(snapshots, batch, in_order=False)
             self.table.upsert(add_up(opening.unionByName(tally(mentions, "keyword")), "keyword"), batch)
 
 
@@ -132,15 +136,55 @@ class KeywordSpells:
         return run.for_each_batch(mentions, self._extend, self.table)
 
     def _extend(self, mentions: DataFrame, batch: int) -> None:
-        with (
-            cached(spell_pieces(mentions, self._gap)) as pieces,
-            cached(self.table.read(before=batch, matching=pieces.select("keyword").distinct())) as old,
-        ):
+        with cached(spell_pieces(mentions, self._gap)) as pieces, cached(self._within_reach(pieces, batch)) as old:
             new = merge_spells(old.unionByName(pieces), self._gap)
-            both = new.join(old.select(*self.table.keys, F.col("total").alias("old_total")), self.table.keys, "full")
+            before = old.selectExpr(*self.table.keys, "total AS old_total", "last_utc AS old_last_utc")
             # A spell changes only by gaining mentions; one without a new total was absorbed by another.
-            changed = both.where(~F.col("total").eqNullSafe(F.col("old_total"))).drop("old_total")
-            self.table.upsert(changed.withColumn("deleted", F.col("total").isNull()), batch)
+            changed = new.join(before, self.table.keys, "full").where("NOT total <=> old_total")
+            ended = {"deleted": F.col("total").isNull(), "last_utc": F.coalesce("last_utc", "old_last_utc")}
+            self.table.upsert(changed.withColumns(ended).drop("old_total", "old_last_utc"), batch)
+
+    def _within_reach(self, pieces: DataFrame, batch: int) -> DataFrame:
+        """The stored spells of the pieces' keywords that lie within `gap` of the pieces' span of time."""
+        first, last = (time or 0 for time in pieces.agg(F.min("first_utc"), F.max("last_utc")).first())
+        since, until = max(first - self._gap, -(2**63)), min(last + self._gap, 2**63 - 1)
+        is_near = (F.col("last_utc") >= since) & (F.col("first_utc") <= until)
+        return self.table.read(before=batch, matching=pieces.select("keyword").distinct(), where=is_near)
+
+
+class BacklogCounter:
+    """Counts keywords while it works off a topic, and records after each micro-batch how far it has come.
+
+    `progress` has one row per micro-batch with messages, and `receipts` one per message.
+    """
+
+    def __init__(self, source: Topic, output: str):
+        spark, figures = source.spark, "batch_no BIGINT, waiting BIGINT, counted BIGINT"
+        self.table = KeyedTable(spark, f"{output}/counters", f"keyword STRING, {_COUNTS}", ["keyword"])
+        self.progress = BatchTable(spark, f"{output}/progress", f"{figures}, consumed BIGINT")
+        self.receipts = BatchTable(spark, f"{output}/receipts", f"seq BIGINT, id STRING, mentions BIGINT, {figures}")
+        self._source = source
+
+    def start(self, run: Run) -> StreamingQuery:
+        processed = decode_processed_messages(self._source.follow())
+        return run.for_each_batch(processed.select("seq", "id", "cleaned", "sentiment", "nouns"), self._count, self.table)
+
+    def _count(self, processed: DataFrame, batch: int) -> None:
+        listed = F.when(is_labelled(), F.expr(f"array_size({keyword_pieces('nouns')})"))
+        with cached(processed.withColumn("mentions", F.coalesce(listed, F.lit(0)).cast("long"))) as messages:
+            with cached(tally(keyword_mentions(messages), "keyword")) as added:
+                stored = self.table.read(before=batch, matching=added.select("keyword"))
+                self.table.upsert(add_up(stored.unionByName(added), "keyword"), batch)
+            taken, mentions = messages.agg(F.count("*"), F.sum("mentions")).first()
+            if not taken:
+                return
+            earlier = self.progress.read(self.progress.batches(before=batch)[-1:]).first()
+            steps = {"batch_no": 1, "counted": mentions, "consumed": taken}
+            state = {name: step + (earlier[name] if earlier else 0) for name, step in steps.items()}
+            state["waiting"] = self._source.size() - state["consumed"]
+            figures = (f"{state[name]}L AS {name}" for name in ("batch_no", "waiting", "counted"))
+            self.receipts.append(messages.selectExpr("seq", "id", "mentions", *figures), batch)
+            self.progress.append(small_table(self._source.spark, [state], self.progress.schema), batch)
 
 
 def _signed_mentions(versions: DataFrame, sign: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keymood.operators.decoding import decode_processed_messages, decode_raw_messages
 from keymood.operators.encoding import processed_messages
-from keymood.operators.enrichment import enrich_comments
+from keymood.operators.enrichment import Keywords, enrich_comments
 from keymood.operators.keyed import latest_per_key
 from keymood.operators.word_lists import WordLists
 from keymood.session import spread
@@ -13,18 +13,29 @@ from keymood.sources.topics import Topic
 from keymood.streaming.runner import Run, run_with_retries
 
 
-def start_enrichment(source: Topic, sink: Topic, lists: WordLists, run: Run) -> StreamingQuery:
+def start_enrichment(
+    source: Topic, sink: Topic, lists: WordLists, run: Run, keywords: Keywords = "nouns"
+) -> StreamingQuery:
     """Clean, label and extract keywords from each raw message, and publish it as an upsert by id."""
 
     def enrich(messages: DataFrame, batch: int) -> None:
-        sink.publish(processed_messages(enrich_comments(decode_raw_messages(spread(messages)), lists)), batch)
+        processed = enrich_comments(decode_raw_messages(spread(messages)), lists, keywords=keywords)
+        sink.publish(processed_messages(processed), batch)
 
     return run.for_each_batch(source.follow(), enrich, sink)
 
 
-def run_enrichment(source: Topic, sink: Topic, lists: WordLists, run: Run, retries: int = 3, delay: float = 30) -> None:
+def run_enrichment(
+    source: Topic,
+    sink: Topic,
+    lists: WordLists,
+    run: Run,
+    retries: int = 3,
+    delay: float = 30,
+    keywords: Keywords = "nouns",
+) -> None:
     """Run the enrichment stream, resuming it `delay` seconds after each of up to `retries` failures."""
-    run_with_retries(lambda: start_enrichment(source, sink, lists, run), retries, delay)
+    run_with_retries(lambda: start_enrichment(source, sink, lists, run, keywords), retries, delay)
 
 
 def read_processed_table(topic: Topic) -> DataFrame:

@@ -12,7 +12,7 @@ from keymood.models.scoring import SentimentModel, labelled_examples, model_ment
 from keymood.models.versions import load_weights
 from keymood.operators.decoding import decode_processed_messages
 from keymood.operators.word_lists import WordLists
-from keymood.sources.topics import FileTopic
+from keymood.sources.topics import FileTopic, TopicSettings
 from keymood.streaming.counters import KeywordChangelog
 from keymood.streaming.enrich import start_enrichment
 from keymood.streaming.ingest import DumpPublisher
@@ -37,13 +37,14 @@ class LivePipeline:
         output: str,
         interval: str = "5 seconds",
         model: SentimentModel | None = None,
+        topics: TopicSettings = TopicSettings(),
     ):
         self._dumps, self._lists, self._output, self._model = dumps, lists, output, model
         self._run = Run(f"{output}/checkpoints", interval)
         self._raw, self._processed, self._snapshots = (
-            FileTopic(spark, f"{output}/topics/{name}") for name in ("raw", "processed", "snapshots")
+            FileTopic(spark, f"{output}/topics/{name}", topics) for name in ("raw", "processed", "snapshots")
         )
-        self.trainer = StreamTrainer(spark, f"{output}/model", save_every=1)
+        self.trainer = StreamTrainer(spark, f"{output}/model", save_every=None)
         self.serving = ServingTable(spark, f"{output}/serving")
         self._trained: LinearClassifier | None = None
         self._feeding: list[StreamingQuery] = []

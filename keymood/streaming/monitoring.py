@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from keymood.functions.measures import cross_entropy, is_probability
 from keymood.functions.times import HOUR, epoch_seconds
 from keymood.operators.predictions import predicted_hour
-from keymood.operators.salting import HotKeys, salted_join
+from keymood.operators.salting import salted_join
 from keymood.session import cached
-from keymood.sources.stored import BatchTable, KeyedTable
+from keymood.sources.stored import KeyedTable
 from keymood.streaming.runner import Run
 
 _PREDICTION = "prediction_id BIGINT, id STRING, model_step BIGINT, predicted DOUBLE, predicted_at TIMESTAMP"
@@ -21,14 +21,16 @@ class PredictionLoss:
     """Mean cross-entropy per model and hour, over predictions made within `max_delay` seconds of their comment.
 
     A comment's label is the first usable one in its log. Either side may come first and however late,
-    so both are kept in tables rather than in join state that a watermark would have to expire.
+    so nothing is left to join state that a watermark would have to expire. Instead, each micro-batch looks up its
+    own keys in three tables: the labels, the ids of the predictions seen, and the predictions that still wait.
     """
 
     def __init__(self, spark: SparkSession, output: str, max_delay: int = HOUR):
         schema = "model_step BIGINT, hour_start BIGINT, matched BIGINT, loss DOUBLE"
         self.table = KeyedTable(spark, f"{output}/hourly_loss", schema, ["model_step", "hour_start"])
-        self._predictions = BatchTable(spark, f"{output}/seen_predictions", f"{_PREDICTION}, {_LABEL}")
-        self._labels = BatchTable(spark, f"{output}/first_labels", f"id STRING, {_LABEL}")
+        self._labels = KeyedTable(spark, f"{output}/labels", f"id STRING, {_LABEL}", ["id"])
+        self._seen = KeyedTable(spark, f"{output}/seen", "prediction_id BIGINT", ["prediction_id"])
+        self._waiting = KeyedTable(spark, f"{output}/waiting", _PREDICTION, ["id", "prediction_id"])
         self._max_delay = max_delay
 
     def start(self, predictions: DataFrame, processed: DataFrame, run: Run) -> StreamingQuery:
@@ -40,23 +42,30 @@ class PredictionLoss:
 
     def _update(self, events: DataFrame, batch: int) -> None:
         """Count each pair in the batch that brings its later half."""
-        earlier = self._labels.batches(before=batch)
-        with cached(events):
-            self._remember(events, earlier, batch)
-        waiting = self._predictions.read(earlier).where("label IS NULL").select(*_PREDICTION_FIELDS)
-        relieved = salted_join(waiting, self._labels.read([batch]), ["id"])
-        self._count(self._predictions.read([batch]).unionByName(relieved), batch)
+        with cached(events), cached(self._labels_for(events, batch)) as labels:
+            new_labels = labels.where("is_new").drop("is_new")
+            arrived = events.dropna(subset="prediction_id").select(*_PREDICTION_FIELDS)
+            seen = self._seen.read(before=batch, matching=arrived.select("prediction_id"))
+            new = arrived.distinct().join(seen, "prediction_id", "left_anti").withColumn("waited", F.lit(False))
+            relieved = self._waiting.read(before=batch, matching=new_labels.select("id"))
+            with (
+                cached(new.unionByName(relieved.withColumn("waited", F.lit(True)))) as open_predictions,
+                cached(salted_join(open_predictions, labels, ["id"], "left")) as pairs,
+            ):
+                self._labels.upsert(new_labels, batch)
+                self._seen.upsert(pairs.where("NOT waited").select("prediction_id"), batch)
+                changed = pairs.where("waited OR label IS NULL").selectExpr(*_PREDICTION_FIELDS, "waited AS deleted")
+                self._waiting.upsert(changed, batch)
+                self._count(pairs, batch)
 
-    def _remember(self, events: DataFrame, earlier: list[int], batch: int) -> None:
-        """Store the first labels of new comments, and the new predictions with their label if it is known by now."""
-        firsts = (F.min_by(name, "seq").alias(name) for name in ("label", "created_utc"))
-        labels = events.dropna(subset="seq").groupBy("id").agg(*firsts)
-        self._labels.append(_unseen(labels, self._labels.read(earlier), "id"), batch)
-
-        arrived = events.dropna(subset="prediction_id").select(*_PREDICTION_FIELDS)
-        new = _unseen(arrived.distinct(), self._predictions.read(earlier), "prediction_id")
-        known = self._labels.read([*earlier, batch]).join(arrived.select("id").distinct(), "id", "left_semi")
-        self._predictions.append(HotKeys(arrived, ["id"]).join(new, known, "left"), batch)
+    def _labels_for(self, events: DataFrame, batch: int) -> DataFrame:
+        """The label of each comment that the batch names, if there is one by now, and whether it `is_new`."""
+        known = self._labels.read(before=batch, matching=events.select("id").distinct())
+        offered = events.dropna(subset="seq").select(*known.columns, "seq")
+        # A stored label has no seq, which sorts it first.
+        first = F.min(F.struct("seq", "label", "created_utc")).alias("earliest")
+        firsts = known.unionByName(offered, allowMissingColumns=True).groupBy("id").agg(first)
+        return firsts.selectExpr("id", "earliest.label", "earliest.created_utc", "earliest.seq IS NOT NULL AS is_new")
 
     def _count(self, pairs: DataFrame, batch: int) -> None:
         delay = epoch_seconds("predicted_at") - F.col("created_utc")
@@ -67,8 +76,3 @@ class PredictionLoss:
             pooled = F.sum(F.col("loss") * F.col("matched")) / F.sum("matched")
             hours = stored.unionByName(added).groupBy(*self.table.keys)
             self.table.upsert(hours.agg(F.sum("matched").alias("matched"), pooled.alias("loss")), batch)
-
-
-def _unseen(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    # Narrowing the stored side first lets Spark scan it against a small batch instead of shuffling it.
-    return arrived.join(stored.select(key).join(arrived.select(key), key, "left_semi"), key, "left_anti")

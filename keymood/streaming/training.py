@@ -1,12 +1,14 @@
 """Training the linear classifier step by step on a stream of examples."""
 
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keymood.models.linear import LINEAR_WEIGHTS, with_features
-from keymood.models.linear_training import Learner, learn, shard_examples
+from keymood.models.linear_training import ROWS_PER_STEP, Learner, learn, shard_examples
 from keymood.models.versions import ModelStore, arrays_to_row, row_to_arrays
 from keymood.session import cached
 from keymood.sources.stored import BatchTable
@@ -20,23 +22,25 @@ _PROGRESS = "weights ARRAY<DOUBLE>, evidence ARRAY<DOUBLE>, step BIGINT, loss DO
 class StreamTrainer:
     """Learns from rows of `seq`, `cleaned` and `label`, and keeps its versions in `store`.
 
-    A step is one update from 64 rows. When a micro-batch takes the steps past a multiple of `save_every`,
-    the model is saved as latest, and as best if its loss is the lowest so far. With `stop_early`, training
-    ends at the first micro-batch whose loss is below `stop_loss`. The state after each micro-batch is stored
-    under its number, so one that is replayed changes nothing.
+    A micro-batch is dealt into `shards`, by default as many as its size calls for, and in one step each shard learns
+    from 64 rows. At every multiple of `save_every` steps the shards are averaged and the model is saved as latest, and
+    as best if its loss since the last average is the lowest so far. With `stop_early`, training ends as soon as that
+    loss is below `stop_loss`. The state after each micro-batch is stored under its number, so one that is replayed
+    changes nothing. Without `save_every`, the model is saved after each micro-batch.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
-        save_every: int = 50,
+        save_every: int | None = 50,
         stop_early: bool = False,
         stop_loss: float = GOOD_ENOUGH_LOSS,
+        shards: int | None = None,
     ):
         self.store = ModelStore(spark, f"{output}/versions", LINEAR_WEIGHTS)
         self._progress = BatchTable(spark, f"{output}/progress", _PROGRESS)
-        self._save_every = save_every
+        self._save_every, self._shards = save_every, shards
         self._stop_loss = stop_loss if stop_early else None
         self._last_batch, self._state = self._resume()
         self._idle_since: float | None = None
@@ -72,12 +76,25 @@ class StreamTrainer:
         if batch <= self._last_batch or self._is_good_enough():
             return
         self._idle_since = None
-        with cached(examples):
-            [state] = learn([self._state], with_features(shard_examples(examples, "seq")))
+        # The low 33 bits of this id count the rows of a partition.
+        step = F.expr(f"(monotonically_increasing_id() % {2**33}) DIV {ROWS_PER_STEP}")
+        with cached(examples), cached(shard_examples(examples, "seq", self._shards).withColumn("step", step)) as shards:
+            state = self._learn_in_rounds(shards)
         if state.step > self._state.step:
+            self._progress.append(arrays_to_row(examples.sparkSession, vars(state), _PROGRESS), batch)
+            self._progress.retire(self._progress.batches(before=batch))
+        self._last_batch, self._state, self._idle_since = batch, state, time.monotonic()
+
+    def _learn_in_rounds(self, shards: DataFrame) -> Learner:
+        """Take a micro-batch's steps in rounds that end where a save is due, until they run out or the loss is low."""
+        state, first = self._state, self._state.step
+        end = first + (shards.agg(F.max("step") + 1).first()[0] or 0)
+        while state.step < end and not self._is_good_enough(state):
+            due = (state.step // self._save_every + 1) * self._save_every if self._save_every else end
+            rows = shards.where(F.col("step").between(state.step - first, due - first - 1))
+            state = replace(learn([state], with_features(rows))[0], step=min(due, end))
             if self._is_good_enough(state):
                 self.store.save(state.as_version(), ["best", "latest"])
-            elif state.step // self._save_every > self._state.step // self._save_every:
+            elif state.step == due:
                 self.store.save_progress(state.as_version())
-            self._progress.append(arrays_to_row(examples.sparkSession, vars(state), _PROGRESS), batch)
-        self._last_batch, self._state, self._idle_since = batch, state, time.monotonic()
+        return state
