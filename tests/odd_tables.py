@@ -96,6 +96,10 @@ def write_odd_tables(source: str, target: Path) -> None:
             {"form": "<3", "kind": "emoji", "replacement": ":big_Heart:"},
             {"form": "", "kind": "emoji", "replacement": "nothing"},
         ],
+        "tagged_texts": [
+            {"text_id": -1, "held_out": False, "tokens": []},
+            {"text_id": -2, "held_out": False, "tokens": [{"word": None, "tag": "NN"}, {"word": "", "tag": None}]},
+        ],
         "subword_vocab": [],
         "model_checkpoints": [],
     }

@@ -35,6 +35,22 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_nodes(df: DataFrame) -> list[tuple[str, int]]:
+    """Run `df`, and give each step of the plan that ran with the rows it produced. A reused shuffle counts once."""
+    df.collect()
+    nodes, waiting = [], [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        rows = node.metrics().get("numOutputRows")
+        nodes.append((node.simpleString(100), rows.get().value() if rows.isDefined() else 0))
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+    return nodes
+
+
 def run_sql(statement: str, tables_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -1,19 +1,20 @@
 """Trained models, by held-out accuracy or against an exact solution."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keymood.models.linear import LINEAR_WEIGHTS
 from keymood.models.linear_training import train_classifier
-from keymood.models.tagger import NounTagger
+from keymood.models.tagger import NounTagger, train_tagger
 from keymood.models.versions import ModelStore, Version, load_weights
 from keymood.models.word_weights import fit_word_weights
-from keymood.operators import cleaning, enrichment
-from keymood.operators.word_lists import WordLists
+from keymood.operators import enrichment
 from keymood.plans import application, keywords, modelling
 from keymood.sources.stored import BatchTable
 from keymood.sources.tables import read_table
@@ -63,9 +64,11 @@ def test_training_jobs_take_odd_rows_and_score_equal_texts_equally(spark, odd_ta
         assert len(answers) == len(dict(answers)) and all(0 < probability < 1 for _, probability in answers)
 
 
-def test_training_does_not_depend_on_how_the_input_is_split(spark):
+def test_training_does_not_depend_on_how_the_input_is_split_or_on_the_cores(spark):
     examples = easy_examples(spark, 2500)
-    first, second = train_classifier(examples), train_classifier(examples.repartition(7))
+    first = train_classifier(examples)
+    with mock.patch.object(SparkContext, "defaultParallelism", 256):
+        second = train_classifier(examples.repartition(7))
     np.testing.assert_allclose(first.weights["coefficients"], second.weights["coefficients"], rtol=1e-9)
 
 
@@ -110,7 +113,7 @@ def test_a_resumed_trainer_ignores_a_replayed_batch(spark, folder):
     log.append(easy_examples(spark, 65, first_seq=130), 1)
     resumed = StreamTrainer(spark, folder, save_every=4)
     resumed.train(log.follow(), run)
-    assert_rows(resumed.store.read().select("slot", "step"), [("best", 5), ("latest", 5), ("final", 5)])
+    assert_rows(resumed.store.read().select("slot", "step"), [("best", 4), ("latest", 4), ("final", 5)])
 
 
 @pytest.mark.parametrize(
@@ -123,6 +126,16 @@ def test_a_standing_trainer_ends_early_or_when_the_stream_runs_dry(spark, folder
     assert_rows(trainer.store.read().select("slot", "step"), [(slot, 15) for slot in slots])
 
 
+@pytest.mark.parametrize(("stop_early", "saves"), [(False, [50, 100, 120]), (True, [50, 50])])
+def test_a_long_micro_batch_saves_and_stops_on_the_way(spark, folder, stop_early, saves):
+    log = BatchTable(spark, f"{folder}/log", EXAMPLES)
+    log.append(easy_examples(spark, 120 * 64), 0)
+    trainer = StreamTrainer(spark, folder, stop_early=stop_early, shards=1)
+    with mock.patch.object(trainer.store, "save", wraps=trainer.store.save) as save:
+        trainer.train(log.follow(), Run(f"{folder}/checkpoint"))
+    assert [call.args[0].step for call in save.call_args_list] == saves
+
+
 def exact_word_weights(texts, labels):
     """Newton's method on the dense problem."""
     sets = [set(text.split(" ")) | {""} for text in texts]
@@ -142,13 +155,12 @@ def test_word_weights_reach_the_optimum(spark, odd_tables):
     assert_rows(modelling.fit_word_weights(spark, odd_tables), expected, tolerance=0.002)
 
 
-@pytest.mark.parametrize(("count", "max_dense_words"), [(3, 10), (20_000, 2)])
-def test_word_weights_without_words_and_beyond_the_dense_limit(spark, count, max_dense_words):
-    texts = [("good", "bad", "")[n % 3] + (f" rare{n % 4}" if n < 40 else "") for n in range(count)]
-    labels = [0.95 if n < 40 and n % 4 == 0 else (0.8, 0.3, 0.5)[n % 3] for n in range(count)]
-    examples = table(spark, "id BIGINT, cleaned STRING, label DOUBLE", zip(range(count), texts, labels))
-    fitted = fit_word_weights(examples, max_dense_words=max_dense_words)
-    assert_rows(fitted, exact_word_weights(texts, labels), tolerance=0.002)
+@pytest.mark.parametrize("count", [3, 600])
+def test_word_weights_without_words_and_with_words_that_nearly_always_meet(spark, count):
+    texts = [("good fine nice", "bad poor awful", "")[n % 3] + (" fine", " poor", "")[min(n % 50, 2)] for n in range(count)]
+    labels = [(0.95, 0.1, 0.5)[n % 3] for n in range(count)]
+    examples = table(spark, "cleaned STRING, label DOUBLE", zip(texts, labels))
+    assert_rows(fit_word_weights(examples), exact_word_weights(texts, labels), tolerance=0.002)
 
 
 def test_adjusted_sentiment_solves_the_ridge_regression(spark, odd_tables):
@@ -169,20 +181,31 @@ def test_adjusted_sentiment_solves_the_ridge_regression(spark, odd_tables):
     assert_rows(modelling.subreddit_adjusted_keyword_sentiment(spark, odd_tables), expected, tolerance=0.0003)
 
 
-def test_context_tags_unlisted_words_better_than_their_endings(spark, medium_tables):
-    comments, lexicon = (read_table(spark, medium_tables, name) for name in ("raw_comments", "word_lexicon"))
-    is_hidden = F.expr("pmod(hash(word), 4) = 0 AND NOT is_stopword AND pos_tag IS NOT NULL")
-    truth = {row.word: row.pos_tag.startswith("NN") for row in lexicon.where(is_hidden).collect()}
-    lists = WordLists(lexicon.where(~is_hidden), read_table(spark, medium_tables, "text_rewrites"))
-    by_ending = enrichment.extract_nouns(cleaning.clean_text(comments.dropna(subset="body"), lists), lists)
-    tagger = NounTagger.train(comments, lexicon.where(~is_hidden), lists)
-    tagged = tagger.extract_nouns(by_ending, "in_context").collect()
-    occurrences = [(word, row) for row in tagged for word in row.cleaned.split() if word in truth]
+@pytest.fixture(scope="module")
+def tagger(spark, medium_tables, lists, tmp_path_factory):
+    """A tagger that has been saved and loaded again."""
+    store = ModelStore(spark, str(tmp_path_factory.mktemp("tagger")), LINEAR_WEIGHTS)
+    store.save(train_tagger(read_table(spark, medium_tables, "tagged_texts").where("NOT held_out"), lists), ["final"])
+    return NounTagger.load(store.read(), lists)
+
+
+def test_the_tagger_beats_the_dictionary_on_every_part_of_the_held_out_texts(spark, medium_tables, tagger):
+    rules, held_out = brute_force.TextRules(medium_tables), read_table(spark, medium_tables, "tagged_texts").where("held_out")
+    outcomes = [
+        (row.text_id % 3, word in rules.lexicon, is_noun == tag.startswith("NN"), bool(rules.nouns(word)) == tag.startswith("NN"))
+        for row in tagger.tag(held_out, "tokens.word", "are_nouns").collect()
+        for (word, tag), is_noun in zip(row.tokens, row.are_nouns, strict=True)
+        if word and tag
+    ]
+    third, is_listed, in_context, by_dictionary = np.array(outcomes).T
+    for part in (third == 0, third == 1, third == 2, is_listed == 0, is_listed == 1):
+        assert in_context[part].mean() > max(0.85, by_dictionary[part].mean())
 
-    def accuracy(column):
-        return np.mean([(word in row[column]) == truth[word] for word, row in occurrences])
 
-    assert accuracy("in_context") > max(0.9, accuracy("nouns") + 0.05)
+def test_enrichment_can_take_a_word_as_a_noun_in_one_place_and_not_in_another(spark, lists, tagger):
+    comments = table(spark, "body STRING", [("A great book!",), ("People never book tickets!",), ("",)])
+    enriched = enrichment.enrich_comments(comments, lists, keywords=tagger.extract_nouns)
+    assert ["book" in row.nouns for row in enriched.collect()] == [True, False, False]
 
 
 def test_the_tagger_answers_for_every_comment(spark, odd_tables):

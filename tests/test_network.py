@@ -2,9 +2,11 @@
 
 from collections import Counter
 from functools import cache
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from keymood.models import scoring
@@ -162,16 +164,32 @@ def test_distributed_training_learns_word_order(spark, vocabulary, folder):
     examples = table(spark, "seq BIGINT, cleaned STRING, label DOUBLE", rows)
     store = ModelStore(spark, folder, NETWORK_WEIGHTS)
     settings = Training(
-        embedding_width=8, units=8, dropout=0.0, learning_rate=0.02, batch_size=8, local_steps=25, epochs=4
+        embedding_width=8, units=8, dropout=0.0, learning_rate=0.02, batch_size=8, local_steps=25, epochs=4, workers=4
     )
     train_network(examples, vocabulary, store, settings)
     scored = scoring.score_comments(examples, SentimentNetwork(load_weights(store.read()), vocabulary))
     assert scored.agg(F.max(F.abs(F.col("probability") - F.col("label")))).first()[0] < 0.15
 
 
-def test_trained_versions_have_the_checkpoint_layout(spark, odd_tables, folder):
-    ranking = modelling.train_sequence_model(spark, odd_tables, folder).collect()
-    assert {row.slot for row in ranking} == {"best", "latest", "final"} and all(0 < row.loss < 1 for row in ranking)
-    trained, given = (read_table(spark, tables, "model_checkpoints") for tables in (folder, odd_tables))
+def test_every_epoch_runs_and_the_cores_do_not_change_the_model(spark, vocabulary, folder):
+    examples = table(spark, "seq BIGINT, cleaned STRING, label DOUBLE", [(seq, "good", 0.9) for seq in range(210)])
+    settings = Training(embedding_width=2, units=2, batch_size=1, local_steps=210, epochs=3, save_every=1000)
+    weights = []
+    for cores in (4, 32):
+        store = ModelStore(spark, f"{folder}/{cores}", NETWORK_WEIGHTS)
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            train_network(examples, vocabulary, store, settings)
+        assert store.read().where("slot = 'final'").first().step == 630
+        weights.append(load_weights(store.read()))
+    np.testing.assert_equal(*weights)
+
+
+def test_the_trained_network_beats_a_constant_and_has_the_checkpoint_layout(spark, large_tables, folder):
+    ranking = dict(modelling.train_sequence_model(spark, large_tables, folder).select("slot", "loss").collect())
+    examples = list(filter(brute_force.is_example, read_rows(large_tables, "processed_comments")))
+    labels, times = (np.array([row[name] for row in examples]) for name in ("sentiment", "created_utc"))
+    constant_loss = brute_force.cross_entropy(labels[times % 5 != 0].mean(), labels[times % 5 == 0])
+    assert set(ranking) == {"best", "latest", "final"} and ranking["final"] < 0.98 * constant_loss
+    trained, given = (read_table(spark, tables, "model_checkpoints") for tables in (folder, large_tables))
     assert trained.dtypes == given.dtypes
     assert [w.shape for w in load_weights(trained).values()] == [w.shape for w in load_weights(given).values()]

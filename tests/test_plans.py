@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from keymood.models.scoring import labelled_examples, rank_versions
+from keymood.models.wordpiece import Vocabulary
 from keymood.operators import decoding, enrichment, mentions, rankings, serving
 from keymood.plans import keywords, modelling
 from keymood.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import executed_nodes, plan_of
 
 
 @pytest.fixture
@@ -47,3 +49,15 @@ def test_top_rows_are_cut_before_the_shuffle(read):
 
 def test_the_network_scores_each_comment_once(spark, small_tables):
     assert plan_of(modelling.model_vs_label_keywords(spark, small_tables)).count("ArrowEvalPython") == 1
+
+
+def test_running_counts_read_and_shuffle_the_mentions_once(spark, small_tables):
+    steps = [step for step, _ in executed_nodes(keywords.running_keyword_sentiment(spark, small_tables))]
+    assert sum(step.startswith("FileScan") for step in steps) == 1
+    assert sum(step.startswith("Exchange") and "REPARTITION" in step for step in steps) == 1
+
+
+def test_all_model_versions_are_measured_in_one_pass(read):
+    examples = labelled_examples(read("processed_comments"))
+    plan = plan_of(rank_versions(read("model_checkpoints"), Vocabulary(read("subword_vocab")), examples))
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1

@@ -1,6 +1,7 @@
 """The operators that split hot keys give the plain result, and really do split them."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 
@@ -9,10 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keymood.operators.associations import KeywordBaskets
+from keymood.operators.communities import community_preferences
 from keymood.operators.components import connected_components
-from keymood.operators.running import number_rows, running
+from keymood.operators.running import number_rows, running, running_sums
 from keymood.operators.salting import HotKeys
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, executed_nodes, plan_of, rows_of, table
 
 ROWS = 30_000
 
@@ -54,6 +56,13 @@ def test_running_spreads_a_hot_group(skewed, fixed_shuffles):
     assert largest_task(number_rows(skewed, ["key"], ["seq"], "n")) < ROWS / 5
 
 
+def test_running_sums_equal_a_plain_window_and_spread_a_hot_group(skewed, fixed_shuffles):
+    rows = skewed.dropna()
+    summed = running_sums(rows, "key", ["seq"], {"sum": "amount"}, skewed)
+    assert_rows(summed, rows_of(rows.withColumn("sum", F.sum("amount").over(Window.partitionBy("key").orderBy("seq")))))
+    assert largest_task(summed) < ROWS / 4
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     other = table(spark, "key STRING, name STRING", [("hot", "a"), ("hot", "b"), ("5", "c"), (None, "d"), ("x", "e")])
@@ -113,3 +122,22 @@ def test_copies_of_a_huge_comment_do_not_cost_its_pairs(spark):
     related = baskets_of(spark, [(keywords, True)] * 3 + [(keywords[-2:], False)]).related(places=1)
     expected = {**dict.fromkeys(keywords, keywords[0]), keywords[0]: keywords[1], **dict(permutations(keywords[-2:]))}
     assert_rows(related.select("keyword", "partner"), expected.items())
+
+
+def test_near_copies_of_a_huge_comment_do_not_cost_its_pairs(spark):
+    keywords = [f"k{n:05}" for n in range(20_000)]
+    baskets = baskets_of(spark, [([*keywords[10 * copy :], f"own{copy}"], True) for copy in range(5)])
+    related = baskets.related(places=1)
+    assert max(rows for _, rows in executed_nodes(related)) < 200_000
+    firsts = {n: min(n // 10 * 10, 40) for n in range(10, 20_000)}
+    expected = [(keywords[n], keywords[first + (n == first)], first // 10 + 1) for n, first in firsts.items()]
+    assert_rows(related.select("keyword", "partner", "together"), expected)
+    assert_rows(baskets.topics().where("topic_size > 1").drop("keyword").distinct(), [("k00010", 19_990, 5, 5)])
+
+
+def test_the_most_compared_keyword_of_the_largest_community_is_salted(spark):
+    others = spark.range(8000).selectExpr("id AS comparison_id", "explode(array('tea', 'k' || id)) AS keyword")
+    mentions = others.selectExpr("keyword", "'big' AS subreddit", "keyword = 'tea' AS is_positive")
+    preferences = community_preferences(others, mentions, min_mentions=1)
+    assert re.search(r"Join \[wide#\d+, subreddit#\d+, _salt", plan_of(preferences))
+    assert_rows(preferences, [(f"k{n}", "tea", 1, 1, 0, 1, 0) for n in range(8000)])

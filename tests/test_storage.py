@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from keymood import session
+from keymood.operators.decoding import decode_comment_lines
 from keymood.plans import ingest
 from keymood.sources import dumps, topics
 from keymood.sources.incremental import DailyKeywordTotals, ProcessedTable
 from keymood.sources.stored import BatchTable, KeyedTable, current_version, write_version
-from tests.support import assert_rows, failing_once, processed_log, table
+from tests.support import assert_rows, executed_nodes, failing_once, processed_log, table
 
 PAIRS = "key STRING, amount INT"
 DAY = 86400
@@ -35,7 +36,49 @@ def test_upserts_and_deletes_survive_compaction(spark, folder):
     assert_rows(stored.read(before=2), [("a", None)])
     assert_rows(stored.read(), [("a", None), ("b", 3)])
     assert_rows(stored.read(matching=table(spark, "key STRING", [("b",), ("b",), ("c",)])), [("b", 3)])
-    assert stored.superseded() == [f"{folder}/changes/batch=0", f"{folder}/changes/batch=1"]
+
+
+def test_a_table_retires_its_own_superseded_folders_and_lists_those_of_earlier_runs(spark, tmp_path):
+    earlier, stored = (KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2) for _ in range(2))
+    for batch in range(6):
+        changes = table(spark, f"{PAIRS}, deleted BOOLEAN", [("a", batch, False), (f"k{batch % 4}", batch, batch == 4)])
+        (stored if batch else earlier).upsert(changes, batch)
+    assert_rows(stored.read(), [("a", 5), ("k1", 5), ("k2", 2), ("k3", 3)])
+    kept = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*")}
+    assert kept == {"changes/batch=0", "changes/batch=4", "changes/batch=5", "merged/batch=3", "merged/batch=5"}
+    assert stored.superseded() == [f"{tmp_path}/changes/batch=0"]
+
+
+def test_looking_up_a_batch_reads_no_more_when_the_history_grows_tenfold(spark, folder):
+    def keys(*span):
+        return spark.range(*span).selectExpr("lpad(string(id), 9, '0') AS key")
+
+    def rows_read(history):
+        stored = KeyedTable(spark, f"{folder}/{history}", "key STRING", ["key"], compact_every=2)
+        for batch in range(3):
+            stored.upsert(keys(batch, history, 3), batch)
+        scattered, recent = keys(0, history, history // 4), keys(history - 3000, history)
+        assert_rows(stored.read(matching=scattered.union(recent)), scattered.union(recent).collect())
+        plans = (executed_nodes(stored.read(matching=asked)) for asked in (scattered, recent))
+        return [sum(rows for step, rows in plan if step.startswith("FileScan")) for plan in plans]
+
+    for short, long in zip(rows_read(100_000), rows_read(1_000_000)):
+        assert 0 < long < 1.5 * short
+
+
+def test_released_scratch_files_go_and_other_tables_stay(spark, folder):
+    spark.range(3).write.parquet(f"{folder}/given")
+    given = spark.read.parquet(f"{folder}/given")
+    first = session.supersede(given, given)
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    assert session.supersede(first, first).count() == given.count() == 3
+    assert not any(file.exists() for file in files)
+
+
+def test_decoding_asks_for_its_setting_instead_of_changing_the_session(spark):
+    with pytest.raises(ValueError, match="prepare_for_json"):
+        decode_comment_lines(spark.newSession().sql("SELECT '' AS line"))
 
 
 def test_a_failed_write_leaves_the_previous_version_current(spark, folder):
@@ -104,6 +147,13 @@ def test_topics_are_opened_by_location(spark, folder):
         topics.open_topic(spark, "kafka://a:9092")
 
 
+def test_the_batch_limit_and_the_options_reach_the_kafka_connector(spark):
+    settings = topics.TopicSettings(32, reading={"startingOffsets": "latest"}, writing={"kafka.linger.ms": "100"})
+    kafka = topics.open_topic(spark, "kafka://a:9092/comments", settings)
+    assert kafka.reader_options.items() >= {"maxOffsetsPerTrigger": "32", "startingOffsets": "latest"}.items()
+    assert kafka.writer_options["kafka.linger.ms"] == "100" and "kafka.linger.ms" not in kafka.reader_options
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

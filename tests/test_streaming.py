@@ -1,16 +1,21 @@
 """Streams resume after a stop at any write, without losing or repeating anything."""
 
 import json
+import math
+import os
 import time
 from datetime import UTC, datetime
+from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from keymood.operators.decoding import decode_published_snapshots
+from keymood.operators.decoding import decode_processed_messages, decode_published_snapshots
+from keymood.operators.encoding import processed_messages
+from keymood.plans.counters import drain_topic_backlog
 from keymood.schemas import TABLES
 from keymood.sources.stored import BatchTable
-from keymood.sources.topics import FileTopic
+from keymood.sources.topics import FileTopic, TopicSettings
 from keymood.streaming import counters
 from keymood.streaming.enrich import read_processed_table, run_enrichment
 from keymood.streaming.ingest import DumpLoader, DumpPublisher
@@ -18,6 +23,7 @@ from keymood.streaming.live import LivePipeline
 from keymood.streaming.monitoring import PredictionLoss
 from keymood.streaming.runner import Run, consecutive_ranges, run_with_retries
 from keymood.streaming.serving import ServingTable
+from tests import brute_force
 from tests.support import assert_rows, failing_once, processed_log, rows_of, table
 
 
@@ -33,7 +39,7 @@ def log(spark, folder):
 
 def interrupted(start, after_write=1):
     """Run a stream that is stopped after one of its writes, so that it has to replay that batch."""
-    with failing_once(BatchTable, "append", after_write, after=True), pytest.raises(StreamingQueryException):
+    with failing_once(BatchTable, "write_once", after_write, after=True), pytest.raises(StreamingQueryException):
         start().awaitTermination()
     start().awaitTermination()
 
@@ -49,10 +55,11 @@ def feed(job, log, run, batches, after_write=1):
     return job.table.read()
 
 
-def write_dump(folder, name, *comments):
+def write_dump(folder, name, *comments, days_old=0):
     """Put a dump file in place all at once. A comment that is a string is written as it is."""
     folder.mkdir(exist_ok=True)
     (folder / ".partial").write_text("".join(f"{c if isinstance(c, str) else json.dumps(c)}\n" for c in comments))
+    os.utime(folder / ".partial", (time.time(), time.time() - days_old * 86400))
     (folder / ".partial").rename(folder / name)
 
 
@@ -102,12 +109,14 @@ def test_a_new_version_takes_back_the_old_mentions(spark, log, run, folder, afte
 
 
 def test_a_late_row_joins_two_spells(spark, log, run, folder):
-    batches = [[{"nouns": "tea", "created_utc": s} for s in seconds] for seconds in ([100, 7300, 10901], [3700, 0])]
+    times = [100, 7300, 10901], [3700, 0], [7000, 2**63 - 1]
+    batches = [[{"nouns": "tea", "created_utc": second} for second in seconds] for seconds in times]
     spells = feed(counters.KeywordSpells(spark, folder), log, run, batches)
-    assert_rows(spells, [("tea", 0, 7300, 4, 4), ("tea", 10901, 10901, 1, 1)])
+    assert_rows(spells, [("tea", 0, 7300, 5, 5), ("tea", 10901, 10901, 1, 1), ("tea", 2**63 - 1, 2**63 - 1, 1, 1)])
 
 
-def test_predictions_wait_for_their_label_across_a_restart(spark, log, run, folder):
+@pytest.mark.parametrize("after_write", [1, 3])
+def test_predictions_wait_for_their_label_across_a_restart(spark, log, run, folder, after_write):
     predictions, monitor = BatchTable(spark, f"{folder}/in", TABLES["prediction_log"]), PredictionLoss(spark, folder)
 
     def predicted(*ids):
@@ -122,15 +131,57 @@ def test_predictions_wait_for_their_label_across_a_restart(spark, log, run, fold
     start().awaitTermination()
     predictions.append(predicted((2, "early"), (3, "early"), (4, "never")), 1)
     log.append(processed_log(spark, [{"id": "late", "seq": 5}, {"id": "early", "seq": 6}]), 1)
-    interrupted(start, after_write=3)
+    interrupted(start, after_write)
     assert_rows(monitor.table.read(), [(7, 0, 3, 0.6931471805599453)])
 
 
+def test_a_limit_on_lateness_closes_old_windows(spark, log, run, folder):
+    job = counters.SlidingSentiment(spark, folder, max_lateness=60)
+    for batch, second in enumerate((10**6, 10**6 - 60, 5)):
+        log.append(processed_log(spark, [{"nouns": "tea", "created_utc": second}]), batch)
+        job.start(log.follow(), run).awaitTermination()
+    assert_rows(job.table.read().select("window_start", "total"), [(start, 2) for start in range(997_200, 10**6, 900)])
+
+
+def test_a_backlog_is_read_in_bounded_batches_that_keep_its_order(spark, run, folder):
+    def topic(**settings):
+        return FileTopic(spark, f"{folder}/processed", TopicSettings(messages_per_file=3, **settings))
+
+    rows = [{"seq": seq, "nouns": "tea", "sentiment": seq % 3 / 2} for seq in range(30)]
+    for batch in range(5):
+        topic().publish(processed_messages(processed_log(spark, rows[6 * batch : 6 * batch + 6]).repartition(2)), batch)
+    sink = FileTopic(spark, f"{folder}/snapshots")
+    query = counters.KeywordChangelog(sink, folder).start(decode_processed_messages(topic(max_per_trigger=10).follow()), run)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [9, 9, 9, 3]
+    expected = brute_force.running_counts([(row["seq"], row["nouns"], row["sentiment"]) for row in rows])
+    assert_rows(decode_published_snapshots(sink.read()).drop("snapshot_time"), expected)
+
+
+def test_draining_a_backlog_accounts_for_every_message_across_a_stop(spark, odd_tables, tmp_path):
+    settings = TopicSettings(writing={"compression": "gzip"})
+    with failing_once(BatchTable, "write_once", 6, after=True), pytest.raises(StreamingQueryException):
+        drain_topic_backlog(spark, odd_tables, str(tmp_path), settings)
+    receipts = sorted(drain_topic_backlog(spark, odd_tables, str(tmp_path), settings).collect())
+    log = brute_force.read_rows(odd_tables, "processed_comments")
+    mentions = (len(brute_force.keywords(row["nouns"])) if brute_force.is_example(row) else 0 for row in log)
+    assert [receipt[:3] for receipt in receipts] == sorted((row["seq"], row["id"], n) for row, n in zip(log, mentions))
+    assert any(tmp_path.glob("processed/*/*.gz.parquet"))
+
+    waiting, counted = len(log), 0
+    for number, (figures, messages) in enumerate(groupby(receipts, lambda receipt: receipt[3:]), 1):
+        counts = [message.mentions for message in messages]
+        waiting, counted = waiting - len(counts), counted + sum(counts)
+        assert figures == (number, waiting, counted) and len(counts) <= math.ceil(len(log) / 5)
+    stored = counters.BacklogCounter(FileTopic(spark, f"{tmp_path}/processed"), str(tmp_path)).table.read()
+    assert waiting == 0 and sum(row.total for row in stored.collect()) == counted
+
+
 def test_enrichment_retries_and_upserts_by_id(spark, lists, run, folder):
     raw, processed = FileTopic(spark, f"{folder}/raw"), FileTopic(spark, f"{folder}/processed")
     values = [json.dumps({"id": "a", "body": body, "flair": 1}) for body in ("Tea", "The pizza", "[deleted]")]
     raw.publish(table(spark, "seq BIGINT, value STRING", enumerate(values)), 0)
-    with failing_once(BatchTable, "append", after=True):
+    with failing_once(BatchTable, "write_once", after=True):
         run_enrichment(raw, processed, lists, run, delay=0)
     assert_rows(processed.read().select("seq", "key"), [(0, '{"id":"a"}'), (1, '{"id":"a"}')])
     assert_rows(read_processed_table(processed), [(1, "a", None, None, None, None, None, "pizza", 0.5, "pizza")])
@@ -159,24 +210,24 @@ def test_serving_table_records_bad_messages_and_orders_by_position(spark, run, f
     assert_rows(job.skipped.read(), [(2, "bad_json", "{oops")])
 
 
-def test_each_dump_line_is_published_once_in_order(spark, run, tmp_path):
+def test_each_dump_line_is_published_once_in_order_however_old_its_file(spark, run, tmp_path):
     dumps, raw = tmp_path / "dumps", FileTopic(spark, f"{tmp_path}/raw")
     publisher = DumpPublisher(raw, str(tmp_path))
     write_dump(dumps, "1.ndjson", {"id": "b", "created_utc": 5}, "", {"id": "z", "created_utc": 4})
     write_dump(dumps, "2.ndjson", {"id": "a", "created_utc": "5"})
     interrupted(lambda: publisher.start(str(dumps), run))
-    write_dump(dumps, "3.ndjson", {"id": "next", "created_utc": 1}, {"id": 3})
+    write_dump(dumps, "3.ndjson", {"id": "next", "created_utc": 1}, {"id": 3}, days_old=30)
     publisher.start(str(dumps), run).awaitTermination()
     assert rows_of(raw.read().orderBy("seq").select("key")) == [("z",), ("a",), ("b",), ("next",)]
     assert_rows(publisher.quarantine.read(), [("1.ndjson", "blank", ""), ("3.ndjson", "bad_id", '{"id": 3}')])
     assert_rows(publisher.rates.read().drop("utc_time"), [(1, 1), (4, 1), (5, 2)])
 
 
-def test_the_loader_takes_only_new_files_after_a_restart(spark, run, tmp_path):
+def test_the_loader_takes_only_new_files_after_a_restart_however_old_they_are(spark, run, tmp_path):
     dumps, loader = tmp_path / "dumps", DumpLoader(spark, str(tmp_path))
     write_dump(dumps, "1.ndjson", {"id": "a", "created_utc": 5}, {"id": "a", "created_utc": 7}, "[]")
     interrupted(lambda: loader.start(str(dumps), run), after_write=2)
-    write_dump(dumps, "2.ndjson", " ")
+    write_dump(dumps, "2.ndjson", " ", days_old=30)
     loader.start(str(dumps), run).awaitTermination()
     assert_rows(loader.ledger(), [("1.ndjson", 3, 2, 1, 5, 7), ("2.ndjson", 1, 0, 1, None, None)])
     assert (loader.comments.read().count(), loader.quarantine.read().count()) == (2, 2)
@@ -186,8 +237,8 @@ def test_the_live_pipeline_serves_new_dumps_and_survives_a_restart(spark, lists,
     dumps = tmp_path / "dumps"
     request = table(spark, TABLES["lookup_requests"], [(1, None, "TEA", 5, datetime.now(UTC))])
 
-    def mentions_after(pipeline, name):
-        write_dump(dumps, name, {"id": name, "created_utc": 1, "body": "Good tea, more tea"})
+    def mentions_after(pipeline, name, days_old=0):
+        write_dump(dumps, name, {"id": name, "created_utc": 1, "body": "Good tea, more tea"}, days_old=days_old)
         pipeline.catch_up()
         return rows_of(pipeline.answer(request).select("status", "num_samples_total"))
 
@@ -196,5 +247,5 @@ def test_the_live_pipeline_serves_new_dumps_and_survives_a_restart(spark, lists,
         assert mentions_after(pipeline, "a") == [("ok", 2)]
         assert mentions_after(pipeline, "b") == [("ok", 4)]
     with LivePipeline(spark, str(dumps), lists, f"{tmp_path}/live", "100 milliseconds") as pipeline:
-        assert mentions_after(pipeline, "c") == [("ok", 6)]
+        assert mentions_after(pipeline, "c", days_old=30) == [("ok", 6)]
     assert not spark.streams.active

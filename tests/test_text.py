@@ -1,8 +1,11 @@
 import html
+import shutil
 import sys
 import unicodedata
 from html.entities import html5
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,10 +15,12 @@ from keymood.operators.cleaning import clean_text
 from keymood.operators.serving import canonicalize_keywords
 from keymood.operators.word_lists import WordLists
 from keymood.schemas import TABLES
-from keymood.sources.tables import read_table
+from keymood.sources.stored import BatchTable
+from keymood.sources.tables import read_table, read_word_lists
+from keymood.streaming.runner import Run
 from tests import brute_force
 from tests.odd_tables import TEXT_FRAGMENTS, odd_texts
-from tests.support import assert_rows, plan_of, rows_of, table
+from tests.support import assert_rows, rows_of, table
 
 CLEANING_CASES = {
     "The pizza is NOT good.": "pizza not good",
@@ -115,15 +120,34 @@ def test_long_tokens_can_stand_in_for_nouns(spark, lists):
     assert enriched.first().nouns == "tea, not, tea"
 
 
-def test_word_lists_beyond_the_inline_limit_are_joined(spark, odd_tables, rules):
+def test_a_large_lexicon_works_on_tables_on_streams_and_in_sql(spark, odd_tables, folder):
+    lexicon, flags = pq.read_table(f"{odd_tables}/word_lexicon.parquet"), {"is_negation": False, "pos_tag": "JJ"}
+    more = [{"word": f"w{n}", "polarity_milli": n % 999, "is_stopword": n % 50 == 0, **flags} for n in range(200_000)]
+    pq.write_table(pa.concat_tables([lexicon, pa.Table.from_pylist(more, lexicon.schema)]), f"{folder}/word_lexicon.parquet")
+    shutil.copy(f"{odd_tables}/text_rewrites.parquet", folder)
+    texts = [f"{text} not w{n * 1999} w{n}" for n, text in enumerate(odd_texts(100, seed=6))]
+    expected, large = expected_enrichment(brute_force.TextRules(folder), texts), read_word_lists(spark, folder)
+    raw = BatchTable(spark, f"{folder}/raw", "body STRING")
+    raw.append(bodies(spark, texts), 0)
+
+    enriched = enrichment.enrich_comments(raw.read(), large)
+    assert_rows(enriched, expected)
+    assert set(enriched.inputFiles()) == set(raw.read().inputFiles())
+
+    streamed = BatchTable(spark, f"{folder}/processed", enriched.schema.toDDL())
+    stream = enrichment.enrich_comments(raw.follow(), large)
+    Run(f"{folder}/checkpoint").for_each_batch(stream, streamed.append).awaitTermination()
+    assert_rows(streamed.read(), expected)
+
+    enrichment.register_sql_functions(spark, large)
+    query = "SELECT c, score_sentiment(c), extract_nouns(c) FROM (SELECT clean_text(body) AS c FROM {texts})"
+    assert_rows(spark.sql(query, texts=raw.read()), expected)
+
+
+def test_a_word_list_that_tasks_cannot_hold_is_refused(spark, odd_tables):
     lexicon, rewrites = (read_table(spark, odd_tables, name) for name in ("word_lexicon", "text_rewrites"))
-    joined = WordLists(lexicon, rewrites, inline_limit=5)
-    texts = odd_texts(200, seed=6) * 2
-    enriched = enrichment.enrich_comments(bodies(spark, texts), joined)
-    assert "Join" in plan_of(enriched)
-    assert_rows(enriched, expected_enrichment(rules, texts))
-    with pytest.raises(ValueError, match="at most 5 entries"):
-        enrichment.register_sql_functions(spark, joined)
+    with pytest.raises(ValueError, match="raise max_entries"):
+        clean_text(bodies(spark, []), WordLists(lexicon, rewrites, max_entries=5))
 
 
 def test_sql_functions_nest_and_pass_null_through(spark, lists, rules):
