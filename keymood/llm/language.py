@@ -5,7 +5,6 @@ them, and the one that makes it smallest names its language. If the runner-up do
 """
 
 from collections.abc import Iterator, Mapping
-from itertools import groupby
 
 import pyarrow as pa
 import zstandard
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keymood.llm.frames import with_fields
-from keymood.session import materialize
 
 UNDETERMINED = "und"
 
@@ -21,13 +19,15 @@ _ASCII_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord("
 
 # A long text would become its own dictionary and hide the difference between the languages, so it goes in chunks.
 _CHUNK_BYTES = 2048
-_SEARCH = {"window_log": 18, "hash_log": 16, "chain_log": 16, "search_log": 3, "min_match": 4}
+# Without a tail that is easy to compress, a very short text is stored as it is, at the same size in every language.
+_TAIL = bytes(200)
+_SEARCH = {"window_log": 18, "hash_log": 16, "chain_log": 17, "search_log": 5, "min_match": 4}
 
 
 def train_dictionaries(
     labelled: DataFrame, docs_per_language: int = 1000, dictionary_bytes: int = 64 << 10, max_languages: int = 1000
 ) -> dict[str, bytes]:
-    """A dictionary for each non-null `lang` that has a text with letters.
+    """A dictionary for each non-null `lang` that has a text with letters, the most common language first.
 
     It is fitted on the whole texts of at most `docs_per_language` rows, chosen by the hash of the text. The words that
     most of them use come last, where they are cheapest to refer to. `max_languages` bounds the size of the result:
@@ -44,19 +44,22 @@ def train_dictionaries(
     counts = sample.select("lang", F.explode(distinct_words("text")).alias("word")).groupBy("lang", "word").count()
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.length("word"), "word")
     filled = counts.withColumn("filled", F.sum(F.length("word") + 1).over(commonest_first))
-    chosen = materialize(filled.where(F.col("filled") <= dictionary_bytes))
-    if chosen.select("lang").distinct().count() > max_languages:
+    chosen = filled.where(F.col("filled") <= dictionary_bytes)
+
+    labels = labelled.dropna(subset="lang").groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    if len(labels) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    rows = chosen.toArrow().sort_by([("lang", "ascending"), ("filled", "descending")]).to_pylist()
-    by_language = groupby(rows, lambda row: row["lang"])
-    return {lang: b" %b " % b" ".join(row["word"] for row in words) for lang, words in by_language}
+    words = {label.lang: [] for label in labels}
+    for row in chosen.toArrow().sort_by([("filled", "descending")]).to_pylist():
+        words[row["lang"]].append(row["word"])
+    return {lang: b" %b " % b" ".join(listed) for lang, listed in words.items() if listed}
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """Add `lang_pred`, `score` and `rejected`, judging by the whole `text` alone.
 
     `score` is the margin: the share of the runner-up's size that the best language saves. Below `min_margin` the row
-    is rejected, and `lang_pred` is only the best guess; a tie goes to the first language by name. With a single
+    is rejected, and `lang_pred` is only the best guess; a tie goes to the earlier dictionary. With a single
     language, the runner-up is compression without a dictionary. A text that is null or has no letter is rejected as
     `und` with a score of 0, and so is every text if there is no dictionary.
     """
@@ -94,14 +97,15 @@ class CompressionClassifier:
         if not self._compressors or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         data = b" %b " % b" ".join(_words(text))
-        chunks = [data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES)]
+        chunks = [data[start : start + _CHUNK_BYTES] + _TAIL for start in range(0, len(data), _CHUNK_BYTES)]
 
         def size(compressor: zstandard.ZstdCompressor) -> int:
             return sum(len(compressor.compress(chunk)) for chunk in chunks)
 
-        (least, lang), *others = sorted((size(compressor), lang) for lang, compressor in self._compressors.items())
-        runner_up = others[0][0] if others else size(self._plain)
-        return lang, max(0.0, 1 - least / runner_up)
+        sizes = {lang: size(compressor) for lang, compressor in self._compressors.items()}
+        best, *others = sorted(sizes, key=sizes.get)
+        runner_up = sizes[others[0]] if others else size(self._plain)
+        return best, max(0.0, 1 - sizes[best] / runner_up)
 
 
 def _words(text: str) -> list[bytes]:
