@@ -28,8 +28,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add `n_tokens`, the length of the best unigram segmentation of the whole `text`; 0 for a null or empty one.
 
     `model_path` names a SentencePiece model, whose normaliser, pieces, scores and byte fallback are used. Start and
-    end marks are not counted. For a model that was trained by merging pairs this is the count under its scores,
-    which is not the count that its merges give.
+    end marks are not counted. The count is exact for a unigram model. A model that was trained by merging pairs is read
+    as a unigram model of its pieces, whose counts come close to those of its merges but are not the same.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
@@ -57,7 +57,15 @@ class Vocabulary:
         is_byte = reader.is_byte(ids)
         kinds = zip(is_byte, reader.is_control(ids), reader.is_unknown(ids), reader.is_unused(ids))
         entries = zip(reader.id_to_piece(ids), reader.get_score(ids), kinds)
-        return cls({piece: score for piece, score, special in entries if not any(special)}, any(is_byte), reader.normalize)
+        scores = {piece: score for piece, score, special in entries if not any(special)}
+        are_ranks = all(score.is_integer() for score in scores.values())
+        return cls(_by_zipfs_law(list(scores)) if are_ranks else scores, any(is_byte), reader.normalize)
+
+
+def _by_zipfs_law(pieces: list[str]) -> dict[str, float]:
+    """Log-probabilities for pieces that only have a rank. They are in single precision, so that their sums are exact."""
+    shares = 1 / np.arange(1, len(pieces) + 1)
+    return dict(zip(pieces, np.log(shares / shares.sum()).astype(np.float32).tolist()))
 
 
 class TokenCounter:

@@ -1,4 +1,5 @@
 import os
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,9 +15,6 @@ from tests.brute_force import read_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of
 
-# Appended to a SentencePiece model, this protocol-buffer field sets its type to unigram.
-AS_UNIGRAM = b"\x12\x02\x18\x01"
-
 
 @pytest.fixture(scope="module")
 def model_path():
@@ -64,9 +62,25 @@ def test_the_job_counts_every_document_without_a_shuffle(spark, medium_tables, m
     assert "Exchange" not in plan_of(counted)
 
 
-def test_lines_count_as_in_the_unigram_decoder_of_sentencepiece(small_tables, model_path):
-    # That decoder adds in single precision, so after this model's score of -1e9 for a line break it only sees ties.
-    decoder = SentencePieceProcessor(model_proto=model_path.read_bytes() + AS_UNIGRAM)
-    lines = [line for row in read_rows(small_tables, "documents") for line in row["text"].split("\n")]
-    counts = TokenCounter(Vocabulary.of_sentencepiece(model_path.read_bytes())).count_texts(pa.array(lines))
-    assert counts.to_pylist() == list(map(len, decoder.encode(lines, num_threads=1)))
+def unigram_model_file(scores):
+    """A SentencePiece model with default settings, written as protocol-buffer fields of piece, score and kind."""
+
+    def field(content):
+        return b"\x0a" + bytes([len(content)]) + content
+
+    entries = [("<unk>", 0.0, 2), *((piece, score, 1) for piece, score in scores.items())]
+    return b"".join(field(field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for piece, score, kind in entries)
+
+
+def test_counts_equal_sentencepiece_for_a_unigram_model_and_come_close_for_merges(small_tables, model_path):
+    texts = [*filter(None, ODD_TEXTS), *(row["text"] for row in read_rows(small_tables, "documents"))]
+
+    def ours_and_theirs(model):
+        ours = TokenCounter(Vocabulary.of_sentencepiece(model)).count_texts(pa.array(texts)).to_pylist()
+        return ours, list(map(len, SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)))
+
+    by_merges = model_path.read_bytes()
+    ours, theirs = ours_and_theirs(unigram_model_file(Vocabulary.of_sentencepiece(by_merges).scores))
+    assert ours == theirs
+    ours, theirs = ours_and_theirs(by_merges)
+    assert sum(ours) == pytest.approx(sum(theirs), rel=0.02)
