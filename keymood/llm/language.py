@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keymood.llm.frames import with_fields
+from keymood.operators.keyed import top_per_group
+from keymood.session import small_table
 
 UNDETERMINED = "und"
 
 _ASCII_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
+_SPARE_DRAWS = 50
 
 # A long text would become its own dictionary and hide the difference between the languages, so it goes in chunks.
 _CHUNK_BYTES = 2048
@@ -39,20 +42,32 @@ def train_dictionaries(
         return pa.array([list(set(_words(text.as_py()))) for text in texts], pa.list_(pa.binary()))
 
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = usable.withColumn("draw", draw).where(F.col("draw") <= docs_per_language)
+    distinct = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    sizes = dict(distinct.orderBy(F.desc("texts"), "lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
+
+    sample = _sample(usable, sizes, docs_per_language)
     counts = sample.select("lang", F.explode(distinct_words("text")).alias("word")).groupBy("lang", "word").count()
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.length("word"), "word")
     filled = counts.withColumn("filled", F.sum(F.length("word") + 1).over(commonest_first))
-    chosen = filled.where(F.col("filled") <= dictionary_bytes)
-
-    labels = labelled.dropna(subset="lang").groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
-    if len(labels) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
-    words = {label.lang: [] for label in labels}
-    for row in chosen.toArrow().sort_by([("filled", "descending")]).to_pylist():
+    chosen = filled.where(F.col("filled") <= dictionary_bytes).toArrow().sort_by([("filled", "descending")])
+    words = {lang: [] for lang in sizes}
+    for row in chosen.to_pylist():
         words[row["lang"]].append(row["word"])
-    return {lang: b" %b " % b" ".join(listed) for lang, listed in words.items() if listed}
+    return {lang: b" %b " % b" ".join(listed) for lang, listed in words.items()}
+
+
+def _sample(usable: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
+    """Each language's `limit` distinct texts with the least hashes.
+
+    The scan lets only about twice as many through as are needed, so the task that ranks them gets no more from a
+    larger corpus.
+    """
+    shares = [{"lang": lang, "share": (2 * limit + _SPARE_DRAWS) / size} for lang, size in sizes.items()]
+    rated = usable.join(F.broadcast(small_table(usable.sparkSession, shares, "lang STRING, share DOUBLE")), "lang")
+    drawn = rated.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63).where("draw <= share")
+    return top_per_group(drawn.distinct(), ["lang"], ["draw"], limit)
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
