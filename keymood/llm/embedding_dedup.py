@@ -1,18 +1,17 @@
-"""Near-duplicate vectors by p-stable hashing, confirmed by their exact cosine.
+"""Near-duplicate vectors: those that share a bucket of a p-stable hash table are compared by their exact cosine.
 
-See Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions", 2004. Between unit vectors a
-high cosine is a short distance, so close vectors tend to agree on quantised Gaussian projections. Each table buckets
-the vectors by several projections, and vectors that share a bucket are compared.
+Only ids are bucketed; vectors are fetched for the buckets with several members. Large groups stay affordable:
 
-Exact copies are merged first. Only ids are bucketed; vectors are fetched for the buckets with several members. A large
-bucket is cut into blocks, and each pair of blocks is one tile of bounded size, so that no task gets a whole group.
-A tile returns counts and a spanning forest, not its pairs. A pair counts in the first table in which it collides.
+- Exact copies are merged first.
+- In a crowded bucket, the vectors within half the linking angle of one member form a clique. They all link with each
+  other, so they are counted and not compared.
+- What is left of a large bucket is cut into blocks. Each pair of blocks is a tile of bounded size, which returns
+  counts and a spanning forest, not its pairs. A pair counts in the first table in which it collides.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,21 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymood.llm.arrays import list_values, offsets_of, run_bounds
+from keymood.llm.arrays import run_bounds
 from keymood.llm.components import component_roots, spanning_links
-from keymood.operators.salting import salted_join
+from keymood.llm.stable_hashing import Hasher, HashTables, unit_matrices
+from keymood.operators.salting import HotKeys, salted_join
 from keymood.session import materialize
 
-_WIDTH_IN_RADII = 4
-_MIN_RADIUS = 1e-3
-# The share of vectors that a table puts in a bucket with an unrelated one.
-_CHANCE_COLLISIONS = 0.25
-_PAIRS_AT_ONCE, _PROJECTIONS_AT_ONCE = 500_000, 2_000_000
 _TILE = ("bucket", "first_block", "second_block")
+_FINDINGS = "node LONG, parent LONG, links LONG"
+_PAIRS_AT_ONCE = 500_000
+# Keeps a clique's members linked whatever the rounding of their cosines.
+_ROUNDING_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.95, miss_rate: float = 1e-4, seed: int = 0, block_size: int = 256
+    vectors: DataFrame, min_cosine: float = 0.95, miss_rate: float = 1e-6, seed: int = 0, block_size: int = 256
 ) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` (the least id that links reach) and `kept` for each row with an `embedding`.
 
@@ -48,106 +47,116 @@ def near_duplicate_vectors(
     copies = rows.dropna().groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     classes = materialize(copies)
     tables = HashTables.sized_for(classes.count(), min_cosine, miss_rate, seed)
-    tiles = _tiles(classes, tables, block_size).repartition(*_TILE).sortWithinPartitions(F.size("embedding"), *_TILE)
-    found = materialize(tiles.mapInArrow(lambda batches: _compare(batches, tables), "node LONG, parent LONG, links LONG"))
+    found = materialize(_findings(classes, tables, block_size))
 
     roots = component_roots(found.where("node > parent"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = classes.join(links, "node", "left").join(roots, "node", "left").where("copies > 1 OR links > 0")
-    groups = linked.selectExpr("embedding", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, node) AS root")
+    groups = linked.selectExpr("embedding", "copies - 1 + coalesce(links, 0) AS links", "coalesce(root, node) AS root")
     return salted_join(rows, groups, ["embedding"], "left").selectExpr(
         "vec_id",
-        "coalesce(n_links, 0) AS n_links",
+        "coalesce(links, 0) AS n_links",
         "coalesce(root, vec_id) AS component_id",
         "coalesce(root, vec_id) <=> vec_id AS kept",
     )
 
 
-@dataclass(frozen=True)
-class HashTables:
-    """`tables` hash tables, each keyed by `projections` projections that are quantised in steps of `width`."""
+def _findings(classes: DataFrame, tables: HashTables, block_size: int) -> DataFrame:
+    """Rows that say that a `node` is connected with a `parent`, and how many further `links` it has."""
 
-    min_cosine: float
-    width: float
-    projections: int
-    tables: int
-    seed: int
+    def compared(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+        tiles = _tiles(entries, buckets, classes, block_size).repartition(*_TILE)
+        return tiles.sortWithinPartitions(F.size("embedding"), *_TILE).mapInArrow(partial(_compare, tables), _FINDINGS)
 
-    @classmethod
-    def sized_for(cls, vectors: int, min_cosine: float, miss_rate: float, seed: int) -> "HashTables":
-        """Enough projections to keep chance collisions per vector constant, and enough tables for `miss_rate`."""
-        if not 0 < min_cosine <= 1 or not 0 < miss_rate < 1:
-            raise ValueError("min_cosine and miss_rate must lie between 0 and 1")
-        radius = max(math.sqrt(2 - 2 * min_cosine), _MIN_RADIUS)
-        width = _WIDTH_IN_RADII * radius
-        near, unrelated = _collision_chance(width / radius), _collision_chance(width / math.sqrt(2))
-        projections = math.ceil(math.log(_CHANCE_COLLISIONS / max(vectors, 1), unrelated))
-        return cls(min_cosine, width, projections, math.ceil(math.log(miss_rate, 1 - near**projections)), seed)
+    entries = _entries(classes.withColumn("clique", F.col("node")), tables)
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("main_clique"))
+    buckets = materialize(sizes.where("members > 1")).withColumn("inside", F.lit(1))
+    crowded = buckets.where(F.col("members") > block_size)
+    if crowded.isEmpty():
+        return compared(entries, buckets)
 
-    def hasher(self, dimensions: int):
-        """A function that gives unit vectors of one length their bucket in every table."""
-        random = np.random.default_rng([self.seed, dimensions])
-        shape = (self.tables, self.projections)
-        directions = random.standard_normal((dimensions, math.prod(shape))) / self.width
-        shifts = random.random(math.prod(shape))
-        mixers, table_keys = random.integers(2**63, size=shape) | 1, random.integers(2**63, size=self.tables)
+    cliques = materialize(_cliques(entries, crowded, classes, tables.min_cosine))
+    assigned = classes.join(cliques.drop("copies"), "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    entries = _entries(assigned, tables)
+    main = F.max(F.struct("count", "clique")).alias("main")
+    sizes = entries.groupBy("bucket", "clique").count().groupBy("bucket").agg(F.sum("count").alias("members"), main)
+    mixed = sizes.selectExpr("bucket", "members", "main.clique AS main_clique", "main.count AS inside")
+    return compared(entries, materialize(mixed.where("members > inside"))).union(_within_cliques(cliques))
 
-        def buckets(units: np.ndarray) -> np.ndarray:
-            parts = np.array_split(units, len(units) * len(shifts) // _PROJECTIONS_AT_ONCE + 1)
-            cells = (np.floor(part @ directions + shifts).astype(np.int64).reshape(-1, *shape) for part in parts)
-            return np.concatenate([np.einsum("vtp,tp->vt", cell, mixers) + table_keys for cell in cells])
 
-        return buckets
+def _entries(classes: DataFrame, tables: HashTables) -> DataFrame:
+    """Each vector's `bucket` in every table, with its `node` and `clique`."""
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = cache(tables.hasher)
+        for batch in batches:
+            for places, units in unit_matrices(batch["embedding"]):
+                repeated = batch.select(["node", "clique"]).take(np.repeat(places, tables.tables))
+                yield repeated.append_column("bucket", pa.array(hasher(units.shape[1])(units).ravel()))
 
-def _collision_chance(ratio: float) -> float:
-    """How likely one projection puts two points in one cell that is `ratio` times as wide as they are apart."""
-    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-
+    return classes.select("node", "clique", "embedding").mapInArrow(hashed, "node LONG, clique LONG, bucket LONG")
 
-def _unit_matrices(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of vector, the places of those vectors and a matrix of them, normalised in double precision."""
-    values, lengths = list_values(embeddings)
-    starts = offsets_of(lengths)
-    for dimensions in np.unique(lengths):
-        places = np.flatnonzero(lengths == dimensions)
-        matrix = values[starts[places, None] + np.arange(dimensions)].astype(np.float64)
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        yield places, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
+def _cliques(entries: DataFrame, crowded: DataFrame, classes: DataFrame, min_cosine: float) -> DataFrame:
+    """`node`, `copies` and `clique` of the vectors that lie close enough to the first member of their largest bucket.
 
-def _tiles(classes: DataFrame, tables: HashTables, block_size: int) -> DataFrame:
-    """A row for each vector in each tile that it is part of."""
+    A clique is named after its least member, as is the clique that any other vector forms by itself.
+    """
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = cache(tables.hasher)
-        for batch in batches:
-            for places, units in _unit_matrices(batch["embedding"]):
-                nodes = np.repeat(batch["node"].to_numpy()[places], tables.tables)
-                yield pa.record_batch({"bucket": hasher(units.shape[1])(units).ravel(), "node": nodes})
-
-    entries = classes.mapInArrow(hashed, "bucket LONG, node LONG")
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    sizes = materialize(shared.select("bucket", F.ceil(F.col("count") / block_size).alias("blocks")))
-    members = salted_join(entries, sizes, ["bucket"]).join(classes, "node")
-    paired = members.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+    @F.arrow_udf("double")
+    def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+        result = np.zeros(len(ones))
+        for (places, units), (_, other_units) in zip(unit_matrices(ones), unit_matrices(others)):
+            result[places] = (units * other_units).sum(axis=1)
+        return pa.array(result)
+
+    largest = F.min_by("main_clique", F.struct(-F.col("members"), "main_clique")).alias("centre")
+    candidates = materialize(salted_join(entries, crowded, ["bucket"]).groupBy("node").agg(largest))
+    popular, centres = HotKeys(candidates, ["centre"]), classes.selectExpr("node AS centre", "embedding AS central")
+    paired = popular.join(candidates, centres).join(classes, "node").where("size(embedding) = size(central)")
+    half_angle = math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN
+    measured = paired.select("node", "copies", "centre", cosines("embedding", "central").alias("cosine"))
+    members = materialize(measured).where(F.col("cosine") >= half_angle)
+    names = members.groupBy("centre").agg(F.min("node").alias("clique"))
+    return popular.join(members, names).select("node", "copies", "clique")
+
+
+def _within_cliques(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"))
+    return salted_join(cliques, totals, ["clique"]).selectExpr("node", "clique AS parent", "total - copies AS links")
+
+
+def _tiles(entries: DataFrame, buckets: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
+    """A row for each vector in each tile. The blocks of a bucket's main clique come last and never meet."""
+    sized = buckets.select(
+        "bucket",
+        "main_clique",
+        F.ceil((F.col("members") - F.col("inside")) / block_size).alias("outer_blocks"),
+        F.ceil(F.col("inside") / block_size).alias("inner_blocks"),
+    )
+    inner, outer = "outer_blocks + pmod(xxhash64(node), inner_blocks)", "pmod(xxhash64(node), outer_blocks)"
+    members = salted_join(entries, sized, ["bucket"]).join(classes, "node")
+    paired = members.selectExpr(
+        "*",
+        f"IF(clique = main_clique, {inner}, {outer}) AS block",
+        "explode(sequence(0, outer_blocks - 1 + IF(clique = main_clique, 0, inner_blocks))) AS other",
+    )
     ends = "least(block, other) AS first_block", "greatest(block, other) AS second_block"
-    return paired.selectExpr("bucket", *ends, "block", "node", "copies", "embedding")
+    return paired.selectExpr("bucket", *ends, "block", "node", "clique", "copies", "embedding")
 
 
-def _compare(batches: Iterator[pa.RecordBatch], tables: HashTables) -> Iterator[pa.RecordBatch]:
+def _compare(tables: HashTables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For the vectors that link in some tiles: the least `parent` that they reach there, and their new `links`."""
     hasher = cache(tables.hasher)
     for whole_tiles in _whole_tiles(batches):
-        for places, units in _unit_matrices(whole_tiles["embedding"]):
+        for places, units in unit_matrices(whole_tiles["embedding"]):
             rows = whole_tiles.drop_columns("embedding").take(places)
             nodes, copies, own_bucket = (rows[name].to_numpy() for name in ("node", "copies", "bucket"))
-            for one, other in _close_pairs(rows, units, tables.min_cosine):
-                one, other = _first_meetings(one, other, own_bucket, lambda at: hasher(units.shape[1])(units[at]))
-                linked, parents = spanning_links(nodes[one], nodes[other])
-                ends = np.searchsorted(linked, nodes[np.concatenate([one, other])])
-                links = np.bincount(ends, copies[np.concatenate([other, one])]).astype(np.int64)
-                yield pa.record_batch({"node": linked, "parent": parents, "links": links})
+            for pairs in _close_pairs(rows, units, tables.min_cosine):
+                pairs = _first_meetings(pairs, units, own_bucket, hasher(units.shape[1]))
+                linked, parents = spanning_links(*nodes[pairs])
+                links = np.bincount(np.searchsorted(linked, nodes[pairs.ravel()]), copies[pairs[::-1].ravel()])
+                yield pa.record_batch({"node": linked, "parent": parents, "links": links.astype(np.int64)})
 
 
 def _tile_bounds(rows: pa.Table) -> np.ndarray:
@@ -167,16 +176,16 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _close_pairs(rows: pa.Table, units: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
-    """The pairs of rows of one tile that reach `min_cosine`, as two rows of places, a bounded number at a time."""
-    blocks, first_blocks, second_blocks = (rows[name].to_numpy() for name in ("block", "first_block", "second_block"))
-    in_first, found, waiting = blocks == first_blocks, [], 0
+    """The pairs from one tile and different cliques that reach `min_cosine`: two rows of places, in bounded parts."""
+    cliques, blocks, firsts, seconds = (rows[name].to_numpy() for name in ("clique", "block", *_TILE[1:]))
+    found, waiting = [], 0
     for start, end in pairwise(_tile_bounds(rows).tolist()):
         one, other = np.nonzero(units[start:end] @ units[start:end].T >= min_cosine)
         if np.array_equal(one, other):
             continue
         one, other = one + start, other + start
-        wanted = one < other if first_blocks[start] == second_blocks[start] else in_first[one] & ~in_first[other]
-        found.append(np.stack([one[wanted], other[wanted]]))
+        wanted = one < other if firsts[start] == seconds[start] else blocks[one] < blocks[other]
+        found.append(np.stack([one, other])[:, wanted & (cliques[one] != cliques[other])])
         waiting += found[-1].shape[1]
         if waiting >= _PAIRS_AT_ONCE:
             yield np.hstack(found)
@@ -185,13 +194,11 @@ def _close_pairs(rows: pa.Table, units: np.ndarray, min_cosine: float) -> Iterat
         yield np.hstack(found)
 
 
-def _first_meetings(one: np.ndarray, other: np.ndarray, own_bucket: np.ndarray, buckets_of) -> np.ndarray:
+def _first_meetings(pairs: np.ndarray, units: np.ndarray, own_bucket: np.ndarray, hasher: Hasher) -> np.ndarray:
     """The pairs that share no bucket in any table before that of their tile."""
-    is_paired = np.zeros(len(own_bucket), bool)
-    is_paired[one] = is_paired[other] = True
-    paired = np.flatnonzero(is_paired)
-    pairs, bucket, first = np.stack([one, other]), np.empty_like(own_bucket), []
-    for table in buckets_of(paired).T:
+    paired = np.flatnonzero(np.bincount(pairs.ravel()))
+    bucket, first = np.empty_like(own_bucket), []
+    for table in hasher(units[paired]).T:
         bucket[paired] = table
         ours, theirs = bucket[pairs]
         first.append(pairs[:, (ours == theirs) & (ours == own_bucket[pairs[0]])])

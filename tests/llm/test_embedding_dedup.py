@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from keymood.llm import jobs
-from keymood.llm.embedding_dedup import HashTables, near_duplicate_vectors
+from keymood.llm.embedding_dedup import near_duplicate_vectors
+from keymood.llm.stable_hashing import HashTables
 from tests.brute_force import read_rows
 from tests.llm.corpus import least_reachable, with_clashing_columns
 from tests.support import assert_rows, table
@@ -36,7 +37,7 @@ def test_links_and_groups_equal_comparing_all_pairs(spark, block_size):
     chain = [apart[:1]]
     for _ in range(12):
         chain.append(turned(chain[-1], 0.96, random))
-    crowd = turned(apart[[1] * 150], 0.975, random)
+    crowd = np.vstack([turned(apart[[1] * 80], cosine, random) for cosine in (0.999, 0.99, 0.965)])
     near, almost = turned(apart[10:60], 0.951, random), turned(apart[60:110], 0.949, random)
     matrix = np.vstack([apart, *chain, crowd, crowd[[0] * 200], near, almost, 3 * apart[5:15]])
     ids = random.permutation(len(matrix)).tolist()
@@ -44,6 +45,14 @@ def test_links_and_groups_equal_comparing_all_pairs(spark, block_size):
     assert_rows(near_duplicate_vectors(vectors, block_size=block_size), all_pairs_groups(ids, matrix))
 
 
+def test_a_huge_group_of_near_copies_does_not_cost_its_pairs(spark):
+    random, size = np.random.default_rng(2), 20_000
+    centre = units(random.normal(size=(1, 16)))
+    matrix = np.vstack([turned(centre[[0] * size], 0.9999, random), turned(centre, 0.96, random), -centre])
+    groups = near_duplicate_vectors(table(spark, VECTORS, enumerate(matrix.tolist())))
+    assert_rows(groups.groupBy("n_links", "component_id").count(), [(size, 0, size + 1), (0, size + 1, 1)])
+
+
 @pytest.mark.parametrize("vectors", [100, 10**7])
 def test_the_miss_rate_at_the_threshold_holds_at_any_size(vectors):
     random = np.random.default_rng(1)
