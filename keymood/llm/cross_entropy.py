@@ -67,7 +67,8 @@ def cross_entropy_difference(
     blocks = dealt.repartition("block").groupBy("block")
     tallies = blocks.applyInArrow(lambda block: models.tally(block), f"{_COUNTS}, ngrams ARRAY<LONG>")
     totals = tallies.groupBy("shard").applyInArrow(_add_up, _COUNTS)
-    scored = blocks.cogroup(totals.groupBy("block")).applyInArrow(lambda block, sums: models.score(block, sums), _SCORES)
+    answered = blocks.cogroup(totals.groupBy("block"))
+    scored = answered.applyInArrow(lambda block, sums: models.score(block, sums), _SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -151,7 +152,8 @@ class _Models:
         shards = block.shard[block.by_shard]
         bounds = run_bounds(shards)
         address = {"block": pa.repeat(docs["block"][0], len(bounds) - 1), "shard": shards[bounds[:-1]]}
-        return pa.table(address | {name: pa.ListArray.from_arrays(bounds, lists[name][block.by_shard]) for name in lists})
+        parts = {name: pa.ListArray.from_arrays(bounds, values[block.by_shard]) for name, values in lists.items()}
+        return pa.table(address | parts)
 
     def score(self, docs: pa.Table, totals: pa.Table) -> pa.Table:
         """Each document's mean loss under both models."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keymood.operators.salting import salted_join
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def spare_name() -> str:
@@ -19,7 +19,8 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Evaluate the struct `record` once for each row, and add its fields as columns."""
     name = spare_name()
     extended = df.withColumn(name, record)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -54,7 +54,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of `docs`, with a checksum that stands in for its ids."""
-    pieces = split_into_pieces(docs, _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    tokenizer = _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER)
+    pieces = split_into_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -51,8 +51,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     uniform = (F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed)), 12) + 0.5) / 2**52
     source_key = F.xxhash64(F.col("source").cast("string"))
     rated = look_up(docs, source_key, rates.select(source_key.alias("key"), "target_share", "rate"))
-    draws = F.sequence(F.lit(0), poisson_quantile(F.col("rate"), uniform))
-    copies = rated.where("rate > 0").withColumn("copy", F.explode(F.transform(F.array_remove(draws, 0), lambda n: n - 1)))
+    numbers = F.array_remove(F.sequence(F.lit(-1), poisson_quantile(F.col("rate"), uniform) - 1), -1)
+    copies = rated.where("rate > 0").withColumn("copy", F.explode(numbers))
     keyed = copies.withColumn("shuffle_key", F.xxhash64(identity, F.lit(seed), "copy"))
     return keyed.orderBy("shuffle_key")
 

@@ -18,7 +18,7 @@ _MAX_PIVOTS_PER_SIZE = 50
 
 
 class Placement(NamedTuple):
-    """`pieces` pieces of one length, from rank `first_rank` on, go `per_sequence` at a time into consecutive sequences."""
+    """`pieces` of one length, from `first_rank` on, go `per_sequence` at a time into consecutive sequences."""
 
     length: int
     first_rank: int

@@ -27,7 +27,7 @@ _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def split_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
-    """One row per piece: `doc_id`, `piece` from 0, `start` in its document, `length`, and `ids` as little-endian uint32.
+    """Per piece: `doc_id`, `piece` from 0, `start` in its document, `length`, and `ids` as little-endian uint32.
 
     A document is the ids that the `tokenizers` file gives its whole text, followed by `end_id`; so a null or empty text
     is one token. Only a document longer than `capacity` is cut. Its first piece takes the remainder, so all others

@@ -69,11 +69,12 @@ def _passes_luhn(match: str, fewest: int, most: int) -> str:
 def _passes_mod_97(match: str) -> str:
     """With its first four characters moved to the end and letters read as 10 to 35, the number leaves a rest of one."""
     symbols = f"split(replace(substring({match}, 5) || left({match}, 4), ' '), '')"
-    return f"aggregate({symbols}, 0, (rest, symbol) -> (rest * IF(symbol > '9', 100, 10) + int(conv(symbol, 36, 10))) % 97) = 1"
+    extended = "rest * IF(symbol > '9', 100, 10) + int(conv(symbol, 36, 10))"
+    return f"aggregate({symbols}, 0, (rest, symbol) -> ({extended}) % 97) = 1"
 
 
 def _iban_pattern() -> str:
-    forms = (f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
+    forms = (f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
     return rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(forms)})\b"
 
 
@@ -129,15 +130,18 @@ def find_personal_data(
     by_trigger: dict[str, list[str]] = {}
     for rank, recognizer in enumerate(recognizers):
         by_trigger.setdefault(recognizer.trigger, []).append(_scored_spans(recognizer, rank))
-    proposed = (f"IF(text RLIKE {quote(trigger)}, concat({', '.join(spans)}), array())" for trigger, spans in by_trigger.items())
+    proposed = (
+        f"IF(text RLIKE {quote(trigger)}, concat({', '.join(spans)}), array())" for trigger, spans in by_trigger.items()
+    )
     accepted = f"sort_array(filter(concat({', '.join(proposed)}), span -> span.score >= {float(min_score)}D))"
-    return docs.withColumn(out, F.expr(f"transform({accepted}, span -> struct(span.kind, span.start, span.end, span.score))"))
+    unranked = f"transform({accepted}, span -> struct(span.kind, span.start, span.end, span.score))"
+    return docs.withColumn(out, F.expr(unranked))
 
 
 def mask_personal_data(
     docs: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> DataFrame:
-    """Replace each span in `text` by its kind, such as `<EMAIL>`. Overlapping spans are masked as one, named by the first.
+    """Replace each span in `text` by its kind, such as `<EMAIL>`. Overlapping spans are masked as the first.
 
     Texts without personal data stay as they are, null ones too.
     """
@@ -158,7 +162,8 @@ def _scored_spans(recognizer: Recognizer, rank: int) -> str:
         return f"int(context RLIKE {quote(rf'(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})')})"
 
     context = f"right(gaps[i], {_CONTEXT_CHARACTERS}) || ' ' || left(gaps[i + 1], {_CONTEXT_CHARACTERS})"
-    adjusted = f"{recognizer.score} + {_SUPPORT} * {near(recognizer.supporting_words)} - {_DOUBT} * {near(_DOUBTING_WORDS)}"
+    supported, doubted = near(recognizer.supporting_words), near(_DOUBTING_WORDS)
+    adjusted = f"{recognizer.score} + {_SUPPORT} * {supported} - {_DOUBT} * {doubted}"
     score = bind("context", context, f"double(greatest(0, least(1, {adjusted})))")
     span = f"""named_struct(
         'start', ends[i + 1] - length(hit), 'rank', {rank}, 'end', ends[i + 1], 'kind', {quote(recognizer.kind)},

@@ -19,7 +19,7 @@ _WHOLE_TEXT = -1
 
 
 def document_anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), k: int = 20, s: int = 5) -> DataFrame:
-    """`keys` and `anchors`, the fingerprint of the whole `text`: its anchors in order, with `position` from 0 and `hash`.
+    """`keys` and `anchors`, the fingerprint of the whole `text`: each anchor's `position` from 0 and `hash`, in order.
 
     An edge that ties for the least hash counts. A text too short to have an anchor is its own single anchor, and a
     null or empty text has none. Rows with equal keys, null ones too, give one row that has each of their anchors once.

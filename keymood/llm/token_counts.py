@@ -63,7 +63,7 @@ class Vocabulary:
 
 
 def _by_zipfs_law(pieces: list[str]) -> dict[str, float]:
-    """Log-probabilities for pieces that only have a rank. They are in single precision, so that their sums are exact."""
+    """Log-probabilities for pieces that only have a rank. In single precision, their sums are exact."""
     shares = 1 / np.arange(1, len(pieces) + 1)
     return dict(zip(pieces, np.log(shares / shares.sum()).astype(np.float32).tolist()))
 

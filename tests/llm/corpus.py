@@ -18,9 +18,9 @@ ODD_TEXTS = [
     "Two  WORDS\n",
     "12345 !!! 6.7",
     "ÉCOLE İstanbul ΟΔΟΣ straße",
-    "no break line \u0085 next\x1c sep   end",
-    "😀👍🏿 日本語のテキスト、句読点。 é",
-    "﻿mark \x00nul ﻿",
+    "no\u00a0break\u2028line \u0085 next\x1c sep\u2028  end",
+    "😀👍🏿 日本語のテキスト、句読点。 e\u0301",
+    "\ufeffmark \x00nul \ufeff",
     "it's  we're   they'll've.\n\n\n'Quoted', ... a.b,c!?  ",
     "before<|endoftext|>after <|endoftext|> <s> ▁piece",
 ]

@@ -30,7 +30,8 @@ LAYOUTS = {
     f'<div class="ad-slot">{ASIDE}</div></div><div id="comments">{REPLY * 30}</div>',
     "unnamed": f'<div class="a"><div class="b">{MENU}</div><div class="c">{STORY}</div><div class="d">{ASIDE * 2}</div>'
     f'<div class="e">{f"<div class=f>{REPLY}</div>" * 6}</div></div><div class="g">All rights reserved.</div>',
-    "without classes": f"<div><div>{MENU}</div><div>{STORY}</div><div><h3>Shop</h3>{ASIDE}</div></div><div>{ASIDE}</div>",
+    "without classes": f"<div><div>{MENU}</div><div>{STORY}</div><div><h3>Shop</h3>{ASIDE}</div></div>"
+    f"<div>{ASIDE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}</table><div>Printed on Monday.</div>",
     "article header": f"<article><header><h1>{TITLE}</h1><p>By a reporter</p></header><div>{BODY}</div>"
     f"<footer>{MENU}</footer><section><article>{REPLY}</article></section></article>",
@@ -44,6 +45,7 @@ LAYOUTS = {
     "unclosed": f'<HTML><title>x</title><script>w("</p><p>no")</script><![oops]><nav>{MENU}</nav></span><!-- <p>no -->'
     f"<article><H1>{TITLE}</h1><p><b>{FIRST}<br><P title='a>b'>Short.<p>{SECOND}",
 }
+FRAGMENTS = [*re.findall("<[^>]*>?|[^<]+", "".join(LAYOUTS.values())), "<svg>", "</svg>", "<", "&#"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -73,7 +75,7 @@ def test_very_long_and_very_deep_pages_are_read_whole():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>?|[^<]+", "".join(LAYOUTS.values())), "<svg>", "</svg>", "<", "&#"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

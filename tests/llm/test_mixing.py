@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keymood.llm import jobs
 from keymood.llm.frames import look_up
 from keymood.llm.mixing import mix_sources, poisson_quantile, source_rates
-from tests.llm.corpus import DOCUMENTS, documents, with_clashing_columns
+from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import assert_rows, rows_of, table
 
 
@@ -25,7 +25,7 @@ def test_quantiles_invert_the_poisson_distribution(spark):
         return next(k for k, reached in enumerate(accumulate(terms)) if reached >= probability)
 
     cases = list(product([1e-9, 0.3, 1.0, 7.5, 5000.0], [1e-12, 0.1, 0.5, 0.74, 0.9, 0.999999]))
-    quantiles = table(spark, "mean DOUBLE, p DOUBLE", cases).withColumn("n", poisson_quantile(F.col("mean"), F.col("p")))
+    quantiles = table(spark, "mean DOUBLE, p DOUBLE", cases).select("*", poisson_quantile(F.col("mean"), F.col("p")))
     assert_rows(quantiles, [(*case, plain(*case)) for case in cases])
 
 
@@ -49,11 +49,11 @@ def test_the_mixture_depends_on_the_seed_and_not_on_partitioning(lopsided):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None, "a", None), (None, "", None, "a", 0), (2, "x" * 10**5, None, None, 0), (3, "x", None, "b", 1)]
-    docs = with_clashing_columns(table(spark, DOCUMENTS, rows + rows[:1]))
+    rows = [(1, None, "a"), (None, "", "a"), (2, "x" * 10**5, None), (3, "x", "b")]
+    docs = with_clashing_columns(table(spark, "doc_id BIGINT, text STRING, source STRING", rows + rows[:1]))
     mixed = mix_sources(docs, source_rates(docs, {"a": 1, None: 9999}, epochs=20))
     assert mixed.columns == [*docs.columns, "target_share", "shuffle_key"]
-    copies = Counter(doc for doc, in rows_of(mixed.where("key = 'mine'").select("doc_id")))
+    copies = Counter(doc for (doc,) in rows_of(mixed.where("key = 'mine'").select("doc_id")))
     assert set(copies) == {1, 2, None} and copies[1] % 2 == 0
     assert_rows(mix_sources(docs, source_rates(docs, {})), [])
     assert_rows(mix_sources(documents(spark, []), source_rates(documents(spark, []))), [])

@@ -46,7 +46,8 @@ def spans_of(spark, texts, **options):
 
 
 def test_spans_equal_the_plain_patterns_on_generated_texts(spark):
-    parts = [*" .-+@_(é😀\n07", "a", "ab@c.de", "1.2.3", "255", "256", "0000000000001", "4111 1111 1111 1111", "+1 555 0100 22"]
+    parts = [*" .-+@_(é😀\n07", "a", "ab@c.de", "1.2.3", "255", "256", "0000000000001"]
+    parts += ["4111 1111 1111 1111", "+1 555 0100 22"]
     pick = random.Random(0)
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(pick.choices(parts, k=25)) for _ in range(3000))]
     found = spans_of(spark, texts, recognizers=RECOGNIZERS[:4])
@@ -83,7 +84,7 @@ def test_very_long_runs_and_very_many_spans(spark):
 
 def test_masking_changes_nothing_but_the_spans(spark):
     cases = {text: text for text in ODD_TEXTS} | {
-        "😀a@b.cd﻿, 10.0.0.1": "😀<EMAIL>﻿, <IP>",
+        "😀a@b.cd\ufeff, 10.0.0.1": "😀<EMAIL>\ufeff, <IP>",
         "root@10.0.0.1 and +1 555 555 0100@x.yz!": "<EMAIL> and <PHONE>!",
     }
     docs = with_clashing_columns(documents(spark, [*cases, *cases])).withColumn("doc_id", F.lit(None))

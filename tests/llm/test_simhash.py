@@ -1,5 +1,6 @@
 import random
 import re
+import reprlib
 from itertools import combinations, pairwise
 
 import pytest
@@ -34,7 +35,7 @@ def flipped(value, pick, flips):
     return value ^ sum(1 << bit for bit in pick.sample(range(64), flips))
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d e", "same " * 70_000 + prose(0, 9)], ids=lambda text: repr(text)[:20])
+@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d e", "same " * 70_000 + prose(0, 9)], ids=reprlib.repr)
 def test_fingerprints_follow_the_definition(text):
     assert simhash.fingerprint((text or "").encode(), 4) == signed(plain_fingerprint(text))
 

@@ -46,8 +46,9 @@ def test_likeness_follows_the_shared_part(spark):
 
 def test_a_moved_passage_is_matched_at_its_offset(spark):
     passage = prose(3, 60)
-    pairs = [(prose(4, 99)[:100] + passage, prose(5, 99)[:350] + passage + prose(6, 30)), (passage, passage * 2), (None, "")]
-    moved, repeated, empty = compared(spark, pairs).select(matched_positions(F.col("anchors"), F.col("others"))).collect()
+    before, after = prose(4, 99)[:100] + passage, prose(5, 99)[:350] + passage + prose(6, 30)
+    pairs = compared(spark, [(before, after), (passage, passage * 2), (None, "")])
+    moved, repeated, empty = pairs.select(matched_positions(F.col("anchors"), F.col("others"))).collect()
     assert {other - position for position, other in moved[0]} == {250}
     assert moved[0][0].position < 115 and moved[0][-1].position > 100 + len(passage) - 35
     assert repeated[0] == empty[0] == []

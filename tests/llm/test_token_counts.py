@@ -69,7 +69,8 @@ def unigram_model_file(scores):
         return b"\x0a" + bytes([len(content)]) + content
 
     entries = [("<unk>", 0.0, 2), *((piece, score, 1) for piece, score in scores.items())]
-    return b"".join(field(field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for piece, score, kind in entries)
+    pieces = (field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in entries)
+    return b"".join(map(field, pieces))
 
 
 def test_counts_equal_sentencepiece_for_a_unigram_model_and_come_close_for_merges(small_tables, model_path):
