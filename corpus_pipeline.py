@@ -59,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's input columns, and the whole row as `document`, where the operator's own columns cannot replace it."""
+    """An operator's input columns, and the whole row as `document`, which its results cannot replace."""
     return docs.select(*inputs, F.struct("*").alias("document"))
