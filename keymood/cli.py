@@ -100,7 +100,8 @@ def _parser() -> ArgumentParser:
     add(_jobs, "")
     add(_run, f"job --tables --store --save {_TOPIC_ARGUMENTS}")
     add(_ingest, f"--dumps --raw --output --interval {_TOPIC_ARGUMENTS}")
-    add(_enrich, f"--raw --processed --output --word-lists --tagger --interval --retries --retry-delay {_TOPIC_ARGUMENTS}")
+    enriching = "--word-lists --tagger --retries --retry-delay"
+    add(_enrich, f"--raw --processed --output --interval {enriching} {_TOPIC_ARGUMENTS}")
     add(_train, f"--processed --output --interval --stop-early --idle-limit {_TOPIC_ARGUMENTS}")
     add(_score, f"--processed --snapshots --output --interval {_TOPIC_ARGUMENTS}", needs_model=True)
     add(_serve, f"--snapshots --output --interval {_TOPIC_ARGUMENTS}")
@@ -168,8 +169,9 @@ def _serve(options: Namespace) -> None:
 def _live(options: Namespace) -> None:
     """Run all stages as standing streams; the serving table is kept in <output>/serving."""
     lists, model, interval = _word_lists(options), _model(options), options.interval or "5 seconds"
-    with LivePipeline(_spark(), options.dumps, lists, options.output, interval, model, _topic_settings(options)) as live:
-        live.run_forever()
+    topics = _topic_settings(options)
+    with LivePipeline(_spark(), options.dumps, lists, options.output, interval, model, topics) as pipeline:
+        pipeline.run_forever()
 
 
 def _lookup(options: Namespace) -> None:

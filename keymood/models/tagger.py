@@ -1,7 +1,7 @@
 """A noun tagger that judges every word in its context, trained on texts that annotators have tagged.
 
 It is a logistic regression over hashed cues: the word, its spelling, its usual class in the dictionary, and the same
-for its neighbours. The dictionary is one cue among the others, so `book` can be a noun in one place and not in the next.
+for its neighbours. The dictionary is one cue of many, so `book` can be a noun in one place and not in the next.
 """
 
 import numpy as np
@@ -43,7 +43,7 @@ _CUES = (
 
 
 def train_tagger(tagged_texts: DataFrame, lists: WordLists) -> Version:
-    """Learn from rows of a unique `text_id` and `tokens`, each a `word` and its `tag`. Untagged words are only context."""
+    """Learn from rows of a unique `text_id` and `tokens`, each a `word` and its `tag`. Untagged words are context."""
     cued = _with_cues(shard_examples(tagged_texts.select("text_id", "tokens"), "text_id"), "tokens.word", lists)
     examples = cued.selectExpr("inline(zip_with(tokens, _cues, (token, features) -> struct(token.tag, features)))")
     labelled = examples.dropna(subset="tag").selectExpr("features", "double(startswith(tag, 'NN')) AS label")
@@ -85,7 +85,8 @@ def _with_cues(df: DataFrame, words: str, lists: WordLists) -> DataFrame:
     """Add `_cues`: for each word, the hashes of its cues. A word's kind is its usual class, or else its ending."""
 
     def cues(tokens: str, usual_class: Lookup) -> str:
-        unlisted = f"IF({nouns.has_letter('word')}, '-' || right(word, 2), translate(left(word, 1), '123456789', '000000000'))"
+        mark_or_number = "translate(left(word, 1), '123456789', '000000000')"
+        unlisted = f"IF({nouns.has_letter('word')}, '-' || right(word, 2), {mark_or_number})"
         kinds = f"transform(words, word -> coalesce({usual_class('word')}, {unlisted}))"
         seen = (", ".join(f"coalesce({part}, '')" for part in cue) for cue in _CUES)
         hashes = ", ".join(f"pmod(hash({number}, {parts}), {FEATURES})" for number, parts in enumerate(seen))

@@ -28,7 +28,7 @@ class WordTable:
     def _columns(self) -> dict[str, list]:
         rows = self._entries.limit(self._max_entries + 1).toArrow()
         if len(rows) > self._max_entries:
-            raise ValueError(f"a word list has over {self._max_entries} entries; raise max_entries if tasks can hold it")
+            raise ValueError(f"a word list has over {self._max_entries} entries; raise max_entries to use it")
         return rows.to_pydict()
 
     def as_dict(self, column: str) -> dict:

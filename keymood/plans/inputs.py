@@ -66,7 +66,8 @@ def processed_backlog(
     log = read_table(spark, tables_dir, "processed_comments")
     limit = settings.max_per_trigger or max(_LEAST_BATCH_LIMIT, math.ceil(log.count() / _BACKLOG_BATCHES))
     per_file = min(settings.messages_per_file, max(1, limit // _FILES_PER_BATCH))
-    topic = FileTopic(spark, f"{output}/processed", replace(settings, max_per_trigger=limit, messages_per_file=per_file))
+    bounded = replace(settings, max_per_trigger=limit, messages_per_file=per_file)
+    topic = FileTopic(spark, f"{output}/processed", bounded)
     topic.publish(processed_messages(log), 0)
     return topic
 

@@ -113,7 +113,9 @@ class KeyedTable:
             for table, batches in self._superseded().items():
                 table.retire(batches)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The table as it stood before the given batch, or as it stands now.
 
         With `matching`, only the rows that agree with one of its rows on all its columns, which must be the first

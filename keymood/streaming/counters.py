@@ -167,7 +167,8 @@ class BacklogCounter:
 
     def start(self, run: Run) -> StreamingQuery:
         processed = decode_processed_messages(self._source.follow())
-        return run.for_each_batch(processed.select("seq", "id", "cleaned", "sentiment", "nouns"), self._count, self.table)
+        needed = processed.select("seq", "id", "cleaned", "sentiment", "nouns")
+        return run.for_each_batch(needed, self._count, self.table)
 
     def _count(self, processed: DataFrame, batch: int) -> None:
         listed = F.when(is_labelled(), F.expr(f"array_size({keyword_pieces('nouns')})"))

@@ -58,7 +58,8 @@ def test_a_request_sees_a_snapshot_that_arrives_at_the_same_instant(spark):
     schema = "seq BIGINT, received_at TIMESTAMP, keyword STRING, positive BIGINT, total BIGINT, snapshot_time DOUBLE"
     snapshots = table(spark, schema, [(seq, at(NOW + seq // 3), "tea", 0, seq, float(NOW)) for seq in (1, 2, 3)])
     answers = lookups.lookup_as_of(snapshots, requests(spark, *(("tea", 5, NOW + late) for late in (-0.000001, 0, 1))))
-    assert_rows(answers.select("request_id", "status", "num_samples_total"), [(0, "unknown", 0), (1, "ok", 2), (2, "ok", 3)])
+    expected = [(0, "unknown", 0), (1, "ok", 2), (2, "ok", 3)]
+    assert_rows(answers.select("request_id", "status", "num_samples_total"), expected)
 
 
 def test_a_message_is_late_from_61_seconds_on(spark):
@@ -77,8 +78,8 @@ def test_a_tie_counts_half_in_the_area_under_the_curve(spark):
 def test_ties_in_rankings_go_by_keyword(spark):
     votes = [("b", True), ("é", True), ("a", True), ("z", True), ("z", True), ("y", False), ("x", False)]
     voted = table(spark, "keyword STRING, is_positive BOOLEAN", votes).withColumn("subreddit", F.lit("food"))
-    best_and_worst = rankings.best_and_worst(voted, places=3).select("side", "place", "keyword")
-    assert_rows(best_and_worst, [("best", 1, "z"), ("best", 2, "a"), ("best", 3, "b"), ("worst", 1, "x"), ("worst", 2, "y")])
+    ranked = rankings.best_and_worst(voted, places=3).select("side", "place", "keyword")
+    assert_rows(ranked, [("best", 1, "z"), ("best", 2, "a"), ("best", 3, "b"), ("worst", 1, "x"), ("worst", 2, "y")])
     assert_rows(communities.top_keywords(voted, places=2).select("place", "keyword"), [(1, "z"), (2, "a")])
 
 

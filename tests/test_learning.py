@@ -157,7 +157,8 @@ def test_word_weights_reach_the_optimum(spark, odd_tables):
 
 @pytest.mark.parametrize("count", [3, 600])
 def test_word_weights_without_words_and_with_words_that_nearly_always_meet(spark, count):
-    texts = [("good fine nice", "bad poor awful", "")[n % 3] + (" fine", " poor", "")[min(n % 50, 2)] for n in range(count)]
+    strays = {0: " fine", 1: " poor"}
+    texts = [("good fine nice", "bad poor awful", "")[n % 3] + strays.get(n % 50, "") for n in range(count)]
     labels = [(0.95, 0.1, 0.5)[n % 3] for n in range(count)]
     examples = table(spark, "cleaned STRING, label DOUBLE", zip(texts, labels))
     assert_rows(fit_word_weights(examples), exact_word_weights(texts, labels), tolerance=0.002)
@@ -190,14 +191,16 @@ def tagger(spark, medium_tables, lists, tmp_path_factory):
 
 
 def test_the_tagger_beats_the_dictionary_on_every_part_of_the_held_out_texts(spark, medium_tables, tagger):
-    rules, held_out = brute_force.TextRules(medium_tables), read_table(spark, medium_tables, "tagged_texts").where("held_out")
+    rules = brute_force.TextRules(medium_tables)
+    held_out = read_table(spark, medium_tables, "tagged_texts").where("held_out")
     outcomes = [
-        (row.text_id % 3, word in rules.lexicon, is_noun == tag.startswith("NN"), bool(rules.nouns(word)) == tag.startswith("NN"))
+        (row.text_id % 3, word in rules.lexicon, tag.startswith("NN"), is_noun, bool(rules.nouns(word)))
         for row in tagger.tag(held_out, "tokens.word", "are_nouns").collect()
         for (word, tag), is_noun in zip(row.tokens, row.are_nouns, strict=True)
         if word and tag
     ]
-    third, is_listed, in_context, by_dictionary = np.array(outcomes).T
+    third, is_listed, truth, *verdicts = np.array(outcomes).T
+    in_context, by_dictionary = verdicts == truth
     for part in (third == 0, third == 1, third == 2, is_listed == 0, is_listed == 1):
         assert in_context[part].mean() > max(0.85, by_dictionary[part].mean())
 

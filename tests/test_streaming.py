@@ -151,7 +151,8 @@ def test_a_backlog_is_read_in_bounded_batches_that_keep_its_order(spark, run, fo
     for batch in range(5):
         topic().publish(processed_messages(processed_log(spark, rows[6 * batch : 6 * batch + 6]).repartition(2)), batch)
     sink = FileTopic(spark, f"{folder}/snapshots")
-    query = counters.KeywordChangelog(sink, folder).start(decode_processed_messages(topic(max_per_trigger=10).follow()), run)
+    backlog = decode_processed_messages(topic(max_per_trigger=10).follow())
+    query = counters.KeywordChangelog(sink, folder).start(backlog, run)
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [9, 9, 9, 3]
     expected = brute_force.running_counts([(row["seq"], row["nouns"], row["sentiment"]) for row in rows])

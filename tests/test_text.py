@@ -123,7 +123,8 @@ def test_long_tokens_can_stand_in_for_nouns(spark, lists):
 def test_a_large_lexicon_works_on_tables_on_streams_and_in_sql(spark, odd_tables, folder):
     lexicon, flags = pq.read_table(f"{odd_tables}/word_lexicon.parquet"), {"is_negation": False, "pos_tag": "JJ"}
     more = [{"word": f"w{n}", "polarity_milli": n % 999, "is_stopword": n % 50 == 0, **flags} for n in range(200_000)]
-    pq.write_table(pa.concat_tables([lexicon, pa.Table.from_pylist(more, lexicon.schema)]), f"{folder}/word_lexicon.parquet")
+    extended = pa.concat_tables([lexicon, pa.Table.from_pylist(more, lexicon.schema)])
+    pq.write_table(extended, f"{folder}/word_lexicon.parquet")
     shutil.copy(f"{odd_tables}/text_rewrites.parquet", folder)
     texts = [f"{text} not w{n * 1999} w{n}" for n, text in enumerate(odd_texts(100, seed=6))]
     expected, large = expected_enrichment(brute_force.TextRules(folder), texts), read_word_lists(spark, folder)
