@@ -20,7 +20,7 @@ from keymood.llm.token_counts import count_tokens
 PACKING_TOKENIZER, COUNTING_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
 
-_COUNTED_KINDS = [recognizer.kind for recognizer in (pii.EMAIL, pii.IP_ADDRESS, pii.CARD, pii.PHONE)]
+_COUNTED_KINDS = [recognizer.kind for recognizer in pii.BASIC_RECOGNIZERS]
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

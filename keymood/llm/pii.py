@@ -109,14 +109,33 @@ LOCAL_PHONE = Recognizer(
     0.3,
     _PHONE_WORDS,
 )
-SOCIAL_SECURITY_NUMBER = Recognizer(
+SSN = Recognizer(
     "ssn",
     r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
     0.4,
     "ssn|social security|taxpayer",
     lambda match: f"{match} NOT RLIKE '^(000|666|9)|-00-|0000$'",
 )
-RECOGNIZERS = (EMAIL, IP_ADDRESS, CARD, PHONE, IBAN, SHORT_CARD, LOCAL_PHONE, SOCIAL_SECURITY_NUMBER)
+
+# Next to another number, `CARD` and `PHONE` take in both and then reject them. These look for the usual shapes there.
+_CARD_SHAPE = r"(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"
+ADJOINING_CARD = Recognizer(
+    "adjoining_card",
+    rf"(?=[2-6])(?<![0-9])(?:(?<=[0-9][ -]){_CARD_SHAPE}|{_CARD_SHAPE}(?=[ -][0-9]))",
+    0.6,
+    _CARD_WORDS,
+    CARD.is_valid,
+)
+ADJOINING_PHONE = Recognizer(
+    "adjoining_phone",
+    r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{3,4}){2}(?![0-9])(?=(?:[ ().-]*+[0-9]){5})",
+    0.6,
+    _PHONE_WORDS,
+    PHONE.is_valid,
+)
+
+BASIC_RECOGNIZERS = (EMAIL, IP_ADDRESS, CARD, PHONE)
+RECOGNIZERS = (*BASIC_RECOGNIZERS, IBAN, SHORT_CARD, LOCAL_PHONE, SSN, ADJOINING_CARD, ADJOINING_PHONE)
 
 
 def find_personal_data(

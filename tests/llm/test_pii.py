@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from keymood.llm import jobs
-from keymood.llm.pii import RECOGNIZERS, find_personal_data, mask_personal_data
+from keymood.llm.pii import BASIC_RECOGNIZERS, find_personal_data, mask_personal_data
 from tests.brute_force import read_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of
@@ -50,7 +50,7 @@ def test_spans_equal_the_plain_patterns_on_generated_texts(spark):
     parts += ["4111 1111 1111 1111", "+1 555 0100 22"]
     pick = random.Random(0)
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(pick.choices(parts, k=25)) for _ in range(3000))]
-    found = spans_of(spark, texts, recognizers=RECOGNIZERS[:4])
+    found = spans_of(spark, texts, recognizers=BASIC_RECOGNIZERS)
     assert [[span[:3] for span in spans] for spans in found] == list(map(plain_spans, texts))
 
 
@@ -69,6 +69,9 @@ def test_checksums_confirm_and_context_adjusts(spark):
         "TÉLÉPHONE (555) 555-0100": [("local_phone", 0.65)],
         "call +1 (555) 555-0100": [("phone", 1.0)],
         "call" + " and wait" * 9 + " 555-555-0100": [],
+        "+1 (555) 555-0100 4111111111111111": [("adjoining_phone", 0.6), ("adjoining_card", 0.6)],
+        "4111 1111 1111 1111 10.0.0.1": [("adjoining_card", 0.6), ("ip", 0.75)],
+        "order 2024 4111111111111111": [],
         "SSN: 123-45-6789": [("ssn", 0.75)],
         "SSN: 666-45-6789 or 123-00-6789": [],
         "part 123-45-6789": [],
@@ -102,4 +105,6 @@ def test_the_report_needs_neither_python_nor_a_shuffle(spark, medium_tables):
 
     report = jobs.personal_data_report(spark, medium_tables)
     assert not re.search("Python|Arrow|Exchange", plan_of(report))
-    assert_rows(report, map(expected, read_rows(medium_tables, "documents")))
+    basic = F.filter(F.split("spans", ","), lambda span: F.substring_index(span, ":", 1).isin(*PLAIN_RULES))
+    rows = map(expected, read_rows(medium_tables, "documents"))
+    assert_rows(report.withColumn("spans", F.array_join(basic, ",")), rows)
