@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymood.llm.arrays import first_of_run
-from keymood.session import materialize
+from keymood.session import materialize, supersede
 
 _FOREST = "node LONG, parent LONG, root LONG, is_own BOOLEAN, moved BOOLEAN"
 _PARTS_PER_CORE = 4
@@ -28,12 +28,12 @@ def component_roots(links: DataFrame, links_per_part: int = 500_000) -> DataFram
     def contracted(edges: DataFrame, receivers: Column) -> DataFrame:
         homes = {f"{end}_part": F.pmod(F.xxhash64(end), F.lit(parts)) for end in ("node", "parent")}
         sent = edges.select("node", "parent").distinct().withColumns(homes).withColumn("part", F.explode(receivers))
-        return materialize(sent.groupBy("part").applyInArrow(_contract, _FOREST))
+        return sent.groupBy("part").applyInArrow(_contract, _FOREST)
 
     # The first round leaves out the parents' parts, and so thins out the hubs before any part has to hold one.
-    forest = contracted(links, F.array("node_part"))
+    forest = materialize(contracted(links, F.array("node_part")))
     while True:
-        forest = contracted(forest, F.array_distinct(F.array("node_part", "parent_part")))
+        forest = supersede(forest, contracted(forest, F.array_distinct(F.array("node_part", "parent_part"))))
         if not forest.where("moved").count():
             return forest.where("is_own").select("node", "root")
 
