@@ -12,7 +12,7 @@ from keymood.llm.language import identify_language, train_dictionaries
 from keymood.llm.mixing import mix_sources, source_rates
 from keymood.llm.pii import mask_personal_data
 from keymood.llm.simhash import drop_near_duplicates
-from keymood.session import materialize
+from keymood.session import supersede
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents.parquet` in `sf_dir`, storing each result in the shared folder for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
 
 
