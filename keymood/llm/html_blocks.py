@@ -61,20 +61,21 @@ class _Element:
     is_link: bool = False
 
 
-def text_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
-    """The page's blocks in reading order, and all its paths with parents first. Broken markup is tolerated."""
+def read_page(html: str) -> tuple[str, list[Block], list[TagPath]]:
+    """The page's title, its blocks in reading order, and its paths with parents first. Broken markup is tolerated."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks, reader.paths
+    return " ".join("".join(reader.title).split()), reader.blocks, reader.paths
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
+        self.title: list[str] = []
         self.blocks: list[Block] = []
-        self.paths = [TagPath("body", "", None)]
+        self.paths = [TagPath("body", "", None, elements=1)]
         self._open = [_Element("body", self.paths[0])]
         self._open_tags = Counter()
         self._parts, self._linked = [], 0
@@ -103,7 +104,9 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.is_hidden:
+        if element.tag == "title" and not self._open[-2].is_hidden:
+            self.title.append(data)
+        elif not element.is_hidden:
             self._parts.append(data)
             self._linked += len(data.strip()) if element.is_link else 0
 

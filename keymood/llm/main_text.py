@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymood.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, TagPath, text_blocks
+from keymood.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, TagPath, read_page
 
 # Tags, and words in ids, classes and roles, that mark the parts of a page around its article.
 _FRAME_TAGS = frozenset("nav menu header footer aside form dialog".split())
@@ -32,6 +32,8 @@ _FRAME_WORDS = frozenset(
     "notice pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# The role of an article's own header, as opposed to the page's.
+_LEAD = "lead"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _PUNCTUATION = ".,;:!?。、，；：！？،؟।"
@@ -68,32 +70,38 @@ class _Totals:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks of the paths whose score is at least `threshold` times the best, in page order."""
-    blocks, paths = text_blocks(html)
-    frame = _frame_paths(blocks, paths)
-    blocks = [block for block in blocks if block.path not in frame]
+    title, blocks, paths = read_page(html)
+    roles = _frame_roles(blocks, paths)
+    headline = _headline(title, blocks, roles)
+    blocks = [block for block in blocks if block is headline or not roles[block.path]]
     totals = defaultdict(_Totals)
-    for block in blocks:
+    for block in (block for block in blocks if block is not headline):
         total = totals[block.path]
         total.blocks += 1
         total.length += len(block.text) - block.linked
         total.linked += block.linked
         total.marks += sum(map(block.text.count, _PUNCTUATION))
     prose = {path: total for path, total in totals.items() if total.length >= total.linked}
-    if not prose:
-        return ""
 
-    headline = max((block for block in blocks if block.path.tag == "h1"), key=lambda h1: len(h1.text), default=None)
     weights, scopes = _weights(paths, headline), _scopes(paths)
-    lengths = {path: weights[path] * total.length / math.sqrt(total.blocks) for path, total in prose.items()}
-    marks = {path: weights[path] * (total.marks + 1) / math.sqrt(total.blocks) for path, total in prose.items()}
-    lengths, marks = _smoothed(lengths, scopes), _smoothed(marks, scopes)
+    # Dividing by the number of parents too makes a run of comments or teasers weigh no more than one of them.
+    parents = {path: path.parent.elements if path.parent else 1 for path in prose}
+    ratios = {path: weights[path] / math.sqrt(total.blocks * parents[path]) for path, total in prose.items()}
+    lengths = _smoothed({path: ratios[path] * total.length for path, total in prose.items()}, scopes)
+    marks = _smoothed({path: ratios[path] * (total.marks + 1) for path, total in prose.items()}, scopes)
     scores = _inherited({path: math.sqrt(lengths[path] * marks[path]) for path in paths}, scopes)
 
-    least = threshold * max(map(scores.get, prose))
+    least = threshold * max(map(scores.get, prose), default=0)
     content = {path for path in prose if scores[path] >= least}
-    if headline and (headline.path in prose or scores[headline.path] >= least):
-        content.add(headline.path)
-    return "\n".join(block.text for block in blocks if block.path in content)
+    return "\n".join(block.text for block in blocks if block is headline or block.path in content)
+
+
+def _headline(title: str, blocks: list[Block], roles: dict[TagPath, set[str]]) -> Block | None:
+    """The heading that makes up most of the title, even in a header; or else the longest top heading of the content."""
+    headings = [block for block in blocks if block.path.tag in HEADINGS and roles[block.path] <= {"header", _LEAD}]
+    titled = [block for block in headings if 2 * len(block.text) > len(title) and block.text in title]
+    topmost = [block for block in headings if block.path.tag == "h1" and "header" not in roles[block.path]]
+    return max(titled or topmost, key=lambda block: (not roles[block.path], len(block.text)), default=None)
 
 
 def _lineage(path: TagPath | None) -> Iterator[TagPath]:
@@ -102,11 +110,11 @@ def _lineage(path: TagPath | None) -> Iterator[TagPath]:
         path = path.parent
 
 
-def _frame_paths(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
-    """The paths that lie in a part of the page that is declared not to be the article.
+def _frame_roles(blocks: list[Block], paths: list[TagPath]) -> dict[TagPath, set[str]]:
+    """For each path, what the markup declares it or its surroundings to be, other than the article.
 
     The declaration is ignored for a wrapper, which holds the main element, or an article or headline and most of
-    the text. The headings in an article's own header belong to the article.
+    the text.
     """
     length = Counter()
     for block in blocks:
@@ -116,7 +124,7 @@ def _frame_paths(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
         length[path.parent] += length[path]
         landmarks[path.parent] |= landmarks[path] | {path.tag} & {"main", "article", "h1"}
 
-    reasons, in_article = {paths[0]: set()}, {paths[0]: False}
+    roles, in_article = {paths[0]: set()}, {paths[0]: False}
     for path in paths[1:]:
         words = map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", path.names)))
         own = _FRAME_TAGS & {path.tag} | _FRAME_WORDS.intersection(words)
@@ -127,10 +135,10 @@ def _frame_paths(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
         if path.tag == "article" and in_article[path.parent] and "h1" not in held:
             own = {"comment"}
         if own == {"header"} and (in_article[path.parent] or path.parent.tag == "main"):
-            own = {"heading"}
-        reasons[path] = reasons[path.parent] | own
+            own = {_LEAD}
+        roles[path] = roles[path.parent] | own
         in_article[path] = in_article[path.parent] or path.tag == "article"
-    return {path for path, why in reasons.items() if why and not (why == {"heading"} and path.tag in HEADINGS)}
+    return roles
 
 
 def _scopes(paths: list[TagPath]) -> dict[TagPath, TagPath]:

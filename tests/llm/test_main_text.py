@@ -35,6 +35,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}</table><div>Printed on Monday.</div>",
     "article header": f"<article><header><h1>{TITLE}</h1><p>By a reporter</p></header><div>{BODY}</div>"
     f"<footer>{MENU}</footer><section><article>{REPLY}</article></section></article>",
+    "titled": f'<title>{TITLE} | Daily</title><div class="a"><h1>Daily</h1></div><div class="b"><h2>{TITLE}</h2>{BODY}'
+    f'</div><div class="c">{f"<div class=d>{REPLY}</div>" * 60}</div>',
+    "named header": f'<title>{TITLE}</title><div><div class="post-header"><h1>{TITLE}</h1>Monday</div>{BODY}</div>',
     "sections": f"<div><h1>{TITLE}</h1><section><p>{FIRST}</p></section><section><p>Short.</p></section>"
     f"<section><p>{SECOND}</p></section></div><div>{ASIDE}</div>",
     "inserts": f'<div><h1>{TITLE}</h1><p>{FIRST}</p><div class="x">Buy now, pay later!</div>{MENU}<p>Short.</p>'
@@ -69,6 +72,10 @@ def test_the_parts_of_an_article_stay_with_their_references_decoded():
     assert main_text(f"<div>{STORY}{parts}</div>").split("\n")[4:] == expected
 
 
+def test_a_headline_alone_is_an_article():
+    assert main_text(f"<nav>{MENU}</nav><article><h1>{TITLE}</h1></article>") == TITLE
+
+
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(f"<article>{BODY * 5000}</article>").count("\n") == 14_999
     assert main_text("<div><b>" * 20_000 + STORY) == ARTICLE
