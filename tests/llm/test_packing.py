@@ -53,7 +53,8 @@ def best_fit_decreasing(lengths, capacity):
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     pick = random.Random(0)
-    soup = ["".join(pick.choices([*" \n\t.,!'aé1ßs", "'re", "\u00a0", "\u2028", "…", "the"], k=40)) for _ in range(1500)]
+    parts = [*" \n\t.,!'aé1ßs", "'re", "\u00a0", "\u2028", "…", "the"]
+    soup = ["".join(pick.choices(parts, k=40)) for _ in range(1500)]
     rows = [*enumerate([*ODD_TEXTS, *soup, prose(0, 20_000), "x" * 3000, " a" * 15]), (3, "one"), (None, "no id")]
     docs = with_clashing_columns(table(spark, "doc_id BIGINT, text STRING", rows))
     assert_rows(split_into_pieces(docs, tokenizer_path(name), 2, 16), plain_pieces(rows, tokenizer_path(name), 16))
