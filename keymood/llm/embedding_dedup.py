@@ -64,40 +64,39 @@ def near_duplicate_vectors(
 def _findings(classes: DataFrame, tables: HashTables, block_size: int) -> DataFrame:
     """Rows that say that a `node` is connected with a `parent`, and how many further `links` it has."""
 
-    def compared(entries: DataFrame, buckets: DataFrame) -> DataFrame:
-        tiles = _tiles(entries, buckets, classes, block_size).repartition(*_TILE)
+    def compared(members: DataFrame) -> DataFrame:
+        tiles = _tiles(members, classes, block_size).repartition(*_TILE)
         return tiles.sortWithinPartitions(F.size("embedding"), *_TILE).mapInArrow(partial(_compare, tables), _FINDINGS)
 
-    entries = _entries(classes.withColumn("clique", F.col("node")), tables)
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("main_clique"))
-    buckets = materialize(sizes.where("members > 1")).withColumn("inside", F.lit(1))
-    crowded = buckets.where(F.col("members") > block_size)
+    shared = materialize(_shared_buckets(classes, tables))
+    crowded = shared.where(F.col("members") > block_size)
     if crowded.isEmpty():
-        return compared(entries, buckets)
+        return compared(shared.selectExpr("*", "node AS clique", "first_member AS main_clique", "1 AS inside"))
 
-    cliques = materialize(_cliques(entries, crowded, classes, tables.min_cosine))
-    assigned = classes.join(cliques.drop("copies"), "node", "left").withColumn("clique", F.coalesce("clique", "node"))
-    entries = _entries(assigned, tables)
+    cliques = materialize(_cliques(crowded, classes, tables.min_cosine))
+    assigned = shared.join(cliques, "node", "left").selectExpr("bucket", "node", "coalesce(clique, node) AS clique")
     main = F.max(F.struct("count", "clique")).alias("main")
-    sizes = entries.groupBy("bucket", "clique").count().groupBy("bucket").agg(F.sum("count").alias("members"), main)
+    sizes = assigned.groupBy("bucket", "clique").count().groupBy("bucket").agg(F.sum("count").alias("members"), main)
     mixed = sizes.selectExpr("bucket", "members", "main.clique AS main_clique", "main.count AS inside")
-    return compared(entries, materialize(mixed.where("members > inside"))).union(_within_cliques(cliques))
+    return compared(salted_join(assigned, mixed.where("members > inside"), ["bucket"])).union(_within_cliques(cliques))
 
 
-def _entries(classes: DataFrame, tables: HashTables) -> DataFrame:
-    """Each vector's `bucket` in every table, with its `node` and `clique`."""
+def _shared_buckets(classes: DataFrame, tables: HashTables) -> DataFrame:
+    """A row for each `node` in each `bucket` that has several `members`, with the least of them as `first_member`."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = cache(tables.hasher)
         for batch in batches:
             for places, units in unit_matrices(batch["embedding"]):
-                repeated = batch.select(["node", "clique"]).take(np.repeat(places, tables.tables))
-                yield repeated.append_column("bucket", pa.array(hasher(units.shape[1])(units).ravel()))
+                nodes = np.repeat(batch["node"].to_numpy()[places], tables.tables)
+                yield pa.record_batch({"bucket": hasher(units.shape[1])(units).ravel(), "node": nodes})
 
-    return classes.select("node", "clique", "embedding").mapInArrow(hashed, "node LONG, clique LONG, bucket LONG")
+    entries = classes.select("node", "embedding").mapInArrow(hashed, "bucket LONG, node LONG")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first_member"))
+    return salted_join(entries, materialize(sizes.where("members > 1")), ["bucket"])
 
 
-def _cliques(entries: DataFrame, crowded: DataFrame, classes: DataFrame, min_cosine: float) -> DataFrame:
+def _cliques(crowded: DataFrame, classes: DataFrame, min_cosine: float) -> DataFrame:
     """`node`, `copies` and `clique` of the vectors that lie close enough to the first member of their largest bucket.
 
     A clique is named after its least member, as is the clique that any other vector forms by itself.
@@ -110,8 +109,8 @@ def _cliques(entries: DataFrame, crowded: DataFrame, classes: DataFrame, min_cos
             result[places] = (units * other_units).sum(axis=1)
         return pa.array(result)
 
-    largest = F.min_by("main_clique", F.struct(-F.col("members"), "main_clique")).alias("centre")
-    candidates = materialize(salted_join(entries, crowded, ["bucket"]).groupBy("node").agg(largest))
+    largest = F.min_by("first_member", F.struct(-F.col("members"), "first_member")).alias("centre")
+    candidates = materialize(crowded.groupBy("node").agg(largest))
     popular, centres = HotKeys(candidates, ["centre"]), classes.selectExpr("node AS centre", "embedding AS central")
     paired = popular.join(candidates, centres).join(classes, "node").where("size(embedding) = size(central)")
     half_angle = math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN
@@ -126,17 +125,15 @@ def _within_cliques(cliques: DataFrame) -> DataFrame:
     return salted_join(cliques, totals, ["clique"]).selectExpr("node", "clique AS parent", "total - copies AS links")
 
 
-def _tiles(entries: DataFrame, buckets: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
+def _tiles(members: DataFrame, classes: DataFrame, block_size: int) -> DataFrame:
     """A row for each vector in each tile. The blocks of a bucket's main clique come last and never meet."""
-    sized = buckets.select(
-        "bucket",
-        "main_clique",
+    sized = members.select(
+        "*",
         F.ceil((F.col("members") - F.col("inside")) / block_size).alias("outer_blocks"),
         F.ceil(F.col("inside") / block_size).alias("inner_blocks"),
     )
     inner, outer = "outer_blocks + pmod(xxhash64(node), inner_blocks)", "pmod(xxhash64(node), outer_blocks)"
-    members = salted_join(entries, sized, ["bucket"]).join(classes, "node")
-    paired = members.selectExpr(
+    paired = sized.join(classes, "node").selectExpr(
         "*",
         f"IF(clique = main_clique, {inner}, {outer}) AS block",
         "explode(sequence(0, outer_blocks - 1 + IF(clique = main_clique, 0, inner_blocks))) AS other",
