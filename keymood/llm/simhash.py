@@ -29,6 +29,7 @@ from keymood.session import materialize
 _BITS, _BITS_PER_SPLIT = 64, 8
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 50_000
+_VARIANTS_PER_SHARD = 4_000_000
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -69,24 +70,38 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     fingerprint zero and so link with each other. A row without an id joins the group of a document with the same
     fingerprint, and has a null `component_id` if there is none.
     """
-    fingerprints = with_fingerprints(docs, shingle_words).select(F.col("doc_id").cast("long"), "fingerprint")
-    return group_fingerprints(fingerprints, max_distance)
+    return group_fingerprints(_ids_and_fingerprints(docs, shingle_words), max_distance)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep the document with the least id of each group, once even if its row is repeated. Rows without an id go."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    """Keep the document with the least id of each group, once even if its row is repeated. Rows without an id go.
+
+    Of several rows with a kept id, the one with the least text stays.
+    """
+    groups = _fingerprint_groups(_ids_and_fingerprints(docs, shingle_words), max_distance, _VARIANTS_PER_SHARD)
     keeper, repeat = spare_name(), spare_name()
-    keepers = groups.where("doc_id = component_id").select(F.col("doc_id").alias(keeper))
-    kept = docs.join(keepers, F.col("doc_id") == F.col(keeper), "left_semi")
-    numbered = kept.withColumn(repeat, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return numbered.where(F.col(repeat) == 1).drop(repeat)
+    keepers = groups.select(F.col("component_id").alias(keeper)).distinct()
+    # Repeats go before the shuffle. A semi join would be pushed below the window, and send them all to one task.
+    numbered = docs.withColumn(repeat, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    return numbered.where(F.col(repeat) == 1).join(keepers, F.col("doc_id") == F.col(keeper)).drop(repeat, keeper)
 
 
-def group_fingerprints(fingerprints: DataFrame, max_distance: int, variants_per_shard: int = 4_000_000) -> DataFrame:
+def group_fingerprints(
+    fingerprints: DataFrame, max_distance: int, variants_per_shard: int = _VARIANTS_PER_SHARD
+) -> DataFrame:
     """Add `component_id` to rows of `doc_id` and `fingerprint`. `variants_per_shard` only bounds a task's memory."""
     rows = materialize(fingerprints)
-    classes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna())
+    groups = _fingerprint_groups(rows, max_distance, variants_per_shard)
+    return salted_join(rows, groups, ["fingerprint"], "left").select("doc_id", "fingerprint", "component_id")
+
+
+def _ids_and_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return with_fingerprints(docs, shingle_words).select(F.col("doc_id").cast("long"), "fingerprint")
+
+
+def _fingerprint_groups(rows: DataFrame, max_distance: int, variants_per_shard: int) -> DataFrame:
+    """`fingerprint` and `component_id`, once for every fingerprint that a row with an id has."""
+    classes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna(subset="node"))
     shards = _variant_shards(classes, math.ceil(max_distance / 2), variants_per_shard)
     links = (
         reduce(DataFrame.unionByName, shards)
@@ -94,8 +109,7 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int, variants_per_
         .applyInArrow(lambda shard: _collide(shard, max_distance), "node LONG, parent LONG")
     )
     roots = component_roots(materialize(links))
-    groups = classes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return salted_join(rows, groups, ["fingerprint"], "left").select("doc_id", "fingerprint", "component_id")
+    return classes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
 
 
 def _ball_size(bits: int, radius: int) -> int:

@@ -10,7 +10,7 @@ from keymood.llm import jobs, simhash
 from keymood.llm.components import component_roots
 from tests.brute_force import read_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, least_reachable, prose, with_clashing_columns
-from tests.support import assert_rows, table
+from tests.support import assert_rows, executed_nodes, table
 
 PRINTS = "doc_id BIGINT, fingerprint BIGINT"
 
@@ -74,6 +74,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "fingerprint"), [(3, "mine"), (7, "mine"), (9, "mine")])
 
 
+def test_a_row_repeated_many_times_reaches_no_join(spark):
+    docs = spark.range(3000, numPartitions=4).selectExpr("least(id, 2) AS doc_id", "'text ' || least(id, 2) AS text")
+    kept = simhash.drop_near_duplicates(docs)
+    assert max(rows for name, rows in executed_nodes(kept) if "Join" in name) == 3
+    assert_rows(kept, [(doc, f"text {doc}") for doc in range(3)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert_rows(simhash.near_duplicate_groups(documents(spark, [])), [])
 
