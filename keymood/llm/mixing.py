@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymood.llm.frames import look_up
-from keymood.session import materialize, small_table
+from keymood.session import materialize, shuffle_partitions, small_table
 
 
 def source_rates(
@@ -54,7 +54,14 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     numbers = F.array_remove(F.sequence(F.lit(-1), poisson_quantile(F.col("rate"), uniform) - 1), -1)
     copies = rated.where("rate > 0").withColumn("copy", F.explode(numbers))
     keyed = copies.withColumn("shuffle_key", F.xxhash64(identity, F.lit(seed), "copy"))
-    return keyed.orderBy("shuffle_key")
+    return _sorted_by_hash(keyed, "shuffle_key")
+
+
+def _sorted_by_hash(rows: DataFrame, key: str) -> DataFrame:
+    """Sort all rows by a uniform 64-bit key. Equal ranges of it are equally full, so no pass has to sample them."""
+    parts = shuffle_partitions(rows.sparkSession)
+    part = F.shiftright((F.shiftright(key, 32) + 2**31) * parts, 32).cast("int")
+    return rows.repartitionById(parts, part).sortWithinPartitions(key)
 
 
 def poisson_quantile(mean: Column, probability: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keymood.llm import jobs
 from keymood.llm.frames import look_up
 from keymood.llm.mixing import mix_sources, poisson_quantile, source_rates
+from keymood.session import shuffle_partitions
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import assert_rows, rows_of, table
 
@@ -48,6 +49,14 @@ def test_the_mixture_depends_on_the_seed_and_not_on_partitioning(lopsided):
     assert first != rows_of(mix_sources(lopsided, rates, seed=1).select("doc_id"))
 
 
+def test_the_mixture_is_sorted_across_evenly_filled_partitions(lopsided):
+    placed = rows_of(mix_sources(lopsided, source_rates(lopsided)).select("shuffle_key", F.spark_partition_id()))
+    assert placed == sorted(placed)
+    parts = shuffle_partitions(lopsided.sparkSession)
+    even = dict.fromkeys(range(parts), len(placed) / parts)
+    assert Counter(part for _, part in placed) == pytest.approx(even, rel=0.1)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (None, "", "a"), (2, "x" * 10**5, None), (3, "x", "b")]
     docs = with_clashing_columns(table(spark, "doc_id BIGINT, text STRING, source STRING", rows + rows[:1]))
