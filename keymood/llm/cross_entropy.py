@@ -3,17 +3,21 @@
 See Moore and Lewis, "Intelligent Selection of Language Model Training Data", 2010. The two n-gram models are matched:
 they share one vocabulary, order and smoothing, and the background counts are scaled to the size of the target.
 
-The models grow with the corpus, so they are never broadcast or collected. Documents are dealt into blocks. A block
-sends its distinct n-grams with their counts to shards, the shards answer with the totals over all blocks, and the
-block then scores its documents. However common an n-gram is, it costs one entry per block.
+The vocabulary and the models grow with the corpus, so no process has to hold them. Documents are gathered into blocks.
+A block sends its distinct tokens with their counts to shards, which answer with those that are rare over all blocks.
+It then sends its n-grams in the same way, the shards answer with their totals, and the block scores its documents.
+Tokens and n-grams are known by 64-bit hashes. However common one is, it costs one entry per block.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +26,16 @@ from keymood.session import materialize
 
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\p{Z}\s]+"
 
-_WORD_BITS, _MAX_ORDER = 21, 3
-_START, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+_MAX_ORDER = 3
+_START, _UNKNOWN = 1, 2
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "block LONG, shard LONG, target ARRAY<LONG>, background ARRAY<LONG>"
+_BLOCKS = (
+    "doc_ids ARRAY<LONG>, in_target ARRAY<BOOLEAN>, lengths ARRAY<INT>, dictionary BINARY, places BINARY, "
+    "all_tokens LONG, target_tokens LONG"
+)
+_TOTALS = "block LONG, shard LONG, counts BINARY"
+_TALLIES = f"{_TOTALS}, keys BINARY"
+_RARE = "block LONG, shard LONG, rare ARRAY<LONG>, shard_words LONG"
 _SCORES = "doc_id LONG, in_target BOOLEAN, n_tokens LONG, target_loss DOUBLE, background_loss DOUBLE"
 
 
@@ -33,7 +43,7 @@ def cross_entropy_difference(
     docs: DataFrame,
     in_target: Column,
     order: int = 2,
-    min_share: float = 1e-6,
+    min_count: int = 2,
     smoothing: float = 200.0,
     tokens_per_block: int = 1_000_000,
 ) -> DataFrame:
@@ -44,89 +54,163 @@ def cross_entropy_difference(
     when it is scored, so being in the target is no advantage. Texts without tokens have null losses and scores, and
     with an empty target all others score zero.
 
-    The vocabulary is the lower-cased tokens that occur twice or more in the target and make up `min_share` of it, so
-    it has at most 1 / `min_share` words. All other tokens count as one unknown word. Words are smoothed by adding
-    one, and each higher order by adding `smoothing` occurrences that follow the order below.
+    The vocabulary is all lower-cased tokens that occur `min_count` times or more in the target, whatever its size.
+    All other tokens count as one unknown word. Words are smoothed by adding one, and each higher order by adding
+    `smoothing` occurrences that follow the order below.
     """
-    if not 1 <= order <= _MAX_ORDER or min_share * (2**_WORD_BITS - _FIRST_WORD) < 1:
-        raise ValueError(f"an n-gram holds at most {_MAX_ORDER} words of a vocabulary of 2^{_WORD_BITS}")
+    if not 1 <= order <= _MAX_ORDER:
+        raise ValueError(f"an n-gram holds at least one and at most {_MAX_ORDER} words")
     tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TOKEN_PATTERN), 0)
     tokenized = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
         F.transform(tokens, lambda token: F.xxhash64(token)).alias("tokens"),
     )
-    vocabulary = _vocabulary(tokenized.where("in_target"), min_share)
-    encoded = materialize(_encode(tokenized, vocabulary).withColumn("row", F.monotonically_increasing_id()))
-    sizes = encoded.selectExpr("count(*)", "sum(n_tokens)", "sum(IF(in_target, n_tokens, 0))").first()
+    gathered = tokenized.mapInArrow(lambda batches: _gather(batches, tokens_per_block), _BLOCKS)
+    stored = materialize(gathered.withColumn("block", F.monotonically_increasing_id()))
+    sizes = stored.selectExpr("sum(size(lengths))", "sum(all_tokens)", "sum(target_tokens)").first()
     rows, all_tokens, target_tokens = (size or 0 for size in sizes)
 
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil((rows + all_tokens) / tokens_per_block))
-    models = _Models(order, smoothing, len(vocabulary) + 1, target_tokens, all_tokens, shards=parts)
-    dealt = encoded.select(F.pmod(F.xxhash64("row"), F.lit(parts)).alias("block"), "doc_id", "in_target", "words")
-    blocks = dealt.repartition("block").groupBy("block")
-    tallies = blocks.applyInArrow(lambda block: models.tally(block), f"{_COUNTS}, ngrams ARRAY<LONG>")
-    totals = tallies.groupBy("shard").applyInArrow(_add_up, _COUNTS)
+    shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil((rows + all_tokens) / tokens_per_block))
+    rare, vocabulary_size = _rare_tokens(stored, min_count, shards)
+    models = _Models(order, smoothing, vocabulary_size + 1, target_tokens, all_tokens, shards)
+    blocks = stored.join(rare.hint("merge"), "block", "left").groupBy("block")
+    tallies = blocks.applyInArrow(lambda block: models.tally(block), _TALLIES)
+    totals = tallies.groupBy("shard").applyInArrow(_answer_totals, _TOTALS)
     answered = blocks.cogroup(totals.groupBy("block"))
     scored = answered.applyInArrow(lambda block, sums: models.score(block, sums), _SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
-    """The hashes of the vocabulary's words, the most common first."""
-    counts = materialize(target.select(F.explode("tokens").alias("token")).groupBy("token").count())
-    least = max(2, min_share * (counts.agg(F.sum("count")).first()[0] or 0))
-    words = counts.where(F.col("count") >= least).toArrow()
-    return words.sort_by([("count", "descending"), ("token", "ascending")])["token"].to_numpy()
+def _gather(batches: Iterator[pa.RecordBatch], tokens_per_block: int) -> Iterator[pa.RecordBatch]:
+    """One row per block of whole documents, with a `dictionary` of its tokens and their `places` in it."""
 
+    def numbered_slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        done = 0
+        for batch in batches:
+            starts = done + offsets_of(np.asarray(pc.list_value_length(batch["tokens"])) + 1)
+            numbers, done = starts[:-1] // tokens_per_block, starts[-1]
+            for first, end in pairwise(run_bounds(numbers)):
+                yield numbers[first], batch[first:end]
+
+    for _, slices in groupby(numbered_slices(), key=lambda numbered: numbered[0]):
+        docs = pa.Table.from_batches([part for _, part in slices])
+        (tokens, lengths), in_target = list_values(docs["tokens"]), docs["in_target"].to_numpy()
+        dictionary, places = np.unique(tokens.view(np.uint64), return_inverse=True)
+        lists = {"doc_ids": docs["doc_id"].combine_chunks(), "in_target": in_target, "lengths": lengths}
+        yield pa.record_batch(
+            {
+                **{name: pa.ListArray.from_arrays([0, len(docs)], values) for name, values in lists.items()},
+                "dictionary": [_pack_ascending(dictionary)],
+                "places": [_pack(places)],
+                "all_tokens": [int(lengths.sum())],
+                "target_tokens": [int(lengths[in_target].sum())],
+            }
+        )
 
-def _encode(tokenized: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Replace `tokens` by `words`, their numbers in the vocabulary."""
-    shared = tokenized.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
-    def numbers(tokens: pa.Array) -> pa.Array:
-        hashes, lengths = list_values(tokens)
-        found = pc.index_in(pa.array(hashes), value_set=pa.array(shared.value))
-        words = pc.add(found, pa.scalar(_FIRST_WORD, pa.int32())).fill_null(_UNKNOWN)
-        return pa.ListArray.from_arrays(offsets_of(lengths), words)
+def _rare_tokens(blocks: DataFrame, min_count: int, shards: int) -> tuple[DataFrame, int]:
+    """Per `block`, its `rare` tokens, which the vocabulary lacks; and the number of words in the vocabulary."""
 
-    encoded = tokenized.select("doc_id", "in_target", numbers("tokens").alias("words"))
-    return encoded.withColumn("n_tokens", F.size("words"))
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            in_target = np.repeat(list_values(row["in_target"])[0], list_values(row["lengths"])[0])
+            dictionary, places = _unpack_ascending(row["dictionary"][0]), _unpack(row["places"][0])
+            yield from _tally(row["block"][0], dictionary, places[None], in_target, shards).to_batches()
 
+    def answer(tallies: pa.Table) -> pa.Table:
+        tokens, (target, _), entries = _add_up(tallies)
+        is_rare = target < min_count
+        rare = pa.array([tokens[entry[is_rare[entry]]].view(np.int64) for entry in entries], pa.list_(pa.int64()))
+        answers = tallies.select(["block", "shard"]).append_column("rare", rare)
+        return answers.append_column("shard_words", pa.repeat(int(np.sum(~is_rare)), len(tallies)))
 
-def _add_up(tallies: pa.Table) -> pa.Table:
+    tallies = blocks.drop("doc_ids").mapInArrow(tally, _TALLIES)
+    answers = materialize(tallies.groupBy("shard").applyInArrow(answer, _RARE))
+    words = answers.select("shard", "shard_words").distinct().agg(F.sum("shard_words")).first()[0]
+    return answers.groupBy("block").agg(F.flatten(F.collect_list("rare")).alias("rare")), words or 0
+
+
+def _tally(block: pa.Scalar, keys: np.ndarray, entries: np.ndarray, in_target: np.ndarray, shards: int) -> pa.Table:
+    """One row per shard, with its range of the ascending `keys` and their counts in the target and in all rows."""
+    counts = np.stack([np.bincount(seen.ravel(), minlength=len(keys)) for seen in (entries[:, in_target], entries)])
+    shard = ((keys >> 32) * shards >> 32).astype(np.int64)
+    bounds = run_bounds(shard)
+    return pa.table(
+        {
+            "block": pa.repeat(block, len(bounds) - 1),
+            "shard": shard[bounds[:-1]],
+            "counts": pa.array([_pack(counts[:, first:end]) for first, end in pairwise(bounds)], pa.binary()),
+            "keys": pa.array([_pack_ascending(keys[first:end]) for first, end in pairwise(bounds)], pa.binary()),
+        }
+    )
+
+
+def _add_up(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A shard's distinct keys, their totals in the target and in all rows, and the places of each tally's keys."""
+    listed = [_unpack_ascending(keys) for keys in tallies["keys"]]
+    keys, entry = np.unique(np.concatenate(listed), return_inverse=True)
+    totals = np.stack([np.bincount(entry, counts).astype(np.int64) for counts in _counts_of(tallies)])
+    return keys, totals, np.split(entry, offsets_of([len(part) for part in listed])[1:-1])
+
+
+def _answer_totals(tallies: pa.Table) -> pa.Table:
     """Answer each block's tally with the totals of its n-grams, in the order in which it listed them."""
-    ngrams, lengths = list_values(tallies["ngrams"])
-    entry = np.unique(ngrams, return_inverse=True)[1]
-    answers = tallies.select(["block", "shard"])
-    for model in ("target", "background"):
-        totals = np.bincount(entry, list_values(tallies[model])[0]).astype(np.int64)
-        answers = answers.append_column(model, pa.ListArray.from_arrays(offsets_of(lengths), totals[entry]))
-    return answers
+    _, totals, entries = _add_up(tallies)
+    counts = pa.array([_pack(totals[:, entry]) for entry in entries], pa.binary())
+    return tallies.select(["block", "shard"]).append_column("counts", counts)
+
+
+def _counts_of(rows: pa.Table) -> np.ndarray:
+    """The `counts` of some tallies or answers in two rows: those of the target and those of the background."""
+    return np.hstack([_unpack(counts).reshape(2, -1) for counts in rows["counts"]])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit integers without loss. Bytes of equal rank go together, so that unused ones cost nothing."""
+    return zstandard.compress(numbers.ravel().astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1).T.ravel().view("<i8")
+
+
+def _pack_ascending(keys: np.ndarray) -> bytes:
+    """Pack the gaps between sorted hashes, which are shorter than the hashes."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_ascending(packed: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpack(packed).astype(np.uint64))
+
+
+def _extend(contexts: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    """The hashes of the n-grams in which `words` follow `contexts`."""
+    for _ in range(2):
+        contexts = (contexts ^ contexts >> 32) * _SCATTER
+    return contexts + words
 
 
 class _Block:
     """A block's documents as one sequence of positions, with a start mark before each document."""
 
-    def __init__(self, docs: pa.Table, order: int, shards: int):
-        words, self.lengths = list_values(docs["words"])
-        words = np.insert(words.astype(np.int64), offsets_of(self.lengths)[:-1], _START)
-        self.is_start = words == _START
-        self.doc = np.repeat(np.arange(len(docs), dtype=np.int32), self.lengths + 1)
-        self.in_target = docs["in_target"].to_numpy()[self.doc]
+    def __init__(self, row: pa.Table, order: int):
+        self.lengths = list_values(row["lengths"])[0]
+        starts = offsets_of(self.lengths)[:-1]
+        dictionary, places = _unpack_ascending(row["dictionary"][0]), _unpack(row["places"][0])
+        dictionary[np.searchsorted(dictionary, list_values(row["rare"])[0].view(np.uint64))] = _UNKNOWN
+        words = np.insert(dictionary[places], starts, _START)
+        self.is_start = np.insert(np.zeros(len(places), bool), starts, True)
+        self.doc = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths + 1)
+        self.in_target = list_values(row["in_target"])[0][self.doc]
 
+        endings, padding = [words], words[:1]
+        for _ in range(order - 1):
+            endings.append(_extend(np.where(self.is_start, padding, np.roll(endings[-1], 1)), words))
+            padding = _extend(padding, _START)
         # `entries[n]` gives, for every position, the place in `ngrams` of the n + 1 words that end there.
-        distinct, self.entries, ending, padding = [], [], np.zeros_like(words), 0
-        for _ in range(order):
-            ending = np.where(self.is_start, padding, np.roll(ending, 1)) << _WORD_BITS | words
-            padding = padding << _WORD_BITS | _START
-            ngrams, entry = np.unique(ending, return_inverse=True)
-            self.entries.append(entry + sum(map(len, distinct)))
-            distinct.append(ngrams)
-        self.ngrams = np.concatenate(distinct)
-        self.shard = (self.ngrams.view(np.uint64) * _SCATTER >> 32).astype(np.int64) % shards
-        self.by_shard = np.argsort(self.shard, kind="stable")
+        self.ngrams, entries = np.unique(np.concatenate(endings), return_inverse=True)
+        self.entries = entries.reshape(order, -1)
 
 
 @dataclass(frozen=True)
@@ -140,33 +224,21 @@ class _Models:
     all_tokens: int
     shards: int
 
-    def tally(self, docs: pa.Table) -> pa.Table:
+    def tally(self, row: pa.Table) -> pa.Table:
         """One row per shard, with the block's n-grams that belong there and their counts."""
-        block = _Block(docs, self.order, self.shards)
-        entries = np.stack(block.entries)
-        lists = {
-            "target": np.bincount(entries[:, block.in_target].ravel(), minlength=len(block.ngrams)),
-            "background": np.bincount(entries.ravel()),
-            "ngrams": block.ngrams,
-        }
-        shards = block.shard[block.by_shard]
-        bounds = run_bounds(shards)
-        address = {"block": pa.repeat(docs["block"][0], len(bounds) - 1), "shard": shards[bounds[:-1]]}
-        parts = {name: pa.ListArray.from_arrays(bounds, values[block.by_shard]) for name, values in lists.items()}
-        return pa.table(address | parts)
+        block = _Block(row, self.order)
+        return _tally(row["block"][0], block.ngrams, block.entries, block.in_target, self.shards)
 
-    def score(self, docs: pa.Table, totals: pa.Table) -> pa.Table:
+    def score(self, row: pa.Table, totals: pa.Table) -> pa.Table:
         """Each document's mean loss under both models."""
-        block, totals = _Block(docs, self.order, self.shards), totals.sort_by("shard")
-        own_counts = []
+        block, (target, background) = _Block(row, self.order), _counts_of(totals.sort_by("shard"))
+        own_counts, docs = [], len(block.lengths)
         for entry in block.entries:
-            _, same, counts = np.unique(entry * len(docs) + block.doc, return_inverse=True, return_counts=True)
+            _, same, counts = np.unique(entry * docs + block.doc, return_inverse=True, return_counts=True)
             own_counts.append(counts[same])
 
-        def losses(model: str, tokens: int, is_member: np.ndarray | bool) -> pa.Array:
+        def losses(total: np.ndarray, tokens: int, is_member: np.ndarray | bool) -> pa.Array:
             scale = self.target_tokens / max(tokens, 1)
-            total = np.empty(len(block.ngrams))
-            total[block.by_shard] = list_values(totals[model])[0]
             counts = [scale * (total[entry] - own * is_member) for entry, own in zip(block.entries, own_counts)]
             size = scale * (tokens - block.lengths[block.doc].astype(np.int64) * is_member)
             chance = (counts[0] + 1) / (size + self.vocabulary_size)
@@ -177,10 +249,10 @@ class _Models:
 
         return pa.table(
             {
-                "doc_id": docs["doc_id"],
-                "in_target": docs["in_target"],
+                "doc_id": pc.list_flatten(row["doc_ids"]),
+                "in_target": pc.list_flatten(row["in_target"]),
                 "n_tokens": block.lengths.astype(np.int64),
-                "target_loss": losses("target", self.target_tokens, block.in_target),
-                "background_loss": losses("background", self.all_tokens, True),
+                "target_loss": losses(target, self.target_tokens, block.in_target),
+                "background_loss": losses(background, self.all_tokens, True),
             }
         )

@@ -12,7 +12,7 @@ from tests.brute_force import read_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, table
 
-SMOOTHING, MIN_SHARE = 3.0, 0.002
+SMOOTHING, MIN_COUNT = 3.0, 2
 
 
 def plain_scores(rows, order):
@@ -21,7 +21,7 @@ def plain_scores(rows, order):
     texts = [regex.findall(pattern, (text or "").lower()) for _, text, _ in rows]
     members = [[n for n, row in enumerate(rows) if row[2]], range(len(rows))]
     in_target = Counter(token for n in members[0] for token in texts[n])
-    vocabulary = {token for token, count in in_target.items() if count >= max(2, MIN_SHARE * in_target.total())}
+    vocabulary = {token for token, count in in_target.items() if count >= MIN_COUNT}
     padded = [["<s>"] * order + [token if token in vocabulary else "<unk>" for token in text] for text in texts]
     ngrams = [
         Counter(tuple(words[end - n : end]) for end in range(order, len(words) + 1) for n in range(1, order + 1))
@@ -50,10 +50,28 @@ def test_scores_equal_models_trained_without_the_row(spark, order, tokens_per_bl
     rows = [(n, text, (True, False, None)[n % 3]) for n, text in enumerate(texts)]
     rows += [rows[15], (None, "a b c", True)]
     docs = with_clashing_columns(table(spark, "doc_id BIGINT, text STRING, wanted BOOLEAN", rows))
-    scored = cross_entropy_difference(docs, F.col("wanted"), order, MIN_SHARE, SMOOTHING, tokens_per_block)
+    scored = cross_entropy_difference(docs, F.col("wanted"), order, MIN_COUNT, SMOOTHING, tokens_per_block)
     assert_rows(scored, plain_scores(rows, order))
 
 
+def test_a_word_seen_twice_is_known_however_large_the_corpus(spark):
+    """Every text stands twice and shares no word with another, so each of over two million words occurs twice."""
+    texts, length = 2200, 1000
+    text = f"array_join(sequence(id % {texts} * {length} + 1, (id % {texts} + 1) * {length})::ARRAY<STRING>, ' ')"
+    docs = spark.range(2 * texts).selectExpr("id AS doc_id", f"{text} AS text")
+    scored = cross_entropy_difference(docs, F.lit(True), smoothing=SMOOTHING)
+
+    other_rows, vocabulary = 2 * texts - 1, texts * length
+    pair = 1 + SMOOTHING * 2 / (other_rows * length + vocabulary + 1)
+    loss = fmean(-math.log(pair / (context + SMOOTHING)) for context in [other_rows] + [1] * (length - 1))
+    assert_rows(scored, [(n, True, length, loss, loss, 0.0) for n in range(2 * texts)])
+
+
+def test_texts_without_any_token_have_no_score(spark):
+    scored = cross_entropy_difference(documents(spark, ["", None]), F.lit(True))
+    assert_rows(scored, [(n, True, 0, None, None, None) for n in range(2)])
+
+
 def test_an_empty_target_or_table_gives_neutral_scores(spark):
     scored = cross_entropy_difference(documents(spark, ["some words", None]), F.lit(False))
     assert_rows(scored.select("doc_id", "score"), [(0, 0.0), (1, None)])
