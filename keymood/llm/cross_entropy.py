@@ -54,9 +54,9 @@ def cross_entropy_difference(
     when it is scored, so being in the target is no advantage. Texts without tokens have null losses and scores, and
     with an empty target all others score zero.
 
-    The vocabulary is all lower-cased tokens that occur `min_count` times or more in the target, whatever its size.
-    All other tokens count as one unknown word. Words are smoothed by adding one, and each higher order by adding
-    `smoothing` occurrences that follow the order below.
+    The vocabulary is all lower-cased tokens that occur `min_count` times or more in `docs`, whatever its size. So a
+    common word that the target lacks speaks against a text. All other tokens count as one unknown word. Words are
+    smoothed by adding one, and each higher order by adding `smoothing` occurrences that follow the order below.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"an n-gram holds at least one and at most {_MAX_ORDER} words")
@@ -114,18 +114,17 @@ def _rare_tokens(blocks: DataFrame, min_count: int, shards: int) -> tuple[DataFr
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-            in_target = np.repeat(list_values(row["in_target"])[0], list_values(row["lengths"])[0])
             dictionary, places = _unpack_ascending(row["dictionary"][0]), _unpack(row["places"][0])
-            yield from _tally(row["block"][0], dictionary, places[None], in_target, shards).to_batches()
+            yield from _tally(row["block"][0], dictionary, places[None], np.zeros(len(places), bool), shards).to_batches()
 
     def answer(tallies: pa.Table) -> pa.Table:
-        tokens, (target, _), entries = _add_up(tallies)
-        is_rare = target < min_count
+        tokens, (_, background), entries = _add_up(tallies)
+        is_rare = background < min_count
         rare = pa.array([tokens[entry[is_rare[entry]]].view(np.int64) for entry in entries], pa.list_(pa.int64()))
         answers = tallies.select(["block", "shard"]).append_column("rare", rare)
         return answers.append_column("shard_words", pa.repeat(int(np.sum(~is_rare)), len(tallies)))
 
-    tallies = blocks.drop("doc_ids").mapInArrow(tally, _TALLIES)
+    tallies = blocks.select("block", "dictionary", "places").mapInArrow(tally, _TALLIES)
     answers = materialize(tallies.groupBy("shard").applyInArrow(answer, _RARE))
     words = answers.select("shard", "shard_words").distinct().agg(F.sum("shard_words")).first()[0]
     return answers.groupBy("block").agg(F.flatten(F.collect_list("rare")).alias("rare")), words or 0

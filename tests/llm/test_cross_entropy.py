@@ -21,7 +21,8 @@ def plain_scores(rows, order):
     texts = [regex.findall(pattern, (text or "").lower()) for _, text, _ in rows]
     members = [[n for n, row in enumerate(rows) if row[2]], range(len(rows))]
     in_target = Counter(token for n in members[0] for token in texts[n])
-    vocabulary = {token for token, count in in_target.items() if count >= MIN_COUNT}
+    in_corpus = Counter(token for text in texts for token in text)
+    vocabulary = {token for token, count in in_corpus.items() if count >= MIN_COUNT}
     padded = [["<s>"] * order + [token if token in vocabulary else "<unk>" for token in text] for text in texts]
     ngrams = [
         Counter(tuple(words[end - n : end]) for end in range(order, len(words) + 1) for n in range(1, order + 1))
@@ -86,6 +87,16 @@ def test_good_documents_score_lower_than_junk(spark, medium_tables):
     assert fmean(better < worse for better in good for worse in junk) > 0.8
 
 
+def test_common_words_that_the_target_lacks_score_worse_than_rare_clean_ones(spark):
+    # The junk and the insults are made up for the test.
+    endings = {"target": "new{0}a new{0}b", "clean": "rare{0}a rare{0}b", "junk": "$$$ %%%", "toxic": "idiot moron"}
+    texts = [(kind, f"{prose(n, 30, 'a b')} {ending.format(n)}") for kind, ending in endings.items() for n in range(20)]
+    docs = table(spark, "doc_id BIGINT, kind STRING, text STRING", [(n, *text) for n, text in enumerate(texts)])
+    scores = [row.score for row in cross_entropy_difference(docs, F.col("kind") == "target").sort("doc_id").collect()]
+    for clean, junk, toxic in zip(scores[20:40], scores[40:60], scores[60:], strict=True):
+        assert min(junk, toxic) > clean + 0.05
+
+
 def test_ngrams_that_do_not_fit_a_key_are_refused(spark):
     with pytest.raises(ValueError, match="at most 3 words"):
         cross_entropy_difference(documents(spark, []), F.lit(True), order=4)
