@@ -7,7 +7,7 @@ columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymood.llm.jobs import packing_manifest, read_corpus_table
+from keymood.llm.jobs import packed_pieces, read_corpus_table
 from keymood.llm.language import identify_language, train_dictionaries
 from keymood.llm.mixing import mix_sources, source_rates
 from keymood.llm.pii import mask_personal_data
@@ -37,8 +37,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, copies included, its place in a training sequence."""
-    return packing_manifest(docs)
+    """Give every piece of every row, copies included, its token `ids` and its place in a training sequence."""
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -59,6 +59,12 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of `docs` with its `ids` and its place, from which `assemble_sequences` builds the sequences."""
+    tokenizer = _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER)
+    return pack_pieces(split_into_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of them and holding out the rest."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -1,10 +1,15 @@
+import os
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from keymood.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER
+from keymood.llm.packing import assemble_sequences
 from keymood.session import materialize
-from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, table
 
 
@@ -35,6 +40,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, raw):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_the_result_alone_gives_the_sequences_of_the_masked_texts(spark, folder):
+    # The address is made up for the test.
+    texts = [f"{prose(n, 1500)} kalo@example.org" for n in range(20)]
+    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    packed = corpus_pipeline.run(spark, folder)
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{PACKING_TOKENIZER}")
+    masked = [text.replace("kalo@example.org", "<EMAIL>") for text in texts]
+    ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT] for text in masked]
+    pieces = packed.collect()
+    assert any(row.piece > 0 for row in pieces)
+    assert sum(map(len, sequences.values())) == sum(len(ids[row.doc_id]) for row in pieces if row.piece == 0)
+    for row in pieces:
+        placed = sequences[row.sequence_id][row.offset : row.offset + row.length]
+        assert placed.tolist() == ids[row.doc_id][row.start : row.start + row.length]
+
+
 def test_a_corpus_of_which_nothing_is_kept_gives_no_sequences(spark, raw, folder):
     raw.where("doc_id BETWEEN 50 AND 52").write.parquet(f"{folder}/documents.parquet")
     assert_rows(corpus_pipeline.run(spark, folder), [])
