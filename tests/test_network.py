@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from keymood.models import scoring
 from keymood.models.backprop import loss_and_gradients
-from keymood.models.network import SentimentNetwork
+from keymood.models.network import Direction, SentimentNetwork
 from keymood.models.network_training import Training, train_network
 from keymood.models.versions import ModelStore, NoModelError, load_weights
-from keymood.models.wordpiece import Vocabulary, encode_tokens
+from keymood.models.wordpiece import SEQUENCE_LENGTH, Vocabulary, encode_tokens
 from keymood.plans import application, modelling
 from keymood.schemas import MODEL_VERSION, NETWORK_WEIGHTS
 from keymood.sources.tables import read_table
@@ -159,6 +159,25 @@ def test_gradients_match_finite_differences():
         assert nudged_loss - loss == pytest.approx(np.sum(gradients[name] * nudge), rel=1e-3), name
 
 
+def test_training_reads_shared_padding_once_and_keeps_every_gradient():
+    random = np.random.default_rng(0)
+    shapes = Training(embedding_width=3, units=4).shapes(6)
+    weights = {name: random.normal(scale=0.5, size=shape) for name, shape in shapes.items()}
+    for prefix in ("fwd", "bwd"):
+        weights[f"{prefix}_b_state"][4:8] += 3
+    lengths = np.array([5, SEQUENCE_LENGTH, 2, 9, 5, 30, 3, 2])
+    ids = random.integers(1, 6, (8, SEQUENCE_LENGTH)) * (np.arange(SEQUENCE_LENGTH) < lengths[:, None])
+    batch = ids, random.random(8), np.ones((8, 4))
+    with mock.patch.object(Direction, "step", autospec=True, side_effect=Direction.step) as step:
+        loss, gradients = loss_and_gradients(weights, *batch)
+    assert sum(len(call.args[2]) for call in step.call_args_list) <= ids.size + lengths.sum() + SEQUENCE_LENGTH
+    losses, alone = zip(*(loss_and_gradients(weights, *(part[[row]] for part in batch)) for row in range(8)))
+    assert loss == pytest.approx(np.mean(losses), rel=1e-12)
+    for name, gradient in gradients.items():
+        assert gradient.any(), name
+        np.testing.assert_allclose(gradient, np.mean([own[name] for own in alone], axis=0), atol=1e-14, err_msg=name)
+
+
 def test_distributed_training_learns_word_order(spark, vocabulary, folder):
     rows = [(seq, *(("good not bad", 0.9), ("bad not good", 0.1))[seq % 2]) for seq in range(800)]
     examples = table(spark, "seq BIGINT, cleaned STRING, label DOUBLE", rows)
