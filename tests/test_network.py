@@ -5,18 +5,20 @@ from functools import cache
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from keymood.models import scoring
 from keymood.models.backprop import loss_and_gradients
-from keymood.models.network import Direction, SentimentNetwork
+from keymood.models.network import Direction, SentimentNetwork, _QuickReader, _Reader
 from keymood.models.network_training import Training, train_network
 from keymood.models.versions import ModelStore, NoModelError, load_weights
-from keymood.models.wordpiece import SEQUENCE_LENGTH, Vocabulary, encode_tokens
+from keymood.models.wordpiece import SEQUENCE_LENGTH, Encoder, Vocabulary, encode_tokens
 from keymood.plans import application, modelling
 from keymood.schemas import MODEL_VERSION, NETWORK_WEIGHTS
+from keymood.session import balance
 from keymood.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import read_rows
@@ -39,6 +41,30 @@ def vocabulary(spark, odd_tables):
     return Vocabulary(read_table(spark, odd_tables, "subword_vocab"))
 
 
+@pytest.fixture(scope="module")
+def best_weights(spark, odd_tables):
+    return load_weights(read_table(spark, odd_tables, "model_checkpoints"))
+
+
+@pytest.fixture(scope="module")
+def varied_texts(vocabulary):
+    """Random sequences of known words, made up for the tests."""
+    random, words = np.random.default_rng(0), np.array(sorted(filter(str.isalpha, vocabulary.pieces.value)))
+    return [" ".join(random.choice(words, random.integers(1, 30))) for _ in range(1000)]
+
+
+@pytest.fixture(scope="module")
+def varied_ids(vocabulary, varied_texts):
+    return Encoder(vocabulary.pieces.value).encode(pa.array(varied_texts[:400]))
+
+
+def assert_even(rows):
+    """Every core has a partition, and all partitions have nearly the same number of rows."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
+    assert len(sizes) == rows.sparkSession.sparkContext.defaultParallelism
+    assert max(sizes.values()) - min(sizes.values()) <= len(sizes)
+
+
 def test_encoding_of_odd_texts(spark, odd_tables, vocabulary):
     texts = [*odd_texts(500), "tea " * 200, "a" * 100, "a" * 101, "[CLS] [SEP] [PAD] [UNK] ##s", "te\x00\ufffd\ue000a"]
     encode = brute_force.Network(odd_tables).encode
@@ -128,6 +154,31 @@ def test_select_model_ranks_by_measured_loss(spark, odd_tables, scorable, folder
     assert_rows(spark.read.parquet(f"{folder}/winner").drop("batch"), expected[:1])
 
 
+def test_quick_reading_takes_single_precision_unless_the_network_amplifies_rounding(best_weights, varied_ids):
+    with mock.patch.object(Direction, "run", autospec=True, side_effect=Direction.run) as run:
+        logits = _QuickReader(best_weights).logits(*varied_ids)
+    precisions = Counter(state.dtype.name for call in run.call_args_list for state in call.args[2])
+    assert precisions["float32"] > 10 * precisions["float64"]
+    np.testing.assert_allclose(logits, _Reader(best_weights, np.float64).logits(*varied_ids), rtol=0, atol=1e-6)
+    amplifying = {**best_weights, "out_w": best_weights["out_w"] * 1e4}
+    expected = _Reader(amplifying, np.float64).logits(*varied_ids)
+    np.testing.assert_array_equal(_QuickReader(amplifying).logits(*varied_ids), expected)
+
+
+def test_the_ranked_loss_of_many_texts_is_that_of_their_scores(spark, odd_tables, vocabulary, varied_texts):
+    examples = table(spark, "cleaned STRING, label DOUBLE", ((text, n % 5 / 4) for n, text in enumerate(varied_texts)))
+    best = read_table(spark, odd_tables, "model_checkpoints").where("slot = 'best'")
+    scored = scoring.score_comments(examples, scoring.read_network(spark, odd_tables)).toArrow().to_pydict()
+    expected = brute_force.cross_entropy(scored["probability"], scored["label"])
+    assert scoring.rank_versions(best, vocabulary, examples).first().loss == pytest.approx(expected, rel=2e-8)
+
+
+def test_balance_evens_out_a_scan_with_one_large_partition(spark):
+    lopsided = spark.range(4000, numPartitions=4).where("id < 1000 OR id % 500 = 0")
+    assert_even(balance(lopsided))
+    assert_rows(balance(lopsided), rows_of(lopsided))
+
+
 def test_without_examples_the_longest_trained_version_wins(spark, odd_tables, vocabulary):
     versions = read_table(spark, odd_tables, "model_checkpoints")
     ranking = scoring.rank_versions(versions, vocabulary, table(spark, "cleaned STRING, label DOUBLE", []))
