@@ -9,8 +9,8 @@ from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from keymood.models.linear import LINEAR_WEIGHTS
-from keymood.models.linear_training import train_classifier
+from keymood.models.linear import FEATURES, LINEAR_WEIGHTS
+from keymood.models.linear_training import Learner, _train_on_shards, learn, train_classifier
 from keymood.models.tagger import NounTagger, train_tagger
 from keymood.models.versions import ModelStore, Version, load_weights
 from keymood.models.word_weights import fit_word_weights
@@ -72,6 +72,19 @@ def test_training_does_not_depend_on_how_the_input_is_split_or_on_the_cores(spar
     np.testing.assert_allclose(first.weights["coefficients"], second.weights["coefficients"], rtol=1e-9)
 
 
+def test_a_round_collects_little_more_than_two_numbers_per_feature_and_loses_none(spark):
+    run = f"sequence(int(id % 256 * {FEATURES // 256}), int((id % 256 + 1) * {FEATURES // 256} - 1)) AS features"
+    shards = spark.range(512, numPartitions=2).selectExpr("id", run, "id % 3 / 3 AS label")
+    assert _train_on_shards([Learner()], shards.withColumn("chosen", F.lit([True])), 1.0).nbytes < 19 * FEATURES
+    together, *alone = learn([Learner()] * 3, shards, [F.lit(True), F.col("id") < 256, F.col("id") >= 256])
+    gained = [learner.evidence - Learner().evidence for learner in alone]
+    averaged = np.average([learner.weights for learner in alone], axis=0, weights=gained)
+    assert together.weights.all() and together.step == 4
+    np.testing.assert_allclose(together.weights, averaged, rtol=1e-9, atol=1e-12)
+    np.testing.assert_allclose(together.evidence, Learner().evidence + sum(gained), rtol=1e-12)
+    assert together.loss == pytest.approx(np.mean([learner.loss for learner in alone]), rel=1e-12)
+
+
 def test_tuning_chooses_and_saves_the_lowest_loss(spark, medium_tables, folder):
     candidates = modelling.tune_classifier(spark, medium_tables, folder).orderBy("loss").collect()
     assert [row.chosen for row in candidates] == [True, False, False, False]
