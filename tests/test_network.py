@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cache
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -72,6 +73,17 @@ def test_encoding_of_odd_texts(spark, odd_tables, vocabulary):
     assert_rows(encoded, [(text, *encode(text)) for text in texts])
 
 
+def test_a_repeated_word_is_encoded_once(odd_tables, vocabulary):
+    # Made-up texts, with stray spaces and an accent that has lost its letter.
+    texts = ["good tea", None, " tea  good! ", "", "tea \u0301good", "tea\tgood " * 70]
+    encoder, encode = Encoder(vocabulary.pieces.value), brute_force.Network(odd_tables).encode
+    with mock.patch.object(encoder, "_tokenizer", wraps=encoder._tokenizer) as tokenizer:
+        ids, counts = encoder.encode(pa.array(["skipped", *texts])[1:])
+    assert list(zip(ids.tolist(), counts.tolist())) == [encode(text or "") for text in texts]
+    encoded = [word for call in tokenizer.encode_batch_fast.call_args_list for word in call.args[0]]
+    assert sorted(encoded) == ["", "good", "good!", "tea", "tea\tgood", "\u0301good"]
+
+
 def test_encode_tokens(spark, odd_tables, scorable):
     encode = brute_force.Network(odd_tables).encode
     assert_rows(modelling.encode_tokens(spark, odd_tables), [(row["seq"], *encode(row["cleaned"])) for row in scorable])
@@ -90,6 +102,14 @@ def test_predict_texts(spark, odd_tables, probability):
     assert_rows(modelling.predict_texts(spark, odd_tables), expected)
 
 
+def test_texts_from_uneven_files_are_predicted_on_all_cores(spark, odd_tables, folder):
+    for name in ("word_lexicon", "text_rewrites", "subword_vocab", "model_checkpoints"):
+        Path(folder, f"{name}.parquet").symlink_to(f"{odd_tables}/{name}.parquet")
+    lopsided = spark.range(400, numPartitions=4).where("id < 100 OR id % 100 = 0")
+    lopsided.selectExpr("id AS seq", "'good tea' AS body").write.parquet(f"{folder}/raw_comments.parquet")
+    assert_even(modelling.predict_texts(spark, folder))
+
+
 def test_stream_score_and_count(spark, odd_tables, scorable, probability):
     expected = brute_force.running_counts([(row["seq"], row["nouns"], probability(row["cleaned"])) for row in scorable])
     assert_rows(application.stream_score_and_count(spark, odd_tables), expected)
