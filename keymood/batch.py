@@ -12,6 +12,7 @@ from keymood.operators.lookups import lookup_keywords
 from keymood.operators.mentions import keyword_mentions, keyword_sentiment
 from keymood.operators.serving import served_counts
 from keymood.operators.word_lists import WordLists
+from keymood.session import balance
 from keymood.sources.stored import write_version
 from keymood.sources.topics import FileTopic
 from keymood.streaming.enrich import run_enrichment
@@ -38,6 +39,6 @@ def answer_from_dumps(
     run_enrichment(raw, processed, lists, run.part("enrich"))
 
     now = F.timestamp_seconds(F.lit(int(time.time())))
-    mentions = model_mentions(decode_processed_messages(processed.read()), model)
+    mentions = model_mentions(decode_processed_messages(balance(processed.read())), model)
     served = write_version(served_counts(mentions, now), f"{output}/served")
     return write_version(lookup_keywords(served, requests, now), f"{output}/answers")

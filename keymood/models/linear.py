@@ -61,7 +61,7 @@ class LinearClassifier:
         """Free the executors' copies of the weights. The model cannot score afterwards."""
         self._coefficients.destroy()
 
-    def with_logit(self, df: DataFrame, out: str = "logit") -> DataFrame:
+    def with_logit(self, df: DataFrame, out: str = "logit", precise: bool = True) -> DataFrame:
         coefficients, intercept = self._coefficients, self._intercept
 
         @F.arrow_udf("DOUBLE")

@@ -8,7 +8,7 @@ from keymood.models.versions import ModelStore
 from keymood.operators.decoding import decode_published_snapshots
 from keymood.plans.enrichment import enrich_comments
 from keymood.plans.inputs import replay_processed_log, restore_dumps
-from keymood.session import new_folder, prepare_for_json, spread
+from keymood.session import balance, new_folder, prepare_for_json
 from keymood.sources.stored import write_version
 from keymood.sources.tables import read_table, read_word_lists
 from keymood.sources.topics import FileTopic
@@ -20,7 +20,7 @@ def stream_score_and_count(spark: SparkSession, tables_dir: str, output: str | N
     """Score the processed stream with the saved network, publishing a keyword's counts after every mention."""
     output = output or new_folder(spark, "scoring_stream")
     snapshots, network = FileTopic(spark, f"{output}/snapshots"), scoring.read_network(spark, tables_dir)
-    job = KeywordChangelog(snapshots, output, "wall", lambda batch: scoring.model_mentions(spread(batch), network))
+    job = KeywordChangelog(snapshots, output, "wall", lambda batch: scoring.model_mentions(balance(batch), network))
     replay_processed_log(spark, tables_dir, output, job.start)
     return decode_published_snapshots(snapshots.read()).drop("snapshot_time")
 

@@ -115,6 +115,26 @@ def test_stream_score_and_count(spark, odd_tables, scorable, probability):
     assert_rows(application.stream_score_and_count(spark, odd_tables), expected)
 
 
+def test_a_micro_batch_of_uneven_files_is_scored_on_all_cores(spark, odd_tables, folder):
+    with (
+        mock.patch.object(application, "KeywordChangelog") as changelog,
+        mock.patch.object(application, "replay_processed_log"),
+    ):
+        application.stream_score_and_count(spark, odd_tables, folder)
+    *_, to_mentions = changelog.call_args.args
+    lopsided = spark.range(400, numPartitions=4).where("id < 100")
+    assert_even(to_mentions(lopsided.selectExpr("id AS seq", "'good tea ' || id AS cleaned", "'tea' AS nouns")))
+
+
+def test_quick_reading_decides_close_calls_in_double_precision(best_weights, varied_ids):
+    neutral = np.median(_Reader(best_weights, np.float64).logits(*varied_ids))
+    undecided = {**best_weights, "out_w": best_weights["out_w"] / 20, "out_b": (best_weights["out_b"] - neutral) / 20}
+    quick, precise = _QuickReader(undecided).logits(*varied_ids), _Reader(undecided, np.float64).logits(*varied_ids)
+    close = np.abs(precise) < 5e-4
+    assert close.sum() > 5 and np.array_equal(quick >= 0, precise >= 0)
+    np.testing.assert_allclose(quick[close], precise[close], rtol=0, atol=1.1e-10)
+
+
 def test_model_vs_label_keywords(spark, odd_tables, scorable, probability):
     counts = Counter()
     for row in filter(brute_force.is_example, scorable):
